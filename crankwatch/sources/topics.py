@@ -1,0 +1,81 @@
+"""Topics: append-only sequences of records with a ``key``, a ``value`` and any header columns."""
+
+from dataclasses import dataclass, field
+from typing import Protocol
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from crankwatch.sources.commits import COMMIT_NO, CommitFolder
+
+
+class Topic(Protocol):
+    def append(self, records: DataFrame, label: str = "") -> None: ...
+
+    def read(self) -> DataFrame: ...
+
+
+class FolderLog:
+    """Appended rows in a folder: a topic, a document collection or a quarantine.
+
+    An append that is retried under the same label is stored exactly once.
+    """
+
+    def __init__(self, commits: CommitFolder) -> None:
+        self.commits = commits
+
+    def append(self, records: DataFrame, label: str = "") -> None:
+        self.commits.write(records, label)
+
+    def read(self) -> DataFrame:
+        return self.commits.read(self.commits.current()).drop(COMMIT_NO)
+
+
+@dataclass(frozen=True)
+class Broker:
+    """A Kafka cluster. Spark's Kafka connector must be on the class path."""
+
+    servers: str
+    options: dict[str, str] = field(default_factory=dict)
+    format: str = "kafka"
+
+    def settings(self, **extra: str) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, **extra, **self.options}
+
+    def subscribe(self, spark: SparkSession, *topics: str) -> DataFrame:
+        """A stream shaped like the table ``broker_records``. Expired offsets do not stop it."""
+        settings = self.settings(subscribe=",".join(topics), failOnDataLoss="false")
+        return (
+            spark.readStream.format(self.format)
+            .load(**settings)
+            .select(
+                F.col("offset").alias("seq"),
+                "topic",
+                F.col("value").cast("string").alias("payload"),
+                F.unix_millis("timestamp").alias("received_ms"),
+            )
+        )
+
+
+class BrokerTopic:
+    """A topic on a broker. Delivery is at least once, so a retried append may repeat records."""
+
+    def __init__(self, spark: SparkSession, broker: Broker, name: str) -> None:
+        self.spark = spark
+        self.broker = broker
+        self.name = name
+
+    def append(self, records: DataFrame, label: str = "") -> None:
+        headers = [
+            F.struct(F.lit(name), F.col(name).cast("string"))
+            for name in records.columns
+            if name not in ("key", "value")
+        ]
+        listed = F.array(*headers).cast("array<struct<key:string,value:binary>>")
+        writer = records.select("key", "value", listed.alias("headers")).write.mode("append")
+        writer.format(self.broker.format).save(**self.broker.settings(topic=self.name))
+
+    def read(self) -> DataFrame:
+        reader = self.spark.read.format(self.broker.format)
+        records = reader.load(**self.broker.settings(subscribe=self.name))
+        return records.selectExpr("CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value")

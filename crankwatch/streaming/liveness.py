@@ -1,0 +1,212 @@
+"""Live views of the links to devices: who is online, who has gone quiet, whose link is unstable."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from crankwatch.facts.runs import with_run_times
+from crankwatch.facts.statuses import OFFLINE, ONLINE, offline_reports, status_reports
+from crankwatch.operators.lookup import lookup
+from crankwatch.operators.redelivery import first_arrivals
+from crankwatch.periods import LOOKBACK_MS, MINUTE_MS
+from crankwatch.registry import job
+from crankwatch.sources.fanout import run_together
+from crankwatch.sources.inputs import stream_table
+from crankwatch.sources.scratch import staged
+from crankwatch.sources.workspace import Workspace
+from crankwatch.streaming.punctuality import punctual
+from crankwatch.streaming.runner import EMPTY_BATCHES_SETTING, start_stream
+
+_EVENT = ("rpi", "at_ms", "status")
+_PRESENCE = "presence"
+_SILENCES = "silence_alerts"
+_SILENCE_SCHEMA = "sessionid STRING, heard_ms BIGINT, alert_ms BIGINT, messages BIGINT"
+_BURSTS = "flapping_bursts"
+
+
+def presence(events: DataFrame) -> DataFrame:
+    """Each device's last status, since when it has held, and the sum of the ``events`` column.
+
+    ``other_ms`` is the last time of the opposite status. Offline precedes online at a tie.
+    """
+    by_status = [F.expr(f"max(IF(status = '{name}', at_ms, NULL))") for name in (ONLINE, OFFLINE)]
+    last = F.max(F.struct("at_ms", "status"))
+    summary = events.groupBy("rpi").agg(
+        last["status"].alias("current"),
+        last["at_ms"].alias("last_ms"),
+        F.when(last["status"] == OFFLINE, by_status[0]).otherwise(by_status[1]).alias("other_ms"),
+        F.sum("events").alias("total"),
+    )
+    since_other = f"other_ms IS NULL OR at_ms > other_ms OR (at_ms = other_ms AND status = '{ONLINE}')"
+    return (
+        lookup(events, summary, "rpi")
+        .where(f"status = current AND ({since_other})")
+        .groupBy("rpi", "status", "last_ms", F.col("total").alias("events"), "other_ms")
+        .agg(F.min("at_ms").alias("since_ms"))
+    )
+
+
+def start_presence(
+    deliveries: DataFrame, workspace: Workspace, every: str | None = None
+) -> StreamingQuery:
+    """Keep the presence table up to date.
+
+    A device's row stands for its past as three events. Its full history is read only in the rare
+    case that a late event of the opposite status falls inside its current stretch.
+    """
+    table = workspace.table(_PRESENCE, ["rpi"])
+    history = workspace.collection("status_events")
+    stand_ins = f"""stack(3,
+        last_ms, status, events,
+        since_ms, status, 0L,
+        other_ms, IF(status = '{ONLINE}', '{OFFLINE}', '{ONLINE}'), 0L
+    ) AS (at_ms, status, events)"""
+
+    def past_of(new: DataFrame, label: str) -> DataFrame:
+        rows = table.read(before=label, only=new.select("rpi"))
+        past = rows.selectExpr("rpi", stand_ins).dropna()
+        interrupted = rows.join(new.withColumnRenamed("status", "late_status"), "rpi").where(
+            "late_status != status AND at_ms BETWEEN since_ms AND last_ms"
+        )
+        if interrupted.isEmpty():
+            return past
+        recalled = history.read().join(interrupted, "rpi", "left_semi")
+        return past.unionByName(recalled.withColumn("events", F.lit(0)))
+
+    def update(batch: DataFrame, label: str) -> None:
+        with staged(workspace.spark, batch) as new:
+            known = new.withColumn("events", F.lit(1))
+            if table.exists(before=label):
+                known = known.unionByName(past_of(new, label))
+            run_together(
+                workspace.spark,
+                lambda: table.upsert(presence(known), label),
+                lambda: history.append(new, label),
+            )
+
+    events = first_arrivals(status_reports(deliveries).select(*_EVENT), _EVENT)
+    return start_stream(events, update, workspace, _PRESENCE, every)
+
+
+def start_silence_alerts(
+    messages: DataFrame,
+    workspace: Workspace,
+    every: str | None = None,
+    silence_ms: int = 10 * MINUTE_MS,
+) -> StreamingQuery:
+    """Alert on unclosed sessions that fall silent. ``messages`` must come in order of storage.
+
+    A session window closes as soon as the stream's clock passes a silence, with no further message
+    needed. A table carries each session's message count and closure from one window to the next.
+    """
+    totals = workspace.table("heard_sessions", ["sessionid"])
+    alerts = workspace.collection(_SILENCES, _SILENCE_SCHEMA)
+    # Messages without a session are dropped only afterwards, because they too move the clock.
+    spells = (
+        with_run_times(messages)
+        .withColumn("stored", F.timestamp_millis("stored_ms"))
+        .withWatermark("stored", "1 millisecond")
+        .groupBy("sessionid", F.session_window("stored", f"{silence_ms} milliseconds"))
+        .agg(
+            F.max("stored_ms").alias("heard_ms"),
+            F.count("*").alias("messages"),
+            F.count_if(F.col("end_ms") != 0).alias("closings"),
+        )
+        .drop("session_window")
+    )
+    # A session has at most one spell for each silence that fits into a batch's stretch of time.
+    so_far = Window.partitionBy("sessionid").orderBy("heard_ms")
+    counts = ("messages", "closings")
+
+    def raise_alerts(batch: DataFrame, label: str) -> None:
+        with staged(workspace.spark, batch.where("sessionid IS NOT NULL")) as ended:
+            if ended.isEmpty():
+                return
+            if totals.exists(before=label):
+                past = totals.read(before=label, only=ended.select("sessionid"))
+                ended = ended.unionByName(past, allowMissingColumns=True)
+            due = (
+                ended.withColumns({name: F.sum(name).over(so_far) for name in counts})
+                .where("heard_ms IS NOT NULL AND closings = 0")
+                .selectExpr("sessionid", "heard_ms", f"heard_ms + {silence_ms} AS alert_ms", "messages")
+            )
+            summed = ended.groupBy("sessionid").agg(*(F.sum(name).alias(name) for name in counts))
+            run_together(
+                workspace.spark,
+                lambda: alerts.append(due, label),
+                lambda: totals.upsert(summed, label),
+            )
+
+    settings = {EMPTY_BATCHES_SETTING: "true"}
+    return start_stream(spells, raise_alerts, workspace, _SILENCES, every, settings=settings)
+
+
+def start_flapping_detection(
+    deliveries: DataFrame,
+    workspace: Workspace,
+    every: str | None = None,
+    gap_ms: int = 5 * MINUTE_MS,
+    min_disconnects: int = 3,
+    max_skew_ms: int = LOOKBACK_MS,
+) -> StreamingQuery:
+    """Append each burst of disconnects once no late disconnect can extend it any more."""
+    timely = punctual(offline_reports(deliveries), "at_ms", "received_ms", max_skew_ms)
+    bursts = (
+        first_arrivals(timely.select("rpi", "at"), ["rpi", "at"])
+        .groupBy("rpi", F.session_window("at", f"{gap_ms} milliseconds"))
+        .count()
+    )
+    finished = _burst_rows(bursts, gap_ms, min_disconnects)
+    store = workspace.collection(_BURSTS).append
+    settings = {EMPTY_BATCHES_SETTING: "true"}
+    return start_stream(finished, store, workspace, _BURSTS, every, settings=settings)
+
+
+def read_bursts(
+    workspace: Workspace, gap_ms: int = 5 * MINUTE_MS, min_disconnects: int = 3
+) -> DataFrame:
+    """The finished bursts of a stopped stream, and those still open in its checkpoint."""
+    state = workspace.spark.read.format("statestore").load(workspace.checkpoint(_BURSTS).path)
+    still_open = _burst_rows(state.select("value.*"), gap_ms, min_disconnects)
+    return workspace.collection(_BURSTS).read().unionByName(still_open)
+
+
+def _burst_rows(windows: DataFrame, gap_ms: int, min_disconnects: int) -> DataFrame:
+    return windows.where(F.col("count") >= min_disconnects).select(
+        "rpi",
+        F.unix_millis("session_window.start").alias("first_ms"),
+        (F.unix_millis("session_window.end") - gap_ms).alias("last_ms"),
+        F.col("count").alias("disconnects"),
+    )
+
+
+@job
+def stream_device_presence(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """Keep a live table of which devices are online and since when, whatever the arrival order."""
+    workspace = workspace or Workspace(spark)
+    start_presence(stream_table(spark, data_dir, "status_messages"), workspace).awaitTermination()
+    table = workspace.table(_PRESENCE, ["rpi"]).read()
+    return table.select("rpi", "status", "last_ms", "since_ms", "events")
+
+
+@job
+def stream_silent_sessions(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """Raise an alert whenever a session that has not closed stops delivering for ten minutes."""
+    workspace = workspace or Workspace(spark)
+    start_silence_alerts(stream_table(spark, data_dir, "messenger"), workspace).awaitTermination()
+    return workspace.collection(_SILENCES, _SILENCE_SCHEMA).read()
+
+
+@job
+def stream_flapping_bursts(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """Detect unstable links: three or more disconnects of a device, at most five minutes apart."""
+    workspace = workspace or Workspace(spark)
+    deliveries = stream_table(spark, data_dir, "status_messages")
+    start_flapping_detection(deliveries, workspace).awaitTermination()
+    return read_bursts(workspace)

@@ -1,0 +1,18 @@
+"""Event time for streams from devices whose clocks cannot be trusted."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def punctual(stream: DataFrame, device_time: str, arrival_time: str, max_skew_ms: int) -> DataFrame:
+    """Keep the rows that arrived within ``max_skew_ms`` of their own time; watermark it as ``at``.
+
+    Filtering first stops one clock that is a month ahead from making all other rows late. In order
+    of arrival, a kept row is at most twice the skew behind any before it, so none is dropped.
+    """
+    arrival = F.col(arrival_time)
+    return (
+        stream.where(F.col(device_time).between(arrival - max_skew_ms, arrival + max_skew_ms))
+        .withColumn("at", F.timestamp_millis(device_time))
+        .withWatermark("at", f"{2 * max_skew_ms + 1} milliseconds")
+    )
