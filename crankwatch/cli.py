@@ -17,10 +17,10 @@ from crankwatch.sources.workspace import Workspace
 from crankwatch.streaming.service import ServiceConfig, run_service
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     arguments = _parser().parse_args(argv)
     settings = dict(setting.split("=", 1) for setting in arguments.conf)
-    arguments.action(build_session("crankwatch", settings), arguments)
+    arguments.action(spark or build_session("crankwatch", settings), arguments)
 
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:

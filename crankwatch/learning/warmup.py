@@ -24,8 +24,7 @@ def fit_warmup(
 ) -> DataFrame:
     """Fit the sessions of materialized ``(sessionid, time, value)`` that have enough distinct times.
 
-    The logarithm of the time constant is searched on a grid, then on a finer grid around the best
-    point, and is last moved to the top of a parabola through the best three.
+    The logarithm of the time constant is searched on a grid, and then on a finer one around its peak.
     """
     shortest, longest = tau_range_s
     sessions = (
@@ -41,12 +40,11 @@ def fit_warmup(
         .withColumns({"low": F.lit(math.log(shortest)), "high": F.lit(math.log(longest))})
     )
     narrowed = _search_grid(points, sessions).selectExpr(
-        *_SESSION, "low + (middle - 1) * step AS low", "low + (middle + 1) * step AS high"
+        *_SESSION,
+        "greatest(peak - step / 2, low) AS low",
+        f"least(peak + step / 2, low + {_GRID_STEPS} * step) AS high",
     )
-    left, centre, right = (f"gains[middle + {offset}]" for offset in (-1, 0, 1))
-    bend = f"(2 * {centre} - {left} - {right})"
-    vertex = f"IF({bend} > 0, middle + ({right} - {left}) / (2 * {bend}), best)"
-    tau_s = F.expr(f"exp(low + step * greatest(least({vertex}, middle + 1), middle - 1))")
+    tau_s = F.exp("peak")
     chosen = _search_grid(points, narrowed).select(
         *_SESSION, F.greatest(F.least(tau_s, F.lit(longest)), F.lit(shortest)).alias("tau_s")
     )
@@ -77,7 +75,10 @@ def _centred(points: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def _search_grid(points: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Add the ``gains`` from ``low`` to ``high``, the ``best`` index and the nearest inner one."""
+    """Find the ``peak`` of the gain from ``low`` to ``high``, by a parabola around the best point."""
+    left, centre, right = (f"gains[middle + {offset}]" for offset in (-1, 0, 1))
+    bend = f"(2 * {centre} - {left} - {right})"
+    top = f"IF({bend} > 0, middle + ({right} - {left}) / (2 * {bend}), best)"
     curves = {f"x{index}": _curve(f"exp(low + {index} * step)") for index in range(_GRID_STEPS + 1)}
     return (
         _centred(points, sessions.withColumn("step", F.expr(f"(high - low) / {_GRID_STEPS}")))
@@ -86,6 +87,7 @@ def _search_grid(points: DataFrame, sessions: DataFrame) -> DataFrame:
         .agg(F.expr(f"array({', '.join(map(_gain, curves))}) AS gains"))
         .withColumn("best", F.expr("int(array_position(gains, array_max(gains))) - 1"))
         .withColumn("middle", F.expr(f"greatest(least(best, {_GRID_STEPS - 1}), 1)"))
+        .withColumn("peak", F.expr(f"low + step * greatest(least({top}, middle + 1), middle - 1)"))
     )
 
 

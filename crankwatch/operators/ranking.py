@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crankwatch.operators.lookup import lookup
 from crankwatch.operators.ordered import OrderedGroups, earlier_sum, later_sum
 
 
@@ -12,7 +13,8 @@ def with_rank(rows: DataFrame, score: str, name: str = "rank") -> DataFrame:
     """Add 1 plus the number of rows with a greater score. Scores must not be null."""
     counts = rows.groupBy(score).agg(F.count("*").alias("_rows"))
     above = OrderedGroups.sized_on(rows, [], [score]).annotate(counts, _above=later_sum("_rows"))
-    return rows.join(above.select(score, (F.zeroifnull("_above") + 1).alias(name)), score)
+    ranks = above.select(score, (F.zeroifnull("_above") + 1).alias(name))
+    return lookup(rows, ranks, score).select(*rows.columns, name)
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

@@ -5,6 +5,7 @@ its marker file exists, so a reader never sees half a write and a failed write h
 A folder expects one writer at a time.
 """
 
+import json
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ from crankwatch.sources.files import Folder
 
 COMMIT_NO = "commit_no"
 
+_SCHEMA_FILE = "_schema.json"
 _MARKER = re.compile(rf"{COMMIT_NO}=(\d+)/_DONE\.(full|part)\.(.*)")
 _LABEL = re.compile(r"[\w.-]*")
 
@@ -69,14 +71,19 @@ class CommitFolder:
     def write(
         self, rows: DataFrame, label: str = "", full: bool = False, split_by: Sequence[str] = ()
     ) -> None:
+        def fill(target: Folder) -> None:
+            target.write_rows(rows, split_by)
+            # An empty write that is split by a column leaves no file to take the schema from.
+            target.write_text(_SCHEMA_FILE, rows.schema.json())
+
         self.schema = rows.schema
-        writer = rows.write.partitionBy(*split_by)
-        self.commit(lambda target: writer.parquet(target.path), label, full)
+        self.commit(fill, label, full)
 
     def read(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows of some commits, in the latest schema, with the `COMMIT_NO` of each row."""
         spark = self.folder.spark
-        self.schema = self.schema or spark.read.parquet(self.latest().path).schema
+        if self.schema is None:
+            self.schema = T.StructType.fromJson(json.loads(self.latest().read_text(_SCHEMA_FILE)))
         paths = [self._folder_of(commit.number).path for commit in commits]
         if not paths:
             return spark.read.schema(self.schema).parquet()

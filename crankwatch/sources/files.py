@@ -1,8 +1,9 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+from collections.abc import Sequence
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -31,6 +32,10 @@ class Folder:
         system, path = (self / name)._locate()
         system.create(path, False).close()
 
+    def write_rows(self, rows: DataFrame, split_by: Sequence[str] = ()) -> None:
+        """Create this folder, which must be new, as a Parquet table."""
+        rows.write.partitionBy(*split_by).parquet(self.path)
+
     def write_text(self, name: str, text: str) -> None:
         """Create a small text file, which must be new."""
         system, path = (self / name)._locate()

@@ -1,8 +1,22 @@
 """Event time for streams from devices whose clocks cannot be trusted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crankwatch.periods import DAY_MS
+
+# Spark's first watermark is 1970-01-01, which would drop rows of a clock that was reset to about
+# then. Event time therefore runs 400 years ahead, a whole cycle of the calendar.
+_AHEAD_MS = 146_097 * DAY_MS
+
+
+def event_time(column: str) -> Column:
+    return F.timestamp_millis(F.col(column) + _AHEAD_MS)
+
+
+def epoch_ms(column: str) -> Column:
+    return F.unix_millis(column) - _AHEAD_MS
+
 
 def punctual(stream: DataFrame, device_time: str, arrival_time: str, max_skew_ms: int) -> DataFrame:
     """Keep the rows that arrived within ``max_skew_ms`` of their own time; watermark it as ``at``.
@@ -13,6 +27,6 @@ def punctual(stream: DataFrame, device_time: str, arrival_time: str, max_skew_ms
     arrival = F.col(arrival_time)
     return (
         stream.where(F.col(device_time).between(arrival - max_skew_ms, arrival + max_skew_ms))
-        .withColumn("at", F.timestamp_millis(device_time))
+        .withColumn("at", event_time(device_time))
         .withWatermark("at", f"{2 * max_skew_ms + 1} milliseconds")
     )

@@ -14,7 +14,7 @@ from crankwatch.sources.fanout import run_together
 from crankwatch.sources.inputs import stream_table
 from crankwatch.sources.scratch import staged
 from crankwatch.sources.workspace import Workspace
-from crankwatch.streaming.punctuality import punctual
+from crankwatch.streaming.event_time import epoch_ms, event_time, punctual
 from crankwatch.streaming.runner import EMPTY_BATCHES_SETTING, start_stream
 
 _EVENT = ("rpi", "at_ms", "status")
@@ -104,7 +104,7 @@ def start_silence_alerts(
     # Messages without a session are dropped only afterwards, because they too move the clock.
     spells = (
         with_run_times(messages)
-        .withColumn("stored", F.timestamp_millis("stored_ms"))
+        .withColumn("stored", event_time("stored_ms"))
         .withWatermark("stored", "1 millisecond")
         .groupBy("sessionid", F.session_window("stored", f"{silence_ms} milliseconds"))
         .agg(
@@ -174,8 +174,8 @@ def read_bursts(
 def _burst_rows(windows: DataFrame, gap_ms: int, min_disconnects: int) -> DataFrame:
     return windows.where(F.col("count") >= min_disconnects).select(
         "rpi",
-        F.unix_millis("session_window.start").alias("first_ms"),
-        (F.unix_millis("session_window.end") - gap_ms).alias("last_ms"),
+        epoch_ms("session_window.start").alias("first_ms"),
+        (epoch_ms("session_window.end") - gap_ms).alias("last_ms"),
         F.col("count").alias("disconnects"),
     )
 

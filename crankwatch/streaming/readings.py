@@ -16,7 +16,7 @@ from crankwatch.periods import LOOKBACK_MS
 from crankwatch.registry import job
 from crankwatch.sources.inputs import read_table, stream_table
 from crankwatch.sources.workspace import Workspace
-from crankwatch.streaming.punctuality import punctual
+from crankwatch.streaming.event_time import epoch_ms, punctual
 from crankwatch.streaming.relays import normalize_telemetry
 from crankwatch.streaming.runner import EMPTY_BATCHES_SETTING, start_stream
 
@@ -70,7 +70,7 @@ def start_metric_windows(
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
         )
-        .select(F.unix_millis("window.start").alias("window_ms"), "*")
+        .select(epoch_ms("window.start").alias("window_ms"), "*")
         .drop("window")
     )
     table = workspace.table(_WINDOWS, _WINDOWS_KEY)

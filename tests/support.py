@@ -1,11 +1,15 @@
 """Helpers to build small inputs and to compare results."""
 
+import contextlib
+import io
 import json
 import math
 import os
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -13,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from crankwatch.periods import DEFAULT_PERIOD
 from crankwatch.schemas import INPUT_TABLES
+from crankwatch.sources.workspace import Workspace
 from crankwatch.sql_specs import sql_spec
 
 START = DEFAULT_PERIOD.start_ms
@@ -64,13 +69,16 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order(map(tuple, frame.select(*columns or ["*"]).collect()))
 
 
-def in_order(rows) -> list[tuple]:
-    def key(row: tuple) -> tuple:
-        exact = [(v is not None, v) for v in row if not isinstance(v, float)]
-        floats = [math.inf if math.isnan(v) else v for v in row if isinstance(v, float)]
-        return [v is not None for v in row], exact, floats
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Sort with nulls first. Columns of doubles come last, so their final digits rarely matter."""
+    rows = list(rows)
+    inexact = [any(isinstance(value, float) for value in column) for column in zip(*rows)]
+    columns = sorted(range(len(inexact)), key=inexact.__getitem__)
 
-    return sorted(rows, key=key)
+    def rank(value: object) -> tuple:
+        return (0,) if value is None else (1, value) if value == value else (2,)
+
+    return sorted(rows, key=lambda row: [rank(row[column]) for column in columns])
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
@@ -101,3 +109,29 @@ def assert_matches_spec(result: DataFrame, name: str, data_dir: str) -> None:
     columns, expected = query(data_dir, sql_spec(name))
     assert result.columns == columns
     assert_same_rows(rows_of(result), expected)
+
+
+def forget_last_batch(workspace: Workspace) -> None:
+    """Leave each checkpoint as a crash just after the last batch's writes would: it is replayed."""
+    for commits in Path(workspace.root.path).glob("checkpoints/*/commits"):
+        last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
+        (commits / str(last)).unlink()
+        (commits / f".{last}.crc").unlink()
+
+
+def plan_of(frame: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+def clip_directly(values: list[float], max_steps: int) -> tuple:
+    """Sigma clipping by the book: the total and kept counts, the steps and the last bounds."""
+    kept = np.array(values)
+    for step in range(1, max_steps + 1):
+        mean, deviation = (kept[0], 0) if kept.min() == kept.max() else (kept.mean(), kept.std())
+        lo, hi, before = mean - 3 * deviation, mean + 3 * deviation, len(kept)
+        kept = kept[(kept >= lo) & (kept <= hi)]
+        if len(kept) == before:
+            break
+    return len(values), len(kept), step, float(lo), float(hi)
