@@ -51,11 +51,13 @@ def with_metrics(
     messages: DataFrame, metrics: Sequence[str], parse: Callable[[Column], Column] = finite_number
 ) -> DataFrame:
     """Add a column for each metric, holding its first entry's number or null."""
+    texts = [first_text("data", "_ids", metric).alias(metric) for metric in metrics]
+    numbers = [parse(F.col("_texts")[metric]).alias(metric) for metric in metrics]
     return (
         messages.withColumn("_ids", entry_ids("data"))
-        .withColumns({metric: first_text("data", "_ids", metric) for metric in metrics})
-        .withColumns({metric: parse(F.col(metric)) for metric in metrics})
-        .drop("_ids")
+        .select(*messages.columns, once(F.struct(*texts)).alias("_texts"))
+        .select(*messages.columns, once(F.struct(*numbers)).alias("_numbers"))
+        .select(*messages.columns, "_numbers.*")
     )
 
 
@@ -63,10 +65,7 @@ def having_metrics(
     messages: DataFrame, metrics: Sequence[str], parse: Callable[[Column], Column] = finite_number
 ) -> DataFrame:
     """Like `with_metrics`, for only those messages that have a number for all of the metrics."""
-    parsed = with_metrics(messages, metrics, parse)
-    packed = parsed.select(*messages.columns, once(F.struct(*metrics)).alias("_values"))
-    complete = " AND ".join(f"{metric} IS NOT NULL" for metric in metrics)
-    return packed.select(*messages.columns, "_values.*").where(complete)
+    return with_metrics(messages, metrics, parse).dropna(subset=metrics)
 
 
 def in_sessions(messages: DataFrame) -> DataFrame:

@@ -19,10 +19,8 @@ IS_SOUND_RUN = "begin_ms > 0 AND begin_ms <= end_ms"
 
 def with_run_times(messages: DataFrame) -> DataFrame:
     """Replace ``data`` by ``begin_ms`` and ``end_ms``: the first such entries, if integers."""
-    times = F.struct(F.col(RUN_BEGIN).alias("begin_ms"), F.col(RUN_END).alias("end_ms"))
-    envelope = [name for name in messages.columns if name != "data"]
-    parsed = with_metrics(messages, RUN_TIMES, integer)
-    return parsed.select(*envelope, once(times).alias("_times")).select(*envelope, "_times.*")
+    parsed = with_metrics(messages, RUN_TIMES, integer).drop("data")
+    return parsed.withColumnsRenamed({RUN_BEGIN: "begin_ms", RUN_END: "end_ms"})
 
 
 def sound_runs(timed: DataFrame) -> DataFrame:

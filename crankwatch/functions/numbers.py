@@ -32,7 +32,7 @@ def is_finite(number: Column | str) -> Column:
 
 
 def floor_div(number: Column, divisor: int) -> Column:
-    """Integer division that rounds down for negative numbers too, without a detour via doubles."""
+    """Integer division that floors negative numbers too, without a detour via doubles."""
     return F.call_function("div", number, F.lit(divisor)) - (number % divisor < 0).cast("int")
 
 

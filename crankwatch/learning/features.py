@@ -1,6 +1,8 @@
 """The tables and vectors that models are trained on."""
 
 import itertools
+import operator
+from functools import reduce
 from typing import Literal
 
 from pyspark.ml.feature import VectorAssembler
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crankwatch.facts.readings import with_metrics
 from crankwatch.functions.numbers import is_finite
+from crankwatch.learning.statistics import pair_statistics
 from crankwatch.metrics import FEATURES, RUN_BEGIN, SPEED, WATER_TEMPERATURE
 from crankwatch.periods import SECOND_MS
 from crankwatch.registry import job
@@ -27,7 +30,7 @@ def widened(wide_rows: DataFrame) -> DataFrame:
 
 def complete_features(wide_rows: DataFrame) -> DataFrame:
     """The wide electrical rows whose six values are all finite, as doubles."""
-    return widened(wide_rows).where(" AND ".join(f"abs({name}) < double('inf')" for name in FEATURES))
+    return widened(wide_rows).where(reduce(operator.and_, map(is_finite, FEATURES)))
 
 
 def electrical_wide(messages: DataFrame) -> DataFrame:
@@ -98,20 +101,5 @@ def feature_vector_assembly(spark: SparkSession, data_dir: str, invalid: str = "
 @job
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Covariance and correlation of each two electrical features, where both are finite."""
-    pairs = [f"'{a}', '{b}', {a}, {b}" for a, b in itertools.combinations(FEATURES, 2)]
-    stacked = f"stack({len(pairs)}, {', '.join(pairs)}) AS (feature_a, feature_b, a, b)"
-    usable = is_finite("a") & is_finite("b")
-    varies = "min(a) < max(a) AND min(b) < max(b)"
-    return (
-        widened(read_table(spark, data_dir, "ml_readings"))
-        # One row of nulls counts for nothing but lists every pair, even for an empty table.
-        .unionByName(spark.range(1, numPartitions=1).drop("id"), allowMissingColumns=True)
-        .selectExpr(stacked)
-        .withColumns({name: F.when(usable, F.col(name)) for name in ("a", "b")})
-        .groupBy("feature_a", "feature_b")
-        .agg(
-            F.count("a").alias("n"),
-            F.covar_samp("a", "b").alias("covariance"),
-            F.expr(f"IF({varies}, covar_samp(a, b) / stddev(a) / stddev(b), NULL) AS correlation"),
-        )
-    )
+    rows = widened(read_table(spark, data_dir, "ml_readings"))
+    return pair_statistics(rows, itertools.combinations(FEATURES, 2)).drop("mean", "deviation")

@@ -1,128 +1,95 @@
-"""Operating modes: k-means clusters of the electrical features.
-
-MLlib's k-means takes no starting centres, and from random ones it can spend clusters on outliers
-and end up worse than plain bands of load. So Lloyd's steps are run here as aggregations, from two
-meaningful starts that share every scan: four bands of load, and start-up plus three bands of load.
-"""
+"""Operating modes: k-means clusters of the electrical features."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crankwatch.learning.features import complete_features
+from crankwatch.learning.features import assemble_features, complete_features
 from crankwatch.learning.statistics import Scaling, fit_scaling, number, sum_of_squares
-from crankwatch.metrics import FEATURES, POWER, SPEED
+from crankwatch.metrics import FEATURES, POWER
 from crankwatch.registry import job
 from crankwatch.sources.inputs import read_table
 from crankwatch.sources.workspace import Workspace
 
 Centres = list[list[float]]
 
-_MODES = 4
-_MAX_STEPS = 50
-_SETTLED_SHARE = 0.01
+_ATTEMPTS = 5
+# K-means stops once no centre moves further than this many standard deviations.
+_TOLERANCE = 2e-3
 
 
 @dataclass(frozen=True)
 class OperatingModes:
+    """The scaling of the features and the centre of each mode, with which to assign new rows."""
+
     scaling: Scaling
     centres: Centres
 
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Replace the features by the nearest centre's ``mode`` and the ``distance`` to it."""
-        return _assigned(self.scaling.apply(rows), _nearest(self.centres), self.centres)
+    def assign(self, rows: DataFrame, mode: Column | None = None) -> DataFrame:
+        """Replace the features by a ``mode``, by default the nearest, and the ``distance`` to it."""
+        distance = F.sqrt(F.get(_squared_distances(self.centres), "mode"))
+        mode = _nearest(self.centres) if mode is None else mode
+        assigned = self.scaling.apply(rows).withColumn("mode", mode)
+        return assigned.withColumn("distance", distance).drop(*FEATURES)
 
 
-@dataclass(frozen=True)
-class _Clustering:
-    """A SQL rule that gives scaled rows a mode, with its clusters' means and squared error."""
-
-    rule: str
-    centres: Centres
-    cost: float
+def find_modes(scaled: DataFrame, count: int) -> Column:
+    """The expression that gives each scaled row its mode.
 
-
-def _squared_distances(centres: Centres) -> str:
+    From an unlucky start, k-means spends its clusters on outliers and fits worse than plain bands
+    of equally many rows by power. It is then started again.
+    """
+    cuts = scaled.approxQuantile(POWER, [band / count for band in range(1, count)], 0.001)
+    if not cuts:
+        return F.lit(0)
+    _, cost_of_bands = _means(scaled, sum((F.col(POWER) > cut).cast("int") for cut in cuts), count)
+    vectors = assemble_features(scaled).select("features")
+    fits = []
+    for seed in range(_ATTEMPTS):
+        model = KMeans(k=count, seed=seed, maxIter=100, tol=_TOLERANCE).fit(vectors)
+        fits.append((model.summary.trainingCost, [list(each) for each in model.clusterCenters()]))
+        if model.summary.trainingCost < 0.99 * cost_of_bands:
+            break
+    return _nearest(min(fits)[1])
+
+
+def _means(scaled: DataFrame, mode: Column, count: int) -> tuple[Centres, float]:
+    """The mean of each mode's rows, and the sum of the squared distances to these means."""
+    centre = F.expr(f"array({', '.join(f'avg({name})' for name in FEATURES)})")
+    cost = F.expr(f"count(*) * ({' + '.join(f'var_pop({name})' for name in FEATURES)})")
+    clusters = scaled.withColumn("mode", mode).groupBy("mode").agg(centre, cost).collect()
+    found = {index: mean for index, mean, _ in clusters}
+    overall_mean = [0.0] * len(FEATURES)
+    return [found.get(index, overall_mean) for index in range(count)], sum(c for *_, c in clusters)
+
+
+def _squared_distances(centres: Centres) -> Column:
     distances = [
         sum_of_squares([f"{name} - {number(value)}" for name, value in zip(FEATURES, centre)])
         for centre in centres
     ]
-    return f"array({', '.join(distances)})"
-
-
-def _nearest(centres: Centres) -> str:
-    distances = _squared_distances(centres)
-    return f"int(array_position({distances}, array_min({distances})) - 1)"
-
-
-def _assigned(scaled: DataFrame, rule: str, centres: Centres) -> DataFrame:
-    distance = F.expr(f"sqrt({_squared_distances(centres)}[mode])")
-    return scaled.withColumn("mode", F.expr(rule)).withColumn("distance", distance).drop(*FEATURES)
-
-
-def _evaluate(
-    scaled: DataFrame, rules: list[str], earlier_rules: list[str]
-) -> list[tuple[_Clustering, float]]:
-    """In one scan, the clustering of each rule and the share of rows that it moved."""
-    cases = ", ".join(
-        f"{start}, {rule}, {earlier}" for start, (rule, earlier) in enumerate(zip(rules, earlier_rules))
-    )
-    clusters = (
-        scaled.selectExpr(*FEATURES, f"stack({len(rules)}, {cases}) AS (start, mode, earlier)")
-        .groupBy("start", "mode")
-        .agg(
-            F.count("*").alias("size"),
-            F.expr("count_if(mode != earlier) AS moved"),
-            F.expr(f"array({', '.join(f'avg({name})' for name in FEATURES)}) AS centre"),
-            F.expr(f"sum({sum_of_squares(FEATURES)}) AS squares"),
-        )
-        .collect()
-    )
-    outcomes = []
-    for start, rule in enumerate(rules):
-        own = [cluster for cluster in clusters if cluster.start == start]
-        found = {cluster.mode: cluster.centre for cluster in own}
-        centres = [found.get(mode, [0.0] * len(FEATURES)) for mode in range(_MODES)]
-        cost = sum(each.squares - each.size * sum(x * x for x in each.centre) for each in own)
-        moved = sum(each.moved for each in own) / max(sum(each.size for each in own), 1)
-        outcomes.append((_Clustering(rule, centres, cost), moved))
-    return outcomes
-
-
-def _starting_rules(scaled: DataFrame) -> list[str]:
-    cuts = scaled.approxQuantile(POWER, [1 / 4, 1 / 2, 3 / 4, 1 / 3, 2 / 3], 0.001) or [0.0] * 5
-    above = [f"int({POWER} > {number(cut)})" for cut in cuts]
-    return [" + ".join(above[:3]), f"IF({SPEED} < -2, 3, {' + '.join(above[3:])})"]
-
-
-def _cluster(scaled: DataFrame) -> _Clustering:
-    """Step until hardly a row of the better clustering has a nearer centre than its own."""
-    rules = _starting_rules(scaled)
-    current = [clustering for clustering, _ in _evaluate(scaled, rules, rules)]
-    for _ in range(_MAX_STEPS):
-        stepped = _evaluate(
-            scaled, [_nearest(each.centres) for each in current], [each.rule for each in current]
-        )
-        best = min(range(len(current)), key=lambda start: current[start].cost)
-        if stepped[best][1] <= _SETTLED_SHARE and current[best].rule not in rules:
-            return current[best]
-        current = [clustering for clustering, _ in stepped]
-    return min(current, key=lambda clustering: clustering.cost)
+    return F.expr(f"array({', '.join(distances)})")
+
+
+def _nearest(centres: Centres) -> Column:
+    numbered = F.arrays_zip(_squared_distances(centres), F.lit(list(range(len(centres)))))
+    return F.array_min(numbered)["1"]
 
 
 @job
 def operating_modes(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: str, count: int = 4, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Cluster the electrical feature vectors into four modes, such as start-up and heavy load.
+    """Cluster the electrical feature vectors into modes, such as start-up and heavy load.
 
     ``distance`` is that from the standardised row to the mean of its own mode.
     """
     rows = complete_features(read_table(spark, data_dir, "ml_readings"))
     scaling = fit_scaling(rows, FEATURES)
-    scaled = scaling.apply(rows)
-    clustering = _cluster(scaled)
-    store = (workspace or Workspace(spark)).model("operating_modes")
-    store.save(OperatingModes(scaling, clustering.centres))
-    return _assigned(scaled, clustering.rule, clustering.centres)
+    mode = find_modes(scaling.apply(rows), count)
+    centres, _ = _means(scaling.apply(rows), mode, count)
+    model = OperatingModes(scaling, centres)
+    (workspace or Workspace(spark)).model("operating_modes").save(model)
+    return model.assign(rows, mode)

@@ -5,13 +5,15 @@ Python workers, so it stays inside generated code and works on streams.
 """
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crankwatch.functions.numbers import is_finite
+
 
 def number(value: float) -> str:
     """A double as SQL text, without loss."""
@@ -46,25 +48,47 @@ class Scaling:
 
 def fit_scaling(rows: DataFrame, columns: Sequence[str]) -> Scaling:
     """The scaling of each column's non-null values."""
-    return _scaling(columns, rows.selectExpr(*_scaling_aggregates(columns)).first())
+    means = ", ".join(f"coalesce(avg({name}), 0D)" for name in columns)
+    deviations = ", ".join(map(_deviation, columns))
+    summary = rows.selectExpr(f"array({means})", f"array({deviations})").first()
+    return Scaling(list(columns), *summary)
+
+
+def pair_statistics(rows: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:
+    """One row for each pair of columns, over the ``n`` rows in which both are finite.
+
+    It has their ``covariance`` and ``correlation``, and the first's ``mean`` and ``deviation``.
+    """
+    cases = [f"'{a}', '{b}', {a}, {b}" for a, b in pairs]
+    usable = is_finite("a") & is_finite("b")
+    correlation = f"try_divide(covar_samp(a, b), {_deviation('a')} * {_deviation('b')})"
+    # One row of nulls counts for nothing but lists every pair, even for an empty table.
+    blank = rows.sparkSession.range(1, numPartitions=1).drop("id")
+    return (
+        rows.unionByName(blank, allowMissingColumns=True)
+        .selectExpr(f"stack({len(cases)}, {', '.join(cases)}) AS (feature_a, feature_b, a, b)")
+        .withColumns({name: F.when(usable, F.col(name)) for name in ("a", "b")})
+        .groupBy("feature_a", "feature_b")
+        .agg(
+            F.count("a").alias("n"),
+            F.covar_samp("a", "b").alias("covariance"),
+            F.expr(correlation).alias("correlation"),
+            F.avg("a").alias("mean"),
+            F.expr(_deviation("a")).alias("deviation"),
+        )
+    )
 
 
 def fit_correlation(rows: DataFrame, columns: Sequence[str]) -> tuple[Scaling, np.ndarray]:
     """The scaling of complete rows, and the covariance matrix of their scaled values."""
-    pairs = ", ".join(f"covar_samp({a}, {b})" for a, b in itertools.combinations(columns, 2))
-    summary = rows.selectExpr(*_scaling_aggregates(columns), f"array({pairs}) AS pairs").first()
-    scaling = _scaling(columns, summary)
-    upper = np.zeros((len(columns), len(columns)))
-    upper[np.triu_indices(len(columns), 1)] = [value or 0.0 for value in summary.pairs]
-    inverse = np.array([1 / spread if spread else 0.0 for spread in scaling.deviations])
-    return scaling, (upper + upper.T) * np.outer(inverse, inverse) + np.diag(inverse > 0)
-
-
-def _scaling_aggregates(columns: Sequence[str]) -> tuple[str, str]:
-    means = ", ".join(f"coalesce(avg({name}), 0D)" for name in columns)
-    deviations = ", ".join(f"IF(min({name}) < max({name}), stddev({name}), 0D)" for name in columns)
-    return f"array({means}) AS means", f"array({deviations}) AS deviations"
+    statistics = pair_statistics(rows, itertools.combinations_with_replacement(columns, 2))
+    of = {frozenset(pair[:2]): pair for pair in statistics.fillna(0.0).collect()}
+    singles = [of[frozenset([name])] for name in columns]
+    scaling = Scaling(list(columns), [s.mean for s in singles], [s.deviation for s in singles])
+    matrix = [[of[frozenset([a, b])].correlation for b in columns] for a in columns]
+    return scaling, np.array(matrix)
 
 
-def _scaling(columns: Sequence[str], summary: Row) -> Scaling:
-    return Scaling(list(columns), summary.means, summary.deviations)
+def _deviation(name: str) -> str:
+    """Exactly 0 for a constant column, where merging partial results could leave a trace."""
+    return f"IF(min({name}) < max({name}), stddev({name}), 0D)"

@@ -4,104 +4,115 @@ For a given time constant, base and rise follow by linear regression from three
 time constant is searched, and every step is an aggregation: no session has to fit into one task.
 """
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crankwatch.facts.readings import having_metrics, in_sessions
 from crankwatch.metrics import WATER_TEMPERATURE
+from crankwatch.operators.lookup import lookup
 from crankwatch.registry import job
 from crankwatch.sources.inputs import read_table
 from crankwatch.sources.scratch import materialize
 
 _GRID_STEPS = 16
-_SESSION = ("sessionid", "points", "first_ms", "mean", "variance")
 
 
 def fit_warmup(
     points: DataFrame, min_times: int = 12, tau_range_s: tuple[float, float] = (60.0, 7200.0)
 ) -> DataFrame:
-    """Fit the sessions of materialized ``(sessionid, time, value)`` that have enough distinct times.
+    """Fit the sessions of materialized ``(sessionid, time, value)`` with enough distinct times.
 
-    The logarithm of the time constant is searched on a grid, and then on a finer one around its peak.
+    The logarithm of the time constant is searched on a grid, and then on a finer one at its peak.
     """
-    shortest, longest = tau_range_s
+    shortest, longest = map(F.lit, tau_range_s)
     sessions = (
         points.groupBy("sessionid")
         .agg(
-            F.count("*").alias("points"),
             F.min("time").alias("first_ms"),
             F.avg("value").alias("mean"),
-            F.var_pop("value").alias("variance"),
             F.count_distinct("time").alias("times"),
         )
         .where(F.col("times") >= min_times)
-        .withColumns({"low": F.lit(math.log(shortest)), "high": F.lit(math.log(longest))})
-    )
-    narrowed = _search_grid(points, sessions).selectExpr(
-        *_SESSION,
-        "greatest(peak - step / 2, low) AS low",
-        f"least(peak + step / 2, low + {_GRID_STEPS} * step) AS high",
-    )
-    tau_s = F.exp("peak")
-    chosen = _search_grid(points, narrowed).select(
-        *_SESSION, F.greatest(F.least(tau_s, F.lit(longest)), F.lit(shortest)).alias("tau_s")
-    )
-    curve = _curve("tau_s")
-    fitted = (
-        _centred(points, chosen)
-        .groupBy(*_SESSION, "tau_s")
-        .agg(
-            F.expr(f"coalesce(try_divide(sum({curve} * y), {_spread(curve)}), 0) AS rise"),
-            F.expr(f"avg({curve}) AS mean_curve"),
-            F.expr(f"{_gain(curve)} AS gain"),
-        )
-    )
-    return fitted.selectExpr(
-        "sessionid",
-        "points",
-        "mean - rise * mean_curve AS base",
-        "rise",
-        "tau_s",
-        "sqrt(greatest(variance - gain / points, 0)) AS rmse",
+        .withColumns({"low": F.log(shortest), "high": F.log(longest)})
     )
-
-
-def _centred(points: DataFrame, sessions: DataFrame) -> DataFrame:
-    return points.join(sessions, "sessionid").selectExpr(
-        "*", "(double(time) - first_ms) / 1000 AS t", "value - mean AS y"
+    narrowed = _search_grid(points, sessions).withColumns(
+        {
+            "low": F.expr("greatest(peak - step / 2, low)"),
+            "high": F.expr("least(peak + step / 2, high)"),
+        }
     )
+    tau_s = F.greatest(F.least(F.exp("peak"), longest), shortest)
+    return _refit(points, _search_grid(points, narrowed).withColumn("tau_s", tau_s))
 
 
 def _search_grid(points: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Find the ``peak`` of the gain from ``low`` to ``high``, by a parabola around the best point."""
-    left, centre, right = (f"gains[middle + {offset}]" for offset in (-1, 0, 1))
-    bend = f"(2 * {centre} - {left} - {right})"
-    top = f"IF({bend} > 0, middle + ({right} - {left}) / (2 * {bend}), best)"
+    """Try time constants from ``exp(low)`` to ``exp(high)``, by the variance that each explains.
+
+    Adds the ``base`` and ``rise`` of the best, and the ``peak`` of a parabola around it.
+    """
     curves = {f"x{index}": _curve(f"exp(low + {index} * step)") for index in range(_GRID_STEPS + 1)}
+    sums = ", ".join(f"struct(sum({x}) x, sum({x} * {x}) xx, sum({x} * y) xy)" for x in curves)
+
+    def rise(at: Column) -> Column:
+        return F.zeroifnull(F.try_divide(at["xy"], at["xx"] - at["x"] ** 2 / F.col("n")))
+
+    best = F.get("grid", "best")
+    bend = "(2 * gains[middle] - gains[middle - 1] - gains[middle + 1])"
+    shift = f"IF({bend} > 0, (gains[middle + 1] - gains[middle - 1]) / 2 / {bend}, best - middle)"
     return (
-        _centred(points, sessions.withColumn("step", F.expr(f"(high - low) / {_GRID_STEPS}")))
-        .selectExpr("*", *(f"{curve} AS {name}" for name, curve in curves.items()))
-        .groupBy(*_SESSION, "low", "step")
-        .agg(F.expr(f"array({', '.join(map(_gain, curves))}) AS gains"))
+        _timed(points, sessions.withColumn("step", F.expr(f"(high - low) / {_GRID_STEPS}")))
+        .withColumns({"y": F.expr("value - mean"), **curves})
+        .groupBy("sessionid", "first_ms", "mean", "low", "high", "step")
+        .agg(F.count("*").alias("n"), F.expr(f"array({sums}) AS grid"))
+        .withColumn("gains", F.transform("grid", lambda at: rise(at) * at["xy"]))
         .withColumn("best", F.expr("int(array_position(gains, array_max(gains))) - 1"))
         .withColumn("middle", F.expr(f"greatest(least(best, {_GRID_STEPS - 1}), 1)"))
-        .withColumn("peak", F.expr(f"low + step * greatest(least({top}, middle + 1), middle - 1)"))
+        .withColumns(
+            {
+                "peak": F.expr(f"low + step * (middle + greatest(least({shift}, 1), -1))"),
+                "rise": rise(best),
+                "base": F.col("mean") - rise(best) * best["x"] / F.col("n"),
+            }
+        )
     )
 
 
-def _curve(tau_s: str) -> str:
-    return f"(-expm1(-t / {tau_s}))"
+def _refit(points: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Correct ``base`` and ``rise`` for the final ``tau_s``.
+
+    Regressing the small errors, and not the values, keeps ``rmse`` accurate for a very good fit.
+    """
+    return (
+        _timed(points, sessions)
+        .withColumn("x", _curve("tau_s"))
+        .withColumn("error", F.expr("value - base - rise * x"))
+        .groupBy("sessionid", "base", "rise", "tau_s")
+        .agg(
+            F.count("*").alias("points"),
+            F.expr("coalesce(regr_intercept(error, x), avg(error)) AS more_base"),
+            F.expr("coalesce(regr_slope(error, x), 0) AS more_rise"),
+            F.var_pop("error").alias("variance"),
+            F.covar_pop("error", "x").alias("covariance"),
+        )
+        .selectExpr(
+            "sessionid",
+            "points",
+            "base + more_base AS base",
+            "rise + more_rise AS rise",
+            "tau_s",
+            "sqrt(greatest(variance - more_rise * covariance, 0)) AS rmse",
+        )
+    )
 
 
-def _spread(x: str) -> str:
-    return f"(sum({x} * {x}) - sum({x}) * sum({x}) / points)"
+def _timed(points: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The points of the given sessions, with their seconds ``t`` since the session's first."""
+    joined = lookup(points, sessions, "sessionid").where("first_ms IS NOT NULL")
+    return joined.withColumn("t", F.expr("(double(time) - first_ms) / 1000"))
 
 
-def _gain(x: str) -> str:
-    """The squared error that a regression on ``x`` removes."""
-    return f"coalesce(try_divide(pow(sum({x} * y), 2), {_spread(x)}), 0)"
+def _curve(tau_s: str) -> Column:
+    return F.expr(f"-expm1(-t / {tau_s})")
 
 
 @job

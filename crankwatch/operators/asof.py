@@ -21,6 +21,7 @@ def asof_join(
     event_time: str,
     direction: Direction = "backward",
     tolerance: int | None = None,
+    row_id: str = "msgid",
     sized_on: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each row the columns of its matching event, or nulls.
@@ -31,7 +32,7 @@ def asof_join(
 
     Both sides are merged into one sorted timeline, so the cost does not depend on how many events
     lie near a row. Oversized keys are found in the inputs or, if these are costly to compute, in
-    ``sized_on``: any cheap table with ``key`` and ``row_time`` that is distributed like both.
+    ``sized_on``: a cheap table of ``key``, ``row_time`` and ``row_id`` that is spread like both.
     """
     carried = [name for name in events.columns if name != key]
     event_place = _AFTER_ALL_ROWS if direction == "forward" else -_AFTER_ALL_ROWS - 1
@@ -41,8 +42,8 @@ def asof_join(
         F.lit(event_place).alias("_place"),
         F.struct(*carried).alias("_event"),
     )
-    timeline = _placed(rows).unionByName(marks, allowMissingColumns=True)
-    profile = timeline if sized_on is None else _placed(sized_on)
+    timeline = _placed(rows, row_id).unionByName(marks, allowMissingColumns=True)
+    profile = timeline if sized_on is None else _placed(sized_on, row_id)
     groups = OrderedGroups.sized_on(profile, [key], [row_time, "_place"])
 
     def distance(event: str) -> Column:
@@ -64,7 +65,6 @@ def asof_join(
     )
 
 
-def _placed(rows: DataFrame) -> DataFrame:
+def _placed(rows: DataFrame, row_id: str) -> DataFrame:
     """Give rows an arbitrary order within their instant, so that a crowded instant can be cut."""
-    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
-    return rows.withColumn("_place", F.hash(*hashable).cast("long"))
+    return rows.withColumn("_place", F.hash(row_id).cast("long"))

@@ -14,6 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crankwatch.operators.lookup import lookup
 from crankwatch.sources.scratch import materialize
 
 # Ship this module's functions with their tasks, so that executors need not have the package.
@@ -61,7 +62,7 @@ def _binned(counted: DataFrame, pending: DataFrame, bins: int) -> DataFrame:
     """Sums are taken from each bin's own edge, so that a variance loses no digits."""
     edge = f"least + (width_bucket(value, least, greatest, {bins}) - 1) * (greatest - least) / {bins}"
     return (
-        counted.join(pending, "key")
+        lookup(counted, pending, "key")
         .where("value BETWEEN least AND greatest")
         .withColumn("edge", F.expr(f"coalesce({edge}, least)"))
         .groupBy("key", "total", "steps", "lo", "hi", "edge")

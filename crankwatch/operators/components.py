@@ -1,8 +1,9 @@
 """Connected components of a graph in which every node points to at most one other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from crankwatch.operators.lookup import lookup
 from crankwatch.sources.scratch import materialize
 
 
@@ -19,22 +20,22 @@ def pointer_components(pointers: DataFrame) -> DataFrame:
     """
     targets = pointers.where("target IS NOT NULL").selectExpr("target AS node")
     nodes = pointers.unionByName(targets, allowMissingColumns=True).groupBy("node")
-    paths = materialize(
-        nodes.agg(F.coalesce(F.max("target"), "node").alias("reached"), F.col("node").alias("least"))
-    )
-    reached_before = None
+    first_step = F.coalesce(F.max("target"), "node").alias("reached")
+    paths = materialize(nodes.agg(first_step, F.col("node").alias("least")))
     while True:
-        onward = paths.selectExpr("node AS reached", "reached AS further", "least AS component")
+        onward = paths.selectExpr("node AS reached", "reached AS further", "least AS ahead")
+        progress = Observation()
         paths = materialize(
-            paths.join(onward, "reached").selectExpr(
+            lookup(paths, onward, "reached")
+            .observe(progress, F.expr("count_if(ahead < least) AS changed"))
+            .selectExpr(
                 "node",
+                "reached AS midway",
                 "further AS reached",
-                "least(least, component) AS least",
-                "component AS ahead",
-                "component < least AS changed",
+                "least(least, ahead) AS least",
+                "ahead AS component",
             )
         )
-        reached, changed = paths.agg(F.count_distinct("reached"), F.count_if("changed")).first()
-        if reached == reached_before and not changed:
-            return paths.selectExpr("node", "ahead AS component")
-        reached_before = reached
+        on_cycles = "count(DISTINCT midway) = count(DISTINCT reached)"
+        if not progress.get["changed"] and paths.selectExpr(on_cycles).first()[0]:
+            return paths.select("node", "component")

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crankwatch.functions.evaluation import once
+
 _SALTS = 32
 
 
@@ -16,7 +18,10 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     if _fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, "left")
     if _splits_skewed_joins(facts):
-        return facts.join(dimension, key, "left")
+        # Spark only splits a join that has shuffles of its own. Making the key a new column before
+        # and after keeps a neighbouring aggregation on that key from sharing them.
+        afresh = once(F.col(key))
+        return facts.join(dimension.withColumn(key, afresh), key, "left").withColumn(key, afresh)
     hashable = [name for name, kind in facts.dtypes if "map<" not in kind]
     salted = facts.withColumn("_salt", F.pmod(F.hash(*hashable), F.lit(_SALTS)))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))

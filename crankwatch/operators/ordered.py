@@ -74,7 +74,7 @@ class OrderedGroups:
     def sized_on(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     ) -> "OrderedGroups":
-        """Find the oversized groups of ``rows``, which is read twice and should be cheap to read."""
+        """Find the oversized groups of ``rows``, at the cost of reading it once more."""
         return cls(keys, order, plan_slices(rows, keys, order))
 
     def per(self, key: str) -> "OrderedGroups":
@@ -86,78 +86,65 @@ class OrderedGroups:
 
         Each slice of a split group is led by one extra row, which stands for all other slices.
         """
-        rows = rows.withColumns({name: _column(fold.value) for name, fold in folds.items()})
+        values = {name: _column(fold.value) for name, fold in folds.items()}
+        rows = self._sliced(rows.withColumns(values))
         if self.slices is None:
             return _apply(rows, folds, self.keys, self.order)
 
-        rows = rows.withColumn(_SLICE, self.slices.number)
         position = F.struct(*self.order)
         summaries = (
             rows.where(self.slices.is_split)
-            .groupBy(*self.keys, _SLICE)
+            .groupBy(*self._scope)
             .agg(*(fold.of_slice(name, position).alias(name) for name, fold in folds.items()))
         )
         led = _led_by(_apply(summaries, folds, self.keys, [_SLICE]), rows)
-        annotated = _apply(led, folds, [*self.keys, _SLICE], self.order, first=[_OWN])
+        annotated = _apply(led, folds, self._scope, self.order, first=[_OWN])
         return annotated.where(_OWN).drop(_OWN, _SLICE)
 
     def trailing(self, rows: DataFrame, value: str, count: int, name: str) -> DataFrame:
         """Add the list of the ``count`` values before each row, or fewer at a group's start.
 
-        The values must not be null.
+        The values must not be null. Each slice of a split group is led by the rows just before it.
         """
+        rows = self._sliced(rows)
+        before = Window.partitionBy(*self._scope).orderBy(*self.order).rowsBetween(-count, -1)
+        values = F.collect_list(value).over(before)
         if self.slices is None:
-            window = Window.partitionBy(*self.keys).orderBy(*self.order)
-            return rows.withColumn(name, F.collect_list(value).over(window.rowsBetween(-count, -1)))
+            return rows.withColumn(name, values)
+        led = _led_by(self._rows_before_slices(rows, value, count), rows)
+        return led.withColumn(name, values).where(_OWN).drop(_OWN, _SLICE)
 
-        def tail(values: Column) -> Column:
-            return F.slice(values, F.greatest(F.size(values) - count + 1, F.lit(1)), count)
+    def stretches(self, rows: DataFrame, label: str, value: str, min_length: int = 1) -> DataFrame:
+        """One row per maximal stretch of consecutive rows with the same label, which is not null.
 
-        rows = rows.withColumn(_SLICE, self.slices.number)
-        in_slice = Window.partitionBy(*self.keys, _SLICE)
-        from_end = F.row_number().over(in_slice.orderBy(*map(F.desc, self.order)))
-        slices_before = Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(-count, -1)
-        lead_ins = (
-            rows.where(self.slices.is_split)
-            .withColumn("_from_end", from_end)
-            .where(F.col("_from_end") <= count)
-            .groupBy(*self.keys, _SLICE)
-            .agg(F.sort_array(F.collect_list(F.struct(*self.order, value))).alias("_tail"))
-            .withColumn("_tail", F.flatten(F.collect_list("_tail").over(slices_before)))
-            .select(*self.keys, _SLICE, F.inline(tail(F.col("_tail"))))
-        )
-        before = in_slice.orderBy(*self.order).rowsBetween(-count, -1)
-        led = _led_by(lead_ins, rows).withColumn(name, F.collect_list(value).over(before))
-        return led.where(_OWN).drop(_OWN, _SLICE)
-
-    def stretches(self, rows: DataFrame, label: str, value: str, keep: Column) -> DataFrame:
-        """One row per maximal stretch of consecutive rows with the same, possibly null, label.
-
-        A stretch has the keys, ``label``, ``length``, the ``lowest`` and ``highest`` value, and the
-        order columns of its ``first`` and ``last`` row and of the ``next`` one as structs. Only
-        stretches for which ``keep`` holds are returned; it may use the label and the length.
+        A stretch has the keys, its ``label`` and ``length``, the ``lowest`` and ``highest`` value,
+        the order columns of its ``first`` and ``last`` row as structs, and as ``next`` the leading
+        order column, which must not be null, of the row after it.
         """
-        position = F.struct(*self.order)
-        singles = rows.select(
-            *self.keys,
-            *self.order,
-            *([self.slices.number.alias(_SLICE)] if self.slices else []),
-            F.col(label).alias("label"),
-            F.col(value).alias("_value"),
+        rows = self._sliced(rows).select(
+            *self._scope, *self.order, F.col(label).alias("label"), F.col(value).alias("_value")
+        )
+        window = Window.partitionBy(*self._scope).orderBy(*self.order)
+        marked = rows.withColumns(
+            {
+                "_opens_slice": F.lag(F.lit(False), default=True).over(window),
+                "_label_before": F.lag("label").over(window),
+                "_label_after": F.lead("label").over(window),
+                "_next": F.lead(self.order[0]).over(window),
+            }
         )
-        scope = [*self.keys, _SLICE] if self.slices else self.keys
-        window = Window.partitionBy(*scope).orderBy(*self.order)
-        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        changes = ~F.col("label").eqNullSafe(F.lag("label").over(window))
+        # Most rows belong to no stretch, and are dropped before anything is aggregated.
+        matters = F.isnotnull("label")
+        if min_length > 1:
+            matters = F.expr("label IN (_label_before, _label_after)")
+        if self.slices:
+            matters |= self.slices.is_split & F.expr("_opens_slice OR _next IS NULL")
+        position = F.struct(*self.order)
+        starts = F.expr("(label = _label_before) IS NOT TRUE")
         pieces = (
-            singles.withColumns(
-                {
-                    "_changes": changes & (F.row_number().over(window) > 1),
-                    "_next": F.lead(position).over(window),
-                }
-            )
-            .withColumn("_piece", F.count_if("_changes").over(so_far))
-            .groupBy(*scope, "_piece", "label")
+            marked.where(matters)
+            .withColumn("_piece", F.count_if(starts).over(window))
+            .groupBy(*self._scope, "_piece", "label")
             .agg(
                 F.count("*").alias("length"),
                 F.min("_value").alias("lowest"),
@@ -165,25 +152,41 @@ class OrderedGroups:
                 F.min(position).alias("first"),
                 F.max(position).alias("last"),
                 F.max_by("_next", position).alias("next"),
+                F.bool_or("_opens_slice").alias("_opens_slice"),
             )
         )
-        if self.slices is None:
-            return pieces.where(keep).drop("_piece")
-        return self._join_pieces(pieces, keep)
-
-    def _join_pieces(self, pieces: DataFrame, keep: Column) -> DataFrame:
-        """Join stretches across cuts. Only the first and last piece of each slice are gathered."""
-        at_cut = self.slices.is_split & F.expr("_piece = 0 OR next IS NULL")
-        window = Window.partitionBy(*self.keys, _SLICE).orderBy("first")
-        continues = F.expr("_piece = 0") & F.col("label").eqNullSafe(F.lag("label").over(window))
+        wanted = F.isnotnull("label") & (F.col("length") >= min_length)
+        whole = self._joined_across_cuts(pieces, wanted) if self.slices else pieces
+        columns = ("label", "length", "lowest", "highest", "first", "last", "next")
+        return whole.where(wanted).select(*self.keys, *columns)
+
+    def _rows_before_slices(self, rows: DataFrame, value: str, count: int) -> DataFrame:
+        """The last ``count`` rows before each slice, which may come from as many short slices."""
+        backwards = Window.partitionBy(*self._scope).orderBy(*map(F.desc, self.order))
+        slices_before = Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(-count, -1)
+        latest = F.slice(F.sort_array("_tails", asc=False), 1, count)
+        return (
+            rows.where(self.slices.is_split)
+            .withColumn("_from_end", F.row_number().over(backwards))
+            .where(F.col("_from_end") <= count)
+            .groupBy(*self._scope)
+            .agg(F.collect_list(F.struct(*self.order, value)).alias("_tail"))
+            .withColumn("_tails", F.flatten(F.collect_list("_tail").over(slices_before)))
+            .select(*self._scope, F.inline(latest))
+        )
+
+    def _joined_across_cuts(self, pieces: DataFrame, wanted: Column) -> DataFrame:
+        """Only the first and last piece of each slice are gathered; the others stay in their slice."""
+        at_cut = self.slices.is_split & F.expr("_opens_slice OR next IS NULL")
+        window = Window.partitionBy(*self._scope).orderBy("first")
+        continues = F.col("_opens_slice") & (F.col("label") == F.lag("label").over(window))
+        following_row = F.coalesce("next", F.lead(f"first.{self.order[0]}").over(window))
         return (
-            pieces.where(at_cut | keep)
+            pieces.where(at_cut | wanted)
             .withColumn(_SLICE, F.when(~at_cut, F.col(_SLICE)))
-            .withColumns(
-                {"_starts": ~continues, "next": F.coalesce("next", F.lead("first").over(window))}
-            )
+            .withColumns({"_starts": ~continues.eqNullSafe(True), "next": following_row})
             .withColumn("_stretch", F.count_if("_starts").over(window))
-            .groupBy(*self.keys, _SLICE, "_stretch", "label")
+            .groupBy(*self._scope, "_stretch", "label")
             .agg(
                 F.sum("length").alias("length"),
                 F.min("lowest").alias("lowest"),
@@ -192,10 +195,15 @@ class OrderedGroups:
                 F.max("last").alias("last"),
                 F.max_by("next", "last").alias("next"),
             )
-            .where(keep)
-            .drop(_SLICE, "_stretch")
         )
 
+    @property
+    def _scope(self) -> list[str]:
+        return [*self.keys, _SLICE] if self.slices else [*self.keys]
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_SLICE, self.slices.number) if self.slices else rows
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value

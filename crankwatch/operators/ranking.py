@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crankwatch.operators.lookup import lookup
 from crankwatch.operators.ordered import OrderedGroups, earlier_sum, later_sum
+from crankwatch.session import parallelism
 
 
 def with_rank(rows: DataFrame, score: str, name: str = "rank") -> DataFrame:
@@ -26,7 +27,7 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame
 def first_rows(rows: DataFrame, order: Sequence[Column], count: int, name: str) -> DataFrame:
     """The first ``count`` rows of an order, numbered from 1."""
     # One heap per core and not per input split keeps the final merge small on a large input.
-    per_core = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    per_core = rows.coalesce(parallelism(rows.sparkSession))
     number = F.row_number().over(Window.orderBy(*order))
     return per_core.orderBy(*order).limit(count).withColumn(name, number)
 
@@ -43,15 +44,17 @@ def first_per_group(
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
+    counts: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
 ) -> DataFrame:
-    """Nearest-rank percentiles of each group's non-null values, one column for each percent."""
-    rows = rows.where(F.col(value).isNotNull())
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
-    placed = OrderedGroups.sized_on(rows, keys, [value]).annotate(
-        counts, _below=earlier_sum("_rows"), _above=later_sum("_rows")
+    """Nearest-rank percentiles of each group's non-null values, one column for each percent.
+
+    ``counts`` has the ``count`` of each distinct value of each group, and should be materialized.
+    """
+    counts = counts.where(F.col(value).isNotNull())
+    placed = OrderedGroups.sized_on(counts, keys, [value]).annotate(
+        counts, _below=earlier_sum("count"), _above=later_sum("count")
     )
-    reached = F.zeroifnull("_below") + F.col("_rows")
+    reached = F.zeroifnull("_below") + F.col("count")
     total = reached + F.zeroifnull("_above")
     return placed.groupBy(*keys).agg(
         *(

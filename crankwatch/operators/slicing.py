@@ -5,6 +5,7 @@ group. Instead the cuts come from a sample of bounded size, and only groups that
 The sample decides how work is spread; it never affects a result.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,8 +18,8 @@ from crankwatch.session import parallelism
 MIN_SLICE_ROWS_SETTING = "spark.crankwatch.minSliceRows"
 
 _MIN_SLICE_ROWS = 10_000
-_SLICES_PER_TASK = 2
-_MAX_CUTS = 32_768
+_SLICES_PER_TASK = 4
+_MAX_SLICES = 32_768
 _SAMPLES_PER_SLICE = 20
 
 
@@ -33,21 +34,25 @@ class Slices:
 def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices | None:
     """Plan slices for the groups of ``rows``, or return None if every group fits one task.
 
-    This counts the rows and samples the named columns. The slices apply to any DataFrame that has
-    those columns, so they can be planned on a stored table and used on rows derived from it.
+    This reads the named columns once. The slices apply to any DataFrame that has those columns, so
+    they can be planned on a stored table and used on rows derived from it.
     """
     spark = rows.sparkSession
-    total = rows.count()
-    wanted = min(_SLICES_PER_TASK * parallelism(spark), _MAX_CUTS)
-    smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
-    slice_rows = max(smallest, -(-total // wanted))
-    if total < 2 * slice_rows:
-        return None
-
+    most_slices = min(_SLICES_PER_TASK * parallelism(spark), _MAX_SLICES)
+    fewest_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
+    stride = min(_SAMPLES_PER_SLICE, fewest_rows)
     group = f"xxhash64({', '.join(keys) or 0})"
     position = F.struct(F.expr(group).alias("_group"), *order)
-    stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.select(position.alias("cut")).sample(stride / slice_rows, seed=1)
+
+    # Each `stride` rows of the sample stand for one slice. The rate keeps slices from being too
+    # small, and the limit, which is taken in two levels, keeps them from being too many.
+    sample = (
+        rows.select(position.alias("cut"))
+        .sample(stride / fewest_rows, seed=1)
+        .repartition(math.isqrt(most_slices))
+        .orderBy(F.rand(seed=2))
+        .limit(stride * most_slices)
+    )
     in_group = Window.partitionBy("cut._group").orderBy("cut")
     has_slice_after = F.lead("cut", stride).over(in_group).isNotNull()
     is_cut = (F.row_number().over(in_group) % stride == 0) & has_slice_after

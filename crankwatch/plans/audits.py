@@ -13,6 +13,7 @@ from crankwatch.operators.ranking import exact_percentiles
 from crankwatch.periods import LOOKBACK_MS
 from crankwatch.registry import job
 from crankwatch.sources.inputs import read_table
+from crankwatch.sources.scratch import materialize
 
 _PAYLOAD_CLASSES = ("blank", "malformed", "unkeyed", "keyed")
 
@@ -106,14 +107,13 @@ def delivery_lag_profile(
     spark: SparkSession, data_dir: str, late_ms: int = LOOKBACK_MS
 ) -> DataFrame:
     """Exact daily percentiles of how late telemetry is stored, to choose lookbacks and watermarks."""
-    lags = read_table(spark, data_dir, "messenger").select(
-        utc_day("stored_ms").alias("day"), F.try_subtract("stored_ms", "time").alias("lag_ms")
-    )
-    counts = lags.groupBy("day").agg(
-        F.count("*").alias("messages"),
-        F.count_if(F.isnull("lag_ms")).alias("untimed"),
-        F.count_if(F.col("lag_ms") < 0).alias("early"),
-        F.count_if(F.col("lag_ms") >= late_ms).alias("late"),
+    day, lag = utc_day("stored_ms").alias("day"), F.try_subtract("stored_ms", "time").alias("lag")
+    lags = materialize(read_table(spark, data_dir, "messenger").groupBy(day, lag).count())
+    totals = lags.groupBy("day").agg(
+        F.sum("count").alias("messages"),
+        F.expr("sum(IF(lag IS NULL, count, 0)) AS untimed"),
+        F.expr("sum(IF(lag < 0, count, 0)) AS early"),
+        F.expr(f"sum(IF(lag >= {late_ms}, count, 0)) AS late"),
     )
     percents = {"p50_ms": 50, "p95_ms": 95, "p99_ms": 99, "max_ms": 100}
-    return counts.join(exact_percentiles(lags, ["day"], "lag_ms", percents), "day", "left")
+    return totals.join(exact_percentiles(lags, ["day"], "lag", percents), "day", "left")

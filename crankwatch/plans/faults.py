@@ -107,7 +107,7 @@ def fault_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = in_sessions(read_table(spark, data_dir, "messenger"))
     checked = checked_readings(messages, read_table(spark, data_dir, "fault_rules"))
     series = OrderedGroups.sized_on(messages, ["sessionid"], ["time", "msgid"]).per("metric")
-    return series.stretches(checked, "side", "value", keep=F.isnotnull("label")).selectExpr(
+    return series.stretches(checked, "side", "value").selectExpr(
         "first.msgid AS first_msgid",
         "metric",
         "sessionid",
@@ -116,7 +116,7 @@ def fault_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
         "last.time AS last_ms",
         "length AS readings",
         "IF(label = 'low', lowest, highest) AS worst",
-        "next.time AS ended_ms",
+        "next AS ended_ms",
     )
 
 

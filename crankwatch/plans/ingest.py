@@ -132,12 +132,16 @@ def broker_route_messages(
 def messenger_upsert(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Merge raw telemetry into a full new copy of the stored table; report what each key did."""
+    """Merge raw telemetry into the stored table and report what each key did to it.
+
+    The first merge in a workspace writes the whole merged table; later ones write only their rows.
+    """
     table = TELEMETRY_FEED.table(workspace or Workspace(spark), data_dir)
     checked = TELEMETRY_FEED.check(read_table(spark, data_dir, "broker_records"))
     winners = materialize(TELEMETRY_FEED.winners(checked))
     actions = upsert_actions(winners, table.read())
-    table.compact(winners.drop("deliveries"))
+    merge = table.upsert if table.has_full_copy() else table.compact
+    merge(winners.drop("deliveries"))
     return actions
 
 

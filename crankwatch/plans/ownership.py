@@ -83,8 +83,8 @@ def ownership_history(
 @job
 def run_hours_by_owner_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit each run to whoever owned the genset when it began, and not to today's owner."""
-    ran = runs(read_table(spark, data_dir, "messenger")).select("rpi", "begin_ms", "length_ms")
-    ran = materialize(ran.where("rpi IS NOT NULL"))
+    ran = runs(read_table(spark, data_dir, "messenger").where("rpi IS NOT NULL"))
+    ran = materialize(ran.select("msgid", "rpi", "begin_ms", "length_ms"))
     return (
         asof_join(ran, _read_claims(spark, data_dir), "rpi", "begin_ms", "claimed_ms")
         .where("user_id IS NOT NULL")

@@ -144,8 +144,7 @@ def stuck_sensor_spells(spark: SparkSession, data_dir: str, min_readings: int =
     """Find sensors that have frozen: stretches of a session in which a value does not change."""
     messages = in_sessions(read_table(spark, data_dir, "messenger"))
     values = readings(messages, without=metrics.TIMES_AND_FLAGS)
-    long_enough = F.col("length") >= min_readings
-    spells = _metric_series(messages).stretches(values, "value", "value", keep=long_enough)
+    spells = _metric_series(messages).stretches(values, "value", "value", min_readings)
     return spells.selectExpr(
         "first.msgid AS first_msgid",
         "metric",

@@ -13,6 +13,7 @@ from crankwatch.operators.ordered import OrderedGroups, following, previous
 from crankwatch.periods import DEFAULT_CLOCK_MS, LOOKBACK_MS, MINUTE_MS, SECOND_MS
 from crankwatch.registry import job
 from crankwatch.sources.inputs import read_table
+from crankwatch.sources.scratch import materialize
 
 # A running session reports every two minutes, so a longer pause than this means lost telemetry.
 MAX_PAUSE_MS = 5 * MINUTE_MS
@@ -78,17 +79,18 @@ def telemetry_gaps(
     No gap fits inside a span of the allowed pause, so only each span's first and last time is kept.
     """
     messages = in_sessions(read_table(spark, data_dir, "messenger"))
-    messages = messages.withColumn("span", floor_to("time", max_pause_ms))
-    spans = messages.groupBy("sessionid", "span").agg(
-        F.min("time").alias("to_ms"), F.max("time").alias("last_ms")
+    spans = materialize(
+        messages.groupBy("sessionid", floor_to("time", max_pause_ms).alias("span")).agg(
+            F.min("time").alias("to_ms"), F.max("time").alias("last_ms"), F.min("rpi").alias("rpi")
+        )
     )
     gaps = (
-        OrderedGroups.sized_on(messages, ["sessionid"], ["span"])
+        OrderedGroups.sized_on(spans, ["sessionid"], ["span"])
         .annotate(spans, from_ms=previous("last_ms"))
         .selectExpr("sessionid", "from_ms", "to_ms", "try_subtract(to_ms, from_ms) AS gap_ms")
-        .where(F.col("to_ms") - max_pause_ms > F.col("from_ms"))
+        .where(F.col("gap_ms") > max_pause_ms)
     )
-    return lookup(gaps, messages.groupBy("sessionid").agg(F.min("rpi").alias("rpi")), "sessionid")
+    return lookup(gaps, spans.groupBy("sessionid").agg(F.min("rpi").alias("rpi")), "sessionid")
 
 
 @job

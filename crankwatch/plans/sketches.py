@@ -16,7 +16,7 @@ from crankwatch.sources.workspace import Workspace
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _HLL_LG_K = 14
 # A percentile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 2_000
+_QUANTILE_ACCURACY = 5_000
 # The counts of a frequent-items sketch of this size are off by less than 0.03% of all rows.
 _TRACKED_DEVICES = 10_000
 

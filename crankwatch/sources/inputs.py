@@ -4,24 +4,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crankwatch.schemas import INPUT_TABLES
+from crankwatch.session import parallelism
 from crankwatch.sources.files import Folder
 
+_BATCH_BYTES_PER_TASK = 256 * 2**20
+# By default the file source skips a file that is dated a week before the newest one it has seen.
+_NO_FILE_IS_TOO_OLD = "36500d"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which spares Spark a job to infer it."""
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str | int) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, backlog_at_once: bool = False
+) -> DataFrame:
     """Read a table as a stream of the files that land in it, oldest first.
 
-    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds the size of a batch.
+    A backlog is worked off in batches of bounded size. A job with a watermark asks for
+    ``backlog_at_once``, because files that were written together need not be in time order.
     """
     path = f"{data_dir}/{name}.parquet"
     if Folder(spark, path).is_file():
         # The file source takes folders and patterns only, so name the file by a pattern.
         path = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(INPUT_TABLES[name]).options(**options).parquet(path)
+    reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxFileAge", _NO_FILE_IS_TOO_OLD)
+    if not backlog_at_once:
+        reader = reader.option("maxBytesPerTrigger", parallelism(spark) * _BATCH_BYTES_PER_TASK)
+    return reader.parquet(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -53,6 +53,10 @@ class KeyedTable:
     def exists(self, before: str = "") -> bool:
         return self.seed is not None or bool(self.commits.current(before))
 
+    def has_full_copy(self) -> bool:
+        """Whether the table has been compacted, and so no longer needs its seed."""
+        return any(commit.is_full for commit in self.commits.current())
+
     def upsert(self, rows: DataFrame, label: str = "") -> "KeyedTable":
         """Merge rows that have unique, non-null keys."""
         self.commits.write(rows, label)
@@ -74,7 +78,7 @@ class KeyedTable:
         def wanted(rows: DataFrame) -> DataFrame:
             if only is None:
                 return rows
-            return rows.join(only, only.columns, "left_semi").select(*rows.columns)
+            return rows.join(only.distinct(), only.columns, "left_semi").select(*rows.columns)
 
         changes = self.commits.current(before)
         if self.seed is None or (changes and changes[0].is_full):

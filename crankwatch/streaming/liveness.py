@@ -65,8 +65,11 @@ def start_presence(
     def past_of(new: DataFrame, label: str) -> DataFrame:
         rows = table.read(before=label, only=new.select("rpi"))
         past = rows.selectExpr("rpi", stand_ins).dropna()
-        interrupted = rows.join(new.withColumnRenamed("status", "late_status"), "rpi").where(
-            "late_status != status AND at_ms BETWEEN since_ms AND last_ms"
+        interrupted = (
+            lookup(new.withColumnRenamed("status", "late_status"), rows, "rpi")
+            .where("late_status != status AND at_ms BETWEEN since_ms AND last_ms")
+            .select("rpi")
+            .distinct()
         )
         if interrupted.isEmpty():
             return past
@@ -197,7 +200,8 @@ def stream_silent_sessions(
 ) -> DataFrame:
     """Raise an alert whenever a session that has not closed stops delivering for ten minutes."""
     workspace = workspace or Workspace(spark)
-    start_silence_alerts(stream_table(spark, data_dir, "messenger"), workspace).awaitTermination()
+    messages = stream_table(spark, data_dir, "messenger", backlog_at_once=True)
+    start_silence_alerts(messages, workspace).awaitTermination()
     return workspace.collection(_SILENCES, _SILENCE_SCHEMA).read()
 
 
@@ -207,6 +211,6 @@ def stream_flapping_bursts(
 ) -> DataFrame:
     """Detect unstable links: three or more disconnects of a device, at most five minutes apart."""
     workspace = workspace or Workspace(spark)
-    deliveries = stream_table(spark, data_dir, "status_messages")
+    deliveries = stream_table(spark, data_dir, "status_messages", backlog_at_once=True)
     start_flapping_detection(deliveries, workspace).awaitTermination()
     return read_bursts(workspace)

@@ -109,7 +109,7 @@ def stream_metric_windows(
 ) -> DataFrame:
     """Live charts per city: count, mean and extremes of each metric over sliding half hours."""
     workspace = workspace or Workspace(spark)
-    messages = stream_table(spark, data_dir, "messenger")
+    messages = stream_table(spark, data_dir, "messenger", backlog_at_once=True)
     gensets = read_table(spark, data_dir, "gensets")
     start_metric_windows(messages, gensets, workspace).awaitTermination()
     return workspace.table(_WINDOWS, _WINDOWS_KEY).read()

@@ -186,7 +186,7 @@ def redelivery_dedupe_stream(
 ) -> DataFrame:
     """Pass each device message on once, although the broker delivers it at least once."""
     workspace = workspace or Workspace(spark)
-    records = stream_table(spark, data_dir, "broker_records")
+    records = stream_table(spark, data_dir, "broker_records", backlog_at_once=bool(horizon))
     start_deduplication(records, workspace, horizon=horizon).awaitTermination()
     published = workspace.topic(UNIQUE_MESSAGES_TOPIC).read()
     return published.selectExpr("origin AS topic", "key AS msgid", "seq", "value AS payload")

@@ -88,6 +88,11 @@ def read_user_run_totals(workspace: Workspace) -> DataFrame:
     return totals.withColumn("active_ms", F.col("active_ms").try_cast("long"))
 
 
+def with_next_disconnect(ends: DataFrame, drops: DataFrame) -> DataFrame:
+    """Add the device's first ``offline_ms`` within the grace period after ``end_ms``, or null."""
+    return asof_join(ends, drops, "rpi", "end_ms", "offline_ms", "forward", SHUTDOWN_GRACE_MS, "id")
+
+
 def start_shutdown_matching(
     messages: DataFrame, statuses: DataFrame, workspace: Workspace, every: str | None = None
 ) -> StreamingQuery:
@@ -118,9 +123,7 @@ def start_shutdown_matching(
                 waiting = shutdowns.read(before=label, only=spans_around(new_drops, -1))
                 ends = ends.union(waiting.select(*ends.columns)).dropDuplicates(["id"])
                 drops = drops.union(offline.read(before=label, only=spans_around(ends, 1))).distinct()
-            matched = asof_join(
-                ends, drops.drop("span"), "rpi", "end_ms", "offline_ms", "forward", SHUTDOWN_GRACE_MS
-            )
+            matched = with_next_disconnect(ends, drops.drop("span"))
             run_together(
                 workspace.spark,
                 lambda: shutdowns.upsert(matched, label),

@@ -133,7 +133,7 @@ def test_operating_modes_are_settled_and_beat_bands_of_load(spark, data_dir, reo
         centres = np.array([scaled[modes == mode].mean(axis=0) for mode in range(4)])
         return np.linalg.norm(scaled[:, None] - centres, axis=2)
 
-    found = matrix(rows_of(JOBS["operating_modes"](spark, data_dir, reopen())))
+    found = matrix(rows_of(JOBS["operating_modes"](spark, data_dir, workspace=reopen())))
     modes, rows = found[:, 0].astype(int), np.arange(len(scaled))
     bands = scaled[:, -1].argsort(kind="stable").argsort() * 4 // len(scaled)
     assert found[:, 1] == pytest.approx(distances_to_means(modes)[rows, modes])

@@ -73,18 +73,19 @@ def test_trailing_values_reach_back_over_several_slices(series, either_way):
     assert {(row.key, row.place): row.last for row in found.collect()} == expected
 
 
-def test_stretches_are_joined_across_slices(series, either_way):
+@pytest.mark.parametrize("min_length", [1, 4])
+def test_stretches_are_joined_across_slices(series, either_way, min_length):
     frame, groups = series
     expected = []
     for key, rows in groups.items():
         runs = [list(run) for _, run in itertools.groupby(rows, key=lambda row: row[2])]
         for run, after in itertools.zip_longest(runs, runs[1:]):
-            if len(run) >= 4:
+            if len(run) >= min_length and run[0][2] is not None:
                 expected.append((key, run[0][2], len(run), run[0][1], run[-1][1], after and after[0][1]))
     stretches = OrderedGroups.sized_on(frame, ["key"], ["place"]).stretches(
-        frame, "value", "place", keep=F.col("length") >= 4
+        frame, "value", "place", min_length
     )
-    found = rows_of(stretches, "key", "label", "length", "lowest", "last.place", "next.place")
+    found = rows_of(stretches, "key", "label", "length", "lowest", "last.place", "next")
     assert found == in_order(expected)
 
 
@@ -103,7 +104,7 @@ def test_asof_join(spark, either_way, direction, tolerance):
 
     left = spark.createDataFrame(rows, "id int, key string, time long")
     right = spark.createDataFrame(events, "key string, at long")
-    joined = asof_join(left, right, "key", "time", "at", direction, tolerance)
+    joined = asof_join(left, right, "key", "time", "at", direction, tolerance, row_id="id")
     assert rows_of(joined) == in_order((*row, match(*row[1:])) for row in rows)
 
 
@@ -112,7 +113,8 @@ def test_ranks_and_percentiles_are_exact(spark, either_way):
     frame = spark.createDataFrame([("all", score) for score in scores], "key string, score long")
     ranks = [("all", score, 1 + sum(other > score for other in scores)) for score in scores]
     assert rows_of(with_rank(frame, "score")) == ranks
-    found = exact_percentiles(frame, ["key"], "score", {"p7": 7, "p50": 50, "p100": 100})
+    counts = frame.groupBy("key", "score").count()
+    found = exact_percentiles(counts, ["key"], "score", {"p7": 7, "p50": 50, "p100": 100})
     assert rows_of(found) == [("all", scores[20], scores[149], scores[299])]
 
 
@@ -174,3 +176,19 @@ def test_nearest_neighbours_are_exact(spark, size, cell_points):
         expected += [(name, place, other, far) for place, (far, other) in enumerate(others[:5], 1)]
     frame = spark.createDataFrame(rows, "id string, x double, y double, z double")
     assert_same_rows(rows_of(nearest_neighbours(frame, "id", "xyz", 5, cell_points)), expected)
+
+
+def test_a_frequent_key_is_split_between_two_aggregations_on_it(spark):
+    facts = spark.range(200_000, numPartitions=8).selectExpr("id", "nullif(id % 3 * id, 1) AS key")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with session_settings(spark, settings):
+        means = facts.groupBy("key").agg(F.avg("id").alias("mean"))
+        spreads = lookup(facts, means, "key").groupBy("key").agg(F.expr("max(id - mean) AS spread"))
+        widest = spreads.agg(F.max("spread"))
+        assert widest.collect() == [(99_999.0,)]
+        assert "skew=true" in plan_of(widest)
