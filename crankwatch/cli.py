@@ -36,13 +36,14 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _serve(spark: SparkSession, arguments: argparse.Namespace) -> None:
     config = ServiceConfig.load(arguments.config)
-    workspace = Workspace(spark, arguments.workspace, config.broker())
+    workspace = Workspace(spark, arguments.workspace, config.broker, config.database)
     run_service(arguments.data, workspace, config, arguments.batch_runs, arguments.clock_ms)
 
 
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    broker = ServiceConfig.load(arguments.config).broker()
-    export_analytic_tables(Workspace(spark, arguments.workspace, broker), arguments.until_ms)
+    config = ServiceConfig.load(arguments.config)
+    workspace = Workspace(spark, arguments.workspace, config.broker, config.database)
+    export_analytic_tables(workspace, arguments.until_ms)
 
 
 def _parser() -> argparse.ArgumentParser:

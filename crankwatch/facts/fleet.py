@@ -24,3 +24,7 @@ def devices(gensets: DataFrame) -> DataFrame:
 def with_device(rows: DataFrame, gensets: DataFrame, *columns: str) -> DataFrame:
     """Add some columns of `devices` by ``rpi``. An unlisted device keeps its rows, with nulls."""
     return lookup(rows, devices(gensets).select("rpi", *columns), "rpi")
+
+
+def with_model(rows: DataFrame, gensets: DataFrame) -> DataFrame:
+    return with_device(rows, gensets, "model").fillna(UNKNOWN, ["model"])

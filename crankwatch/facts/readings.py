@@ -68,11 +68,6 @@ def having_metrics(
     return with_metrics(messages, metrics, parse).dropna(subset=metrics)
 
 
-def in_sessions(messages: DataFrame) -> DataFrame:
-    """The messages that can be placed on a session's timeline."""
-    return messages.where("sessionid IS NOT NULL AND time IS NOT NULL")
-
-
 def checked_readings(messages: DataFrame, rules: DataFrame) -> DataFrame:
     """The readings whose metric has a rule, with the ``side`` on which they break it, or null."""
     side = F.expr("CASE WHEN value < _rule.lo THEN 'low' WHEN value > _rule.hi THEN 'high' END")

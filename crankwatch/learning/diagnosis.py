@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crankwatch import metrics
 from crankwatch.facts.readings import with_metrics
-from crankwatch.learning.features import STARTED_SPEED, start_up_seconds
+from crankwatch.facts.sessions import STARTED_SPEED, start_up_seconds
 from crankwatch.learning.linear import LinearModel, fit_log_odds
 from crankwatch.operators.keyed import latest_by_key
 from crankwatch.periods import DAY_MS, DEFAULT_PERIOD

@@ -7,22 +7,19 @@ from typing import Literal
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crankwatch.facts.readings import with_metrics
+from crankwatch.facts.sessions import STARTED_SPEED, start_up_seconds
 from crankwatch.functions.numbers import is_finite
 from crankwatch.learning.statistics import pair_statistics
 from crankwatch.metrics import FEATURES, RUN_BEGIN, SPEED, WATER_TEMPERATURE
-from crankwatch.periods import SECOND_MS
 from crankwatch.registry import job
 from crankwatch.schemas import WIDE_COLUMNS
 from crankwatch.sources.inputs import read_table
 from crankwatch.sources.workspace import Workspace
 
-# An engine has started once it reaches 95% of its nominal 1,500 revolutions a minute.
-STARTED_SPEED = 1425.0
-
 
 def widened(wide_rows: DataFrame) -> DataFrame:
     return wide_rows.selectExpr("id", *(f"double({name}) AS {name}" for name in WIDE_COLUMNS))
@@ -47,12 +44,6 @@ def assemble_features(
     return assembler.transform(wide_rows)
 
 
-def start_up_seconds(speed_threshold: float = STARTED_SPEED) -> Column:
-    """An aggregate over a session: the time from its begin until it first reaches a speed."""
-    up_to_speed = F.min(F.when(F.col(SPEED) >= speed_threshold, F.col("time")))
-    return (up_to_speed - F.min(RUN_BEGIN)) / SECOND_MS
-
-
 def session_features(messages: DataFrame, speed_threshold: float = STARTED_SPEED) -> DataFrame:
     values = with_metrics(messages, (RUN_BEGIN, SPEED, WATER_TEMPERATURE))
     return (

@@ -7,7 +7,8 @@ time constant is searched, and every step is an aggregation: no session has to f
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crankwatch.facts.readings import having_metrics, in_sessions
+from crankwatch.facts.readings import having_metrics
+from crankwatch.facts.sessions import in_sessions
 from crankwatch.metrics import WATER_TEMPERATURE
 from crankwatch.operators.lookup import lookup
 from crankwatch.registry import job

@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from crankwatch.facts.fleet import devices
 from crankwatch.facts.readings import checked_readings
 from crankwatch.facts.runs import runs
+from crankwatch.facts.sessions import session_devices
 from crankwatch.functions.times import hours
 from crankwatch.learning.diagnosis import latest_verdicts
 from crankwatch.periods import DAY_MS, DEFAULT_PERIOD, Period
 from crankwatch.registry import job
-from crankwatch.sources.inputs import read_table
+from crankwatch.sources.inputs import read_tables
 from crankwatch.sources.scratch import materialize
 
 # How much evidence the fleet's average is worth, when weighed against a genset's own.
@@ -49,7 +50,7 @@ def service_records(
     )
     verdicts = (
         latest_verdicts(inspections)
-        .join(messages.groupBy("sessionid").agg(F.min("rpi").alias("rpi")), "sessionid")
+        .join(session_devices(messages), "sessionid")
         .groupBy("rpi")
         .agg(F.count("*").alias("inspections"), F.count_if("faulty").alias("faulty_inspections"))
     )
@@ -113,6 +114,6 @@ def remaining_life_estimate(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, shape: float = 2.0
 ) -> DataFrame:
     """Estimate each genset's hours left before an overhaul from its age, use, faults and verdicts."""
-    names = ("messenger", "gensets", "fault_rules", "run_inspections")
-    records = service_records(*(read_table(spark, data_dir, name) for name in names), period)
+    inputs = read_tables(spark, data_dir, "messenger", "gensets", "fault_rules", "run_inspections")
+    records = service_records(*inputs, period)
     return remaining_life(materialize(records), period.length_ms / DAY_MS, shape)

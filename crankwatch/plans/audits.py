@@ -10,7 +10,7 @@ from crankwatch.functions.numbers import finite_number
 from crankwatch.functions.times import utc_day
 from crankwatch.operators.json_codec import decode_json, top_level_fields
 from crankwatch.operators.ranking import exact_percentiles
-from crankwatch.periods import LOOKBACK_MS
+from crankwatch.periods import LOOKBACK_MS, MINUTE_MS
 from crankwatch.registry import job
 from crankwatch.sources.inputs import read_table
 from crankwatch.sources.scratch import materialize
@@ -117,3 +117,21 @@ def delivery_lag_profile(
     )
     percents = {"p50_ms": 50, "p95_ms": 95, "p99_ms": 99, "max_ms": 100}
     return totals.join(exact_percentiles(lags, ["day"], "lag", percents), "day", "left")
+
+
+@job
+def device_clock_offsets(
+    spark: SparkSession, data_dir: str, tolerance_ms: int = MINUTE_MS
+) -> DataFrame:
+    """Estimate how far each device's clock is ahead of the store's, day by day, to have it reset.
+
+    Transit only ever makes a clock look slow, and single messages carry wild times, so the estimate
+    is the upper quartile of device time less storage time.
+    """
+    messages = read_table(spark, data_dir, "messenger").dropna(subset=["rpi", "time"])
+    day, lead = utc_day("stored_ms").alias("day"), F.try_subtract("time", "stored_ms").alias("lead")
+    leads = materialize(messages.groupBy("rpi", day, lead).count())
+    offset = F.col("offset_ms")
+    verdict = F.when(offset > tolerance_ms, "ahead").when(offset < -tolerance_ms, "behind")
+    offsets = exact_percentiles(leads, ["rpi", "day"], "lead", {"offset_ms": 75})
+    return offsets.withColumn("verdict", verdict.otherwise("ok"))

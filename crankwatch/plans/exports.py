@@ -1,15 +1,28 @@
 """Handing tables to other systems."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crankwatch.facts.readings import entries
 from crankwatch.functions.numbers import finite_number
 from crankwatch.operators.json_codec import collections_to_json, decode_records, encode_keyed_json
+from crankwatch.periods import DEFAULT_PERIOD, Period
 from crankwatch.plans.faults import FAULT_TABLE, fault_rows
-from crankwatch.plans.rollups import CITY_ROLLUP, FLEET_ROLLUP, USER_ROLLUP
+from crankwatch.plans.rollups import (
+    CITY_ROLLUP,
+    FLEET_ROLLUP,
+    USER_ROLLUP,
+    by_city,
+    by_user,
+    for_fleet,
+    read_user_totals,
+)
 from crankwatch.registry import job
-from crankwatch.sources.inputs import read_table
+from crankwatch.sources.fanout import run_together
+from crankwatch.sources.inputs import read_table, read_tables
+from crankwatch.sources.scratch import materialize
 from crankwatch.sources.workspace import Workspace
 
 ANALYTIC_TABLES = (FLEET_ROLLUP, CITY_ROLLUP, USER_ROLLUP, FAULT_TABLE)
@@ -77,8 +90,8 @@ def analytics_incremental_export(
     Each poll sees the faults of the messages that had been stored by then.
     """
     workspace = workspace or Workspace(spark)
-    names = ("messenger", "fault_rules", "gensets")
-    rows = fault_rows(*(read_table(spark, data_dir, name) for name in names), "stored_ms")
+    inputs = read_tables(spark, data_dir, "messenger", "fault_rules", "gensets")
+    rows = fault_rows(*inputs, "stored_ms")
     table = workspace.table(FAULT_TABLE).upsert(rows).read()
     for poll_ms in polls_ms:
         entered = table.where(F.col("stored_ms") <= poll_ms).drop("stored_ms")
@@ -87,6 +100,42 @@ def analytics_incremental_export(
     return exported.select("id", "poll_ms", "false_detail", "time")
 
 
+@job
+def period_close_export(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = DEFAULT_PERIOD,
+    workspace: Workspace | None = None,
+) -> DataFrame:
+    """Close a period: fill all four analytic tables, export them and list what their topics hold.
+
+    The three rollups share one computation of the users' totals. The export follows the last write,
+    so its cursors never pass a period that is only partly stored.
+    """
+    workspace = workspace or Workspace(spark)
+    messages, rules, gensets, profiles = read_tables(
+        spark, data_dir, "messenger", "fault_rules", "gensets", "user_profiles"
+    )
+    totals = materialize(read_user_totals(spark, data_dir, period))
+    # The cursor will stand on the period's end, so faults of that very instant must be in by then.
+    in_period = messages.where(F.col("time").between(period.start_ms, period.stop_ms))
+    tables = {
+        USER_ROLLUP: by_user(totals, period),
+        CITY_ROLLUP: by_city(totals, profiles, period),
+        FLEET_ROLLUP: for_fleet(totals, period),
+        FAULT_TABLE: fault_rows(in_period, rules, gensets),
+    }
+    run_together(spark, *(partial(workspace.table(name).upsert, tables[name]) for name in tables))
+    export_analytic_tables(workspace, period.stop_ms)
+    listings = [
+        decode_records(workspace.topic(name).read(), "id STRING, time BIGINT").select(
+            F.lit(name).alias("topic"), "id", "time"
+        )
+        for name in tables
+    ]
+    return reduce(DataFrame.unionByName, listings)
+
+
 @job
 def messenger_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The telemetry table with its nested data as JSON text, for consumers of flat records."""

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crankwatch.facts.fleet import UNKNOWN, with_device
-from crankwatch.facts.readings import checked_readings, faults, in_sessions
+from crankwatch.facts.readings import checked_readings, faults
+from crankwatch.facts.sessions import in_sessions, metric_series
 from crankwatch.facts.statuses import offline_reports
 from crankwatch.functions.times import utc_day
 from crankwatch.operators.ordered import OrderedGroups, earlier_sum, following, previous
 from crankwatch.periods import DEFAULT_PERIOD, MINUTE_MS, Period
 from crankwatch.registry import job
-from crankwatch.sources.inputs import read_table
+from crankwatch.sources.inputs import read_table, read_tables
 from crankwatch.sources.scratch import materialize
 from crankwatch.sources.workspace import Workspace
 
@@ -93,8 +94,8 @@ def fault_detection_table(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
     """Fill the fault table with every reading outside its allowed range, with device and owner."""
-    names = ("messenger", "fault_rules", "gensets")
-    rows = fault_rows(*(read_table(spark, data_dir, name) for name in names))
+    inputs = read_tables(spark, data_dir, "messenger", "fault_rules", "gensets")
+    rows = fault_rows(*inputs)
     return (workspace or Workspace(spark)).table(FAULT_TABLE).upsert(rows).read()
 
 
@@ -106,8 +107,8 @@ def fault_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     messages = in_sessions(read_table(spark, data_dir, "messenger"))
     checked = checked_readings(messages, read_table(spark, data_dir, "fault_rules"))
-    series = OrderedGroups.sized_on(messages, ["sessionid"], ["time", "msgid"]).per("metric")
-    return series.stretches(checked, "side", "value").selectExpr(
+    episodes = metric_series(messages).stretches(checked, "side", "value")
+    return episodes.selectExpr(
         "first.msgid AS first_msgid",
         "metric",
         "sessionid",

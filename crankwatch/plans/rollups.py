@@ -9,7 +9,7 @@ from crankwatch.facts.statuses import disconnects
 from crankwatch.operators.ranking import with_rank
 from crankwatch.periods import DEFAULT_PERIOD, Period
 from crankwatch.registry import job
-from crankwatch.sources.inputs import read_table
+from crankwatch.sources.inputs import read_table, read_tables
 from crankwatch.sources.scratch import materialize
 from crankwatch.sources.workspace import Workspace
 
@@ -90,9 +90,9 @@ def _time(epoch_ms: int, name: str) -> Column:
     return F.lit(epoch_ms).cast("long").alias(name)
 
 
-def _read_totals(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
-    names = ("messenger", "status_messages", "gensets")
-    return user_totals(*(read_table(spark, data_dir, name) for name in names), period)
+def read_user_totals(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
+    inputs = read_tables(spark, data_dir, "messenger", "status_messages", "gensets")
+    return user_totals(*inputs, period)
 
 
 @job
@@ -103,7 +103,7 @@ def user_rollup_ranked(
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Fill the per-user table with seconds run, disconnects and rank over a period."""
-    rows = by_user(materialize(_read_totals(spark, data_dir, period)), period)
+    rows = by_user(materialize(read_user_totals(spark, data_dir, period)), period)
     return (workspace or Workspace(spark)).table(USER_ROLLUP).upsert(rows).read()
 
 
@@ -116,7 +116,7 @@ def city_rollup(
 ) -> DataFrame:
     """Fill the per-city table with active users, their seconds run and the top user of a period."""
     profiles = read_table(spark, data_dir, "user_profiles")
-    rows = by_city(_read_totals(spark, data_dir, period), profiles, period)
+    rows = by_city(read_user_totals(spark, data_dir, period), profiles, period)
     return (workspace or Workspace(spark)).table(CITY_ROLLUP).upsert(rows).read()
 
 
@@ -128,5 +128,5 @@ def fleet_rollup(
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Fill the administrator's table with active users, disconnects and the top user of a period."""
-    rows = for_fleet(_read_totals(spark, data_dir, period), period)
+    rows = for_fleet(read_user_totals(spark, data_dir, period), period)
     return (workspace or Workspace(spark)).table(FLEET_ROLLUP).upsert(rows).read()

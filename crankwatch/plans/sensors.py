@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from crankwatch import metrics
 from crankwatch.facts.fleet import with_device
-from crankwatch.facts.readings import having_metrics, in_sessions, readings
+from crankwatch.facts.readings import having_metrics, readings
+from crankwatch.facts.sessions import in_sessions, metric_series
 from crankwatch.functions.evaluation import once
 from crankwatch.functions.times import floor_to
 from crankwatch.operators.keyed import latest_by_key
-from crankwatch.operators.ordered import OrderedGroups
 from crankwatch.operators.ranking import first_per_group
 from crankwatch.periods import DAY_MS, DEFAULT_CLOCK_MS, DEFAULT_PERIOD, HOUR_MS, Period
 from crankwatch.registry import job
@@ -76,10 +76,6 @@ def read_hourly(workspace: Workspace) -> DataFrame:
     )
 
 
-def _metric_series(messages: DataFrame) -> OrderedGroups:
-    return OrderedGroups.sized_on(messages, ["sessionid"], ["time", "msgid"]).per("metric")
-
-
 @job
 def device_latest_readings(
     spark: SparkSession, data_dir: str, clock_ms: int = DEFAULT_CLOCK_MS
@@ -129,7 +125,7 @@ def rolling_spike_detection(
     squares = [f"({item} - baseline_mean) * ({item} - baseline_mean)" for item in items]
     deviation = F.expr(f"sqrt(({' + '.join(squares)}) / {baseline_size - 1})")
     return (
-        _metric_series(messages)
+        metric_series(messages)
         .trailing(values, "value", baseline_size, "baseline")
         .where(f"size(baseline) = {baseline_size} AND array_min(baseline) < array_max(baseline)")
         .withColumn("baseline_mean", once(F.expr(f"({' + '.join(items)}) / {baseline_size}")))
@@ -144,7 +140,7 @@ def stuck_sensor_spells(spark: SparkSession, data_dir: str, min_readings: int =
     """Find sensors that have frozen: stretches of a session in which a value does not change."""
     messages = in_sessions(read_table(spark, data_dir, "messenger"))
     values = readings(messages, without=metrics.TIMES_AND_FLAGS)
-    spells = _metric_series(messages).stretches(values, "value", "value", min_readings)
+    spells = metric_series(messages).stretches(values, "value", "value", min_readings)
     return spells.selectExpr(
         "first.msgid AS first_msgid",
         "metric",

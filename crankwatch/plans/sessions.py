@@ -3,37 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crankwatch.facts.readings import having_metrics, in_sessions, with_metrics
+from crankwatch.facts.readings import with_metrics
 from crankwatch.facts.runs import with_run_times
+from crankwatch.facts.sessions import MAX_PAUSE_MS, in_sessions, metric_steps, session_devices
 from crankwatch.functions.times import floor_to, hours, hours_between
 from crankwatch.metrics import HYDROGEN_SULPHIDE, POWER, WATER_TEMPERATURE
 from crankwatch.operators.asof import asof_join
 from crankwatch.operators.lookup import lookup
-from crankwatch.operators.ordered import OrderedGroups, following, previous
+from crankwatch.operators.ordered import OrderedGroups, previous
 from crankwatch.periods import DEFAULT_CLOCK_MS, LOOKBACK_MS, MINUTE_MS, SECOND_MS
 from crankwatch.registry import job
 from crankwatch.sources.inputs import read_table
 from crankwatch.sources.scratch import materialize
 
-# A running session reports every two minutes, so a longer pause than this means lost telemetry.
-MAX_PAUSE_MS = 5 * MINUTE_MS
-
-
-def metric_steps(messages: DataFrame, metric: str, max_pause_ms: int) -> DataFrame:
-    """A session's points of one metric, each with the step to the next: ``step_ms``, ``next_value``.
-
-    Values of one instant are averaged. There is no step across a pause beyond ``max_pause_ms``.
-    """
-    messages = in_sessions(messages)
-    instants = having_metrics(messages, [metric]).groupBy("sessionid", "time")
-    points = OrderedGroups.sized_on(messages, ["sessionid"], ["time"]).annotate(
-        instants.agg(F.avg(metric).alias("value")),
-        next_ms=following("time"),
-        next_value=following("value"),
-    )
-    step_ms = F.try_subtract("next_ms", "time")
-    return points.withColumn("step_ms", F.when(step_ms <= max_pause_ms, step_ms)).drop("next_ms")
-
 
 @job
 def session_summary(
@@ -90,7 +72,7 @@ def telemetry_gaps(
         .selectExpr("sessionid", "from_ms", "to_ms", "try_subtract(to_ms, from_ms) AS gap_ms")
         .where(F.col("gap_ms") > max_pause_ms)
     )
-    return lookup(gaps, spans.groupBy("sessionid").agg(F.min("rpi").alias("rpi")), "sessionid")
+    return lookup(gaps, session_devices(spans), "sessionid")
 
 
 @job

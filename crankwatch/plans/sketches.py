@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crankwatch.facts.fleet import UNKNOWN, with_device
+from crankwatch.facts.fleet import with_model
 from crankwatch.facts.readings import readings
 from crankwatch.functions.times import utc_day
 from crankwatch.metrics import RUN_TIMES
@@ -62,10 +62,10 @@ def approx_metric_quantiles(
 ) -> DataFrame:
     """Approximate percentiles of every metric per genset model, as a guide for fault limits."""
     messages = read_table(spark, data_dir, "messenger").select("rpi", "data")
-    modelled = with_device(messages, read_table(spark, data_dir, "gensets"), "model")
+    modelled = with_model(messages, read_table(spark, data_dir, "gensets"))
     shares = [percent / 100 for percent in percents]
     return (
-        readings(modelled.fillna(UNKNOWN, ["model"]), without=RUN_TIMES)
+        readings(modelled, without=RUN_TIMES)
         .groupBy("model", "metric")
         .agg(
             F.count("*").alias("readings"),

@@ -5,10 +5,12 @@ its marker file exists, so a reader never sees half a write and a failed write h
 A folder expects one writer at a time.
 """
 
+import itertools
 import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -55,12 +57,12 @@ class CommitFolder:
         """Add a commit, unless one with the same non-empty label exists: a retry changes nothing."""
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        if label and self.folder.find(f"{COMMIT_NO}=*/_DONE.????.{label}"):
+        if label and label in self._labels:
             return
-        taken = [int(name.partition("=")[2]) for name in self.folder.find(f"{COMMIT_NO}=*")]
-        target = self._folder_of(max(taken, default=0) + 1)
+        target = self._folder_of(next(self._free_numbers))
         fill(target)
         target.mark(f"_DONE.{'full' if full else 'part'}.{label}")
+        self._labels.add(label)
 
     def latest(self) -> Folder:
         commits = self.history()
@@ -89,5 +91,16 @@ class CommitFolder:
             return spark.read.schema(self.schema).parquet()
         return spark.read.schema(self.schema).option("basePath", self.folder.path).parquet(*paths)
 
+    @cached_property
+    def _labels(self) -> set[str]:
+        """Listed once by the writer, so that a write does not slow down as the folder grows."""
+        return {commit.label for commit in self.history()}
+
+    @cached_property
+    def _free_numbers(self) -> Iterator[int]:
+        taken = [int(name.partition("=")[2]) for name in self.folder.find(f"{COMMIT_NO}=*")]
+        candidates = itertools.count(max(taken, default=0) + 1)
+        return (number for number in candidates if not self.folder.find(f"{COMMIT_NO}={number}"))
+
     def _folder_of(self, number: int) -> Folder:
         return self.folder / f"{COMMIT_NO}={number}"

@@ -1,39 +1,14 @@
-"""Topics: append-only sequences of records with a ``key``, a ``value`` and any header columns."""
+"""Brokers and databases, reached through Spark connectors that must be on the class path."""
 
 from dataclasses import dataclass, field
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crankwatch.sources.commits import COMMIT_NO, CommitFolder
-
-
-class Topic(Protocol):
-    def append(self, records: DataFrame, label: str = "") -> None: ...
-
-    def read(self) -> DataFrame: ...
-
-
-class FolderLog:
-    """Appended rows in a folder: a topic, a document collection or a quarantine.
-
-    An append that is retried under the same label is stored exactly once.
-    """
-
-    def __init__(self, commits: CommitFolder) -> None:
-        self.commits = commits
-
-    def append(self, records: DataFrame, label: str = "") -> None:
-        self.commits.write(records, label)
-
-    def read(self) -> DataFrame:
-        return self.commits.read(self.commits.current()).drop(COMMIT_NO)
-
 
 @dataclass(frozen=True)
 class Broker:
-    """A Kafka cluster. Spark's Kafka connector must be on the class path."""
+    """A Kafka cluster. ``options`` go to the connector unchanged."""
 
     servers: str
     options: dict[str, str] = field(default_factory=dict)
@@ -57,13 +32,13 @@ class Broker:
         )
 
 
+@dataclass(frozen=True)
 class BrokerTopic:
     """A topic on a broker. Delivery is at least once, so a retried append may repeat records."""
 
-    def __init__(self, spark: SparkSession, broker: Broker, name: str) -> None:
-        self.spark = spark
-        self.broker = broker
-        self.name = name
+    spark: SparkSession
+    broker: Broker
+    name: str
 
     def append(self, records: DataFrame, label: str = "") -> None:
         headers = [
@@ -79,3 +54,40 @@ class BrokerTopic:
         reader = self.spark.read.format(self.broker.format)
         records = reader.load(**self.broker.settings(subscribe=self.name))
         return records.selectExpr("CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value")
+
+
+@dataclass(frozen=True)
+class Database:
+    """A store, such as Cassandra, in which appending a row replaces the row of the same key.
+
+    In the values of ``options``, ``{table}`` stands for the name of the table.
+    """
+
+    format: str
+    options: dict[str, str] = field(default_factory=dict)
+
+    def settings(self, table: str) -> dict[str, str]:
+        return {name: value.replace("{table}", table) for name, value in self.options.items()}
+
+
+@dataclass(frozen=True)
+class DatabaseTable:
+    """An existing table of a database. Its primary key makes a retried write harmless."""
+
+    spark: SparkSession
+    database: Database
+    name: str
+
+    def exists(self) -> bool:
+        return True
+
+    def upsert(self, rows: DataFrame, label: str = "") -> "DatabaseTable":
+        """Write those columns of the rows that the table has."""
+        shared = [name for name in self.read().columns if name in rows.columns]
+        writer = rows.select(*shared).write.format(self.database.format).mode("append")
+        writer.save(**self.database.settings(self.name))
+        return self
+
+    def read(self) -> DataFrame:
+        reader = self.spark.read.format(self.database.format)
+        return reader.load(**self.database.settings(self.name))

@@ -17,6 +17,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, backlog_at_once: bool = False
 ) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Output tables on plain Parquet: replaced whole, merged by key, or replaced day by day."""
+"""Output tables on plain Parquet: appended to, replaced whole or by day, or merged by key."""
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,43 +13,50 @@ from crankwatch.periods import DAY_MS, Period
 from crankwatch.sources.commits import COMMIT_NO, CommitFolder
 
 
+@dataclass(frozen=True)
+class AppendTable:
+    """Rows that are only appended. An append that is retried under its label is stored once."""
+
+    commits: CommitFolder
+
+    def append(self, rows: DataFrame, label: str = "") -> None:
+        self.commits.write(rows, label)
+
+    def read(self) -> DataFrame:
+        return self.commits.read(self.commits.current()).drop(COMMIT_NO)
+
+
+@dataclass(frozen=True)
 class SnapshotTable:
     """A table whose every write replaces all rows."""
 
-    def __init__(self, commits: CommitFolder) -> None:
-        self.commits = commits
-
-    def exists(self, before: str = "") -> bool:
-        return bool(self.commits.current(before))
+    commits: CommitFolder
 
-    def replace(self, rows: DataFrame, label: str = "") -> "SnapshotTable":
-        self.commits.write(rows, label, full=True)
+    def replace(self, rows: DataFrame) -> "SnapshotTable":
+        self.commits.write(rows, full=True)
         return self
 
-    def read(self, before: str = "") -> DataFrame:
-        """The rows now, or just before the write labelled ``before``."""
-        return self.commits.read(self.commits.current(before)).drop(COMMIT_NO)
+    def read(self) -> DataFrame:
+        return self.commits.read(self.commits.current()).drop(COMMIT_NO)
 
 
+@dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, where a write replaces the whole row of its key.
 
     An upsert stores only the rows it is given, so its cost does not grow with the table; readers
-    lay these over the last full copy. ``seed`` is existing data that the table starts from without
-    copying it. With ``version``, the row with the greatest version wins instead of the last written.
+    lay these changes over the last full copy.
+
+    ``seed`` is existing data that the table starts from without copying it. With ``version``, the
+    row with the greatest version wins instead of the last written. With ``max_changes``, an upsert
+    that would exceed that many changes compacts the table.
     """
 
-    def __init__(
-        self,
-        commits: CommitFolder,
-        key: Sequence[str],
-        seed: DataFrame | None = None,
-        version: str | None = None,
-    ) -> None:
-        self.commits = commits
-        self.key = key
-        self.seed = seed
-        self.version = version
+    commits: CommitFolder
+    key: Sequence[str]
+    seed: DataFrame | None = None
+    version: str | None = None
+    max_changes: int | None = None
 
     def exists(self, before: str = "") -> bool:
         return self.seed is not None or bool(self.commits.current(before))
@@ -59,13 +67,15 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, label: str = "") -> "KeyedTable":
         """Merge rows that have unique, non-null keys."""
+        if self.max_changes and len(self.commits.current()) > self.max_changes:
+            return self.compact(rows, label)
         self.commits.write(rows, label)
         return self
 
-    def compact(self, rows: DataFrame | None = None) -> "KeyedTable":
+    def compact(self, rows: DataFrame | None = None, label: str = "") -> "KeyedTable":
         """Write a new full copy, with ``rows`` merged in, so that readers have nothing to merge."""
         merged = self.read() if rows is None else upsert(self.read(), rows, self.key, self.version)
-        self.commits.write(merged, full=True)
+        self.commits.write(merged, label, full=True)
         return self
 
     def read(self, before: str = "", only: DataFrame | None = None) -> DataFrame:
@@ -94,11 +104,11 @@ class KeyedTable:
         return upsert(wanted(base), updates.drop(COMMIT_NO), self.key, self.version)
 
 
+@dataclass(frozen=True)
 class DailyTable:
     """A table split by the UTC ``day`` of its ``time``, in which a range of days can be redone."""
 
-    def __init__(self, commits: CommitFolder) -> None:
-        self.commits = commits
+    commits: CommitFolder
 
     def replace(self, rows: DataFrame, days: Period | None = None) -> "DailyTable":
         """Replace the given whole days, also those that ``rows`` leaves empty, or else everything."""

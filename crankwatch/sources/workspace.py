@@ -6,28 +6,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from crankwatch.sources.commits import CommitFolder
+from crankwatch.sources.external import Broker, BrokerTopic, Database, DatabaseTable
 from crankwatch.sources.files import Folder
 from crankwatch.sources.models import ModelStore
 from crankwatch.sources.scratch import shared_folder
-from crankwatch.sources.tables import DailyTable, KeyedTable, SnapshotTable
-from crankwatch.sources.topics import Broker, BrokerTopic, FolderLog, Topic
+from crankwatch.sources.tables import AppendTable, DailyTable, KeyedTable, SnapshotTable
+
+_STATE_CHANGES_PER_COPY = 32
 
 
 class Workspace:
     """A shared folder of outputs. A job that is given the same workspace again carries on in it.
 
-    Without ``root``, it is a new folder under the session's ``spark.checkpoint.dir``. With
-    ``broker``, topics are published there instead of in the folder.
+    Without ``root``, it is a new folder under the session's ``spark.checkpoint.dir``. With a
+    ``broker`` or a ``database``, topics or keyed tables are kept there instead of in the folder.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str | None = None, broker: Broker | None = None
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        broker: Broker | None = None,
+        database: Database | None = None,
     ) -> None:
         self.spark = spark
-        self.broker = broker
         self.root = (
             Folder(spark, root) if root else shared_folder(spark) / f"workspace-{uuid.uuid4().hex}"
         )
+        self.broker = broker
+        self.database = database
         self._opened: dict[str, CommitFolder] = {}
 
     def table(
@@ -36,27 +43,34 @@ class Workspace:
         key: Sequence[str] = ("id",),
         seed: DataFrame | None = None,
         version: str | None = None,
-    ) -> KeyedTable:
+    ) -> KeyedTable | DatabaseTable:
+        if self.database:
+            return DatabaseTable(self.spark, self.database, name)
         return KeyedTable(self._commits(f"tables/{name}"), key, seed, version)
 
+    def state(self, name: str, key: Sequence[str]) -> KeyedTable:
+        """A table that a stream reads back in every batch, and that therefore compacts itself."""
+        return KeyedTable(self._commits(f"state/{name}"), key, max_changes=_STATE_CHANGES_PER_COPY)
+
     def daily_table(self, name: str) -> DailyTable:
         return DailyTable(self._commits(f"daily/{name}"))
 
     def snapshot(self, name: str) -> SnapshotTable:
         return SnapshotTable(self._commits(f"snapshots/{name}"))
 
-    def topic(self, name: str) -> Topic:
+    def topic(self, name: str) -> AppendTable | BrokerTopic:
+        """Records of a ``key``, a ``value`` and any further columns, which travel as headers."""
         if self.broker:
             return BrokerTopic(self.spark, self.broker, name)
-        return FolderLog(self._commits(f"topics/{name}"))
+        return AppendTable(self._commits(f"topics/{name}"))
 
-    def collection(self, name: str, schema: str | None = None) -> FolderLog:
+    def collection(self, name: str, schema: str | None = None) -> AppendTable:
         """Rows that are only ever appended. With ``schema`` it can be read while still empty."""
-        return FolderLog(self._commits(f"collections/{name}", schema))
+        return AppendTable(self._commits(f"collections/{name}", schema))
 
-    def quarantine(self, name: str) -> FolderLog:
+    def quarantine(self, name: str) -> AppendTable:
         """Where a job sets aside the records that it refuses."""
-        return FolderLog(self._commits(f"quarantine/{name}"))
+        return AppendTable(self._commits(f"quarantine/{name}"))
 
     def checkpoint(self, name: str) -> Folder:
         return self.root / f"checkpoints/{name}"

@@ -54,7 +54,7 @@ def start_presence(
     A device's row stands for its past as three events. Its full history is read only in the rare
     case that a late event of the opposite status falls inside its current stretch.
     """
-    table = workspace.table(_PRESENCE, ["rpi"])
+    table = workspace.state(_PRESENCE, ["rpi"])
     history = workspace.collection("status_events")
     stand_ins = f"""stack(3,
         last_ms, status, events,
@@ -102,7 +102,7 @@ def start_silence_alerts(
     A session window closes as soon as the stream's clock passes a silence, with no further message
     needed. A table carries each session's message count and closure from one window to the next.
     """
-    totals = workspace.table("heard_sessions", ["sessionid"])
+    totals = workspace.state("heard_sessions", ["sessionid"])
     alerts = workspace.collection(_SILENCES, _SILENCE_SCHEMA)
     # Messages without a session are dropped only afterwards, because they too move the clock.
     spells = (
@@ -190,7 +190,7 @@ def stream_device_presence(
     """Keep a live table of which devices are online and since when, whatever the arrival order."""
     workspace = workspace or Workspace(spark)
     start_presence(stream_table(spark, data_dir, "status_messages"), workspace).awaitTermination()
-    table = workspace.table(_PRESENCE, ["rpi"]).read()
+    table = workspace.state(_PRESENCE, ["rpi"]).read()
     return table.select("rpi", "status", "last_ms", "since_ms", "events")
 
 

@@ -14,7 +14,7 @@ from crankwatch.operators.json_codec import decode_records, encode_keyed_json
 from crankwatch.operators.redelivery import first_arrivals
 from crankwatch.periods import LOOKBACK_MS
 from crankwatch.registry import job
-from crankwatch.sources.inputs import read_table, stream_table
+from crankwatch.sources.inputs import read_table, read_tables, stream_table
 from crankwatch.sources.workspace import Workspace
 from crankwatch.streaming.event_time import epoch_ms, punctual
 from crankwatch.streaming.relays import normalize_telemetry
@@ -98,7 +98,7 @@ def stream_fault_alerts(
     """Alert owners to out-of-range readings straight from the raw topic, once per fault."""
     workspace = workspace or Workspace(spark)
     records = stream_table(spark, data_dir, "broker_records")
-    rules, gensets = (read_table(spark, data_dir, name) for name in ("fault_rules", "gensets"))
+    rules, gensets = read_tables(spark, data_dir, "fault_rules", "gensets")
     start_fault_alerts(records, rules, gensets, workspace).awaitTermination()
     return decode_records(workspace.topic(FAULT_ALERTS_TOPIC).read(), _ALERT_SCHEMA)
 

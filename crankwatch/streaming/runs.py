@@ -46,8 +46,8 @@ def start_user_run_totals(
     The stream's state picks that version. A table remembers what each run was credited with, so a
     correction takes the old credit back and only the totals that change are written.
     """
-    credits = workspace.table("run_credits", ["msgid"])
-    totals = workspace.table(_TOTALS, _TOTALS_KEY)
+    credits = workspace.state("run_credits", ["msgid"])
+    totals = workspace.state(_TOTALS, _TOTALS_KEY)
     length_ms = F.expr(f"IF({IS_SOUND_RUN}, end_ms - begin_ms, NULL)").alias("length_ms")
     versions = (
         with_run_times(telemetry_deliveries(records))
@@ -84,7 +84,7 @@ def start_user_run_totals(
 
 
 def read_user_run_totals(workspace: Workspace) -> DataFrame:
-    totals = workspace.table(_TOTALS, _TOTALS_KEY).read().where("runs > 0")
+    totals = workspace.state(_TOTALS, _TOTALS_KEY).read().where("runs > 0")
     return totals.withColumn("active_ms", F.col("active_ms").try_cast("long"))
 
 
@@ -102,8 +102,8 @@ def start_shutdown_matching(
     is listed at once, and matched again whenever a disconnect near its end turns up. Rows are found
     by device and ``span``, a stretch of time as long as the grace period.
     """
-    shutdowns = workspace.table(_SHUTDOWNS)
-    offline = workspace.table("disconnects", ["rpi", "offline_ms"])
+    shutdowns = workspace.state(_SHUTDOWNS, ["id"])
+    offline = workspace.state("disconnects", ["rpi", "offline_ms"])
     arrivals = (
         runs(messages)
         .selectExpr("msgid AS id", "rpi", "end_ms AS at_ms")
@@ -134,7 +134,7 @@ def start_shutdown_matching(
 
 
 def read_shutdowns(workspace: Workspace) -> DataFrame:
-    matched = workspace.table(_SHUTDOWNS).read()
+    matched = workspace.state(_SHUTDOWNS, ["id"]).read()
     return matched.selectExpr("id", "rpi", "end_ms", "offline_ms", "offline_ms IS NOT NULL AS clean")
 
 

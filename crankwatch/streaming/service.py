@@ -3,7 +3,8 @@
 import itertools
 import time
 import tomllib
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,16 +13,16 @@ from crankwatch.facts.records import STATUS_TOPIC
 from crankwatch.periods import BATCH_INTERVAL_MS, DEFAULT_CLOCK_MS, LOOKBACK_MS, SECOND_MS
 from crankwatch.plans.durations import DURATIONS, deliver_durations, recent_durations
 from crankwatch.registry import job
+from crankwatch.sources.external import Broker, Database
 from crankwatch.sources.inputs import read_table, stream_table
 from crankwatch.sources.scratch import staged
-from crankwatch.sources.topics import Broker
 from crankwatch.sources.workspace import Workspace
 from crankwatch.streaming.relays import STAMPED_STATUS_TOPIC, start_status_stamping
 
 
 @dataclass(frozen=True)
 class ServiceConfig:
-    """The service's settings. Without ``broker_servers``, topics are folders of the workspace."""
+    """The service's settings. Without a broker or database, the workspace's folder stands in."""
 
     status_topic: str = STATUS_TOPIC
     stamped_status_topic: str = STAMPED_STATUS_TOPIC
@@ -29,19 +30,17 @@ class ServiceConfig:
     batch_interval_ms: int = BATCH_INTERVAL_MS
     lookback_ms: int = LOOKBACK_MS
     stream_interval: str = "0 seconds"
-    broker_servers: str = ""
-    broker_options: dict[str, str] = field(default_factory=dict)
+    broker: Broker | None = None
+    database: Database | None = None
 
     @classmethod
     def load(cls, path: str | None) -> "ServiceConfig":
         """The defaults, overridden by a TOML file of field names. An unknown key is an error."""
-        if path is None:
-            return cls()
-        with open(path, "rb") as file:
-            return cls(**tomllib.load(file))
-
-    def broker(self) -> Broker | None:
-        return Broker(self.broker_servers, self.broker_options) if self.broker_servers else None
+        values = tomllib.loads(Path(path).read_text(encoding="utf-8")) if path else {}
+        for name, kind in (("broker", Broker), ("database", Database)):
+            if name in values:
+                values[name] = kind(**values[name])
+        return cls(**values)
 
 
 def run_service(
@@ -57,12 +56,8 @@ def run_service(
     run looks back from its scheduled time, so a slow run delays the next but leaves no hole.
     """
     spark = workspace.spark
-    if workspace.broker:
-        records = workspace.broker.subscribe(spark, config.status_topic)
-    else:
-        records = stream_table(spark, data_dir, "broker_records")
     stream = start_status_stamping(
-        records,
+        _live_records(data_dir, workspace, config.status_topic),
         workspace,
         config.stream_interval,
         clock_ms,
@@ -77,7 +72,7 @@ def run_service(
             if stream.awaitTermination(max(wait, 0.001)):
                 return
             as_of_ms = first_run_ms + offset_ms
-            messages = read_table(spark, data_dir, "messenger")
+            messages = _stored_messages(data_dir, workspace)
             with staged(spark, recent_durations(messages, as_of_ms, config.lookback_ms)) as rows:
                 deliver_durations(rows, workspace, as_of_ms, topic=config.durations_topic)
         stream.processAllAvailable()
@@ -85,6 +80,18 @@ def run_service(
         stream.stop()
 
 
+def _live_records(data_dir: str, workspace: Workspace, topic: str) -> DataFrame:
+    if workspace.broker:
+        return workspace.broker.subscribe(workspace.spark, topic)
+    return stream_table(workspace.spark, data_dir, "broker_records")
+
+
+def _stored_messages(data_dir: str, workspace: Workspace) -> DataFrame:
+    if workspace.database:
+        return workspace.table("messenger").read()
+    return read_table(workspace.spark, data_dir, "messenger")
+
+
 @job
 def monitor_service_run(
     spark: SparkSession,
@@ -95,7 +102,7 @@ def monitor_service_run(
 ) -> DataFrame:
     """Run the service for one batch run and until its stream is drained; count what it published."""
     config = ServiceConfig.load(config_file)
-    workspace = workspace or Workspace(spark)
+    workspace = workspace or Workspace(spark, None, config.broker, config.database)
     run_service(data_dir, workspace, config, batch_runs=1, clock_ms=clock_ms)
     stamped, durations = (
         workspace.topic(name).read().select(F.lit(name).alias("topic"), F.col("key").alias("msg_key"))

@@ -1,3 +1,4 @@
+import dataclasses
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,8 +8,8 @@ from pyspark.sql import functions as F
 
 from crankwatch.periods import DAY_MS, Period
 from crankwatch.session import session_settings
+from crankwatch.sources.external import Broker
 from crankwatch.sources.scratch import materialize, shared_folder, staged
-from crankwatch.sources.topics import Broker
 from crankwatch.sources.workspace import Workspace
 from crankwatch.streaming.relays import STAMPED_STATUS_TOPIC, start_status_stamping
 from tests.support import in_order, plan_of, rows_of
@@ -41,6 +42,16 @@ def test_a_retried_write_is_skipped_and_can_see_what_preceded_it(frame, reopen):
     assert not table.exists(before="one")
 
 
+def test_a_table_that_compacts_itself_still_skips_a_retry(frame, reopen):
+    table = dataclasses.replace(reopen().table("t"), max_changes=1)
+    for number, key in enumerate("aba"):
+        table.upsert(frame((key, number)), f"batch-{number}")
+    table.upsert(frame(("a", 9)), "batch-2")
+    assert len(table.commits.current()) == 1
+    assert rows_of(table.read()) == [("a", 2), ("b", 1)]
+    assert rows_of(table.read(before="batch-2")) == [("a", 0), ("b", 1)]
+
+
 def test_a_failed_write_is_invisible_and_can_be_repeated(frame, reopen):
     topic = reopen().topic("t")
     topic.append(frame(("a", 1)))

@@ -7,7 +7,9 @@ import pytest
 
 from crankwatch.cli import main
 from crankwatch.periods import DAY_MS, HOUR_MS, MINUTE_MS
+from crankwatch.schemas import TELEMETRY
 from crankwatch.streaming import liveness, relays, runs
+from crankwatch.streaming.service import monitor_service_run
 from tests.support import START, STOP, closing, forget_last_batch, message, record, rows_of, status
 
 
@@ -91,6 +93,18 @@ def test_the_service_runs_both_jobs_from_one_configuration(spark, inputs, reopen
     assert not spark.streams.active
 
 
+def test_the_service_reads_and_writes_a_configured_database(spark, inputs, tmp_path):
+    """Folders of ORC files stand in for the database's tables."""
+    config = tmp_path / "service.toml"
+    config.write_text(f'[database]\nformat = "orc"\noptions.path = "{tmp_path}/db/{{table}}"\n')
+    messages = spark.createDataFrame([closing("m", 1, 1 + HOUR_MS, time=STOP)], TELEMETRY)
+    messages.write.orc(f"{tmp_path}/db/messenger")
+    target = f"{tmp_path}/db/analyticoperation"
+    spark.createDataFrame([], "id string, duration double").write.orc(target)
+    monitor_service_run(spark, inputs.path, str(config))
+    assert rows_of(spark.read.option("mergeSchema", True).orc(target)) == [("m", 1.0)]
+
+
 def test_the_command_line_passes_a_jobs_settings(spark, inputs, tmp_path):
     output = str(tmp_path / "result")
     main(["run", "fleet_rollup", "--data", inputs.path, "--period", "5,9", "--output", output], spark)
