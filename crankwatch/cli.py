@@ -77,7 +77,7 @@ def _add_job(parser: argparse.ArgumentParser, job: Job) -> None:
     """Offer each of the job's keyword arguments as an option."""
     parser.set_defaults(action=_run_job, job=job)
     parser.add_argument("--data", required=True, help="folder of the input tables")
-    parser.add_argument("--output", help="write the result to this new folder instead of showing it")
+    parser.add_argument("--output", help="a new folder for the result, instead of showing it")
     parser.add_argument("--format", default="parquet", help="format of --output")
     parser.add_argument("--show", type=int, default=20, help="number of rows to show")
     for name, parameter in _options_of(job).items():

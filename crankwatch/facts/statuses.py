@@ -11,7 +11,7 @@ OFFLINE = "offline"
 
 
 def status_reports(deliveries: DataFrame) -> DataFrame:
-    """The deliveries that name a device, a known status and a time (``at_ms``), repeats included."""
+    """The deliveries that name a device, a known status and a time, ``at_ms``; repeats stay."""
     return (
         deliveries.where(F.col("rpi").isNotNull() & F.col("status").isin(ONLINE, OFFLINE))
         .withColumn("at_ms", once(id_time("msgid")))

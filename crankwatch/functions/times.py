@@ -12,6 +12,11 @@ def floor_to(time: str, step_ms: int) -> Column:
     return F.try_subtract(time, F.pmod(time, F.lit(step_ms)))
 
 
+def wait_for_next(time: str, step_ms: int) -> Column:
+    """How long it is from ``time`` to the first multiple of ``step_ms`` that is not before it."""
+    return (step_ms - F.pmod(time, F.lit(step_ms))) % step_ms
+
+
 def utc_day(time: str) -> Column:
     return F.date_from_unix_date(floor_div(F.col(time), DAY_MS).try_cast("int"))
 

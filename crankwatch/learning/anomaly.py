@@ -35,7 +35,7 @@ class NormalBehaviour:
         return cls(scaling, (axes / np.sqrt(variances)).T.tolist())
 
     def score(self, rows: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
-        """Replace the features by their squared Mahalanobis distance, ``score``, and ``anomalous``."""
+        """Replace the features by ``score``, a squared Mahalanobis distance, and ``anomalous``."""
         columns = self.scaling.columns
         whitened = [weighted_sum(columns, axis) for axis in self.whitening]
         score = F.expr(sum_of_squares(whitened) if whitened else "double(NULL)")

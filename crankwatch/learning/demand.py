@@ -16,7 +16,7 @@ _HOUR_OF_DAY = f"int(pmod(hour_ms, {DAY_MS}) div {HOUR_MS})"
 
 
 def daily_profiles(hourly_starts: DataFrame, days: int) -> DataFrame:
-    """The expected starts (``predicted``) for each ``city`` and ``hour`` of the day.
+    """Each ``city`` with its ``profile``: the starts to expect in each of the day's 24 hours.
 
     A city's own hourly counts are mostly noise, so they are drawn towards its total spread over the
     fleet's daily rhythm (a gamma-Poisson model). How far cities truly depart from that rhythm is
@@ -47,7 +47,9 @@ def daily_profiles(hourly_starts: DataFrame, days: int) -> DataFrame:
 
     weight = pooled * (1 + variance * seen) / (1 + variance * pooled)
     share = weight / F.sum(weight).over(Window.partitionBy("city"))
-    return cells.select("city", "hour", (share * F.col("city_total") / days).alias("predicted"))
+    expected = cells.withColumn("expected", share * F.col("city_total") / days).groupBy("city")
+    profile = F.map_from_entries(F.collect_list(F.struct("hour", "expected")))
+    return expected.agg(profile.alias("profile"))
 
 
 @job
@@ -69,12 +71,11 @@ def city_demand_forecast(
         .groupBy("city", floor_to("begin_ms", HOUR_MS).alias("hour_ms"))
         .agg(F.count("*").alias("starts"))
     )
-    first_ms = f"{from_ms}L + pmod(hour * {HOUR_MS}L - {from_ms}L, {DAY_MS})"
+    hours_of_forecast = F.expr(f"sequence({from_ms}L, {ahead.stop_ms - 1}L, {HOUR_MS}L)")
+    predicted = F.expr(f"profile[{_HOUR_OF_DAY}] AS predicted")
     return (
         daily_profiles(hourly.where(training.contains("hour_ms")), training_days)
-        .withColumn("first_ms", F.expr(first_ms))
-        .where(ahead.contains("first_ms"))
-        .withColumn("hour_ms", F.expr(f"explode(sequence(first_ms, {ahead.stop_ms - 1}, {DAY_MS}))"))
+        .withColumn("hour_ms", F.explode(hours_of_forecast))
         .join(hourly, ["city", "hour_ms"], "left")
-        .select("city", "hour_ms", F.zeroifnull("starts").alias("actual"), "predicted")
+        .select("city", "hour_ms", F.zeroifnull("starts").alias("actual"), predicted)
     )

@@ -97,11 +97,11 @@ def faulty_session_classifier(
     Verdicts from ``test_from_ms`` on are held out; the quality on them is stored beside the model.
     """
     workspace = workspace or Workspace(spark)
-    verdicts = latest_verdicts(read_table(spark, data_dir, "run_inspections")).selectExpr(
-        "sessionid", "faulty AS label", f"IF(inspected_ms < {test_from_ms}, 'train', 'test') AS split"
-    )
+    split = F.when(F.col("inspected_ms") < test_from_ms, "train").otherwise("test")
+    verdicts = latest_verdicts(read_table(spark, data_dir, "run_inspections"))
+    labels = verdicts.select("sessionid", F.col("faulty").alias("label"), split.alias("split"))
     signs = symptoms(read_table(spark, data_dir, "messenger"))
-    sessions = materialize(signs.join(verdicts, "sessionid", "left").fillna({"split": "unlabelled"}))
+    sessions = materialize(signs.join(labels, "sessionid", "left").fillna({"split": "unlabelled"}))
     fitted = fit_log_odds(sessions.where("split = 'train'"), signs.columns[1:], "label")
     model = workspace.model(RISK_MODEL).save(fitted).load(LinearModel)
     scored = model.apply(sessions, "log_odds").selectExpr(

@@ -39,8 +39,8 @@ def electrical_wide(messages: DataFrame) -> DataFrame:
 def assemble_features(
     wide_rows: DataFrame, invalid: Literal["error", "skip", "keep"] = "error"
 ) -> DataFrame:
-    """Add the MLlib vector ``features``. A row with null or NaN fails the job, is skipped or is kept."""
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid=invalid)
+    """Add the MLlib vector ``features``. ``invalid`` says what a row with null or NaN does."""
+    assembler = VectorAssembler(inputCols=[*FEATURES], outputCol="features", handleInvalid=invalid)
     return assembler.transform(wide_rows)
 
 
@@ -83,7 +83,7 @@ def session_features_table(
 
 @job
 def feature_vector_assembly(spark: SparkSession, data_dir: str, invalid: str = "skip") -> DataFrame:
-    """Turn each stored wide electrical row into a feature vector, and list the vector's elements."""
+    """Turn each stored wide electrical row into a feature vector, and list its elements."""
     vectors = assemble_features(read_table(spark, data_dir, "ml_readings"), invalid)
     elements = vectors.select("id", vector_to_array(F.col("features")).alias("x"))
     return elements.selectExpr("id", *(f"x[{index}] AS x{index}" for index in range(len(FEATURES))))

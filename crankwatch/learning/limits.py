@@ -13,7 +13,7 @@ from crankwatch.sources.inputs import read_table
 def normal_limits_by_clipping(
     spark: SparkSession, data_dir: str, sigmas: float = 3.0, min_readings: int = 30
 ) -> DataFrame:
-    """Derive each metric's normal range by repeatedly discarding outliers, as proposed fault rules."""
+    """Propose fault rules: each metric's normal range, found by repeatedly discarding outliers."""
     values = readings(read_table(spark, data_dir, "messenger"), without=TIMES_AND_FLAGS)
     limits = sigma_clip(values.selectExpr("metric AS key", "value"), sigmas, min_size=min_readings)
     return limits.toDF("metric", "readings", "kept", "rounds", "lo", "hi")

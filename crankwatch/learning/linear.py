@@ -18,7 +18,7 @@ _NO_CLIPPING = 1e100
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A weighted sum of standardised inputs, each cut to ``clip`` deviations; null counts as average."""
+    """A weighted sum of standardised inputs, each cut to ``clip`` deviations. Null counts as 0."""
 
     scaling: Scaling
     clip: float
@@ -40,13 +40,14 @@ def fit_least_squares(rows: DataFrame, inputs: Sequence[str], target: str) -> Li
         return LinearModel(scaling, _NO_CLIPPING, [0.0] * len(inputs), mean or 0.0)
     vectors = _vectors(rows, scaling, _NO_CLIPPING)
     fitted = LinearRegression(labelCol=target, solver="normal").fit(vectors)
-    return LinearModel(scaling, _NO_CLIPPING, fitted.coefficients.toArray().tolist(), fitted.intercept)
+    weights = fitted.coefficients.toArray().tolist()
+    return LinearModel(scaling, _NO_CLIPPING, weights, fitted.intercept)
 
 
 def fit_log_odds(
     rows: DataFrame, inputs: Sequence[str], label: str, clip: float = 3.0
 ) -> LinearModel:
-    """Ridge logistic regression of a boolean label. Without both labels, it is their smoothed odds."""
+    """Ridge logistic regression of a boolean label. With one label only, just the smoothed odds."""
     scaling = fit_scaling(rows, inputs)
     positive, negative = rows.agg(F.count_if(label), F.count_if(~F.col(label))).first()
     if not (positive and negative):

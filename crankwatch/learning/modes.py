@@ -28,7 +28,7 @@ class OperatingModes:
     centres: Centres
 
     def assign(self, rows: DataFrame, mode: Column | None = None) -> DataFrame:
-        """Replace the features by a ``mode``, by default the nearest, and the ``distance`` to it."""
+        """Replace the features by a ``mode``, by default the nearest, and its ``distance``."""
         distance = F.sqrt(F.get(_squared_distances(self.centres), "mode"))
         mode = _nearest(self.centres) if mode is None else mode
         assigned = self.scaling.apply(rows).withColumn("mode", mode)

@@ -32,10 +32,13 @@ class PrincipalAxes:
         return cls(scaling, [axis.tolist() for axis in axes], shares.tolist())
 
     def project(self, rows: DataFrame) -> DataFrame:
-        """Replace the features by ``pc1``, ``pc2`` and the distance from their plane, ``residual``."""
+        """Replace the features by ``pc1``, ``pc2`` and the ``residual`` distance to their plane."""
         first, second, *others = (weighted_sum(self.scaling.columns, axis) for axis in self.axes)
         projected = self.scaling.apply(rows).selectExpr(
-            "*", f"{first} AS pc1", f"{second} AS pc2", f"sqrt({sum_of_squares(others)}) AS residual"
+            "*",
+            f"{first} AS pc1",
+            f"{second} AS pc2",
+            f"sqrt({sum_of_squares(others)}) AS residual",
         )
         return projected.drop(*self.scaling.columns)
 
@@ -44,7 +47,7 @@ class PrincipalAxes:
 def electrical_principal_components(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Reduce the electrical features to two coordinates for plotting; measure what each row loses."""
+    """Reduce the electrical features to two coordinates for plotting, with each row's loss."""
     rows = complete_features(read_table(spark, data_dir, "ml_readings"))
     model = PrincipalAxes.fit(rows, FEATURES)
     (workspace or Workspace(spark)).model("principal_axes").save(model)

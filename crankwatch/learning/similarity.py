@@ -13,7 +13,7 @@ from crankwatch.sources.scratch import materialize
 
 
 def session_profiles(messages: DataFrame) -> DataFrame:
-    """Five figures that describe a session's load and condition, for sessions that have them all."""
+    """Five figures of a session's load and condition, for the sessions that have them all."""
     return (
         with_metrics(messages, (POWER, VOLTAGE, HYDROGEN_SULPHIDE, WATER_TEMPERATURE))
         .groupBy("sessionid")

@@ -21,7 +21,7 @@ def number(value: float) -> str:
 
 
 def weighted_sum(columns: Sequence[str], weights: Sequence[float]) -> str:
-    terms = [f"{column} * {number(weight)}" for column, weight in zip(columns, weights, strict=True)]
+    terms = [f"{name} * {number(weight)}" for name, weight in zip(columns, weights, strict=True)]
     return f"({' + '.join(terms)})"
 
 

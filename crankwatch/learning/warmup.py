@@ -118,7 +118,7 @@ def _curve(tau_s: str) -> Column:
 
 @job
 def warmup_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit each session's warm-up curve, whose time constant and end point reveal cooling problems."""
+    """Fit each session's warm-up curve, whose time constant and end reveal cooling problems."""
     messages = in_sessions(read_table(spark, data_dir, "messenger"))
     points = having_metrics(messages, [WATER_TEMPERATURE])
     points = points.selectExpr("sessionid", "time", f"{WATER_TEMPERATURE} AS value")

@@ -36,7 +36,11 @@ _PRIOR_VERDICTS = 1
 
 
 def service_records(
-    messages: DataFrame, gensets: DataFrame, rules: DataFrame, inspections: DataFrame, period: Period
+    messages: DataFrame,
+    gensets: DataFrame,
+    rules: DataFrame,
+    inspections: DataFrame,
+    period: Period,
 ) -> DataFrame:
     """Each listed genset's age at the period's end, and its use, faults and verdicts so far."""
     messages = messages.where(period.contains("time"))
@@ -113,7 +117,7 @@ def remaining_life(records: DataFrame, period_days: float, shape: float = 2.0) -
 def remaining_life_estimate(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, shape: float = 2.0
 ) -> DataFrame:
-    """Estimate each genset's hours left before an overhaul from its age, use, faults and verdicts."""
+    """Estimate each genset's hours to an overhaul from its age, use, faults and inspections."""
     inputs = read_tables(spark, data_dir, "messenger", "gensets", "fault_rules", "run_inspections")
     records = service_records(*inputs, period)
     return remaining_life(materialize(records), period.length_ms / DAY_MS, shape)

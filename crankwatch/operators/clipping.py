@@ -20,6 +20,8 @@ from crankwatch.sources.scratch import materialize
 # Ship this module's functions with their tasks, so that executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Bins that were sized for a far outlier are too coarse to give the variance of what is left.
+_MAX_NARROWING = 1_000
 _STATE = """
     key STRING, total BIGINT, kept BIGINT, steps INT, lo DOUBLE, hi DOUBLE,
     least DOUBLE, greatest DOUBLE, done BOOLEAN
@@ -33,7 +35,7 @@ def sigma_clip(
     min_size: int = 1,
     bins: int = 2**19,
 ) -> DataFrame:
-    """For each text ``key``, discard values beyond the mean ± ``sigmas`` until none is left to discard.
+    """For each text ``key``, keep discarding the values over ``sigmas`` deviations from the mean.
 
     Returns the ``total`` and ``kept`` counts of ``value``, the ``steps`` made and the last bounds,
     ``lo`` and ``hi``. Groups with fewer than ``min_size`` values are left out.
@@ -45,13 +47,18 @@ def sigma_clip(
     counted = materialize(values.groupBy("key", "value").agg(F.count("*").alias("n")))
     pending = (
         counted.groupBy("key")
-        .agg(F.sum("n").alias("total"), F.min("value").alias("least"), F.max("value").alias("greatest"))
+        .agg(
+            F.sum("n").alias("total"),
+            F.min("value").alias("least"),
+            F.max("value").alias("greatest"),
+        )
         .where(F.col("total") >= min_size)
         .selectExpr("*", "0 AS steps", "least AS lo", "greatest AS hi")
     )
     finished = []
     while True:
-        state = materialize(_binned(counted, pending, bins).groupBy("key").applyInPandas(clip, _STATE))
+        summaries = _binned(counted, pending, bins).groupBy("key")
+        state = materialize(summaries.applyInPandas(clip, _STATE))
         finished.append(state.where("done"))
         pending = state.where("NOT done")
         if pending.isEmpty():
@@ -59,17 +66,18 @@ def sigma_clip(
 
 
 def _binned(counted: DataFrame, pending: DataFrame, bins: int) -> DataFrame:
-    """Sums are taken from each bin's own edge, so that a variance loses no digits."""
-    edge = f"least + (width_bucket(value, least, greatest, {bins}) - 1) * (greatest - least) / {bins}"
+    """Sums are taken from each bin's own centre, so that a variance loses no digits."""
+    width = f"(greatest / {bins} - least / {bins})"
+    centre = f"rint(try_divide(value, {width})) * {width}"
     return (
         lookup(counted, pending, "key")
         .where("value BETWEEN least AND greatest")
-        .withColumn("edge", F.expr(f"coalesce({edge}, least)"))
-        .groupBy("key", "total", "steps", "lo", "hi", "edge")
+        .withColumn("centre", F.expr(f"coalesce({centre}, least)"))
+        .groupBy("key", "total", "steps", "lo", "hi", "centre")
         .agg(
             F.sum("n").alias("n"),
-            F.expr("sum(n * (value - edge)) AS offsets"),
-            F.expr("sum(n * pow(value - edge, 2)) AS squares"),
+            F.expr("sum(n * (value - centre)) AS offsets"),
+            F.expr("sum(n * pow(value - centre, 2)) AS squares"),
             F.min("value").alias("least"),
             F.max("value").alias("greatest"),
         )
@@ -78,25 +86,30 @@ def _binned(counted: DataFrame, pending: DataFrame, bins: int) -> DataFrame:
 
 def _clip_bins(bins: pd.DataFrame, sigmas: float, max_steps: int) -> pd.DataFrame:
     key, total, steps, lo, hi = bins.iloc[0][["key", "total", "steps", "lo", "hi"]]
-    done = True
-    while steps < max_steps:
+    binned_span, done = _span(bins), True
+    while done and steps < max_steps:
         steps += 1
         lo, hi = _bounds(bins, sigmas)
         loses_values = (bins.least < lo) | (bins.greatest > hi)
         loses_all = (bins.greatest < lo) | (bins.least > hi)
-        bins = bins[~loses_all]
-        done = loses_values.equals(loses_all)
-        if not (done and loses_values.any()):
+        if not loses_values.any():
             break
+        bins = bins[~loses_all]
+        too_coarse = _span(bins) < binned_span / _MAX_NARROWING
+        done = loses_values.equals(loses_all) and not too_coarse
     least, greatest = max(lo, bins.least.min()), min(hi, bins.greatest.max())
     return pd.DataFrame([(key, total, bins.n.sum(), steps, lo, hi, least, greatest, done)])
 
 
+def _span(bins: pd.DataFrame) -> float:
+    return bins.greatest.max() - bins.least.min()
+
+
 def _bounds(bins: pd.DataFrame, sigmas: float) -> tuple[float, float]:
-    if bins.least.min() == bins.greatest.max():
+    if _span(bins) == 0:
         return bins.least.min(), bins.greatest.max()
     one_value = bins.least == bins.greatest
-    means = np.where(one_value, bins.least, bins.edge + bins.offsets / bins.n)
+    means = np.where(one_value, bins.least, bins.centre + bins.offsets / bins.n)
     within = np.where(one_value, 0, bins.squares / bins.n - (bins.offsets / bins.n) ** 2)
     mean = np.average(means, weights=bins.n)
     deviation = np.sqrt(np.average(within.clip(min=0) + (means - mean) ** 2, weights=bins.n))

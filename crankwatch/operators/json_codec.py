@@ -28,7 +28,7 @@ def decode_json(
     mistyped field is null, except that a text field takes any value as its JSON text.
 
     A clean payload is parsed once. Spark reports bad syntax and a mistyped field alike, so the
-    few payloads with an error are parsed again with every field as text, where only syntax can fail.
+    few payloads with an error are parsed again with all fields as text, where only syntax can fail.
     """
     fields = schema.fields if schema else []
     as_text = [T.StructField(field.name, T.StringType()) for field in fields]

@@ -128,7 +128,7 @@ def _search(
 def nearest_neighbours(
     points: DataFrame, id_column: str, axes: Sequence[str], count: int, min_cell_points: int = 1_000
 ) -> DataFrame:
-    """The ``count`` nearest other points of each: ``place``, ``neighbour`` and Euclidean ``distance``.
+    """Each point's ``count`` nearest others: ``place``, ``neighbour`` and Euclidean ``distance``.
 
     Ids are unique texts and break ties. ``points`` is read more than once.
     """

@@ -176,7 +176,7 @@ class OrderedGroups:
         )
 
     def _joined_across_cuts(self, pieces: DataFrame, wanted: Column) -> DataFrame:
-        """Only the first and last piece of each slice are gathered; the others stay in their slice."""
+        """Only each slice's first and last piece are gathered; the others stay in their slice."""
         at_cut = self.slices.is_split & F.expr("_opens_slice OR next IS NULL")
         window = Window.partitionBy(*self._scope).orderBy("first")
         continues = F.col("_opens_slice") & (F.col("label") == F.lag("label").over(window))

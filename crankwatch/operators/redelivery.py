@@ -1,9 +1,10 @@
 """Dropping the repeats from a stream that is delivered at least once."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def first_arrivals(
@@ -12,14 +13,20 @@ def first_arrivals(
     """Pass on one row for each key.
 
     Keys are remembered for ever, unless one of them is the stream's watermark column or
-    ``within_watermark`` is set. Spark's deduplication has no map-side step, so a flood of one
-    message would land in a single task. It is thinned first, separately for each input partition.
+    ``within_watermark`` is set.
+
+    Spark's streaming deduplication has no map-side step, so a flood of one message would land in a
+    single task. Repeats are therefore first dropped within each Arrow batch, before the shuffle.
     """
+    key = list(key)
 
-    def distinct(rows: DataFrame, columns: list[str]) -> DataFrame:
-        if within_watermark:
-            return rows.dropDuplicatesWithinWatermark(columns)
-        return rows.dropDuplicates(columns)
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(key)).append_column("_row", [np.arange(len(batch))])
+            firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
 
-    thinned = distinct(stream.withColumn("_origin", F.spark_partition_id()), [*key, "_origin"])
-    return distinct(thinned.drop("_origin"), [*key])
+    thinned = stream.mapInArrow(thin, stream.schema)
+    if within_watermark:
+        return thinned.dropDuplicatesWithinWatermark(key)
+    return thinned.dropDuplicates(key)

@@ -106,7 +106,7 @@ def message_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_lag_profile(
     spark: SparkSession, data_dir: str, late_ms: int = LOOKBACK_MS
 ) -> DataFrame:
-    """Exact daily percentiles of how late telemetry is stored, to choose lookbacks and watermarks."""
+    """Exact daily percentiles of how late telemetry is stored, to choose lookbacks by."""
     day, lag = utc_day("stored_ms").alias("day"), F.try_subtract("stored_ms", "time").alias("lag")
     lags = materialize(read_table(spark, data_dir, "messenger").groupBy(day, lag).count())
     totals = lags.groupBy("day").agg(

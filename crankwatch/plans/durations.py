@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crankwatch.facts.runs import message_durations, pair_durations, runs, time_pairs
-from crankwatch.functions.times import hours
+from crankwatch.functions.times import hours, wait_for_next
 from crankwatch.metrics import RUN_BEGIN, RUN_END
 from crankwatch.operators.json_codec import encode_keyed_json
 from crankwatch.operators.keyed import latest_by_key
@@ -132,7 +132,12 @@ def run_durations_backfill(
 def operation_pairs_preview(spark: SparkSession, data_dir: str, count: int = 10_000) -> DataFrame:
     """The newest begin and end pairs, open sessions included, as a check on what devices report."""
     pairs = time_pairs(read_table(spark, data_dir, "messenger")).selectExpr(
-        "msgid AS id", "sessionid", "rpi", f"begin_ms AS {RUN_BEGIN}", f"end_ms AS {RUN_END}", "time"
+        "msgid AS id",
+        "sessionid",
+        "rpi",
+        f"begin_ms AS {RUN_BEGIN}",
+        f"end_ms AS {RUN_END}",
+        "time",
     )
     order = [F.desc_nulls_last("time"), *map(F.asc_nulls_last, ("id", RUN_BEGIN, RUN_END))]
     return first_rows(pairs, order, count, "row_no").select("row_no", *pairs.columns)
@@ -149,7 +154,7 @@ def closes_missed_by_schedule(
 
     The first scheduled time after a message is stored is its best chance, so only that is tested.
     """
-    first_run = F.col("stored_ms") + F.pmod(-F.col("stored_ms"), F.lit(interval_ms))
+    first_run = F.col("stored_ms") + wait_for_next("stored_ms", interval_ms)
     return (
         runs(read_table(spark, data_dir, "messenger"))
         .withColumn("first_run_ms", first_run)

@@ -57,7 +57,8 @@ class Feed:
 
     def winners(self, checked: DataFrame) -> DataFrame:
         """The winning record of each key as a table row, with the key's count of ``deliveries``."""
-        rows = accepted(checked).withColumnsRenamed({"received_ms": "stored_ms", "seq": "source_seq"})
+        stored_as = {"received_ms": "stored_ms", "seq": "source_seq"}
+        rows = accepted(checked).withColumnsRenamed(stored_as)
         rows = rows.select(*schemas.INPUT_TABLES[self.table_name].names, "source_seq")
         return latest_by_key(rows, ["msgid"], ["source_seq"], deliveries=F.count("*"))
 

@@ -120,7 +120,8 @@ def registry_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     named = profiles.selectExpr("msgid", "generator_id AS rpi").dropna()
-    of_users = lookup(named, listed.selectExpr("rpi", "user_id", "true AS known"), "rpi").selectExpr(
+    owners = listed.selectExpr("rpi", "user_id", "true AS known")
+    of_users = lookup(named, owners, "rpi").selectExpr(
         """CASE
             WHEN known IS NULL THEN 'unknown_device'
             WHEN user_id != msgid THEN 'owner_differs'

@@ -127,6 +127,6 @@ def fleet_rollup(
     period: Period = DEFAULT_PERIOD,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Fill the administrator's table with active users, disconnects and the top user of a period."""
+    """Fill the administrator's table with a period's active users, disconnects and top user."""
     rows = for_fleet(read_user_totals(spark, data_dir, period), period)
     return (workspace or Workspace(spark)).table(FLEET_ROLLUP).upsert(rows).read()

@@ -1,4 +1,4 @@
-"""Sensor values over time: the latest, hourly figures, and signs of a sensor or phase going wrong."""
+"""Sensor values over time: the latest, hourly figures, and signs of a failing sensor or phase."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +37,8 @@ def load_hourly(messages: DataFrame, workspace: Workspace, label: str) -> None:
     The table keeps figures that can be merged, so a late message corrects its hour without any
     earlier message being read again, and only the hours that a load touches are written.
     """
-    placed = messages.dropna(subset=["rpi", "time"]).withColumn("hour_ms", floor_to("time", HOUR_MS))
+    placed = messages.dropna(subset=["rpi", "time"])
+    placed = placed.withColumn("hour_ms", floor_to("time", HOUR_MS))
     figures = (
         readings(placed, without=metrics.RUN_TIMES)
         .groupBy(*_HOURLY_KEY)
@@ -114,7 +115,7 @@ def metric_hourly_rollup(
 def rolling_spike_detection(
     spark: SparkSession, data_dir: str, baseline_size: int = 10, max_score: float = 4.0
 ) -> DataFrame:
-    """Flag readings that jump away from the sensor's own last values, even within the allowed range.
+    """Flag readings that jump away from the sensor's own last values, even within their range.
 
     ``score`` is the distance from the baseline's mean in sample standard deviations.
     """

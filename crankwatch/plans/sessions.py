@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crankwatch.facts.readings import with_metrics
 from crankwatch.facts.runs import with_run_times
 from crankwatch.facts.sessions import MAX_PAUSE_MS, in_sessions, metric_steps, session_devices
-from crankwatch.functions.times import floor_to, hours, hours_between
+from crankwatch.functions.times import floor_to, hours, hours_between, wait_for_next
 from crankwatch.metrics import HYDROGEN_SULPHIDE, POWER, WATER_TEMPERATURE
 from crankwatch.operators.asof import asof_join
 from crankwatch.operators.lookup import lookup
@@ -100,7 +100,7 @@ def temperature_resample(
     """Resample each session's water temperature to a regular grid, without bridging long gaps."""
     steps = metric_steps(read_table(spark, data_dir, "messenger"), WATER_TEMPERATURE, max_pause_ms)
     # A point answers for its own instant and for the grid times before the next point.
-    first = F.pmod(-F.col("time"), F.lit(grid_step_ms))
+    first = wait_for_next("time", grid_step_ms)
     last = F.coalesce(F.col("step_ms") - 1, F.lit(0))
     offsets = F.when(first <= last, F.sequence(first, last, F.lit(grid_step_ms)))
     return steps.withColumn("offset_ms", F.explode(offsets)).selectExpr(

@@ -58,7 +58,7 @@ def _device_hours(ran: DataFrame, side: str) -> DataFrame:
 def serving_view_run_hours(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Up-to-date hours per device: stored runs plus those still in the broker, each counted once."""
+    """Current hours per device: stored runs plus those still in the broker, each counted once."""
     workspace = workspace or Workspace(spark)
     messages = read_table(spark, data_dir, "messenger")
     records = read_table(spark, data_dir, "broker_records")

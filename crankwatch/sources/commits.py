@@ -54,7 +54,7 @@ class CommitFolder:
         return commits
 
     def commit(self, fill: Callable[[Folder], None], label: str = "", full: bool = False) -> None:
-        """Add a commit, unless one with the same non-empty label exists: a retry changes nothing."""
+        """Add a commit, unless one with the same non-empty label exists: a retry does nothing."""
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
         if label and label in self._labels:

@@ -111,7 +111,7 @@ class DailyTable:
     commits: CommitFolder
 
     def replace(self, rows: DataFrame, days: Period | None = None) -> "DailyTable":
-        """Replace the given whole days, also those that ``rows`` leaves empty, or else everything."""
+        """Replace the given whole days, even if ``rows`` leaves them empty, or else everything."""
         label = ""
         if days:
             if days.start_ms % DAY_MS or days.stop_ms % DAY_MS:

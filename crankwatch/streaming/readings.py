@@ -18,7 +18,7 @@ from crankwatch.sources.inputs import read_table, read_tables, stream_table
 from crankwatch.sources.workspace import Workspace
 from crankwatch.streaming.event_time import epoch_ms, punctual
 from crankwatch.streaming.relays import normalize_telemetry
-from crankwatch.streaming.runner import EMPTY_BATCHES_SETTING, start_stream
+from crankwatch.streaming.runner import start_stream
 
 FAULT_ALERTS_TOPIC = "faultAlerts"
 ANOMALY_SCORES_TOPIC = "anomalyScores"
@@ -74,9 +74,7 @@ def start_metric_windows(
         .drop("window")
     )
     table = workspace.table(_WINDOWS, _WINDOWS_KEY)
-    # A batch without input could only evict state, which the next real batch does as well.
-    settings = {EMPTY_BATCHES_SETTING: "false"}
-    return start_stream(windows, table.upsert, workspace, "windows", every, "update", settings)
+    return start_stream(windows, table.upsert, workspace, "metric-windows", every, "update")
 
 
 def start_anomaly_scoring(
@@ -119,7 +117,7 @@ def stream_metric_windows(
 def stream_anomaly_scores(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Learn normal electrical behaviour from history, then score how unusual each live message is."""
+    """Learn normal electrical behaviour from history, and score how unusual each message is."""
     workspace = workspace or Workspace(spark)
     history = complete_features(read_table(spark, data_dir, "ml_readings"))
     workspace.model(ANOMALY_MODEL).save(NormalBehaviour.fit(history, FEATURES))

@@ -100,7 +100,8 @@ def start_document_copy(
     checked = decode_json(of_topic(records, DOCUMENT_TOPIC)).withColumn("outcome", outcome)
 
     def store(batch: DataFrame, label: str) -> None:
-        workspace.collection(DOCUMENTS).append(batch.selectExpr("seq", "payload AS document"), label)
+        documents = batch.selectExpr("seq", "payload AS document")
+        workspace.collection(DOCUMENTS).append(documents, label)
 
     return _start_with_quarantine(checked, store, workspace, "document-copy", every)
 

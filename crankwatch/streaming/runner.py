@@ -4,7 +4,7 @@ Each stream has a checkpoint of its own in the workspace, and labels its writes
 batch number. When Spark replays a batch after a crash, the writes that had finished are skipped.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -15,9 +15,9 @@ from crankwatch.sources.workspace import Workspace
 
 BatchHandler = Callable[[DataFrame, str], object]
 
-EMPTY_BATCHES_SETTING = "spark.sql.streaming.noDataMicroBatches.enabled"
+_EMPTY_BATCHES_SETTING = "spark.sql.streaming.noDataMicroBatches.enabled"
 
-# Applied unless the session says otherwise: state lives on disk, and sessions merge before a shuffle.
+# Unless the session says otherwise, state lives on disk and session windows merge before a shuffle.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,12 +34,15 @@ def start_stream(
     name: str,
     every: str | None = None,
     output_mode: str = "append",
-    settings: Mapping[str, str] | None = None,
+    acts_on_watermark: bool = False,
 ) -> StreamingQuery:
     """Call ``handle(batch, label)`` for each micro-batch.
 
     With ``every`` (such as ``"10 seconds"``) the stream runs until it is stopped. Without it, the
     stream works off the input that exists and then stops by itself.
+
+    A stream that ``acts_on_watermark`` gets an extra batch, without input, whenever its watermark
+    moves. Any other stream can leave its old state for the next real batch to evict.
     """
     spark = stream.sparkSession
     checkpoint = workspace.checkpoint(name)
@@ -58,6 +61,7 @@ def start_stream(
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     chosen = {key: spark.conf.get(key, None) or value for key, value in _STATE_DEFAULTS.items()}
+    chosen[_EMPTY_BATCHES_SETTING] = str(acts_on_watermark).lower()
     # A stream copies the session's settings as it starts, so the session can have its own back.
-    with session_settings(spark, {**chosen, **(settings or {})}):
+    with session_settings(spark, chosen):
         return writer.option("checkpointLocation", checkpoint.path).start()

@@ -1,4 +1,6 @@
-"""Live views of runs: durations, totals per owner, and whether a run shut down cleanly."""
+"""Live views of runs: their durations, and daily totals per owner."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,26 +8,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crankwatch.facts.fleet import with_device
 from crankwatch.facts.records import telemetry_deliveries
-from crankwatch.facts.runs import IS_SOUND_RUN, message_durations, runs, with_run_times
-from crankwatch.facts.statuses import offline_reports
-from crankwatch.functions.numbers import floor_div, wide
+from crankwatch.facts.runs import IS_SOUND_RUN, message_durations, with_run_times
+from crankwatch.functions.numbers import wide
 from crankwatch.functions.times import utc_day
-from crankwatch.operators.asof import asof_join
-from crankwatch.periods import SECOND_MS
 from crankwatch.plans.durations import DURATIONS, duration_rows, store_durations
 from crankwatch.registry import job
 from crankwatch.sources.fanout import run_together
 from crankwatch.sources.inputs import read_table, stream_table
 from crankwatch.sources.scratch import staged
+from crankwatch.sources.tables import KeyedTable
 from crankwatch.sources.workspace import Workspace
 from crankwatch.streaming.runner import start_stream
 
-_TOTALS = "user_run_totals"
-_TOTALS_KEY = ("user_id", "day")
-_SHUTDOWNS = "shutdowns"
-
-# A controller that shuts down properly reports offline within this time of its run's end.
-SHUTDOWN_GRACE_MS = 5 * SECOND_MS
+_USER_DAY = ("user_id", "day")
 
 
 def start_run_durations(
@@ -41,13 +36,7 @@ def start_run_durations(
 def start_user_run_totals(
     records: DataFrame, gensets: DataFrame, workspace: Workspace, every: str | None = None
 ) -> StreamingQuery:
-    """Keep daily run totals per owner, counting only the latest version of each message.
-
-    The stream's state picks that version. A table remembers what each run was credited with, so a
-    correction takes the old credit back and only the totals that change are written.
-    """
-    credits = workspace.state("run_credits", ["msgid"])
-    totals = workspace.state(_TOTALS, _TOTALS_KEY)
+    """Keep daily run totals per owner. The stream's state holds each message's latest version."""
     length_ms = F.expr(f"IF({IS_SOUND_RUN}, end_ms - begin_ms, NULL)").alias("length_ms")
     versions = (
         with_run_times(telemetry_deliveries(records))
@@ -56,86 +45,50 @@ def start_user_run_totals(
             F.max_by(F.struct("rpi", "time", length_ms), "seq").alias("latest"),
             F.bool_or(F.expr(IS_SOUND_RUN)).alias("was_ever_a_run"),
         )
+        .where("was_ever_a_run")
+        .select("msgid", "latest.*")
     )
-
-    def summed(rows: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in ("runs", "active_ms")]
-        by_day = rows.dropna().groupBy(*_TOTALS_KEY).agg(*sums)
-        return by_day.withColumn("active_ms", F.col("active_ms").cast("decimal(38,0)"))
-
-    def revise(batch: DataFrame, label: str) -> None:
-        latest = batch.where("was_ever_a_run").select("msgid", "latest.*")
-        with staged(workspace.spark, latest) as changed:
-            new = with_device(changed, gensets, "user_id").select(
-                "msgid", "user_id", utc_day("time").alias("day"), wide("length_ms").alias("ms")
-            )
-            amounts = new.selectExpr(*_TOTALS_KEY, "1 AS runs", "ms AS active_ms")
-            if totals.exists(before=label):
-                old = credits.read(before=label, only=changed.select("msgid"))
-                amounts = amounts.union(old.selectExpr(*_TOTALS_KEY, "-1", "-ms"))
-                amounts = amounts.union(totals.read(before=label, only=amounts.select(*_TOTALS_KEY)))
-            run_together(
-                workspace.spark,
-                lambda: totals.upsert(summed(amounts), label),
-                lambda: credits.upsert(new, label),
-            )
-
+    revise = partial(_revise_totals, workspace, gensets)
     return start_stream(versions, revise, workspace, "user-run-totals", every, "update")
 
 
 def read_user_run_totals(workspace: Workspace) -> DataFrame:
-    totals = workspace.state(_TOTALS, _TOTALS_KEY).read().where("runs > 0")
+    totals = _totals(workspace).read().where("runs > 0")
     return totals.withColumn("active_ms", F.col("active_ms").try_cast("long"))
 
 
-def with_next_disconnect(ends: DataFrame, drops: DataFrame) -> DataFrame:
-    """Add the device's first ``offline_ms`` within the grace period after ``end_ms``, or null."""
-    return asof_join(ends, drops, "rpi", "end_ms", "offline_ms", "forward", SHUTDOWN_GRACE_MS, "id")
+def _totals(workspace: Workspace) -> KeyedTable:
+    return workspace.state("user_run_totals", _USER_DAY)
 
 
-def start_shutdown_matching(
-    messages: DataFrame, statuses: DataFrame, workspace: Workspace, every: str | None = None
-) -> StreamingQuery:
-    """Match each run with the first disconnect of its device just after its end.
+def _revise_totals(workspace: Workspace, gensets: DataFrame, batch: DataFrame, label: str) -> None:
+    """Credit each changed run to its owner, and take back what it was credited with before.
 
-    Either side may arrive any time later, so both wait in tables and not behind a watermark. A run
-    is listed at once, and matched again whenever a disconnect near its end turns up. Rows are found
-    by device and ``span``, a stretch of time as long as the grace period.
+    Only the totals that this touches are written.
     """
-    shutdowns = workspace.state(_SHUTDOWNS, ["id"])
-    offline = workspace.state("disconnects", ["rpi", "offline_ms"])
-    arrivals = (
-        runs(messages)
-        .selectExpr("msgid AS id", "rpi", "end_ms AS at_ms")
-        .unionByName(offline_reports(statuses).select("rpi", "at_ms"), allowMissingColumns=True)
-        .withColumn("span", floor_div(F.col("at_ms"), SHUTDOWN_GRACE_MS))
-    )
-
-    def spans_around(rows: DataFrame, step: int) -> DataFrame:
-        return rows.selectExpr("rpi", f"explode(array(span, span + {step})) AS span")
-
-    def match(batch: DataFrame, label: str) -> None:
-        with staged(workspace.spark, batch.distinct()) as new:
-            ends = new.where("id IS NOT NULL").withColumnRenamed("at_ms", "end_ms")
-            new_drops = new.where("id IS NULL").selectExpr("rpi", "at_ms AS offline_ms", "span")
-            drops = new_drops
-            if shutdowns.exists(before=label):
-                waiting = shutdowns.read(before=label, only=spans_around(new_drops, -1))
-                ends = ends.union(waiting.select(*ends.columns)).dropDuplicates(["id"])
-                drops = drops.union(offline.read(before=label, only=spans_around(ends, 1))).distinct()
-            matched = with_next_disconnect(ends, drops.drop("span"))
-            run_together(
-                workspace.spark,
-                lambda: shutdowns.upsert(matched, label),
-                lambda: offline.upsert(new_drops, label),
+    totals, credited = _totals(workspace), workspace.state("run_credits", ["msgid"])
+    with staged(workspace.spark, batch) as changed:
+        new = with_device(changed, gensets, "user_id").select(
+            "msgid", "user_id", utc_day("time").alias("day"), wide("length_ms").alias("ms")
+        )
+        amounts = new.selectExpr(*_USER_DAY, "1 AS runs", "ms AS active_ms")
+        if totals.exists(before=label):
+            old = credited.read(before=label, only=changed.select("msgid"))
+            amounts = amounts.union(old.selectExpr(*_USER_DAY, "-1", "-ms"))
+            amounts = amounts.union(totals.read(before=label, only=amounts.select(*_USER_DAY)))
+        revised = (
+            amounts.dropna()
+            .groupBy(*_USER_DAY)
+            .agg(
+                F.sum("runs").alias("runs"),
+                F.sum("active_ms").cast("decimal(38,0)").alias("active_ms"),
             )
-
-    return start_stream(arrivals, match, workspace, "shutdown-matching", every)
-
-
-def read_shutdowns(workspace: Workspace) -> DataFrame:
-    matched = workspace.state(_SHUTDOWNS, ["id"]).read()
-    return matched.selectExpr("id", "rpi", "end_ms", "offline_ms", "offline_ms IS NOT NULL AS clean")
+        )
+        run_together(
+            workspace.spark,
+            partial(totals.upsert, revised, label),
+            partial(credited.upsert, new, label),
+        )
 
 
 @job
@@ -158,15 +111,3 @@ def stream_user_run_totals(
     gensets = read_table(spark, data_dir, "gensets")
     start_user_run_totals(records, gensets, workspace).awaitTermination()
     return read_user_run_totals(workspace)
-
-
-@job
-def stream_close_offline_match(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
-) -> DataFrame:
-    """Tell clean shutdowns from runs that closed without an offline report, across two streams."""
-    workspace = workspace or Workspace(spark)
-    messages = stream_table(spark, data_dir, "messenger")
-    statuses = stream_table(spark, data_dir, "status_messages")
-    start_shutdown_matching(messages, statuses, workspace).awaitTermination()
-    return read_shutdowns(workspace)

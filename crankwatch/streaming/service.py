@@ -100,12 +100,12 @@ def monitor_service_run(
     clock_ms: int = DEFAULT_CLOCK_MS,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Run the service for one batch run and until its stream is drained; count what it published."""
+    """Run the service for one batch run, drain its stream, and count what it published."""
     config = ServiceConfig.load(config_file)
     workspace = workspace or Workspace(spark, None, config.broker, config.database)
     run_service(data_dir, workspace, config, batch_runs=1, clock_ms=clock_ms)
     stamped, durations = (
-        workspace.topic(name).read().select(F.lit(name).alias("topic"), F.col("key").alias("msg_key"))
+        workspace.topic(name).read().selectExpr("key AS msg_key").withColumn("topic", F.lit(name))
         for name in (config.stamped_status_topic, config.durations_topic)
     )
     published = stamped.unionByName(durations).fillna("")

@@ -30,7 +30,9 @@ class AwkwardFleet:
         self.tables = {
             "messenger": sorted(messages, key=lambda row: row["stored_ms"]),
             "broker_records": [self.delivery(3 * seq, messages) for seq in range(600)],
-            "status_messages": sorted(self.repeated(self.status, 400), key=lambda r: r["received_ms"]),
+            "status_messages": sorted(
+                self.repeated(self.status, 400), key=lambda row: row["received_ms"]
+            ),
             "gensets": [self.genset(name) for name in DEVICES if name != "unlisted"],
             "user_profiles": [self.user(name) for name in USERS if name != "nobody"],
             "ml_readings": [self.wide_row(f"m{number}") for number in range(1400, 1700)],
@@ -92,7 +94,8 @@ class AwkwardFleet:
             pairs = [("g01opetb", str(begin)), ("g01opete", str(end))]
             extra = (self.pick(pairs)[0], str(self.time()))
         else:
-            pairs = [(name, self.number()) for name in (WIDE_COLUMNS, ENVIRONMENTAL)[kind[1] == "n"]]
+            names = WIDE_COLUMNS if kind == "electrical" else ENVIRONMENTAL
+            pairs = [(name, self.number()) for name in names]
             extra = (self.pick(pairs)[0], self.number())
         data = [{"id": name, "v": text} for name, text in pairs]
         oddities = [{"v": extra[1], "id": extra[0]}, {"id": extra[0]}, {"v": "1"}, {}, None]
@@ -132,14 +135,15 @@ class AwkwardFleet:
         return {"msgid": name, "insatll": installed, **owned, **fields}
 
     def user(self, name: str) -> dict:
-        fields = {"generator_id": self.pick(DEVICES), "name": " Ö ", "city": self.pick([0, 1, 2, 9])}
+        named_device, city = self.pick(DEVICES), self.pick([0, 1, 2, 9])
+        fields = {"generator_id": named_device, "name": " Ö ", "city": city}
         fields |= {"sex": True, "type": 1, "time": self.time()}
         return {"msgid": name, **{key: self.or_null(value) for key, value in fields.items()}}
 
     def delivery(self, seq: int, stored: list[dict]) -> dict:
         topic, body = self.pick(
             [
-                ("messenger", self.message(self.skewed([f"m{n}" for n in range(1450, 1600)][::-1]))),
+                ("messenger", self.message(self.skewed([f"m{n}" for n in range(1599, 1449, -1)]))),
                 ("messenger", self.message(f"new{seq}")),
                 ("messenger", self.pick(stored)),
                 ("status", self.status()),
@@ -147,7 +151,8 @@ class AwkwardFleet:
                 (self.pick(["user", "mongodb", "Status"]), self.user(self.skewed(USERS))),
             ]
         )
-        mistyped = self.pick([{}] * 9 + [{"time": "1"}, {"data": "none", "type": 70000}, {"rpi": 7}])
+        wrong_types = [{"time": "1"}, {"data": "none", "type": 70000}, {"rpi": 7}]
+        mistyped = self.pick([{}] * 9 + wrong_types)
         payload = json.dumps(body | mistyped, ensure_ascii=self.pick([True, False]))
         received_ms = STOP + seq * 100_000
         return record(seq, topic, self.pick([payload] * 9 + [self.pick(BROKEN)]), received_ms)
@@ -173,5 +178,5 @@ class AwkwardFleet:
 
     def map_lines(self) -> list[dict]:
         feature = {"type": "Feature", "properties": {"id": "X", "name": "Gål", "TYPE": 1}}
-        lines = [json.dumps(feature), " \t", '{"properties": {"name": "cut', "", '{"properties": 3}']
+        lines = [json.dumps(feature), " \t", '{"properties": {"id": "cut', "", '{"properties": 3}']
         return [{"line_no": -number, "line": line} for number, line in enumerate(lines * 3)]

@@ -45,7 +45,7 @@ def reopen(spark, tmp_path):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small inputs take the paths of large ones: groups are sliced and nothing is broadcast."""
+    """Make small inputs take the paths of large ones: groups are sliced, nothing is broadcast."""
     settings = {MIN_SLICE_ROWS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, settings):
         yield

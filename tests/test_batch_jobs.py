@@ -95,7 +95,8 @@ def test_routing_publishes_keyed_records_and_quarantines_the_rest(spark, inputs,
 
 
 def test_merging_telemetry_twice_changes_nothing(spark, inputs, reopen):
-    inputs.add("messenger", *(message(name, ("a", 1), ("b", 2)) for name in ("keys", "order", "left")))
+    for name in ("keys", "order", "left"):
+        inputs.add("messenger", message(name, ("a", 1), ("b", 2)))
     keys_swapped = [{"v": "1", "id": "a"}, {"v": 2, "id": "b"}]
     inputs.add(
         "broker_records",
@@ -116,7 +117,7 @@ def test_merging_telemetry_twice_changes_nothing(spark, inputs, reopen):
 
 
 def test_an_export_that_dies_before_saving_its_cursor_repeats_nothing(spark, reopen, monkeypatch):
-    rows = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3), ("d", None)], "id string, time long")
+    rows = spark.createDataFrame(zip("abcd", [1, 2, 3, None]), "id string, time long")
     export = exports.IncrementalExport(reopen(), "t")
     export.poll(rows, 1)
     append = export.topic.append
@@ -149,9 +150,11 @@ def test_each_analytic_table_is_exported_by_its_own_cursor(spark, inputs, reopen
 
 def test_uuids_are_unique_and_are_kept(spark, inputs, reopen):
     inputs.add("messenger", *(message(f"m{number}", rpi=None) for number in range(200)))
-    first = dict(rows_of(exports.message_uuid_assignment(spark, inputs.path, reopen()), "msgid", "uuid"))
+    assigned = exports.message_uuid_assignment(spark, inputs.path, reopen())
+    first = dict(rows_of(assigned, "msgid", "uuid"))
     inputs.add("messenger", message("later"))
-    second = dict(rows_of(exports.message_uuid_assignment(spark, inputs.path, reopen()), "msgid", "uuid"))
+    assigned = exports.message_uuid_assignment(spark, inputs.path, reopen())
+    second = dict(rows_of(assigned, "msgid", "uuid"))
     assert first.items() < second.items() and len(set(second.values())) == 201
     version_4 = re.compile(r"[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}")
     assert all(map(version_4.fullmatch, second.values()))
@@ -182,7 +185,7 @@ def test_city_ids_follow_line_order_however_files_are_split(spark, inputs, reope
         (tmp_path / "map" / file).write_text("\n \n".join(features))
     for split_bytes in ("300", "128m"):
         with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-            table = dimensions.city_dimension_load(spark, inputs.path, str(tmp_path / "map"), reopen())
+            table = dimensions.city_dimension_load(spark, inputs.path, f"{tmp_path}/map", reopen())
         assert rows_of(table, "id", "name") == [(number, f"city {number}") for number in range(60)]
 
 

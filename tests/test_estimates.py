@@ -83,7 +83,7 @@ def test_metric_quantiles_are_close_in_rank(spark, data_dir):
     sql = """SELECT coalesce(g.type, -1), metric, list(value ORDER BY value)
         FROM {} LEFT JOIN gensets g ON g.msgid = rpi
         WHERE metric NOT IN ('g01opetb', 'g01opete') GROUP BY ALL"""
-    groups = {(model, metric): values for model, metric, values in select(data_dir, sql, "readings")}
+    groups = {row[:2]: row[2] for row in select(data_dir, sql, "readings")}
     found = rows_of(JOBS["approx_metric_quantiles"](spark, data_dir))
     assert len(found) == 7 * len(groups)
     for model, metric, percent, count, value in found:
@@ -139,7 +139,8 @@ def test_operating_modes_are_settled_and_beat_bands_of_load(spark, data_dir, reo
     assert found[:, 1] == pytest.approx(distances_to_means(modes)[rows, modes])
     assert (found[:, 1] ** 2).sum() <= (distances_to_means(bands)[rows, bands] ** 2).sum()
     saved = reopen().model("operating_modes").load(OperatingModes)
-    again = matrix(rows_of(saved.assign(complete_features(read_table(spark, data_dir, "ml_readings")))))
+    features = complete_features(read_table(spark, data_dir, "ml_readings"))
+    again = matrix(rows_of(saved.assign(features)))
     assert (again[:, 0] == distances_to_means(modes).argmin(axis=1)).all()
     assert (again[:, 0] == modes).mean() >= 0.98
 
@@ -150,7 +151,8 @@ def test_anomaly_scores_are_mahalanobis_distances(spark, data_dir):
     live = [row for row in select(data_dir, sql, "all_entries") if None not in row]
     centred = matrix(live) - history.mean(axis=0)
     expected = (centred @ np.linalg.inv(np.cov(history.T)) * centred).sum(axis=1)
-    found = matrix(rows_of(JOBS["stream_anomaly_scores"](spark, data_dir), "seq", "score", "anomalous"))
+    scored = JOBS["stream_anomaly_scores"](spark, data_dir)
+    found = matrix(rows_of(scored, "seq", "score", "anomalous"))
     assert found[:, 0] == pytest.approx(expected, rel=1e-8)
     assert (found[:, 1] == (expected > 22.46)).all()
 
@@ -180,11 +182,13 @@ def test_risks_rank_held_out_sessions_well(spark, sample_dir, reopen):
     assert [(len(scored),)] == select(sample_dir, "SELECT count(DISTINCT sessionid) FROM messenger")
     assert all(0 <= row.risk <= 1 for row in scored)
     sound, faulty = (
-        [row.risk for row in scored if row.split == "test" and row.label == label] for label in (0, 1)
+        [row.risk for row in scored if row.split == "test" and row.label == label]
+        for label in (False, True)
     )
     area = np.mean([bad > good for good, bad in itertools.product(sound, faulty)])
     assert area >= 0.85
-    assert reopen().model(RISK_QUALITY).load(Quality).area_under_roc == pytest.approx(area, abs=1e-3)
+    reported = reopen().model(RISK_QUALITY).load(Quality)
+    assert reported.area_under_roc == pytest.approx(area, abs=1e-3)
 
 
 def test_held_out_verdicts_change_no_risk(spark, inputs):
@@ -192,7 +196,8 @@ def test_held_out_verdicts_change_no_risk(spark, inputs):
         fields = {"sessionid": f"s{session}", "inspected_ms": at_ms, "faulty": faulty}
         inputs.add("run_inspections", {"inspection_id": number, **fields})
 
-    inputs.add("messenger", *(message(f"m{n}", ("g01envtw", 9 * n), sessionid=f"s{n}") for n in range(8)))
+    ever_hotter = [message(f"m{n}", ("g01envtw", 9 * n), sessionid=f"s{n}") for n in range(8)]
+    inputs.add("messenger", *ever_hotter)
     for session in range(7):
         inspect(session, session, STOP if session == 6 else START, session > 2)
     before = JOBS["faulty_session_classifier"](spark, inputs.path)
@@ -214,9 +219,11 @@ def test_the_demand_forecast_beats_hourly_averages(spark, sample_dir):
         if START <= begin_ms < START + 10 * DAY_MS:
             average[city, begin_ms // HOUR_MS % 24] += 0.1
     first_hour = (START + 10 * DAY_MS) // HOUR_MS
-    cells = sorted(itertools.product({city for city, _ in average}, range(first_hour, first_hour + 48)))
+    cities = sorted({city for city, _ in average})
+    cells = list(itertools.product(cities, range(first_hour, first_hour + 48)))
     found = rows_of(JOBS["city_demand_forecast"](spark, sample_dir))
-    assert [row[:3] for row in found] == [(city, at * HOUR_MS, started[city, at]) for city, at in cells]
+    expected = [(city, hour * HOUR_MS, started[city, hour]) for city, hour in cells]
+    assert [row[:3] for row in found] == expected
     actual, predicted = np.array([row[2:] for row in found]).T
     baseline = np.array([average[city, hour % 24] for city, hour in cells])
     assert predicted.min() >= 0 and predicted.sum() == pytest.approx(baseline.sum())
@@ -264,7 +271,8 @@ def test_similar_sessions_are_the_true_nearest(spark, sample_dir):
         avg(value) FILTER (metric = 'g01elevab'), avg(value) FILTER (metric = 'g01envh2s'),
         max(value) FILTER (metric = 'g01envtw'), min(value) FILTER (metric = 'g01envtw')
         FROM {} GROUP BY sessionid"""
-    scaled = standardised(matrix([row for row in select(sample_dir, sql, "readings") if None not in row]))
+    profiles = [row for row in select(sample_dir, sql, "readings") if None not in row]
+    scaled = standardised(matrix(profiles))
     nearest = np.sort(np.linalg.norm(scaled[:, None] - scaled, axis=2))[:, 1:6]
     found = rows_of(JOBS["similar_sessions"](spark, sample_dir))
     assert [row[3] for row in found] == pytest.approx(nearest.ravel())
@@ -273,7 +281,8 @@ def test_similar_sessions_are_the_true_nearest(spark, sample_dir):
 def test_proposed_limits_hold_exactly_the_kept_readings(spark, data_dir):
     sql = """SELECT metric, list(value) FROM {} GROUP BY metric
         HAVING count(*) >= 30 AND metric NOT IN ('g01opetb', 'g01opete', 'g01envpo')"""
-    expected = [(name, *clip_directly(values, 20)) for name, values in select(data_dir, sql, "readings")]
+    metrics = select(data_dir, sql, "readings")
+    expected = [(name, *clip_directly(values, 20)) for name, values in metrics]
     assert_same_rows(rows_of(JOBS["normal_limits_by_clipping"](spark, data_dir)), expected)
 
 
@@ -283,8 +292,10 @@ def test_age_use_faults_and_verdicts_each_shorten_the_remaining_life(spark, inpu
         where = {"rpi": name, "sessionid": name}
         end_ms = START + (90 if name == "busier" else 30) * HOUR_MS
         reading = ("x", 9 if name == "out of range" else 1)
-        inputs.add("messenger", closing(name, START, end_ms, **where), message(f"{name}!", reading, **where))
-        inputs.add("gensets", {"msgid": name, "insatll": STOP - (2000 if name == "older" else 700) * DAY_MS})
+        inputs.add("messenger", closing(f"end of {name}", START, end_ms, **where))
+        inputs.add("messenger", message(name, reading, **where))
+        age_days = 2000 if name == "older" else 700
+        inputs.add("gensets", {"msgid": name, "insatll": STOP - age_days * DAY_MS})
         verdict = {"sessionid": name, "inspected_ms": START, "faulty": name == "found faulty"}
         inputs.add("run_inspections", {"inspection_id": number, **verdict})
     inputs.add("gensets", {"msgid": "nothing known"}).add("fault_rules", {"metric": "x", "hi": 5.0})

@@ -7,7 +7,7 @@ from crankwatch.functions.identifiers import id_device, id_kind, id_time
 from crankwatch.functions.numbers import finite_number, integer
 from crankwatch.functions.times import floor_to, hours_between, utc_day
 from crankwatch.sources.inputs import read_table
-from tests.support import message, rows_of
+from tests.support import START, message, rows_of
 
 LONG_MAX = 2**63 - 1
 
@@ -36,7 +36,8 @@ def test_message_id_is_split_only_if_well_formed(spark):
     expected = {"yard-0-7-15-status": ("yard-0-7", 15, "status"), "s\njö-007-r": ("s\njö", 7, "r")}
     malformed = ["x", "-1-a", "d-1-A", "d--a", "d-1-a\n", "d-1-a2", f"d-{LONG_MAX + 1}-a", None]
     expected |= dict.fromkeys(malformed, (None, None, None))
-    assert evaluate(spark, expected, "string", id_device("x"), id_time("x"), id_kind("x")) == expected
+    pieces = id_device("x"), id_time("x"), id_kind("x")
+    assert evaluate(spark, expected, "string", *pieces) == expected
 
 
 def test_times_before_1970_are_floored(spark):
@@ -45,7 +46,7 @@ def test_times_before_1970_are_floored(spark):
 
 
 def test_hours_between_is_exact_and_cannot_overflow(spark):
-    spans = [(1_585_699_200_000, 1_585_699_230_000), (-LONG_MAX, LONG_MAX), (LONG_MAX - 1, LONG_MAX)]
+    spans = [(START, START + 30_000), (-LONG_MAX, LONG_MAX), (LONG_MAX - 1, LONG_MAX)]
     found = spark.createDataFrame(spans, "a long, b long").select(hours_between("a", "b")).collect()
     assert [row[0] for row in found] == [float(end - begin) / 3_600_000 for begin, end in spans]
 
@@ -57,4 +58,5 @@ def test_only_the_first_entry_counts_in_lists_of_any_length(spark, inputs):
         inputs.add("messenger", row)
     messages = read_table(spark, inputs.path, "messenger")
     assert rows_of(readings(messages), "metric", "value") == [("a", 1.0)] * 12
-    assert rows_of(with_metrics(messages, ["a", "b", "c"]), "a", "b", "c") == [(1.0, None, None)] * 12
+    pivoted = with_metrics(messages, ["a", "b", "c"])
+    assert rows_of(pivoted, "a", "b", "c") == [(1.0, None, None)] * 12

@@ -39,7 +39,8 @@ def payloads(spark, texts):
 
 
 def decoded(spark, texts, schema, *columns):
-    return [row[1:] for row in rows_of(decode_json(payloads(spark, texts), schema), "seq", *columns)]
+    rows = rows_of(decode_json(payloads(spark, texts), schema), "seq", *columns)
+    return [row[1:] for row in rows]
 
 
 def test_anything_but_one_whole_object_gives_null_fields(spark):
@@ -64,12 +65,12 @@ def test_fields_are_taken_by_exact_name_and_type(spark):
 
 
 def test_an_integer_too_large_for_its_column_is_null(spark):
-    texts = ['{"type": 32767, "sex": true}', '{"type": 32768, "sex": false}', '{"type": 1, "sex": 1}']
+    texts = ['{"type":32767, "sex":true}', '{"type":32768, "sex":false}', '{"type":1, "sex":1}']
     assert decoded(spark, texts, USER, "type", "sex") == [(32767, True), (None, False), (1, None)]
 
 
 def test_cleaning_keeps_order_and_nulls_and_is_idempotent(spark):
-    raw = '{"data": [{"v": 1, "id": "\\u0159", "v": 2}, null, {"v": null}], "time": "x", "rpi": "d"}'
+    raw = '{"data": [{"v":1, "id":"\\u0159", "v":2}, null, {"v":null}], "time": "x", "rpi": "d"}'
     clean = '{"rpi":"d","data":[{"v":"2","id":"ř"},null,{"v":null}]}'
     messages = decode_json(payloads(spark, [raw, clean, "junk"]), TELEMETRY)
     records = encode_keyed_json(messages, "msgid", TELEMETRY.names, ["seq"])

@@ -37,7 +37,8 @@ def series(spark):
 
 
 def test_a_huge_group_is_cut_evenly_even_at_one_instant(spark):
-    rows = spark.range(600_000).selectExpr("IF(id % 3 = 0, -1, id div 50) AS key", "0 AS time", "id")
+    key = "IF(id % 3 = 0, -1, id div 50) AS key"
+    rows = spark.range(600_000).selectExpr(key, "0 AS time", "id")
     slices = plan_slices(rows, ["key"], ["time", "id"])
     sizes = rows.groupBy("key", slices.number, slices.is_split.alias("split")).count()
     assert sizes.agg(F.max("count")).first()[0] < 100_000
@@ -81,7 +82,8 @@ def test_stretches_are_joined_across_slices(series, either_way, min_length):
         runs = [list(run) for _, run in itertools.groupby(rows, key=lambda row: row[2])]
         for run, after in itertools.zip_longest(runs, runs[1:]):
             if len(run) >= min_length and run[0][2] is not None:
-                expected.append((key, run[0][2], len(run), run[0][1], run[-1][1], after and after[0][1]))
+                (_, first, label), last, beyond = run[0], run[-1][1], after and after[0][1]
+                expected.append((key, label, len(run), first, last, beyond))
     stretches = OrderedGroups.sized_on(frame, ["key"], ["place"]).stretches(
         frame, "value", "place", min_length
     )
@@ -89,7 +91,9 @@ def test_stretches_are_joined_across_slices(series, either_way, min_length):
     assert found == in_order(expected)
 
 
-@pytest.mark.parametrize(("direction", "tolerance"), [("backward", None), ("forward", 2), ("nearest", 2)])
+@pytest.mark.parametrize(
+    ("direction", "tolerance"), [("backward", None), ("forward", 2), ("nearest", 2)]
+)
 def test_asof_join(spark, either_way, direction, tolerance):
     pick = random.Random(4).choice
     keys, times = ["hot", "hot", "a", "b", None], [*range(60), *[30] * 40, None]
@@ -99,7 +103,8 @@ def test_asof_join(spark, either_way, direction, tolerance):
     def match(key, time):
         known = [at for owner, at in events if owner == key and None not in (key, at, time)]
         sides = {"backward": (-1, 0), "forward": (0, 1), "nearest": (-1, 0, 1)}[direction]
-        near = [at for at in known if np.sign(at - time) in sides and abs(at - time) <= (tolerance or 99)]
+        allowed = [at for at in known if np.sign(at - time) in sides]
+        near = [at for at in allowed if tolerance is None or abs(at - time) <= tolerance]
         return min(near, key=lambda at: (abs(at - time), -at), default=None)
 
     left = spark.createDataFrame(rows, "id int, key string, time long")
@@ -123,7 +128,10 @@ def test_ranks_and_percentiles_are_exact(spark, either_way):
     [
         ({}, "BroadcastHashJoin"),
         ({"spark.sql.autoBroadcastJoinThreshold": "10"}, "SortMergeJoin"),
-        ({"spark.sql.autoBroadcastJoinThreshold": "10", "spark.sql.adaptive.enabled": "false"}, "_salt"),
+        (
+            {"spark.sql.autoBroadcastJoinThreshold": "10", "spark.sql.adaptive.enabled": "false"},
+            "_salt",
+        ),
     ],
 )
 def test_lookup_broadcasts_only_what_is_small(spark, settings, marker):
@@ -140,7 +148,8 @@ def test_pointer_components_cover_chains_cycles_and_stars(spark):
     random.Random(6).shuffle(names)
     chain, lasso, star, rising = names[:300], names[300:400], names[400:600], sorted(names[600:699])
     pointers = [*itertools.pairwise(chain), *itertools.pairwise([*lasso, lasso[37]])]
-    pointers += [(leaf, star[0]) for leaf in star[1:]] + [*itertools.pairwise(rising), (names[699], None)]
+    pointers += [(leaf, star[0]) for leaf in star[1:]]
+    pointers += [*itertools.pairwise(rising), (names[699], None)]
     found = pointer_components(spark.createDataFrame(pointers, "node string, target string"))
     members = found.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     expected = [chain, lasso, star, rising, names[699:]]
@@ -153,6 +162,7 @@ def test_sigma_clipping_is_exact_however_coarse_the_bins(spark, bins, max_steps)
     groups = {
         "heavy tails": generator.standard_cauchy(2000).tolist(),
         "far from zero": (1e9 + generator.normal(size=1000)).tolist(),
+        "one wild value": [*generator.normal(size=500).tolist(), -1e17],
         "constant but for one": [0.1] * 99 + [5.0],
         "never settles": [0.0] * 5 + [3.0**power for power in range(40)],
     }

@@ -109,5 +109,6 @@ def test_records_are_mapped_to_and_from_the_columns_of_a_broker(spark, tmp_path)
     with session_settings(spark, {"spark.sql.streaming.schemaInference": "true"}):
         records = source.subscribe(spark, "status")
         start_status_stamping(records, workspace, clock_ms=1999).awaitTermination()
-    assert rows_of(workspace.topic(STAMPED_STATUS_TOPIC).read()) == [("m", '{"msgid":"m","time":1000}')]
+    published = workspace.topic(STAMPED_STATUS_TOPIC).read()
+    assert rows_of(published) == [("m", '{"msgid":"m","time":1000}')]
     assert spark.read.parquet(str(tmp_path / "out")).first().headers == [("seq", b"7")]

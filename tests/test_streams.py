@@ -8,7 +8,7 @@ import pytest
 from crankwatch.cli import main
 from crankwatch.periods import DAY_MS, HOUR_MS, MINUTE_MS
 from crankwatch.schemas import TELEMETRY
-from crankwatch.streaming import liveness, relays, runs
+from crankwatch.streaming import flapping, presence, relays, runs, silence
 from crankwatch.streaming.service import monitor_service_run
 from tests.support import START, STOP, closing, forget_last_batch, message, record, rows_of, status
 
@@ -31,24 +31,25 @@ def test_every_status_record_is_stamped_with_the_wall_clock(spark, inputs, reope
 @pytest.mark.parametrize(("horizon", "pause_ms"), [(None, 400 * DAY_MS), ("1 day", HOUR_MS)])
 def test_redeliveries_are_dropped_across_restarts(spark, inputs, reopen, horizon, pause_ms):
     for run in range(3):
-        keys = [("status", "a"), ("status", "a"), ("messenger", "a"), ("status", None), ("status", run)]
+        keys = [("status", msgid) for msgid in ("a", "a", run, None)] + [("messenger", "a")]
         for seq, (topic, msgid) in enumerate(keys, 10 * run):
             payload = {"msgid": msgid, "sent_as": seq}
             inputs.add("broker_records", record(seq, topic, payload, STOP + run * pause_ms))
         unique = relays.redelivery_dedupe_stream(spark, inputs.path, horizon, reopen())
         if run == 1:
             forget_last_batch(reopen())
-    assert rows_of(unique, "topic", "msgid") == [("messenger", "a"), *(("status", key) for key in "012a")]
-    assert all(json.loads(text)["sent_as"] == seq for seq, text in rows_of(unique, "seq", "payload"))
+    expected = [("messenger", "a")] + [("status", msgid) for msgid in ("0", "1", "2", "a")]
+    assert rows_of(unique, "topic", "msgid") == expected
+    assert all(json.loads(row.payload)["sent_as"] == row.seq for row in unique.collect())
     assert rows_of(reopen().quarantine("deduplication").read(), "seq") == [(3,), (13,), (23,)]
 
 
 def test_a_silence_is_reported_as_soon_as_the_clock_passes_it(spark, inputs, reopen):
     due_ms = START + 10 * MINUTE_MS
     inputs.add("messenger", message("heard"), message("tick", sessionid=None, stored_ms=due_ms))
-    assert rows_of(liveness.stream_silent_sessions(spark, inputs.path, reopen())) == []
+    assert rows_of(silence.stream_silent_sessions(spark, inputs.path, reopen())) == []
     inputs.add("messenger", message("tock", sessionid=None, stored_ms=due_ms + 1))
-    alerts = liveness.stream_silent_sessions(spark, inputs.path, reopen())
+    alerts = silence.stream_silent_sessions(spark, inputs.path, reopen())
     assert rows_of(alerts) == [("s", START, due_ms, 1)]
 
 
@@ -58,18 +59,18 @@ def test_a_late_disconnect_joins_two_open_bursts(spark, inputs, reopen):
 
     burst = [("d", START, START + 10 * MINUTE_MS, 3)]
     inputs.add("status_messages", offline(0, 0), offline(10, 10))
-    assert rows_of(liveness.stream_flapping_bursts(spark, inputs.path, reopen())) == []
+    assert rows_of(flapping.stream_flapping_bursts(spark, inputs.path, reopen())) == []
     inputs.add("status_messages", offline(5, 30), offline(10, 31), offline(500, 500))
-    assert rows_of(liveness.stream_flapping_bursts(spark, inputs.path, reopen())) == burst
+    assert rows_of(flapping.stream_flapping_bursts(spark, inputs.path, reopen())) == burst
     assert rows_of(reopen().collection("flapping_bursts").read()) == burst
 
 
 def test_a_late_status_moves_since_but_not_the_status(spark, inputs, reopen):
     inputs.add("status_messages", *(status("d", at_ms, "online") for at_ms in (10, 20, 30, 40)))
-    liveness.stream_device_presence(spark, inputs.path, reopen())
+    presence.stream_device_presence(spark, inputs.path, reopen())
     inputs.add("status_messages", status("d", 25, "offline"), status("d", 40, "online"))
-    presence = liveness.stream_device_presence(spark, inputs.path, reopen())
-    assert rows_of(presence) == [("d", "online", 40, 30, 5)]
+    table = presence.stream_device_presence(spark, inputs.path, reopen())
+    assert rows_of(table) == [("d", "online", 40, 30, 5)]
 
 
 def test_a_correction_withdraws_a_run_from_its_former_owner(spark, inputs, reopen):
@@ -84,7 +85,7 @@ def test_a_correction_withdraws_a_run_from_its_former_owner(spark, inputs, reope
 def test_the_service_runs_both_jobs_from_one_configuration(spark, inputs, reopen, tmp_path):
     config = tmp_path / "service.toml"
     config.write_text('status_topic = "in"\nstamped_status_topic = "out"\nbatch_interval_ms = 50\n')
-    inputs.add("broker_records", record(1, "in", {"msgid": "a"}), record(2, "status", {"msgid": "b"}))
+    inputs.add("broker_records", record(1, "in", {"msgid": "a"}), record(2, "status", {}))
     inputs.add("messenger", closing("m", 1, 2, time=STOP))
     places = ["--data", inputs.path, "--workspace", reopen().root.path, "--config", str(config)]
     main(["serve", *places, "--batch-runs", "2", "--clock-ms", str(STOP)], spark)
@@ -107,5 +108,6 @@ def test_the_service_reads_and_writes_a_configured_database(spark, inputs, tmp_p
 
 def test_the_command_line_passes_a_jobs_settings(spark, inputs, tmp_path):
     output = str(tmp_path / "result")
-    main(["run", "fleet_rollup", "--data", inputs.path, "--period", "5,9", "--output", output], spark)
+    options = ["--data", inputs.path, "--period", "5,9", "--output", output]
+    main(["run", "fleet_rollup", *options], spark)
     assert rows_of(spark.read.parquet(output)) == [("fleet-9", 0, 5, 9, 0, None, 9)]
