@@ -15,37 +15,26 @@ _HOURS_A_DAY = DAY_MS // HOUR_MS
 _HOUR_OF_DAY = f"int(pmod(hour_ms, {DAY_MS}) div {HOUR_MS})"
 
 
-def daily_profiles(hourly_starts: DataFrame, days: int) -> DataFrame:
+def daily_profiles(hourly_starts: DataFrame, days: int, departure: float = 0.3) -> DataFrame:
     """Each ``city`` with its ``profile``: the starts to expect in each of the day's 24 hours.
 
-    A city's own hourly counts are mostly noise, so they are drawn towards its total spread over the
-    fleet's daily rhythm (a gamma-Poisson model). How far cities truly depart from that rhythm is
-    measured by how well their departures on odd days repeat on even days.
+    A small city's hourly counts are mostly noise, so they are drawn towards its total spread over
+    the fleet's daily rhythm, while a large city keeps its own. This is a gamma-Poisson model, in
+    which a city's true rates differ from that rhythm by a relative ``departure``.
     """
-    counts = hourly_starts.groupBy("city", F.expr(f"{_HOUR_OF_DAY} AS hour")).agg(
-        F.sum("starts").alias("seen"),
-        F.expr(f"sum(IF(pmod(hour_ms div {DAY_MS}, 2) = 1, starts, 0)) AS seen_odd"),
-    )
-    fleet = counts.groupBy("hour").agg(F.sum("seen"), F.sum("seen_odd")).collect()
-    by_hour = {hour: seen for hour, seen, _ in fleet}
-    total = sum(by_hour.values())
-    rhythm = [(by_hour.get(hour, 0) + 1) / (total + _HOURS_A_DAY) for hour in range(_HOURS_A_DAY)]
-    odd_share = sum(seen_odd for _, _, seen_odd in fleet) / max(total, 1)
-
+    counts = hourly_starts.groupBy("city", F.expr(f"{_HOUR_OF_DAY} AS hour"))
+    counts = counts.agg(F.sum("starts").alias("seen"))
+    fleet = dict(counts.groupBy("hour").sum("seen").collect())
+    smoothed = [fleet.get(hour, 0) + 1 for hour in range(_HOURS_A_DAY)]
+    rhythm = F.lit([count / sum(smoothed) for count in smoothed])
     cells = (
         counts.groupBy("city")
         .agg(F.sum("seen").alias("city_total"))
-        .select("*", F.posexplode(F.lit(rhythm)).alias("hour", "share"))
+        .select("*", F.posexplode(rhythm).alias("hour", "share"))
         .join(counts, ["city", "hour"], "left")
-        .fillna(0, ["seen", "seen_odd"])
     )
-    seen, seen_odd, pooled = F.col("seen"), F.col("seen_odd"), F.expr("city_total * share")
-    pooled_odd, pooled_even = pooled * odd_share, pooled * (1 - odd_share)
-    repeated = F.sum((seen_odd - pooled_odd) * (seen - seen_odd - pooled_even))
-    estimate = cells.agg(F.try_divide(repeated, F.sum(pooled_odd * pooled_even))).first()[0]
-    variance = max(estimate or 0.0, 0.0)
-
-    weight = pooled * (1 + variance * seen) / (1 + variance * pooled)
+    pooled, prior_weight = F.expr("city_total * share"), departure**-2
+    weight = pooled * (prior_weight + F.zeroifnull("seen")) / (prior_weight + pooled)
     share = weight / F.sum(weight).over(Window.partitionBy("city"))
     expected = cells.withColumn("expected", share * F.col("city_total") / days).groupBy("city")
     profile = F.map_from_entries(F.collect_list(F.struct("hour", "expected")))

@@ -7,14 +7,18 @@ model is a Weibull wear-out curve: by ``h`` hours run, a genset has built up the
 
 - ``h`` is its observed hours, plus its age before the period at its (smoothed) duty;
 - ``stress`` is its share of out-of-range readings relative to the fleet's;
-- the fleet rate makes the hazards of all inspections add up to the faulty verdicts found;
-- ``condition`` corrects for its own verdicts being better or worse than that (a gamma frailty).
+- ``condition`` is its share of faulty verdicts relative to the fleet's;
+- the fleet rate is the one that best explains the faulty verdicts found.
+
+Condition is deliberately not weighed against age: that would take one clean inspection of a very
+old engine as proof that it hardly wears, and promise it a longer life than a new one.
 
 Every figure of a single genset is drawn towards the fleet's, the more so the less is known of it.
 """
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +36,7 @@ from crankwatch.sources.scratch import materialize
 # How much evidence the fleet's average is worth, when weighed against a genset's own.
 _PRIOR_DAYS = 14
 _PRIOR_READINGS = 500
-_PRIOR_VERDICTS = 1
+_PRIOR_INSPECTIONS = 5
 
 
 def service_records(
@@ -46,11 +50,12 @@ def service_records(
     messages = messages.where(period.contains("time"))
     ran_ms = F.sum(period.clamp("end_ms") - period.clamp("begin_ms"))
     # Controllers that share an id overlap, but one engine cannot run longer than the period.
-    use = runs(messages).groupBy("rpi").agg(
-        hours(F.least(ran_ms, F.lit(period.length_ms))).alias("observed_hours")
-    )
-    checked = checked_readings(messages, rules).groupBy("rpi").agg(
-        F.count("*").alias("readings"), F.count("side").alias("faults")
+    observed = hours(F.least(ran_ms, F.lit(period.length_ms))).alias("observed_hours")
+    use = runs(messages).groupBy("rpi").agg(observed)
+    checked = (
+        checked_readings(messages, rules)
+        .groupBy("rpi")
+        .agg(F.count("*").alias("readings"), F.count("side").alias("faults"))
     )
     verdicts = (
         latest_verdicts(inspections)
@@ -72,45 +77,70 @@ def remaining_life(records: DataFrame, period_days: float, shape: float = 2.0) -
     ``remaining_hours`` is the median, and ``safe_hours`` what nine in ten such gensets reach. They
     are null if no inspection of a genset that has run is on record.
     """
+    exposed = _with_exposure(records, period_days)
+    worn = F.col("lifetime_hours") ** shape
+    inspected_wear = F.col("inspections") * F.col("stress") * worn
+    rate = F.lit(_fleet_rate(exposed.withColumn("wear", inspected_wear))).cast("double")
+
+    def hours_until(survival: float) -> Column:
+        budget = -math.log(survival) / (rate * F.col("stress") * F.col("condition"))
+        return (worn + budget) ** (1 / shape) - F.col("lifetime_hours")
+
+    return exposed.withColumns(
+        {
+            "remaining_hours": hours_until(0.5),
+            "safe_hours": hours_until(0.9),
+            "remaining_days": F.try_divide(hours_until(0.5), "hours_per_day"),
+        }
+    )
+
+
+def _with_exposure(records: DataFrame, period_days: float) -> DataFrame:
+    """Add each genset's ``hours_per_day``, ``lifetime_hours``, ``stress`` and ``condition``."""
     watched_days = F.least("age_days", F.lit(period_days))
-    fleet_age, fleet_duty, fleet_fault_share = records.agg(
+    fleet_age, fleet_duty, fault_share, faulty_share = records.agg(
         F.coalesce(F.avg("age_days"), F.lit(period_days)),
-        F.try_divide(F.sum("observed_hours"), F.sum(watched_days)),
-        (F.sum("faults") + 1) / (F.sum("readings") + 1),
-    ).fillna(0).first()
+        F.coalesce(F.try_divide(F.sum("observed_hours"), F.sum(watched_days)), F.lit(0)),
+        F.expr("coalesce((sum(faults) + 1) / (sum(readings) + 1), 1)"),
+        F.expr("coalesce((sum(faulty_inspections) + 1) / (sum(inspections) + 1), 1)"),
+    ).first()
+
+    def relative(bad: str, seen: str, fleet_share: float, prior: int) -> Column:
+        return (F.col(bad) / fleet_share + prior) / (F.col(seen) + prior)
 
     duty = (F.col("observed_hours") + _PRIOR_DAYS * fleet_duty) / (watched_days + _PRIOR_DAYS)
     unwatched_days = F.greatest(F.coalesce("age_days", F.lit(fleet_age)) - period_days, F.lit(0))
-    as_readings = F.try_divide("faults", F.lit(fleet_fault_share))
-    exposed = records.withColumns(
+    condition = relative("faulty_inspections", "inspections", faulty_share, _PRIOR_INSPECTIONS)
+    return records.withColumns(
         {
             "hours_per_day": duty,
             "lifetime_hours": F.col("observed_hours") + duty * unwatched_days,
-            "stress": (as_readings + _PRIOR_READINGS) / (F.col("readings") + _PRIOR_READINGS),
+            "stress": relative("faults", "readings", fault_share, _PRIOR_READINGS),
+            "condition": condition,
         }
     )
 
-    worn = F.col("lifetime_hours") ** shape
-    inspected_wear = F.col("inspections") * F.col("stress") * worn
-    # Half a verdict keeps the rate above zero for a fleet that has passed every inspection.
-    found = F.sum("faulty_inspections") + 0.5
-    rate = F.lit(exposed.agg(F.try_divide(found, F.sum(inspected_wear))).first()[0]).cast("double")
-    condition = (F.col("faulty_inspections") + _PRIOR_VERDICTS) / (
-        rate * inspected_wear + _PRIOR_VERDICTS
-    )
 
-    def hours_until(survival: float) -> Column:
-        budget = -math.log(survival) / (rate * F.col("stress") * condition)
-        return (worn + budget) ** (1 / shape) - F.col("lifetime_hours")
+def _fleet_rate(inspected: DataFrame) -> float | None:
+    """The rate of faulty verdicts per unit of ``wear``, by a negative binomial fit.
 
-    return exposed.withColumns(
-        {
-            "condition": condition,
-            "remaining_hours": hours_until(0.5),
-            "safe_hours": hours_until(0.9),
-            "remaining_days": F.try_divide(hours_until(0.5), "hours_per_day"),
-        }
+    Unlike a plain ratio of totals, it is not decided by the one device with the most wear. It is
+    solved on a histogram of the wear's logarithm, which has a few hundred bins.
+    """
+    bins = (
+        inspected.where("wear > 0")
+        .groupBy(F.round(F.log("wear"), 1))
+        .agg(F.avg("wear"), F.count("*"), F.sum("faulty_inspections"))
+        .collect()
     )
+    if not bins:
+        return None
+    _, wear, gensets, faulty = np.array(bins).T
+    rates = np.geomspace(0.01 / (wear * gensets).sum(), (faulty.sum() + 2) / wear.min(), 4_000)
+    expected = rates[:, None] * wear
+    surplus = ((faulty - gensets * expected) / (1 + expected)).sum(axis=1)
+    # Half a verdict keeps the rate above zero for a fleet that has passed every inspection.
+    return float(np.interp(0.5, -surplus, rates))
 
 
 @job

@@ -20,7 +20,7 @@ from crankwatch.sources.files import Folder
 COMMIT_NO = "commit_no"
 
 _SCHEMA_FILE = "_schema.json"
-_MARKER = re.compile(rf"{COMMIT_NO}=(\d+)/_DONE\.(full|part)\.(.*)")
+_MARKER = re.compile(rf"{COMMIT_NO}=(\d+)/_DONE_(.*)\.(full|part)")
 _LABEL = re.compile(r"[\w.-]*")
 
 
@@ -39,8 +39,8 @@ class CommitFolder:
         self.schema = schema
 
     def history(self) -> list[Commit]:
-        markers = map(_MARKER.fullmatch, self.folder.find(f"{COMMIT_NO}=*/_DONE.*"))
-        return sorted(Commit(int(found[1]), found[2] == "full", found[3]) for found in markers)
+        markers = map(_MARKER.fullmatch, self.folder.find(f"{COMMIT_NO}=*/_DONE_*"))
+        return sorted(Commit(int(found[1]), found[3] == "full", found[2]) for found in markers)
 
     def current(self, before: str = "") -> list[Commit]:
         """The commits that are not superseded, now or just before the one labelled ``before``."""
@@ -61,7 +61,7 @@ class CommitFolder:
             return
         target = self._folder_of(next(self._free_numbers))
         fill(target)
-        target.mark(f"_DONE.{'full' if full else 'part'}.{label}")
+        target.mark(f"_DONE_{label}.{'full' if full else 'part'}")
         self._labels.add(label)
 
     def latest(self) -> Folder:

@@ -12,6 +12,7 @@ from crankwatch.learning.features import assemble_features, complete_features
 from crankwatch.learning.modes import OperatingModes
 from crankwatch.learning.projection import PrincipalAxes
 from crankwatch.learning.warmup import fit_warmup
+from crankwatch.learning.wear import remaining_life
 from crankwatch.metrics import FEATURES
 from crankwatch.periods import DAY_MS, HOUR_MS
 from crankwatch.registry import all_jobs
@@ -210,7 +211,9 @@ def test_held_out_verdicts_change_no_risk(spark, inputs):
     assert labels == [(None, "unlabelled"), (False, "test"), (True, "train")]
 
 
-def test_the_demand_forecast_beats_hourly_averages(spark, sample_dir):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_the_demand_forecast_beats_hourly_averages(spark, sample_tables, scale):
+    sample_dir = str(sample_tables / scale)
     sql = """SELECT DISTINCT city, rpi, whole FROM {} JOIN gensets g ON g.msgid = rpi
         WHERE metric = 'g01opetb' AND is_first AND city IS NOT NULL AND whole IS NOT NULL"""
     average, started = defaultdict(float), defaultdict(int)
@@ -303,3 +306,22 @@ def test_age_use_faults_and_verdicts_each_shorten_the_remaining_life(spark, inpu
     assert all(lives[name].remaining_hours < lives["usual"].remaining_hours for name in names[1:])
     assert all(0 < life.safe_hours < life.remaining_hours < math.inf for life in lives.values())
     assert len(lives) == 6
+
+
+def test_remaining_life_is_calibrated_on_held_out_gensets(spark):
+    """Half of a simulated fleet is inspected. The lives of the other half are to be foretold."""
+    generator, size, rate = np.random.default_rng(2), 4000, 1e-7
+    inspected_hours, held_out_hours = generator.uniform(200, 2000, (2, size))
+    faulty = generator.poisson(3 * rate * inspected_hours**2)
+    lives = np.sqrt(held_out_hours**2 + generator.exponential(size=size) / rate) - held_out_hours
+    rows = [(float(run), 3, int(found), None) for run, found in zip(inspected_hours, faulty)]
+    rows += [(float(run), 0, 0, float(life)) for run, life in zip(held_out_hours, lives)]
+    many_engines_under_one_id = (1e6, 300, 0, None)
+    schema = "observed_hours double, inspections long, faulty_inspections long, true_hours double"
+    records = spark.createDataFrame([*rows, many_engines_under_one_id], schema).selectExpr(
+        "*", "100D AS age_days", "0 AS readings", "0 AS faults"
+    )
+    outlived = remaining_life(records, period_days=100).selectExpr(
+        "avg(int(true_hours > remaining_hours))", "avg(int(true_hours > safe_hours))"
+    )
+    assert tuple(outlived.first()) == pytest.approx((0.5, 0.9), abs=0.03)
