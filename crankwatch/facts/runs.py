@@ -42,45 +42,43 @@ def starts(messages: DataFrame) -> DataFrame:
     return begun.select("rpi", F.col(RUN_BEGIN).alias("begin_ms")).distinct()
 
 
-def time_pairs(messages: DataFrame) -> DataFrame:
-    """Every begin entry of a message with every end entry of it; a bad number is null."""
-    return (
-        _reported_times(messages)
-        .withColumn("begin_ms", F.explode("_begins"))
-        .withColumn("end_ms", F.explode("_ends"))
-        .drop("_begins", "_ends")
-    )
-
-
-def pair_durations(messages: DataFrame) -> DataFrame:
-    """The ``duration`` in hours of each pair that has ended. It may be null or negative."""
-    closed = time_pairs(messages).where("end_ms != 0")
-    return closed.withColumn("duration", hours_between("begin_ms", "end_ms"))
-
+def reported_times(messages: DataFrame) -> DataFrame:
+    """The messages with a begin and an end entry, with all their ``begins`` and ``ends``.
 
-def message_durations(messages: DataFrame) -> DataFrame:
-    """The greatest of each message's `pair_durations`: its latest end less its earliest begin."""
-    ended = F.array_remove("_ends", 0)
-    return (
-        _reported_times(messages)
-        .withColumns({"begin_ms": F.array_min("_begins"), "end_ms": F.array_max(ended)})
-        .where("end_ms IS NOT NULL AND size(_begins) > 0")
-        .withColumn("duration", hours_between("begin_ms", "end_ms"))
-        .drop("_begins", "_ends")
-    )
-
-
-def _reported_times(messages: DataFrame) -> DataFrame:
-    """The messages with an end entry, with the lists of all their begins and ends."""
+    A value that is no integer is null.
+    """
 
     def times(metric: str) -> Column:
         found = F.filter("data", lambda entry: entry["id"] == metric)
         return F.transform(found, lambda entry: integer(entry["v"]))
 
-    both = F.struct(times(RUN_BEGIN).alias("_begins"), times(RUN_END).alias("_ends"))
+    both = F.struct(times(RUN_BEGIN).alias("begins"), times(RUN_END).alias("ends"))
     return (
         messages.where(F.array_contains(entry_ids("data"), RUN_END))
         .withColumn("_times", once(both))
         .select("*", "_times.*")
+        .where("size(begins) > 0")
         .drop("data", "_times")
     )
+
+
+def time_pairs(reported: DataFrame) -> DataFrame:
+    """Every begin of a message's `reported_times` with every end."""
+    return (
+        reported.withColumn("begin_ms", F.explode("begins"))
+        .withColumn("end_ms", F.explode("ends"))
+        .drop("begins", "ends")
+    )
+
+
+def pair_durations(reported: DataFrame) -> DataFrame:
+    """The ``duration`` in hours of each of the `time_pairs` that has ended; it may be negative."""
+    closed = time_pairs(reported).where("end_ms != 0")
+    return closed.withColumn("duration", hours_between("begin_ms", "end_ms"))
+
+
+def message_durations(reported: DataFrame) -> DataFrame:
+    """The greatest of each message's `pair_durations`: its latest end less its earliest begin."""
+    widest = {"begin_ms": F.array_min("begins"), "end_ms": F.array_max(F.array_remove("ends", 0))}
+    closed = reported.withColumns(widest).where("end_ms IS NOT NULL").drop("begins", "ends")
+    return closed.withColumn("duration", hours_between("begin_ms", "end_ms"))

@@ -1,5 +1,6 @@
 """Telling from telemetry which sessions ran on a faulty engine."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -107,5 +108,7 @@ def faulty_session_classifier(
     scored = model.apply(sessions, "log_odds").selectExpr(
         "sessionid", "label", "split", "1 / (1 + exp(-log_odds)) AS risk"
     )
-    workspace.model(RISK_QUALITY).save(assess(scored.where("split = 'test'")))
+    quality = assess(scored.where("split = 'test'"))
+    workspace.model(RISK_QUALITY).save(quality)
+    logging.getLogger(__name__).info("on the held-out sessions: %s", quality)
     return scored

@@ -30,7 +30,7 @@ from crankwatch.functions.times import hours
 from crankwatch.learning.diagnosis import latest_verdicts
 from crankwatch.periods import DAY_MS, DEFAULT_PERIOD, Period
 from crankwatch.registry import job
-from crankwatch.sources.inputs import read_tables
+from crankwatch.sources.inputs import read_table, read_tables
 from crankwatch.sources.scratch import materialize
 
 # How much evidence the fleet's average is worth, when weighed against a genset's own.
@@ -46,8 +46,7 @@ def service_records(
     inspections: DataFrame,
     period: Period,
 ) -> DataFrame:
-    """Each listed genset's age at the period's end, and its use, faults and verdicts so far."""
-    messages = messages.where(period.contains("time"))
+    """Each genset's age at a period's end, and the use, faults and verdicts of its messages."""
     ran_ms = F.sum(period.clamp("end_ms") - period.clamp("begin_ms"))
     # Controllers that share an id overlap, but one engine cannot run longer than the period.
     observed = hours(F.least(ran_ms, F.lit(period.length_ms))).alias("observed_hours")
@@ -148,6 +147,7 @@ def remaining_life_estimate(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, shape: float = 2.0
 ) -> DataFrame:
     """Estimate each genset's hours to an overhaul from its age, use, faults and inspections."""
-    inputs = read_tables(spark, data_dir, "messenger", "gensets", "fault_rules", "run_inspections")
-    records = service_records(*inputs, period)
+    messages = read_table(spark, data_dir, "messenger", during=period)
+    inputs = read_tables(spark, data_dir, "gensets", "fault_rules", "run_inspections")
+    records = service_records(messages, *inputs, period)
     return remaining_life(materialize(records), period.length_ms / DAY_MS, shape)

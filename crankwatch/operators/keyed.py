@@ -13,8 +13,11 @@ def latest_by_key(
 
     This is an aggregation and not a window, so copies of a key are reduced before the shuffle.
     """
-    others = [name for name in rows.columns if name not in key]
-    latest = F.max_by(F.struct(*others), F.struct(*order)).alias("_latest")
+    whole_row = F.struct(*order, *(name for name in rows.columns if name not in (*key, *order)))
+    # Comparing whole rows is faster and breaks ties repeatably, but maps cannot be compared.
+    has_maps = any("map<" in kind for _, kind in rows.dtypes)
+    greatest = F.max_by(whole_row, F.struct(*order)) if has_maps else F.max(whole_row)
+    latest = greatest.alias("_latest")
     extras = [column.alias(name) for name, column in aggregates.items()]
     winners = rows.groupBy(*key).agg(latest, *extras).select(*key, "_latest.*", *aggregates)
     return winners.select(*rows.columns, *aggregates)

@@ -22,6 +22,11 @@ class Period:
         if self.stop_ms <= self.start_ms:
             raise ValueError(f"a period must stop after it starts, got {self}")
 
+    @classmethod
+    def after(cls, time_ms: int) -> "Period":
+        """All later times that 64 bits can hold."""
+        return cls(time_ms + 1, 2**63)
+
     @property
     def length_ms(self) -> int:
         return self.stop_ms - self.start_ms
@@ -29,6 +34,10 @@ class Period:
     def contains(self, column: str) -> Column:
         return F.col(column).between(self.start_ms, self.stop_ms - 1)
 
+    def touches_day(self, column: str) -> Column:
+        day_number = F.unix_date(F.col(column).cast("date"))
+        return day_number.between(self.start_ms // DAY_MS, (self.stop_ms - 1) // DAY_MS)
+
     def clamp(self, time: Column | str) -> Column:
         """Move a time outside the period to the nearer bound."""
         return F.least(F.greatest(time, F.lit(self.start_ms)), F.lit(self.stop_ms))

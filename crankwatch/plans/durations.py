@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crankwatch.facts.runs import message_durations, pair_durations, runs, time_pairs
+from crankwatch.facts.runs import (
+    message_durations,
+    pair_durations,
+    reported_times,
+    runs,
+    time_pairs,
+)
 from crankwatch.functions.times import hours, wait_for_next
 from crankwatch.metrics import RUN_BEGIN, RUN_END
 from crankwatch.operators.json_codec import encode_keyed_json
-from crankwatch.operators.keyed import latest_by_key
 from crankwatch.operators.ranking import first_rows
 from crankwatch.periods import BATCH_INTERVAL_MS, DEFAULT_CLOCK_MS, LOOKBACK_MS, Period
 from crankwatch.registry import job
@@ -18,47 +23,48 @@ from crankwatch.sources.workspace import Workspace
 
 # Name and columns of both the table and the topic.
 DURATIONS = "analyticoperation"
-DURATION_COLUMNS = ("duration", "id", "sessionid", "rpi", "time")
+_COLUMNS = ("duration", "msgid AS id", "sessionid", "rpi", "time")
 
 
-def duration_rows(durations: DataFrame, *extra: str) -> DataFrame:
-    return durations.withColumnRenamed("msgid", "id").select(*DURATION_COLUMNS, *extra)
+def recent(as_of_ms: int, lookback_ms: int) -> Period:
+    """The times within the lookback, and all later ones: a device's clock may run ahead."""
+    return Period.after(as_of_ms - lookback_ms)
 
 
-def recent(rows: DataFrame, as_of_ms: int, lookback_ms: int = LOOKBACK_MS) -> DataFrame:
-    """Rows timed within the lookback, or later: a device's clock may run ahead."""
-    return rows.where(F.col("time") > as_of_ms - lookback_ms)
+def topic_rows(reported: DataFrame) -> DataFrame:
+    """What is published for `reported_times`: every pair that has ended."""
+    return pair_durations(reported).selectExpr(*_COLUMNS)
 
 
-def recent_durations(messages: DataFrame, as_of_ms: int, lookback_ms: int) -> DataFrame:
-    return duration_rows(pair_durations(recent(messages, as_of_ms, lookback_ms)))
+def table_rows(reported: DataFrame, *extra: str) -> DataFrame:
+    """What is stored for `reported_times`: the greatest duration of each message."""
+    return message_durations(reported).selectExpr(*_COLUMNS, *extra)
 
 
 def store_durations(
-    durations: DataFrame, workspace: Workspace, run_ms: int | None = None, label: str = ""
+    reported: DataFrame, workspace: Workspace, run_ms: int | None = None, label: str = ""
 ) -> None:
-    """Upsert durations that are unique by id, noting the scheduled run that saw them, if any."""
-    last_run = F.lit(run_ms).cast("long").alias("last_run_ms")
-    workspace.table(DURATIONS).upsert(durations.select(*DURATION_COLUMNS, last_run), label)
+    """Upsert the `table_rows`, noting the scheduled run that saw them, if any."""
+    rows = table_rows(reported).withColumn("last_run_ms", F.lit(run_ms).cast("long"))
+    workspace.table(DURATIONS).upsert(rows, label)
 
 
 def deliver_durations(
-    durations: DataFrame,
+    reported: DataFrame,
     workspace: Workspace,
     run_ms: int | None = None,
     label: str = "",
     topic: str = DURATIONS,
 ) -> None:
-    """Publish every row and store the greatest duration of each message.
+    """Publish and store durations, without a shuffle.
 
-    ``durations`` should be materialized, so that topic and table get the same rows.
+    ``reported`` should be materialized, so that topic and table come from the same messages.
     """
-    records = encode_keyed_json(durations, "id", DURATION_COLUMNS)
-    greatest = latest_by_key(durations, ["id"], ["duration"])
+    records = encode_keyed_json(topic_rows(reported), "id")
     run_together(
         workspace.spark,
         lambda: workspace.topic(topic).append(records, label),
-        lambda: store_durations(greatest, workspace, run_ms, label),
+        lambda: store_durations(reported, workspace, run_ms, label),
     )
 
 
@@ -74,10 +80,10 @@ def run_durations_batch(
 
     Returns one row per begin and end pair, as published.
     """
-    messages = read_table(spark, data_dir, "messenger")
-    durations = materialize(recent_durations(messages, as_of_ms, lookback_ms))
-    deliver_durations(durations, workspace or Workspace(spark), as_of_ms)
-    return durations
+    messages = read_table(spark, data_dir, "messenger", during=recent(as_of_ms, lookback_ms))
+    reported = materialize(reported_times(messages))
+    deliver_durations(reported, workspace or Workspace(spark), as_of_ms)
+    return topic_rows(reported)
 
 
 @job
@@ -97,10 +103,11 @@ def run_durations_periodic(
     """
     workspace = workspace or Workspace(spark)
     schedule = range(clock_ms - (due_runs - 1) * interval_ms, clock_ms + 1, interval_ms)
-    messages = recent(read_table(spark, data_dir, "messenger"), schedule[0], lookback_ms)
-    candidates = materialize(duration_rows(pair_durations(messages), "stored_ms"))
+    messages = read_table(spark, data_dir, "messenger", during=recent(schedule[0], lookback_ms))
+    candidates = materialize(reported_times(messages))
     for run_ms in schedule:
-        seen = recent(candidates, run_ms, lookback_ms).where(F.col("stored_ms") <= run_ms)
+        stored = candidates.where(F.col("stored_ms") <= run_ms)
+        seen = stored.where(recent(run_ms, lookback_ms).contains("time"))
         deliver_durations(seen, workspace, run_ms, label=f"run-{run_ms}")
     table = workspace.table(DURATIONS).read()
     return table.select("id", "duration", "sessionid", "rpi", "time", "last_run_ms")
@@ -117,9 +124,9 @@ def run_durations_backfill(
 
     Durations that are unknown or negative are counted apart and add no hours.
     """
-    messages = read_table(spark, data_dir, "messenger").where("time IS NOT NULL")
+    messages = read_table(spark, data_dir, "messenger", during=days).where("time IS NOT NULL")
     table = (workspace or Workspace(spark)).daily_table(DURATIONS)
-    stored = table.replace(duration_rows(message_durations(messages)), days).read()
+    stored = table.replace(table_rows(reported_times(messages)), days).read()
     return stored.groupBy("day").agg(
         F.count("*").alias("runs"),
         F.count_if(F.isnull("duration")).alias("unknown_runs"),
@@ -131,7 +138,7 @@ def run_durations_backfill(
 @job
 def operation_pairs_preview(spark: SparkSession, data_dir: str, count: int = 10_000) -> DataFrame:
     """The newest begin and end pairs, open sessions included, as a check on what devices report."""
-    pairs = time_pairs(read_table(spark, data_dir, "messenger")).selectExpr(
+    pairs = time_pairs(reported_times(read_table(spark, data_dir, "messenger"))).selectExpr(
         "msgid AS id",
         "sessionid",
         "rpi",

@@ -113,17 +113,16 @@ def period_close_export(
     so its cursors never pass a period that is only partly stored.
     """
     workspace = workspace or Workspace(spark)
-    messages, rules, gensets, profiles = read_tables(
-        spark, data_dir, "messenger", "fault_rules", "gensets", "user_profiles"
-    )
+    rules, gensets = read_tables(spark, data_dir, "fault_rules", "gensets")
+    profiles = read_table(spark, data_dir, "user_profiles")
     totals = materialize(read_user_totals(spark, data_dir, period))
     # The cursor will stand on the period's end, so faults of that very instant must be in by then.
-    in_period = messages.where(F.col("time").between(period.start_ms, period.stop_ms))
+    messages = read_table(spark, data_dir, "messenger", Period(period.start_ms, period.stop_ms + 1))
     tables = {
         USER_ROLLUP: by_user(totals, period),
         CITY_ROLLUP: by_city(totals, profiles, period),
         FLEET_ROLLUP: for_fleet(totals, period),
-        FAULT_TABLE: fault_rows(in_period, rules, gensets),
+        FAULT_TABLE: fault_rows(messages, rules, gensets),
     }
     run_together(spark, *(partial(workspace.table(name).upsert, tables[name]) for name in tables))
     export_analytic_tables(workspace, period.stop_ms)

@@ -165,7 +165,7 @@ def time_to_first_fault(
     A session without a fault is censored at its last message. The closing window sees at most one
     row for each minute of the period, however many sessions there are.
     """
-    messages = in_sessions(read_table(spark, data_dir, "messenger")).where(period.contains("time"))
+    messages = in_sessions(read_table(spark, data_dir, "messenger", during=period))
     found = faults(messages, read_table(spark, data_dir, "fault_rules"))
     moments = messages.select("sessionid", "time").unionByName(
         found.selectExpr("sessionid", "time AS fault_ms"), allowMissingColumns=True

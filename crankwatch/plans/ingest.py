@@ -20,10 +20,10 @@ from crankwatch.facts.records import (
     refused,
     validated,
 )
-from crankwatch.facts.runs import message_durations
+from crankwatch.facts.runs import reported_times
 from crankwatch.functions.entries import comparable_entries
 from crankwatch.operators.keyed import latest_by_key
-from crankwatch.plans.durations import deliver_durations, duration_rows
+from crankwatch.plans.durations import deliver_durations, table_rows
 from crankwatch.registry import job
 from crankwatch.sources.fanout import cached, run_together
 from crankwatch.sources.inputs import read_table
@@ -169,6 +169,7 @@ def wire_to_run_durations(
     table = TELEMETRY_FEED.table(workspace, data_dir)
     TELEMETRY_FEED.load(read_table(spark, data_dir, "broker_records"), table, workspace)
     messages = table.read().withColumn("from_topic", F.isnotnull("source_seq"))
-    durations = materialize(duration_rows(message_durations(messages), "from_topic"))
-    deliver_durations(durations, workspace)
+    reported = materialize(reported_times(messages))
+    deliver_durations(reported, workspace)
+    durations = table_rows(reported, "from_topic")
     return durations.select("id", "duration", "sessionid", "rpi", "time", "from_topic")

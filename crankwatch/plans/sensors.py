@@ -165,8 +165,7 @@ def sensor_drift_trend(
 
     The drift is the slope of the least-squares line, and ``level`` its value at the last reading.
     """
-    messages = read_table(spark, data_dir, "messenger")
-    messages = messages.where(F.isnotnull("rpi") & period.contains("time"))
+    messages = read_table(spark, data_dir, "messenger", during=period).where("rpi IS NOT NULL")
     lines = (
         readings(messages, only=_CALIBRATED_METRICS)
         .withColumn("time", F.col("time") - period.start_ms)

@@ -2,7 +2,8 @@ SELECT
     (d - DATE '1970-01-01')::INT AS date_id,
     dayname(d) AS date_name,
     day(d)::INT AS day,
-    (SELECT string_agg(DISTINCT name, ';' ORDER BY name) FROM holidays WHERE holiday_date = d) AS holiday,
+    (SELECT string_agg(DISTINCT name, ';' ORDER BY name) FROM holidays WHERE holiday_date = d)
+        AS holiday,
     week(d)::INT AS week,
     month(d)::INT AS month,
     CASE

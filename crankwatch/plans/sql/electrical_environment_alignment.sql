@@ -8,9 +8,8 @@ WITH matches AS (
         PARTITION BY e.msgid ORDER BY abs(p.time - e.time), p.time DESC, p.msgid
     ) = 1
 )
-SELECT
-    *,
-    (SELECT value FROM readings r WHERE r.msgid = m.msgid AND metric = 'g01eles') AS g01eles,
-    (SELECT value FROM readings r WHERE r.msgid = partner_msgid AND metric = 'g01envtw') AS g01envtw,
-    (SELECT value FROM readings r WHERE r.msgid = partner_msgid AND metric = 'g01envh2s') AS g01envh2s
+SELECT m.*, power.value AS g01eles, water.value AS g01envtw, gas.value AS g01envh2s
 FROM matches m
+LEFT JOIN readings power ON power.msgid = m.msgid AND power.metric = 'g01eles'
+LEFT JOIN readings water ON water.msgid = partner_msgid AND water.metric = 'g01envtw'
+LEFT JOIN readings gas ON gas.msgid = partner_msgid AND gas.metric = 'g01envh2s'

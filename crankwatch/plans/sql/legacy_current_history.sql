@@ -1,7 +1,8 @@
 -- uses: legacy_unpivot, readings
 WITH successors(sensor, metric) AS (
     VALUES ('i_a', 'g01eleia'), ('i_b', 'g01eleib'), ('i_c', 'g01eleic'), ('u_ab', 'g01elevab'),
-        ('veclovity', 'g01elef'), ('t_h2o', 'g01envtw'), ('c_o2', 'g01envo2'), ('c_h2s', 'g01envh2s')
+        ('veclovity', 'g01elef'), ('t_h2o', 'g01envtw'), ('c_o2', 'g01envo2'),
+        ('c_h2s', 'g01envh2s')
 )
 SELECT
     rpi, epoch_ms(time)::DATE AS day, metric, count(*) FILTER (is_old) AS old_readings,

@@ -7,7 +7,8 @@ WITH imbalances AS (
     HAVING count(*) = 3
 )
 SELECT
-    city, row_number() OVER (PARTITION BY city ORDER BY round(avg(imbalance), 9) DESC, rpi)::INT AS place,
+    city,
+    row_number() OVER (PARTITION BY city ORDER BY round(avg(imbalance), 9) DESC, rpi)::INT AS place,
     rpi, count(*) AS samples, avg(imbalance) AS mean_imbalance, max(imbalance) AS max_imbalance
 FROM imbalances JOIN gensets ON msgid = rpi
 WHERE city IS NOT NULL

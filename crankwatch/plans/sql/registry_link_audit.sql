@@ -10,7 +10,8 @@ SELECT 'city_differs', g.msgid, userid
 FROM gensets g JOIN user_profiles u ON u.msgid = userid WHERE g.city != u.city
 UNION ALL
 SELECT 'unknown_device', msgid, generator_id
-FROM user_profiles WHERE generator_id IS NOT NULL AND generator_id NOT IN (SELECT msgid FROM gensets)
+FROM user_profiles
+WHERE generator_id IS NOT NULL AND generator_id NOT IN (SELECT msgid FROM gensets)
 UNION ALL
 SELECT 'owner_differs', u.msgid, generator_id
 FROM user_profiles u JOIN gensets g ON g.msgid = generator_id WHERE userid != u.msgid

@@ -4,7 +4,8 @@ SELECT
     count(*) AS runs, count(DISTINCT rpi) AS devices, sum(duration) AS hours
 FROM (
     SELECT
-        rpi, duration, coalesce(city::VARCHAR, 'unknown') AS c, coalesce(type::VARCHAR, 'unknown') AS m,
+        rpi, duration,
+        coalesce(city::VARCHAR, 'unknown') AS c, coalesce(type::VARCHAR, 'unknown') AS m,
         CASE
             WHEN epoch_ms(r.time)::DATE IN (SELECT holiday_date FROM holidays) THEN 'holiday'
             WHEN isodow(epoch_ms(r.time)) >= 6 THEN 'weekend'

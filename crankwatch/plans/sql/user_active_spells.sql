@@ -1,5 +1,6 @@
 SELECT
-    user_id, epoch_ms(time)::DATE AS day, count(*) AS sign_ins, count(*) - count(spell) AS unfinished,
+    user_id, epoch_ms(time)::DATE AS day,
+    count(*) AS sign_ins, count(*) - count(spell) AS unfinished,
     coalesce(sum(spell), 0)::BIGINT AS active_ms, coalesce(max(spell), 0) AS longest_ms
 FROM (
     SELECT *, CASE WHEN NOT lead(type) OVER w THEN lead(time) OVER w - time END AS spell

@@ -152,7 +152,7 @@ def usage_cube(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERI
     dimensions = ("city", "model", "day_kind")
     holidays = read_table(spark, data_dir, "holidays")
     holidays = holidays.selectExpr("holiday_date AS day", "true AS is_holiday").distinct()
-    ran = runs(read_table(spark, data_dir, "messenger").where(period.contains("time")))
+    ran = runs(read_table(spark, data_dir, "messenger", during=period))
     day_kind = F.when(F.col("is_holiday"), "holiday").when(F.weekday("day") >= 5, "weekend")
     per_device = (
         lookup(ran.select("rpi", utc_day("time").alias("day"), "length_ms"), holidays, "day")

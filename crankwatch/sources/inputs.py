@@ -1,8 +1,13 @@
-"""The input tables: ``<data_dir>/<name>.parquet``, each a Parquet file or a folder of them."""
+"""The input tables: ``<data_dir>/<name>.parquet``, each a Parquet file or a folder of them.
+
+A large table should be split into ``day=YYYY-MM-DD`` folders by the UTC day of its ``time``. A job
+that covers a period then opens only the files of those days.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crankwatch.periods import Period
 from crankwatch.schemas import INPUT_TABLES
 from crankwatch.session import parallelism
 from crankwatch.sources.files import Folder
@@ -12,9 +17,17 @@ _BATCH_BYTES_PER_TASK = 256 * 2**20
 _NO_FILE_IS_TOO_OLD = "36500d"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema, which spares Spark a job to infer it."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, during: Period | None = None
+) -> DataFrame:
+    """Read a table with its declared schema: all rows, or those timed ``during`` a period."""
+    schema = INPUT_TABLES[name]
+    rows = spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    if during:
+        rows = rows.where(during.contains("time"))
+        if "day" in rows.columns:
+            rows = rows.where(during.touches_day("day"))
+    return rows.select(*schema.names)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -36,7 +49,7 @@ def stream_table(
     reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxFileAge", _NO_FILE_IS_TOO_OLD)
     if not backlog_at_once:
         reader = reader.option("maxBytesPerTrigger", parallelism(spark) * _BATCH_BYTES_PER_TASK)
-    return reader.parquet(path)
+    return reader.parquet(path).select(*INPUT_TABLES[name].names)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

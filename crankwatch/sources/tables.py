@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crankwatch.functions.times import utc_day
@@ -47,9 +47,9 @@ class KeyedTable:
     An upsert stores only the rows it is given, so its cost does not grow with the table; readers
     lay these changes over the last full copy.
 
-    ``seed`` is existing data that the table starts from without copying it. With ``version``, the
-    row with the greatest version wins instead of the last written. With ``max_changes``, an upsert
-    that would exceed that many changes compacts the table.
+    ``seed`` is existing data that the table starts from without copying it, and that any write
+    beats. With ``version``, the written row with the greatest version wins instead of the last.
+    With ``max_changes``, an upsert that would exceed that many changes compacts the table.
     """
 
     commits: CommitFolder
@@ -74,7 +74,10 @@ class KeyedTable:
 
     def compact(self, rows: DataFrame | None = None, label: str = "") -> "KeyedTable":
         """Write a new full copy, with ``rows`` merged in, so that readers have nothing to merge."""
-        merged = self.read() if rows is None else upsert(self.read(), rows, self.key, self.version)
+        merged = self.read()
+        if rows is not None:
+            only_seed = not self.commits.current()
+            merged = upsert(merged, rows, self.key, None if only_seed else self.version)
         self.commits.write(merged, label, full=True)
         return self
 
@@ -91,17 +94,19 @@ class KeyedTable:
             return rows.join(only.distinct(), only.columns, "left_semi").select(*rows.columns)
 
         changes = self.commits.current(before)
-        if self.seed is None or (changes and changes[0].is_full):
-            base, changes = self.commits.read(changes[:1]).drop(COMMIT_NO), changes[1:]
-        else:
+        on_seed = self.seed is not None and not any(commit.is_full for commit in changes)
+        if on_seed:
             base = self.seed
+        else:
+            base, changes = self.commits.read(changes[:1]).drop(COMMIT_NO), changes[1:]
         if not changes:
             return wanted(base)
         updates = wanted(self.commits.read(changes))
         if len(changes) > 1:
             order = [self.version, COMMIT_NO] if self.version else [COMMIT_NO]
             updates = latest_by_key(updates, self.key, order)
-        return upsert(wanted(base), updates.drop(COMMIT_NO), self.key, self.version)
+        version = None if on_seed else self.version
+        return upsert(wanted(base), updates.drop(COMMIT_NO), self.key, version)
 
 
 @dataclass(frozen=True)
@@ -117,7 +122,7 @@ class DailyTable:
             if days.start_ms % DAY_MS or days.stop_ms % DAY_MS:
                 raise ValueError(f"{days} does not start and stop at midnight UTC")
             rows = rows.where(days.contains("time"))
-            label = f"{days.start_ms // DAY_MS}_{days.stop_ms // DAY_MS}_{uuid.uuid4().hex}"
+            label = f"{days.start_ms}_{days.stop_ms}_{uuid.uuid4().hex}"
         rows = rows.withColumn("day", utc_day("time"))
         self.commits.write(rows, label, full=days is None, split_by=["day"])
         return self
@@ -127,11 +132,7 @@ class DailyTable:
         commits = self.commits.current()
         rows = self.commits.read(commits)
         for commit in commits[1:]:
-            replaced = (F.col(COMMIT_NO) < commit.number) & _in_labelled_days(commit.label)
+            days = Period(*map(int, commit.label.split("_")[:2]))
+            replaced = (F.col(COMMIT_NO) < commit.number) & days.touches_day("day")
             rows = rows.where(F.col("day").isNull() | ~replaced)
         return rows.drop(COMMIT_NO)
-
-
-def _in_labelled_days(label: str) -> Column:
-    first, stop, _ = label.split("_")
-    return F.unix_date("day").between(int(first), int(stop) - 1)

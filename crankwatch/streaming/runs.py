@@ -8,10 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crankwatch.facts.fleet import with_device
 from crankwatch.facts.records import telemetry_deliveries
-from crankwatch.facts.runs import IS_SOUND_RUN, message_durations, with_run_times
+from crankwatch.facts.runs import IS_SOUND_RUN, reported_times, with_run_times
 from crankwatch.functions.numbers import wide
 from crankwatch.functions.times import utc_day
-from crankwatch.plans.durations import DURATIONS, duration_rows, store_durations
+from crankwatch.plans.durations import DURATIONS, store_durations
 from crankwatch.registry import job
 from crankwatch.sources.fanout import run_together
 from crankwatch.sources.inputs import read_table, stream_table
@@ -29,8 +29,7 @@ def start_run_durations(
     def store(batch: DataFrame, label: str) -> None:
         store_durations(batch, workspace, label=label)
 
-    durations = duration_rows(message_durations(messages))
-    return start_stream(durations, store, workspace, "run-durations", every)
+    return start_stream(reported_times(messages), store, workspace, "run-durations", every)
 
 
 def start_user_run_totals(

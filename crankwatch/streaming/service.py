@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crankwatch.facts.records import STATUS_TOPIC
-from crankwatch.periods import BATCH_INTERVAL_MS, DEFAULT_CLOCK_MS, LOOKBACK_MS, SECOND_MS
-from crankwatch.plans.durations import DURATIONS, deliver_durations, recent_durations
+from crankwatch.facts.runs import reported_times
+from crankwatch.periods import BATCH_INTERVAL_MS, DEFAULT_CLOCK_MS, LOOKBACK_MS, SECOND_MS, Period
+from crankwatch.plans.durations import DURATIONS, deliver_durations, recent
 from crankwatch.registry import job
 from crankwatch.sources.external import Broker, Database
 from crankwatch.sources.inputs import read_table, stream_table
@@ -72,8 +73,8 @@ def run_service(
             if stream.awaitTermination(max(wait, 0.001)):
                 return
             as_of_ms = first_run_ms + offset_ms
-            messages = _stored_messages(data_dir, workspace)
-            with staged(spark, recent_durations(messages, as_of_ms, config.lookback_ms)) as rows:
+            messages = _stored_messages(data_dir, workspace, recent(as_of_ms, config.lookback_ms))
+            with staged(spark, reported_times(messages)) as rows:
                 deliver_durations(rows, workspace, as_of_ms, topic=config.durations_topic)
         stream.processAllAvailable()
     finally:
@@ -86,10 +87,10 @@ def _live_records(data_dir: str, workspace: Workspace, topic: str) -> DataFrame:
     return stream_table(workspace.spark, data_dir, "broker_records")
 
 
-def _stored_messages(data_dir: str, workspace: Workspace) -> DataFrame:
+def _stored_messages(data_dir: str, workspace: Workspace, during: Period) -> DataFrame:
     if workspace.database:
-        return workspace.table("messenger").read()
-    return read_table(workspace.spark, data_dir, "messenger")
+        return workspace.table("messenger").read().where(during.contains("time"))
+    return read_table(workspace.spark, data_dir, "messenger", during)
 
 
 @job

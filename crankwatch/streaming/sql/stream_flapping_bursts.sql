@@ -7,7 +7,8 @@ WITH counted AS (
 )
 SELECT rpi, min(t) AS first_ms, max(t) AS last_ms, count(*) AS disconnects
 FROM (
-    SELECT *, count(*) FILTER (pause > 300000) OVER (PARTITION BY rpi ORDER BY t) AS burst FROM counted
+    SELECT *, count(*) FILTER (pause > 300000) OVER (PARTITION BY rpi ORDER BY t) AS burst
+    FROM counted
 )
 GROUP BY rpi, burst
 HAVING count(*) >= 3

@@ -9,4 +9,5 @@ WHERE sessionid IS NOT NULL
 GROUP BY sessionid, stored_ms
 WINDOW w AS (PARTITION BY sessionid ORDER BY stored_ms)
 QUALIFY sum(count(whole)) OVER w = 0
-    AND coalesce(lead(stored_ms) OVER w, (SELECT max(stored_ms) FROM messenger)) > stored_ms + 600000
+    AND coalesce(lead(stored_ms) OVER w, (SELECT max(stored_ms) FROM messenger))
+        > stored_ms + 600000

@@ -6,10 +6,14 @@ from datetime import date
 
 import pytest
 
+from crankwatch.facts.runs import reported_times
+from crankwatch.functions.times import utc_day
 from crankwatch.periods import DAY_MS, HOUR_MS, LOOKBACK_MS, Period
 from crankwatch.plans import dimensions, durations, exports, ingest, rollups, sensors, usage
 from crankwatch.session import session_settings
 from crankwatch.sources.inputs import read_table
+from crankwatch.sources.tables import AppendTable
+from crankwatch.streaming.runs import stream_run_durations
 from tests.support import START, STOP, closing, in_order, message, plan_of, record, rows_of
 
 
@@ -44,12 +48,24 @@ def test_durations_of_odd_messages_reach_topic_and_table(spark, inputs, reopen):
 
 
 def test_recent_durations_are_one_filtered_scan_without_a_shuffle(spark, inputs):
-    messages = read_table(spark, inputs.path, "messenger")
-    plan = plan_of(durations.recent_durations(messages, STOP, LOOKBACK_MS))
-    assert f"GreaterThan(time,{STOP - LOOKBACK_MS})" in plan
+    messages = read_table(spark, inputs.path, "messenger", durations.recent(STOP, LOOKBACK_MS))
+    plan = plan_of(durations.topic_rows(reported_times(messages)))
+    assert f"GreaterThanOrEqual(time,{STOP - LOOKBACK_MS + 1})" in plan
     assert "Exchange" not in plan and "stored_ms" not in plan
 
 
+def test_old_days_of_a_split_table_are_never_opened(spark, inputs, tmp_path):
+    times = [START, STOP - 1, STOP + DAY_MS, None]
+    inputs.add("messenger", *(closing(f"at {time}", 1, 2, time=time) for time in times))
+    by_day = read_table(spark, inputs.path, "messenger").withColumn("day", utc_day("time"))
+    by_day.write.partitionBy("day").parquet(f"{tmp_path}/messenger.parquet")
+    assert stream_run_durations(spark, str(tmp_path)).count() == 4
+    # Made up for the test: a file that would fail any job that opened it.
+    (tmp_path / "messenger.parquet/day=2020-04-20/broken.parquet").write_text("no Parquet")
+    result = durations.run_durations_batch(spark, str(tmp_path))
+    assert rows_of(result, "time") == [(STOP - 1,), (STOP + DAY_MS,)]
+
+
 def test_the_schedule_resumes_and_repeats_without_harm(spark, inputs, reopen):
     half_hour = HOUR_MS // 2
     inputs.add(
@@ -120,14 +136,14 @@ def test_an_export_that_dies_before_saving_its_cursor_repeats_nothing(spark, reo
     rows = spark.createDataFrame(zip("abcd", [1, 2, 3, None]), "id string, time long")
     export = exports.IncrementalExport(reopen(), "t")
     export.poll(rows, 1)
-    append = export.topic.append
+    append = AppendTable.append
 
     def append_and_die(*arguments):
         append(*arguments)
         raise ConnectionError
 
-    monkeypatch.setattr(export.topic, "append", append_and_die)
-    with pytest.raises(ConnectionError):
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(AppendTable, "append", append_and_die)
         export.poll(rows, 2)
     assert export.cursor() == 1
     for until_ms in (3, 3, 2):

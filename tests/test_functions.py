@@ -33,7 +33,7 @@ def test_finite_number_takes_only_decimals_that_fit(spark):
 
 
 def test_message_id_is_split_only_if_well_formed(spark):
-    expected = {"yard-0-7-15-status": ("yard-0-7", 15, "status"), "s\njö-007-r": ("s\njö", 7, "r")}
+    expected = {"yard-7-15-status": ("yard-7", 15, "status"), "s\njö-007-r": ("s\njö", 7, "r")}
     malformed = ["x", "-1-a", "d-1-A", "d--a", "d-1-a\n", "d-1-a2", f"d-{LONG_MAX + 1}-a", None]
     expected |= dict.fromkeys(malformed, (None, None, None))
     pieces = id_device("x"), id_time("x"), id_kind("x")
