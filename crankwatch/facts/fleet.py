@@ -28,3 +28,8 @@ def with_device(rows: DataFrame, gensets: DataFrame, *columns: str) -> DataFrame
 
 def with_model(rows: DataFrame, gensets: DataFrame) -> DataFrame:
     return with_device(rows, gensets, "model").fillna(UNKNOWN, ["model"])
+
+
+def batch_with_owner(batch: DataFrame, gensets: DataFrame) -> DataFrame:
+    """Add ``user_id`` to a staged micro-batch, without shuffling the whole registry for it."""
+    return lookup(batch, devices(gensets).select("rpi", "user_id"), "rpi", few_facts=True)

@@ -4,27 +4,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crankwatch.functions.evaluation import once
+from crankwatch.session import parallelism
 
-_SALTS = 32
+_MAX_SALTS = 32
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+def lookup(facts: DataFrame, dimension: DataFrame, key: str, few_facts: bool = False) -> DataFrame:
     """Add the columns of the dimension's row for each fact's key, or nulls if it has none.
 
     The dimension is broadcast only if its size is within the session's broadcast threshold.
     Beyond that the join shuffles, and a frequent key is split by adaptive execution. Stateful
     streams have no adaptive execution, so there the key is salted instead.
+
+    With ``few_facts``, as in a micro-batch, a large dimension is first cut down to their keys.
     """
     if _fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, "left")
-    if _splits_skewed_joins(facts):
-        # Spark only splits a join that has shuffles of its own. Making the key a new column before
-        # and after keeps a neighbouring aggregation on that key from sharing them.
-        afresh = once(F.col(key))
-        return facts.join(dimension.withColumn(key, afresh), key, "left").withColumn(key, afresh)
+    if few_facts:
+        dimension = dimension.join(facts.select(key).distinct(), key, "left_semi")
+    if not _splits_skewed_joins(facts):
+        return _salted_join(facts, dimension, key)
+    # Spark only splits a join that has shuffles of its own. Making the key a new column before
+    # and after keeps a neighbouring aggregation on that key from sharing them.
+    afresh = once(F.col(key))
+    return facts.join(dimension.withColumn(key, afresh), key, "left").withColumn(key, afresh)
+
+
+def _salted_join(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    salts = min(parallelism(facts.sparkSession), _MAX_SALTS)
     hashable = [name for name, kind in facts.dtypes if "map<" not in kind]
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*hashable), F.lit(_SALTS)))
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*hashable), F.lit(salts)))
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 

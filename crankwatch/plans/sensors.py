@@ -1,4 +1,4 @@
-"""Sensor values over time: the latest, hourly figures, and signs of a failing sensor or phase."""
+"""Sensor values over time: the latest ones, and signs of a failing sensor or phase."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,17 +8,11 @@ from crankwatch.facts.fleet import with_device
 from crankwatch.facts.readings import having_metrics, readings
 from crankwatch.facts.sessions import in_sessions, metric_series
 from crankwatch.functions.evaluation import once
-from crankwatch.functions.times import floor_to
 from crankwatch.operators.keyed import latest_by_key
 from crankwatch.operators.ranking import first_per_group
-from crankwatch.periods import DAY_MS, DEFAULT_CLOCK_MS, DEFAULT_PERIOD, HOUR_MS, Period
+from crankwatch.periods import DAY_MS, DEFAULT_CLOCK_MS, DEFAULT_PERIOD, Period
 from crankwatch.registry import job
 from crankwatch.sources.inputs import read_table
-from crankwatch.sources.scratch import materialize
-from crankwatch.sources.workspace import Workspace
-
-_HOURLY_TABLE = "metric_hourly"
-_HOURLY_KEY = ("rpi", "metric", "hour_ms")
 
 # Metrics that hold steady during a run, so that a jump means something.
 _STEADY_METRICS = (
@@ -31,52 +25,6 @@ _STEADY_METRICS = (
 _CALIBRATED_METRICS = (metrics.VOLTAGE, metrics.OXYGEN, metrics.HYDROGEN_SULPHIDE)
 
 
-def load_hourly(messages: DataFrame, workspace: Workspace, label: str) -> None:
-    """Add a load of new messages to the hourly table. A load with a known label changes nothing.
-
-    The table keeps figures that can be merged, so a late message corrects its hour without any
-    earlier message being read again, and only the hours that a load touches are written.
-    """
-    placed = messages.dropna(subset=["rpi", "time"])
-    placed = placed.withColumn("hour_ms", floor_to("time", HOUR_MS))
-    figures = (
-        readings(placed, without=metrics.RUN_TIMES)
-        .groupBy(*_HOURLY_KEY)
-        .agg(
-            F.count("*").alias("readings"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.sum("value").alias("total"),
-            F.max(F.struct("time", "msgid", "value")).alias("last"),
-        )
-    )
-    table = workspace.table(_HOURLY_TABLE, _HOURLY_KEY)
-    if table.exists(before=label):
-        added = materialize(figures)
-        touched = table.read(before=label, only=added.select(*_HOURLY_KEY))
-        figures = (
-            added.unionByName(touched)
-            .groupBy(*_HOURLY_KEY)
-            .agg(
-                F.sum("readings").alias("readings"),
-                F.min("min_value").alias("min_value"),
-                F.max("max_value").alias("max_value"),
-                F.sum("total").alias("total"),
-                F.max("last").alias("last"),
-            )
-        )
-    table.upsert(figures, label)
-
-
-def read_hourly(workspace: Workspace) -> DataFrame:
-    return (
-        workspace.table(_HOURLY_TABLE, _HOURLY_KEY)
-        .read()
-        .withColumns({"mean_value": F.expr("total / readings"), "last_value": F.col("last.value")})
-        .drop("total", "last")
-    )
-
-
 @job
 def device_latest_readings(
     spark: SparkSession, data_dir: str, clock_ms: int = DEFAULT_CLOCK_MS
@@ -92,25 +40,6 @@ def device_latest_readings(
     return latest.withColumn("age_ms", F.try_subtract(F.lit(clock_ms), "time"))
 
 
-@job
-def metric_hourly_rollup(
-    spark: SparkSession,
-    data_dir: str,
-    second_load_ms: int = DEFAULT_PERIOD.start_ms + 7 * DAY_MS,
-    workspace: Workspace | None = None,
-) -> DataFrame:
-    """Maintain hourly figures per device and metric, correcting past hours for late messages.
-
-    The table is built in two loads: the messages stored before ``second_load_ms``, then the rest.
-    """
-    workspace = workspace or Workspace(spark)
-    messages = read_table(spark, data_dir, "messenger")
-    in_first_load = F.col("stored_ms") < second_load_ms
-    load_hourly(messages.where(in_first_load), workspace, f"before-{second_load_ms}")
-    load_hourly(messages.where(~in_first_load), workspace, f"from-{second_load_ms}")
-    return read_hourly(workspace)
-
-
 @job
 def rolling_spike_detection(
     spark: SparkSession, data_dir: str, baseline_size: int = 10, max_score: float = 4.0

@@ -61,6 +61,10 @@ class KeyedTable:
     def exists(self, before: str = "") -> bool:
         return self.seed is not None or bool(self.commits.current(before))
 
+    def labels(self) -> list[str]:
+        """The labels of all finished writes that had one."""
+        return [commit.label for commit in self.commits.history() if commit.label]
+
     def has_full_copy(self) -> bool:
         """Whether the table has been compacted, and so no longer needs its seed."""
         return any(commit.is_full for commit in self.commits.current())

@@ -49,7 +49,7 @@ class Workspace:
         return KeyedTable(self._commits(f"tables/{name}"), key, seed, version)
 
     def state(self, name: str, key: Sequence[str]) -> KeyedTable:
-        """A table that a stream reads back in every batch, and that therefore compacts itself."""
+        """A table that a job reads back before every write, and that therefore compacts itself."""
         return KeyedTable(self._commits(f"state/{name}"), key, max_changes=_STATE_CHANGES_PER_COPY)
 
     def daily_table(self, name: str) -> DailyTable:

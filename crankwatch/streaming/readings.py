@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crankwatch.facts.fleet import UNKNOWN, with_device
+from crankwatch.facts.fleet import UNKNOWN, batch_with_owner, with_device
 from crankwatch.facts.readings import faults, having_metrics, readings
 from crankwatch.facts.records import TELEMETRY_TOPIC, of_topic, telemetry_deliveries
 from crankwatch.learning.anomaly import NormalBehaviour
@@ -15,6 +15,7 @@ from crankwatch.operators.redelivery import first_arrivals
 from crankwatch.periods import LOOKBACK_MS
 from crankwatch.registry import job
 from crankwatch.sources.inputs import read_table, read_tables, stream_table
+from crankwatch.sources.scratch import staged
 from crankwatch.sources.workspace import Workspace
 from crankwatch.streaming.event_time import epoch_ms, punctual
 from crankwatch.streaming.relays import normalize_telemetry
@@ -44,9 +45,13 @@ def start_fault_alerts(
     found = faults(telemetry_deliveries(records), rules).select(*identity, "side")
     # State compares bytes, and adding zero turns -0.0 into 0.0.
     new = first_arrivals(found.withColumn("value", F.col("value") + 0.0), identity)
-    alerts = encode_keyed_json(with_device(new, gensets, "user_id"), "msgid")
-    topic = workspace.topic(FAULT_ALERTS_TOPIC)
-    return start_stream(alerts, topic.append, workspace, "fault-alerts", every)
+
+    def publish(batch: DataFrame, label: str) -> None:
+        with staged(workspace.spark, batch) as alerts:
+            encoded = encode_keyed_json(batch_with_owner(alerts, gensets), "msgid")
+            workspace.topic(FAULT_ALERTS_TOPIC).append(encoded, label)
+
+    return start_stream(new, publish, workspace, "fault-alerts", every)
 
 
 def start_metric_windows(

@@ -49,7 +49,9 @@ def start_stream(
     replayable = {path.partition("/")[2] for path in checkpoint.find("offsets/*")}
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        label = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}"
+        # The id is new for a new checkpoint, whose batch numbers start over.
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        label = f"{name}-{query_id}-{number}"
         if str(number) not in replayable:
             handle(batch, label)
             return

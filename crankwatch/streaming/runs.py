@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crankwatch.facts.fleet import with_device
+from crankwatch.facts.fleet import batch_with_owner
 from crankwatch.facts.records import telemetry_deliveries
 from crankwatch.facts.runs import IS_SOUND_RUN, reported_times, with_run_times
 from crankwatch.functions.numbers import wide
 from crankwatch.functions.times import utc_day
 from crankwatch.plans.durations import DURATIONS, store_durations
 from crankwatch.registry import job
-from crankwatch.sources.fanout import run_together
 from crankwatch.sources.inputs import read_table, stream_table
 from crankwatch.sources.scratch import staged
 from crankwatch.sources.tables import KeyedTable
@@ -63,16 +62,19 @@ def _totals(workspace: Workspace) -> KeyedTable:
 def _revise_totals(workspace: Workspace, gensets: DataFrame, batch: DataFrame, label: str) -> None:
     """Credit each changed run to its owner, and take back what it was credited with before.
 
-    Only the totals that this touches are written.
+    Only the totals that this touches are written. They are derived from the credits as stored, so
+    the two agree even if a genset changes hands before a batch is replayed.
     """
     totals, credited = _totals(workspace), workspace.state("run_credits", ["msgid"])
     with staged(workspace.spark, batch) as changed:
-        new = with_device(changed, gensets, "user_id").select(
+        ids = changed.select("msgid")
+        owned = batch_with_owner(changed, gensets).select(
             "msgid", "user_id", utc_day("time").alias("day"), wide("length_ms").alias("ms")
         )
+        new = credited.upsert(owned, label).read(only=ids)
         amounts = new.selectExpr(*_USER_DAY, "1 AS runs", "ms AS active_ms")
         if totals.exists(before=label):
-            old = credited.read(before=label, only=changed.select("msgid"))
+            old = credited.read(before=label, only=ids)
             amounts = amounts.union(old.selectExpr(*_USER_DAY, "-1", "-ms"))
             amounts = amounts.union(totals.read(before=label, only=amounts.select(*_USER_DAY)))
         revised = (
@@ -83,11 +85,7 @@ def _revise_totals(workspace: Workspace, gensets: DataFrame, batch: DataFrame, l
                 F.sum("active_ms").cast("decimal(38,0)").alias("active_ms"),
             )
         )
-        run_together(
-            workspace.spark,
-            partial(totals.upsert, revised, label),
-            partial(credited.upsert, new, label),
-        )
+        totals.upsert(revised, label)
 
 
 @job

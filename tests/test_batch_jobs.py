@@ -9,7 +9,7 @@ import pytest
 from crankwatch.facts.runs import reported_times
 from crankwatch.functions.times import utc_day
 from crankwatch.periods import DAY_MS, HOUR_MS, LOOKBACK_MS, Period
-from crankwatch.plans import dimensions, durations, exports, ingest, rollups, sensors, usage
+from crankwatch.plans import dimensions, durations, exports, hourly, ingest, rollups, usage
 from crankwatch.session import session_settings
 from crankwatch.sources.inputs import read_table
 from crankwatch.sources.tables import AppendTable
@@ -180,8 +180,11 @@ def test_a_late_message_corrects_its_hour_once(spark, inputs, reopen):
     late = message("late", ("x", 3), time=START + 1, stored_ms=STOP)
     inputs.add("messenger", message("early", ("x", 1), time=START + 2), late)
     for _ in range(2):
-        table = sensors.metric_hourly_rollup(spark, inputs.path, workspace=reopen())
+        table = hourly.metric_hourly_rollup(spark, inputs.path, workspace=reopen())
         assert rows_of(table) == [("d", "x", START, 2, 1.0, 3.0, 2.0, 1.0)]
+    inputs.add("messenger", message("later still", ("x", 8), time=START + 3, stored_ms=STOP + 1))
+    table = hourly.metric_hourly_rollup(spark, inputs.path, workspace=reopen())
+    assert rows_of(table) == [("d", "x", START, 3, 1.0, 8.0, 4.0, 8.0)]
 
 
 def test_fresh_hours_can_be_rebuilt_alone(spark, inputs, reopen):
