@@ -18,6 +18,7 @@ from crankwatch.streaming.service import ServiceConfig, run_service
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the command line, in a new session unless one is given."""
     arguments = _parser().parse_args(argv)
     settings = dict(setting.split("=", 1) for setting in arguments.conf)
     arguments.action(spark or build_session("crankwatch", settings), arguments)

@@ -27,6 +27,7 @@ def with_device(rows: DataFrame, gensets: DataFrame, *columns: str) -> DataFrame
 
 
 def with_model(rows: DataFrame, gensets: DataFrame) -> DataFrame:
+    """Add the device's ``model``, or `UNKNOWN`."""
     return with_device(rows, gensets, "model").fillna(UNKNOWN, ["model"])
 
 

@@ -22,6 +22,7 @@ BAD_JSON = "bad_json"
 
 
 def of_topic(records: DataFrame, *topics: str) -> DataFrame:
+    """The records of exactly these topics; other spellings are other topics."""
     return records.where(F.col("topic").isin(*topics))
 
 
@@ -33,6 +34,7 @@ def validated(records: DataFrame, schema: T.StructType = KEYED_MESSAGE) -> DataF
 
 
 def accepted(checked: DataFrame) -> DataFrame:
+    """The `validated` records that are a JSON object with a key."""
     return checked.where(F.col("outcome") == ROUTED).drop("outcome")
 
 

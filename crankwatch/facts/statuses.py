@@ -20,6 +20,7 @@ def status_reports(deliveries: DataFrame) -> DataFrame:
 
 
 def offline_reports(deliveries: DataFrame) -> DataFrame:
+    """The `status_reports` of going offline."""
     return status_reports(deliveries).where(F.col("status") == OFFLINE)
 
 

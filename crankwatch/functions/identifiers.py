@@ -7,12 +7,15 @@ _MESSAGE_ID = r"(?s)\A(.+)-([0-9]+)-([a-z]+)\z"
 
 
 def id_time(msgid: str) -> Column:
+    """The device's time. Digits beyond 64 bits make the id malformed."""
     return F.regexp_extract(msgid, _MESSAGE_ID, 2).try_cast("long")
 
 
 def id_device(msgid: str) -> Column:
+    """The device, which may itself hold hyphens."""
     return F.when(id_time(msgid).isNotNull(), F.regexp_extract(msgid, _MESSAGE_ID, 1))
 
 
 def id_kind(msgid: str) -> Column:
+    """The kind of message, in the letters a to z."""
     return F.when(id_time(msgid).isNotNull(), F.substring_index(msgid, "-", -1))

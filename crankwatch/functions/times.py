@@ -18,10 +18,12 @@ def wait_for_next(time: str, step_ms: int) -> Column:
 
 
 def utc_day(time: str) -> Column:
+    """The date of a time, or null if the calendar does not reach that far."""
     return F.date_from_unix_date(floor_div(F.col(time), DAY_MS).try_cast("int"))
 
 
 def hours(length_ms: Column) -> Column:
+    """A length of time in hours, with its fraction."""
     return length_ms.cast("double") / HOUR_MS
 
 

@@ -22,6 +22,7 @@ from crankwatch.sources.workspace import Workspace
 
 
 def widened(wide_rows: DataFrame) -> DataFrame:
+    """The wide electrical table with doubles in place of its stored floats."""
     return wide_rows.selectExpr("id", *(f"double({name}) AS {name}" for name in WIDE_COLUMNS))
 
 
@@ -45,6 +46,7 @@ def assemble_features(
 
 
 def session_features(messages: DataFrame, speed_threshold: float = STARTED_SPEED) -> DataFrame:
+    """Each session's start-up seconds and its highest, lowest and mean water temperature."""
     values = with_metrics(messages, (RUN_BEGIN, SPEED, WATER_TEMPERATURE))
     return (
         values.where("sessionid IS NOT NULL")

@@ -48,9 +48,10 @@ def find_modes(scaled: DataFrame, count: int) -> Column:
     vectors = assemble_features(scaled).select("features")
     fits = []
     for seed in range(_ATTEMPTS):
-        model = KMeans(k=count, seed=seed, maxIter=100, tol=_TOLERANCE).fit(vectors)
+        # The block solver fails if there are fewer distinct rows than clusters.
+        model = KMeans(k=count, seed=seed, maxIter=100, tol=_TOLERANCE, solver="row").fit(vectors)
         fits.append((model.summary.trainingCost, [list(each) for each in model.clusterCenters()]))
-        if model.summary.trainingCost < 0.99 * cost_of_bands:
+        if model.summary.trainingCost <= 0.99 * cost_of_bands:
             break
     return _nearest(min(fits)[1])
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crankwatch.facts.readings import having_metrics, with_metrics
+from crankwatch.facts.readings import with_metrics
 from crankwatch.learning.features import complete_features
 from crankwatch.learning.linear import LinearModel, fit_least_squares
 from crankwatch.metrics import FEATURES, POWER
@@ -28,6 +28,6 @@ def power_estimate_model(
     store = (workspace or Workspace(spark)).model("power")
     with staged(spark, unseen) as training:
         store.save(fit_least_squares(training, _INPUTS, POWER))
-    values = with_metrics(having_metrics(messages, _INPUTS), [POWER])
+    values = with_metrics(messages, FEATURES).dropna(subset=_INPUTS)
     estimated = store.load(LinearModel).apply(values, "predicted")
     return estimated.selectExpr("msgid", f"{POWER} AS actual", "predicted")

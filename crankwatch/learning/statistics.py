@@ -21,11 +21,13 @@ def number(value: float) -> str:
 
 
 def weighted_sum(columns: Sequence[str], weights: Sequence[float]) -> str:
+    """SQL for the dot product of columns and weights."""
     terms = [f"{name} * {number(weight)}" for name, weight in zip(columns, weights, strict=True)]
     return f"({' + '.join(terms)})"
 
 
 def sum_of_squares(terms: Sequence[str]) -> str:
+    """SQL for the squared length of a vector of expressions."""
     return f"({' + '.join(f'pow({term}, 2)' for term in terms)})"
 
 

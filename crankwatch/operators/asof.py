@@ -21,7 +21,8 @@ def asof_join(
     event_time: str,
     direction: Direction = "backward",
     tolerance: int | None = None,
-    row_id: str = "msgid",
+    *,
+    row_id: str,
     sized_on: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each row the columns of its matching event, or nulls.

@@ -43,22 +43,27 @@ class Fold:
 
 
 def previous(value: Column | str) -> Fold:
+    """The nearest earlier value that is not null."""
     return Fold(value)
 
 
 def following(value: Column | str) -> Fold:
+    """The nearest later value that is not null."""
     return Fold(value, ahead=True)
 
 
 def earlier_sum(value: Column | str) -> Fold:
+    """The sum over all earlier rows."""
     return Fold(value, F.sum)
 
 
 def later_sum(value: Column | str) -> Fold:
+    """The sum over all later rows."""
     return Fold(value, F.sum, ahead=True)
 
 
 def earlier_max(value: Column | str) -> Fold:
+    """The greatest value of all earlier rows."""
     return Fold(value, F.max)
 
 
@@ -130,7 +135,7 @@ class OrderedGroups:
                 "_opens_slice": F.lag(F.lit(False), default=True).over(window),
                 "_label_before": F.lag("label").over(window),
                 "_label_after": F.lead("label").over(window),
-                "_next": F.lead(self.order[0]).over(window),
+                "next": F.lead(self.order[0]).over(window),
             }
         )
         # Most rows belong to no stretch, and are dropped before anything is aggregated.
@@ -138,23 +143,10 @@ class OrderedGroups:
         if min_length > 1:
             matters = F.expr("label IN (_label_before, _label_after)")
         if self.slices:
-            matters |= self.slices.is_split & F.expr("_opens_slice OR _next IS NULL")
-        position = F.struct(*self.order)
+            matters |= self.slices.is_split & F.expr("_opens_slice OR next IS NULL")
         starts = F.expr("(label = _label_before) IS NOT TRUE")
-        pieces = (
-            marked.where(matters)
-            .withColumn("_piece", F.count_if(starts).over(window))
-            .groupBy(*self._scope, "_piece", "label")
-            .agg(
-                F.count("*").alias("length"),
-                F.min("_value").alias("lowest"),
-                F.max("_value").alias("highest"),
-                F.min(position).alias("first"),
-                F.max(position).alias("last"),
-                F.max_by("_next", position).alias("next"),
-                F.bool_or("_opens_slice").alias("_opens_slice"),
-            )
-        )
+        numbered = marked.where(matters).withColumn("_stretch", F.count_if(starts).over(window))
+        pieces = self._merged(numbered.withColumns(self._as_single_stretch()))
         wanted = F.isnotnull("label") & (F.col("length") >= min_length)
         whole = self._joined_across_cuts(pieces, wanted) if self.slices else pieces
         columns = ("label", "length", "lowest", "highest", "first", "last", "next")
@@ -181,20 +173,28 @@ class OrderedGroups:
         window = Window.partitionBy(*self._scope).orderBy("first")
         continues = F.col("_opens_slice") & (F.col("label") == F.lag("label").over(window))
         following_row = F.coalesce("next", F.lead(f"first.{self.order[0]}").over(window))
-        return (
+        return self._merged(
             pieces.where(at_cut | wanted)
             .withColumn(_SLICE, F.when(~at_cut, F.col(_SLICE)))
             .withColumns({"_starts": ~continues.eqNullSafe(True), "next": following_row})
             .withColumn("_stretch", F.count_if("_starts").over(window))
-            .groupBy(*self._scope, "_stretch", "label")
-            .agg(
-                F.sum("length").alias("length"),
-                F.min("lowest").alias("lowest"),
-                F.max("highest").alias("highest"),
-                F.min("first").alias("first"),
-                F.max("last").alias("last"),
-                F.max_by("next", "last").alias("next"),
-            )
+        )
+
+    def _as_single_stretch(self) -> dict[str, Column]:
+        """The columns of a stretch that consists of one row."""
+        ends = dict.fromkeys(["first", "last"], F.struct(*self.order))
+        return {"length": F.lit(1), "lowest": F.col("_value"), "highest": F.col("_value"), **ends}
+
+    def _merged(self, pieces: DataFrame) -> DataFrame:
+        """One stretch from all pieces with the same ``_stretch`` number."""
+        return pieces.groupBy(*self._scope, "_stretch", "label").agg(
+            F.sum("length").alias("length"),
+            F.min("lowest").alias("lowest"),
+            F.max("highest").alias("highest"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.max_by("next", "last").alias("next"),
+            F.bool_or("_opens_slice").alias("_opens_slice"),
         )
 
     @property

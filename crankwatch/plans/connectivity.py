@@ -75,4 +75,4 @@ def message_status_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     events = instants.agg(F.max("status").alias("status")).select("rpi", "status", "status_ms")
     messages = read_table(spark, data_dir, "messenger").select("msgid", "rpi", "time")
     both = messages.unionByName(reports.selectExpr("msgid", "rpi", "at_ms AS time"))
-    return asof_join(messages, events, "rpi", "time", "status_ms", sized_on=both)
+    return asof_join(messages, events, "rpi", "time", "status_ms", row_id="msgid", sized_on=both)

@@ -126,7 +126,7 @@ def run_durations_backfill(
     """
     messages = read_table(spark, data_dir, "messenger", during=days).where("time IS NOT NULL")
     table = (workspace or Workspace(spark)).daily_table(DURATIONS)
-    stored = table.replace(table_rows(reported_times(messages)), days).read()
+    stored = table.replace(table_rows(reported_times(messages)), days, gather=True).read()
     return stored.groupBy("day").agg(
         F.count("*").alias("runs"),
         F.count_if(F.isnull("duration")).alias("unknown_runs"),

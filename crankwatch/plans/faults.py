@@ -20,7 +20,9 @@ FAULT_TABLE = "detectfalse"
 
 def fault_rows(messages: DataFrame, rules: DataFrame, gensets: DataFrame, *extra: str) -> DataFrame:
     """The rows of the fault table, with any ``extra`` columns of their message."""
-    return with_device(faults(messages, rules), gensets, "user_id").selectExpr(
+    # Faults are rare, and would otherwise be written as one tiny file for each input split.
+    found = with_device(faults(messages, rules), gensets, "user_id").hint("rebalance")
+    return found.selectExpr(
         "concat(msgid, '-', metric) AS id",
         "user_id",
         "rpi AS generator_id",

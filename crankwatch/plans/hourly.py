@@ -46,6 +46,7 @@ def load_hourly(messages: DataFrame, workspace: Workspace, until_ms: int) -> Non
 
 
 def read_hourly(workspace: Workspace) -> DataFrame:
+    """Count, extremes, mean and last value of each device, metric and hour."""
     derived = {"mean_value": F.expr("total / readings"), "last_value": F.col("last.value")}
     return _table(workspace).read().withColumns(derived).drop("total", "last")
 

@@ -85,8 +85,9 @@ def run_hours_by_owner_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit each run to whoever owned the genset when it began, and not to today's owner."""
     ran = runs(read_table(spark, data_dir, "messenger").where("rpi IS NOT NULL"))
     ran = materialize(ran.select("msgid", "rpi", "begin_ms", "length_ms"))
+    claims = _read_claims(spark, data_dir)
     return (
-        asof_join(ran, _read_claims(spark, data_dir), "rpi", "begin_ms", "claimed_ms")
+        asof_join(ran, claims, "rpi", "begin_ms", "claimed_ms", row_id="msgid")
         .where("user_id IS NOT NULL")
         .groupBy("user_id")
         .agg(

@@ -91,6 +91,7 @@ def _time(epoch_ms: int, name: str) -> Column:
 
 
 def read_user_totals(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
+    """`user_totals` over the input tables."""
     messages = read_table(spark, data_dir, "messenger", during=period)
     statuses, gensets = read_tables(spark, data_dir, "status_messages", "gensets")
     return user_totals(messages, statuses, gensets, period)

@@ -136,6 +136,7 @@ def electrical_environment_alignment(
         event_time="partner_ms",
         direction="nearest",
         tolerance=tolerance_ms,
+        row_id="msgid",
         sized_on=messages.select("msgid", "sessionid", "time"),
     )
     offset = (F.col("partner_ms") - F.col("time")).alias("offset_ms")

@@ -34,6 +34,8 @@ class Commit:
 
 
 class CommitFolder:
+    """The commits of one table, topic or model. With ``schema`` it can be read while empty."""
+
     def __init__(self, folder: Folder, schema: T.StructType | str | None = None) -> None:
         self.folder = folder
         self.schema = schema

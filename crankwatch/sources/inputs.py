@@ -31,6 +31,7 @@ def read_table(
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several whole tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
 
 

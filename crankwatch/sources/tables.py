@@ -119,8 +119,13 @@ class DailyTable:
 
     commits: CommitFolder
 
-    def replace(self, rows: DataFrame, days: Period | None = None) -> "DailyTable":
-        """Replace the given whole days, even if ``rows`` leaves them empty, or else everything."""
+    def replace(
+        self, rows: DataFrame, days: Period | None = None, gather: bool = False
+    ) -> "DailyTable":
+        """Replace the given whole days, even if ``rows`` leaves them empty, or else everything.
+
+        ``gather`` shuffles thinly spread rows into files of a good size; a large day is split.
+        """
         label = ""
         if days:
             if days.start_ms % DAY_MS or days.stop_ms % DAY_MS:
@@ -128,6 +133,8 @@ class DailyTable:
             rows = rows.where(days.contains("time"))
             label = f"{days.start_ms}_{days.stop_ms}_{uuid.uuid4().hex}"
         rows = rows.withColumn("day", utc_day("time"))
+        if gather:
+            rows = rows.hint("rebalance", "day")
         self.commits.write(rows, label, full=days is None, split_by=["day"])
         return self
 

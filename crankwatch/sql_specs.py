@@ -21,6 +21,7 @@ def _texts() -> dict[str, str]:
 
 
 def specified_names() -> set[str]:
+    """The jobs and shared facts that have a specification."""
     return set(_texts())
 
 

@@ -11,10 +11,12 @@ _AHEAD_MS = 146_097 * DAY_MS
 
 
 def event_time(column: str) -> Column:
+    """Epoch milliseconds as a timestamp for watermarks and windows."""
     return F.timestamp_millis(F.col(column) + _AHEAD_MS)
 
 
 def epoch_ms(column: str) -> Column:
+    """The inverse of `event_time`."""
     return F.unix_millis(column) - _AHEAD_MS
 
 

@@ -51,11 +51,13 @@ def presence(events: DataFrame) -> DataFrame:
 def start_presence(
     deliveries: DataFrame, workspace: Workspace, every: str | None = None
 ) -> StreamingQuery:
+    """Keep the presence table up to date from status deliveries in any order."""
     events = first_arrivals(status_reports(deliveries).select(*_EVENT), _EVENT)
     return start_stream(events, partial(_update, workspace), workspace, "presence", every)
 
 
 def read_presence(workspace: Workspace) -> DataFrame:
+    """Each device's status, its last and first time in that status, and its count of events."""
     return _table(workspace).read().select("rpi", "status", "last_ms", "since_ms", "events")
 
 

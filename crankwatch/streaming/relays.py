@@ -55,6 +55,7 @@ def start_status_stamping(
     source_topic: str = STATUS_TOPIC,
     target_topic: str = STAMPED_STATUS_TOPIC,
 ) -> StreamingQuery:
+    """Publish each status record under its id, stamped by the wall clock or by ``clock_ms``."""
     stamped = stamp_status(of_topic(records, source_topic), clock_ms)
     encoded = encode_keyed_json(stamped, "msgid", headers=["seq"])
     topic = workspace.topic(target_topic)
@@ -64,6 +65,7 @@ def start_status_stamping(
 def start_telemetry_cleaning(
     records: DataFrame, workspace: Workspace, every: str | None = None
 ) -> StreamingQuery:
+    """Publish each telemetry record under its id, as compact JSON of the schema's fields."""
     messages = normalize_telemetry(of_topic(records, TELEMETRY_TOPIC))
     encoded = encode_keyed_json(messages, "msgid", headers=["seq"])
     topic = workspace.topic(CLEAN_TELEMETRY_TOPIC)
@@ -96,6 +98,7 @@ def start_deduplication(
 def start_document_copy(
     records: DataFrame, workspace: Workspace, every: str | None = None
 ) -> StreamingQuery:
+    """Append each document unchanged to the collection, and quarantine what is no document."""
     outcome = F.when(F.col("is_object"), ROUTED).otherwise(BAD_JSON)
     checked = decode_json(of_topic(records, DOCUMENT_TOPIC)).withColumn("outcome", outcome)
 

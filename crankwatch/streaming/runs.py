@@ -25,6 +25,8 @@ _USER_DAY = ("user_id", "day")
 def start_run_durations(
     messages: DataFrame, workspace: Workspace, every: str | None = None
 ) -> StreamingQuery:
+    """Upsert each run's duration as its closing message arrives. The stream needs no state."""
+
     def store(batch: DataFrame, label: str) -> None:
         store_durations(batch, workspace, label=label)
 
@@ -51,6 +53,7 @@ def start_user_run_totals(
 
 
 def read_user_run_totals(workspace: Workspace) -> DataFrame:
+    """The owners' daily totals, without the days whose runs have all been withdrawn."""
     totals = _totals(workspace).read().where("runs > 0")
     return totals.withColumn("active_ms", F.col("active_ms").try_cast("long"))
 

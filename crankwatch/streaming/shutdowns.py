@@ -31,6 +31,7 @@ _GRACE_MS = 5 * SECOND_MS
 def start_shutdown_matching(
     messages: DataFrame, statuses: DataFrame, workspace: Workspace, every: str | None = None
 ) -> StreamingQuery:
+    """Keep the table of shutdowns up to date from the telemetry and status streams."""
     arrivals = (
         runs(messages)
         .selectExpr("msgid AS id", "rpi", "end_ms AS at_ms")
@@ -41,6 +42,7 @@ def start_shutdown_matching(
 
 
 def read_shutdowns(workspace: Workspace) -> DataFrame:
+    """Each run with its offline report so far; it is ``clean`` if there is one."""
     return _table(workspace).read().drop("span").withColumn("clean", F.isnotnull("offline_ms"))
 
 
@@ -60,7 +62,14 @@ def _match(workspace: Workspace, batch: DataFrame, label: str) -> None:
             waiting_drops = stored_drops.read(before=label, only=_spans(ends, side=1))
             drops = drops.unionByName(waiting_drops).distinct()
         matched = asof_join(
-            ends, drops.drop("span"), "rpi", "end_ms", "offline_ms", "forward", _GRACE_MS, "id"
+            ends,
+            drops.drop("span"),
+            key="rpi",
+            row_time="end_ms",
+            event_time="offline_ms",
+            direction="forward",
+            tolerance=_GRACE_MS,
+            row_id="id",
         )
         run_together(
             workspace.spark,

@@ -49,6 +49,7 @@ def start_silence_alerts(
 
 
 def silence_alerts(workspace: Workspace) -> AppendTable:
+    """The alerts raised so far."""
     schema = "sessionid STRING, heard_ms BIGINT, alert_ms BIGINT, messages BIGINT"
     return workspace.collection("silence_alerts", schema)
 

@@ -325,3 +325,12 @@ def test_remaining_life_is_calibrated_on_held_out_gensets(spark):
         "avg(int(true_hours > remaining_hours))", "avg(int(true_hours > safe_hours))"
     )
     assert tuple(outlived.first()) == pytest.approx((0.5, 0.9), abs=0.03)
+
+
+@pytest.mark.parametrize("levels", [[1.0], [1.0, 2.0, 9.0], [1.0] * 50 + [2.0]])
+def test_fewer_distinct_rows_than_modes_are_their_own_centres(spark, inputs, levels):
+    rows = [{"id": str(n), **dict.fromkeys(FEATURES, level)} for n, level in enumerate(levels)]
+    inputs.add("ml_readings", *rows)
+    _, modes, distances = zip(*rows_of(JOBS["operating_modes"](spark, inputs.path)))
+    assert len(set(modes)) == len(set(levels))
+    assert distances == pytest.approx([0] * len(levels))

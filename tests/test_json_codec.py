@@ -1,6 +1,9 @@
 """The payloads here are made up, and many are corrupt on purpose."""
 
 import json
+import random
+
+from pyspark.sql import functions as F
 
 from crankwatch.operators.json_codec import (
     collections_to_json,
@@ -64,6 +67,41 @@ def test_fields_are_taken_by_exact_name_and_type(spark):
     assert found == [(True, *fields) for fields in expected.values()]
 
 
+def damaged_payloads(count: int) -> list[str]:
+    pick = random.Random(1).choice
+    intact = '{"rpi": "d", "time": 15, "x": [1, {"y": "z"}], "data": [{"id": "a", "v": "1"}, {}], '
+    intact += '"msgid": "m\\n"}'
+    pieces = ["", "", "", *'{}[]",:\\ 0-\t', "null", '"time":', '"data":', "[]", "{}", '""', "},{"]
+    texts = []
+    for _ in range(count):
+        text = intact
+        for _ in range(pick([1, 1, 2, 3])):
+            at = pick(range(len(text) + 1))
+            text = text[:at] + pick(pieces) + text[at + pick([0, 1, 1, 2, 3]) :]
+        texts.append(text)
+    return texts
+
+
+def decoded_by_python(text: str) -> tuple:
+    try:
+        fields = json.loads(text)
+        time, data = fields.get("time"), fields.get("data")
+    except (ValueError, AttributeError):
+        return False, False, None, None
+    is_list = isinstance(data, list) and all(isinstance(entry, dict | None) for entry in data)
+    time = time if isinstance(time, int) else None
+    return True, fields.get("msgid") is not None, time, len(data) if is_list else None
+
+
+def test_randomly_damaged_payloads_decode_as_in_python(spark):
+    texts = damaged_payloads(30_000)
+    columns = ("is_object", F.isnotnull("msgid"), "time", F.array_size("data"))
+    expected = list(map(decoded_by_python, texts))
+    for schema, count in ((TELEMETRY, 4), (KEYED_MESSAGE, 2)):
+        found = decoded(spark, texts, schema, *columns[:count])
+        assert [case for case in zip(texts, found, expected) if case[1] != case[2][:count]] == []
+
+
 def test_an_integer_too_large_for_its_column_is_null(spark):
     texts = ['{"type":32767, "sex":true}', '{"type":32768, "sex":false}', '{"type":1, "sex":1}']
     assert decoded(spark, texts, USER, "type", "sex") == [(32767, True), (None, False), (1, None)]
