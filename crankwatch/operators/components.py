@@ -1,6 +1,6 @@
 """Connected components of a graph in which every node points to at most one other."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crankwatch.operators.lookup import lookup
@@ -24,18 +24,16 @@ def pointer_components(pointers: DataFrame) -> DataFrame:
     paths = materialize(nodes.agg(first_step, F.col("node").alias("least")))
     while True:
         onward = paths.selectExpr("node AS reached", "reached AS further", "least AS ahead")
-        progress = Observation()
         paths = materialize(
-            lookup(paths, onward, "reached")
-            .observe(progress, F.expr("count_if(ahead < least) AS changed"))
-            .selectExpr(
+            lookup(paths, onward, "reached").selectExpr(
                 "node",
                 "reached AS midway",
                 "further AS reached",
                 "least(least, ahead) AS least",
                 "ahead AS component",
+                "ahead < least AS changed",
             )
         )
-        on_cycles = "count(DISTINCT midway) = count(DISTINCT reached)"
-        if not progress.get["changed"] and paths.selectExpr(on_cycles).first()[0]:
+        on_cycles = paths.selectExpr("count(DISTINCT midway) = count(DISTINCT reached)")
+        if paths.where("changed").isEmpty() and on_cycles.first()[0]:
             return paths.select("node", "component")

@@ -1,6 +1,6 @@
 """Handing tables to other systems."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,13 +126,8 @@ def period_close_export(
     }
     run_together(spark, *(partial(workspace.table(name).upsert, tables[name]) for name in tables))
     export_analytic_tables(workspace, period.stop_ms)
-    listings = [
-        decode_records(workspace.topic(name).read(), "id STRING, time BIGINT").select(
-            F.lit(name).alias("topic"), "id", "time"
-        )
-        for name in tables
-    ]
-    return reduce(DataFrame.unionByName, listings)
+    exported = decode_records(workspace.read_topics(*tables), "id STRING, time BIGINT")
+    return exported.select("topic", "id", "time")
 
 
 @job

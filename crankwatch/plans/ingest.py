@@ -80,25 +80,31 @@ GENSET_FEED = Feed(GENSET_TOPIC, "gensets", schemas.GENSET)
 FEEDS = (TELEMETRY_FEED, USER_FEED, GENSET_FEED)
 
 
-def route_messages(records: DataFrame, workspace: Workspace, strict: bool = False) -> DataFrame:
-    """Publish device messages to their own topic under their id, and return every outcome.
+def checked_device_records(records: DataFrame) -> DataFrame:
+    """The records of the device topics, each with its key and outcome."""
+    return validated(of_topic(records, *DEVICE_TOPICS))
+
+
+def route_messages(
+    checked: DataFrame, workspace: Workspace, strict: bool = False, label: str = ""
+) -> None:
+    """Publish materialized `checked_device_records` to their own topics, and quarantine the rest.
 
     With ``strict``, bad JSON fails the job before anything is published.
     """
-    checked = materialize(validated(of_topic(records, *DEVICE_TOPICS)))
     if strict and (bad := checked.where(F.col("outcome") == BAD_JSON).select("seq").first()):
         raise BadPayloadError(f"the payload of record {bad.seq} is not a JSON object")
 
     def publish(topic: str) -> None:
         routed = accepted(of_topic(checked, topic))
-        workspace.topic(topic).append(routed.selectExpr("msgid AS key", "payload AS value", "seq"))
+        records = routed.selectExpr("msgid AS key", "payload AS value", "seq")
+        workspace.topic(topic).append(records, label)
 
     run_together(
         workspace.spark,
         *(partial(publish, topic) for topic in DEVICE_TOPICS),
-        partial(workspace.quarantine("routing").append, refused(checked)),
+        partial(workspace.quarantine("routing").append, refused(checked), label),
     )
-    return checked
 
 
 def upsert_actions(winners: DataFrame, stored: DataFrame) -> DataFrame:
@@ -124,8 +130,8 @@ def broker_route_messages(
     spark: SparkSession, data_dir: str, strict: bool = False, workspace: Workspace | None = None
 ) -> DataFrame:
     """Forward device messages to their topics by message id, and quarantine those without one."""
-    records = read_table(spark, data_dir, "broker_records")
-    checked = route_messages(records, workspace or Workspace(spark), strict)
+    checked = materialize(checked_device_records(read_table(spark, data_dir, "broker_records")))
+    route_messages(checked, workspace or Workspace(spark), strict)
     return checked.selectExpr("seq", "topic", "outcome", "msgid AS msg_key", "payload AS msg_value")
 
 

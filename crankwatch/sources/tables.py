@@ -12,6 +12,8 @@ from crankwatch.operators.keyed import latest_by_key, upsert
 from crankwatch.periods import DAY_MS, Period
 from crankwatch.sources.commits import COMMIT_NO, CommitFolder
 
+_SEEDED = "_SEEDED"
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -73,6 +75,8 @@ class KeyedTable:
         """Merge rows that have unique, non-null keys."""
         if self.max_changes and len(self.commits.current()) > self.max_changes:
             return self.compact(rows, label)
+        if self.seed is not None and not self._was_seeded():
+            self.commits.folder.mark(_SEEDED)
         self.commits.write(rows, label)
         return self
 
@@ -98,9 +102,12 @@ class KeyedTable:
             return rows.join(only.distinct(), only.columns, "left_semi").select(*rows.columns)
 
         changes = self.commits.current(before)
-        on_seed = self.seed is not None and not any(commit.is_full for commit in changes)
+        has_full_copy = any(commit.is_full for commit in changes)
+        on_seed = self.seed is not None and not has_full_copy
         if on_seed:
             base = self.seed
+        elif not has_full_copy and self._was_seeded():
+            raise ValueError(f"{self.commits.folder.path} holds only changes; give it its seed")
         else:
             base, changes = self.commits.read(changes[:1]).drop(COMMIT_NO), changes[1:]
         if not changes:
@@ -112,6 +119,9 @@ class KeyedTable:
         version = None if on_seed else self.version
         return upsert(wanted(base), updates.drop(COMMIT_NO), self.key, version)
 
+    def _was_seeded(self) -> bool:
+        return bool(self.commits.folder.find(_SEEDED))
+
 
 @dataclass(frozen=True)
 class DailyTable:

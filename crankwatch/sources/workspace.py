@@ -2,8 +2,10 @@
 
 import uuid
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crankwatch.sources.commits import CommitFolder
 from crankwatch.sources.external import Broker, BrokerTopic, Database, DatabaseTable
@@ -64,6 +66,11 @@ class Workspace:
             return BrokerTopic(self.spark, self.broker, name)
         return AppendTable(self._commits(f"topics/{name}"))
 
+    def read_topics(self, *names: str) -> DataFrame:
+        """The records of several topics, each with the name of its ``topic``."""
+        topics = [self.topic(name).read().withColumn("topic", F.lit(name)) for name in names]
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), topics)
+
     def collection(self, name: str, schema: str | None = None) -> AppendTable:
         """Rows that are only ever appended. With ``schema`` it can be read while still empty."""
         return AppendTable(self._commits(f"collections/{name}", schema))

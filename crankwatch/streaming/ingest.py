@@ -1,4 +1,4 @@
-"""Keeping the stored tables up to date from their topics."""
+"""Routing device messages as they arrive, and keeping the stored tables up to date."""
 
 from functools import partial, reduce
 
@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crankwatch.facts.records import of_topic
-from crankwatch.plans.ingest import FEEDS
+from crankwatch.facts.records import DEVICE_TOPICS, of_topic
+from crankwatch.plans.ingest import FEEDS, checked_device_records, route_messages
 from crankwatch.registry import job
 from crankwatch.sources.fanout import cached, run_together
 from crankwatch.sources.inputs import stream_table
@@ -15,6 +15,18 @@ from crankwatch.sources.workspace import Workspace
 from crankwatch.streaming.runner import start_stream
 
 
+def start_routing(
+    records: DataFrame, workspace: Workspace, every: str | None = None, strict: bool = False
+) -> StreamingQuery:
+    """Forward device messages to their topics by message id, and quarantine those without one."""
+
+    def route(batch: DataFrame, label: str) -> None:
+        with cached(batch):
+            route_messages(batch, workspace, strict, label)
+
+    return start_stream(checked_device_records(records), route, workspace, "routing", every)
+
+
 def start_ingest(
     records: DataFrame, data_dir: str, workspace: Workspace, every: str | None = None
 ) -> StreamingQuery:
@@ -30,6 +42,17 @@ def start_ingest(
     return start_stream(fed, load, workspace, "ingest", every)
 
 
+@job
+def broker_route_stream(
+    spark: SparkSession, data_dir: str, strict: bool = False, workspace: Workspace | None = None
+) -> DataFrame:
+    """Route device messages as they arrive, each once across restarts, and list the topics."""
+    workspace = workspace or Workspace(spark)
+    records = stream_table(spark, data_dir, "broker_records")
+    start_routing(records, workspace, strict=strict).awaitTermination()
+    return workspace.read_topics(*DEVICE_TOPICS).select("topic", "seq", "key", "value")
+
+
 @job
 def topic_ingest_to_tables(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None

@@ -105,9 +105,6 @@ def monitor_service_run(
     config = ServiceConfig.load(config_file)
     workspace = workspace or Workspace(spark, None, config.broker, config.database)
     run_service(data_dir, workspace, config, batch_runs=1, clock_ms=clock_ms)
-    stamped, durations = (
-        workspace.topic(name).read().selectExpr("key AS msg_key").withColumn("topic", F.lit(name))
-        for name in (config.stamped_status_topic, config.durations_topic)
-    )
-    published = stamped.unionByName(durations).fillna("")
-    return published.groupBy("topic", "msg_key").agg(F.count("*").alias("records"))
+    published = workspace.read_topics(config.stamped_status_topic, config.durations_topic)
+    keys = published.selectExpr("topic", "coalesce(key, '') AS msg_key")
+    return keys.groupBy("topic", "msg_key").agg(F.count("*").alias("records"))

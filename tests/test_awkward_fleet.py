@@ -11,6 +11,7 @@ JOBS = all_jobs()
 
 # Each stream, and the tables that reach it a part at a time.
 STREAMED_TABLES = {
+    "broker_route_stream": ("broker_records",),
     "telemetry_clean_stream": ("broker_records",),
     "document_sink_copy": ("broker_records",),
     "topic_ingest_to_tables": ("broker_records",),

@@ -29,6 +29,12 @@ def test_the_last_write_of_a_key_replaces_its_whole_row(frame, reopen):
     assert rows_of(reopen().table("t").read()) == [("a", None), ("b", 3), ("c", 4), ("d", 2)]
 
 
+def test_changes_alone_are_never_taken_for_the_whole_table(frame, reopen):
+    reopen().table("t", seed=frame(("a", 1))).upsert(frame(("b", 2)))
+    with pytest.raises(ValueError, match="seed"):
+        reopen().table("t").compact()
+
+
 def test_with_a_version_an_older_row_never_wins(frame, reopen):
     table = reopen().table("t", seed=frame(("a", None), ("b", None)), version="time")
     table.upsert(frame(("a", 5))).upsert(frame(("a", 4), ("b", 4))).compact()
