@@ -6,8 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A cast alone is too lenient: it also takes tabs, "1d", "0x1p3", "NaN" and "Infinity".
-_NOT_OF_AN_INTEGER = "[^0-9+ -]"
-_NOT_OF_A_DECIMAL = "[^0-9eE+. -]"
+# The digits are spelt out because Java tests a class without ranges by one table lookup.
+_NOT_OF_AN_INTEGER = "[^-+ 0123456789]"
+_NOT_OF_A_DECIMAL = "[^-+ 0123456789.eE]"
 
 
 def integer(text: Column) -> Column:

@@ -202,7 +202,7 @@ class OrderedGroups:
         return [*self.keys, _SLICE] if self.slices else [*self.keys]
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_SLICE, self.slices.number) if self.slices else rows
+        return self.slices.numbered(rows, _SLICE) if self.slices else rows
 
 
 def _column(value: Column | str) -> Column:

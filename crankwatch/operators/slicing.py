@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crankwatch.functions.evaluation import once
 from crankwatch.session import parallelism
 
 MIN_SLICE_ROWS_SETTING = "spark.crankwatch.minSliceRows"
@@ -25,10 +26,23 @@ _SAMPLES_PER_SLICE = 20
 
 @dataclass(frozen=True)
 class Slices:
-    """``number`` never falls along a group's order. It is 0 wherever ``is_split`` is false."""
+    """Where the oversized groups are cut.
+
+    ``levels`` holds the cuts as a binary search tree, one array for each of its levels.
+    """
 
-    number: Column
     is_split: Column
+    position: Column
+    levels: Sequence[Column]
+
+    def numbered(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a slice number that never falls along a group's order, and is 0 in an uncut group."""
+        position = once(F.when(self.is_split, self.position))
+        rows = rows.withColumn("_position", position).withColumn(name, F.lit(0))
+        for cuts in self.levels:
+            is_beyond = F.when(F.get(cuts, name) < F.col("_position"), 1).otherwise(0)
+            rows = rows.withColumn(name, F.shiftleft(name, 1).bitwiseOR(is_beyond))
+        return rows.drop("_position")
 
 
 def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices | None:
@@ -56,23 +70,19 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
     in_group = Window.partitionBy("cut._group").orderBy("cut")
     has_slice_after = F.lead("cut", stride).over(in_group).isNotNull()
     is_cut = (F.row_number().over(in_group) % stride == 0) & has_slice_after
-    chosen = sample.withColumn("is_cut", is_cut).where("is_cut")
+    chosen = sample.withColumn("is_cut", is_cut).where("is_cut").orderBy("cut")
     found = chosen.select("cut._group", F.to_json("cut")).collect()
     if not found:
         return None
 
     groups, texts = zip(*found)
     cut_list = T.ArrayType(sample.schema["cut"].dataType)
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), cut_list))
+    levels = [F.from_json(F.lit(f"[{','.join(level)}]"), cut_list) for level in _tree_levels(texts)]
     is_split = F.expr(f"{group} IN ({', '.join(f'{value}L' for value in sorted(set(groups)))})")
-    return Slices(F.when(is_split, _cuts_before(position, cuts, len(texts))).otherwise(0), is_split)
-
-
-def _cuts_before(position: Column, cuts: Column, count: int) -> Column:
-    """How many of the sorted cuts lie before a position, by binary search."""
-    steps = F.lit([2**bit for bit in reversed(range(count.bit_length()))])
+    return Slices(is_split, position, levels)
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) < position, passed + step).otherwise(passed)
 
-    return F.aggregate(steps, F.lit(0), advance)
+def _tree_levels(ordered: Sequence[str]) -> list[Sequence[str]]:
+    """The middle item, then the middles of both halves, and so on."""
+    steps = [2**bit for bit in reversed(range(len(ordered).bit_length()))]
+    return [ordered[step - 1 :: 2 * step] for step in steps]

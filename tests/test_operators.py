@@ -40,7 +40,7 @@ def test_a_huge_group_is_cut_evenly_even_at_one_instant(spark):
     key = "IF(id % 3 = 0, -1, id div 50) AS key"
     rows = spark.range(600_000).selectExpr(key, "0 AS time", "id")
     slices = plan_slices(rows, ["key"], ["time", "id"])
-    sizes = rows.groupBy("key", slices.number, slices.is_split.alias("split")).count()
+    sizes = slices.numbered(rows, "n").groupBy("key", "n", slices.is_split.alias("split")).count()
     assert sizes.agg(F.max("count")).first()[0] < 100_000
     assert rows_of(sizes.where("split").select("key").distinct()) == [(-1,)]
     assert plan_slices(rows.where("key >= 0"), ["key"], ["time", "id"]) is None
