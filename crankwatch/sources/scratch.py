@@ -37,10 +37,10 @@ class ScratchFolder(Folder):
         system.mkdirs(path)
         system.deleteOnExit(path)
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """Write rows into the folder and return them as read back."""
         path = (self / "rows").path
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=compression)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def discard(self) -> None:
