@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from crankwatch.llm.ragged import WordMemo, cut_words, flat_bytes
+from crankwatch.llm.ragged import WordMemo, binaries, cut_words, flat_bytes
 
 _IS_BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?\n"))
@@ -57,21 +57,35 @@ class SentenceRanker:
         self.score = score
         self.word_scores = WordMemo(lambda words: pa.array(self._best_spellings(words)[1]))
 
+    def top_scores(self, texts: pa.Array) -> np.ndarray:
+        """The score of each text's highest sentence, or minus infinity for an empty text."""
+        words, offsets = cut_into_words(texts)
+        scores, has_words = np.full(len(texts), -np.inf), np.diff(offsets) > 0
+        starts = offsets[:-1][has_words]
+        scores[has_words] = np.maximum.reduceat(self.word_scores(words).to_numpy(), starts)
+        return scores
+
     def highest(self, texts: pa.Array, count: int) -> pa.Table:
-        """Up to ``count`` sentences of each text: its ``row``, their ``place``, ``score`` and ``word``."""
+        """Each text's ``row`` with its highest ``sentence``s, their ``place`` and worst ``word``."""
         words, offsets = cut_into_words(texts)
         scores = self.word_scores(words).to_numpy()
         data, cuts = flat_bytes(words)
         opens = np.append((data[cuts[:-1]] == ord("\n")) | _ENDS_SENTENCE[data[cuts[:-1] - 1]], True)
         opens[offsets] = True
-        worst = _greatest_of_runs(scores, np.flatnonzero(opens))
+        bounds = np.flatnonzero(opens)
+        worst = _greatest_of_runs(scores, bounds)
         rows = np.searchsorted(offsets, worst, side="right") - 1
-        worst = worst[np.lexsort((-scores[worst], rows))]
         places = np.arange(len(rows)) - np.searchsorted(rows, rows)
-        chosen = places < count
+        chosen = np.lexsort((-scores[worst], rows))[places < count]
         spelled, _ = self._best_spellings(words.take(worst[chosen]))
-        columns = {"row": rows[chosen], "place": places[chosen], "score": scores[worst[chosen]]}
-        return pa.table({**columns, "word": pa.array(spelled, pa.string())})
+        return pa.table(
+            {
+                "row": rows[chosen],
+                "place": places[places < count] + 1,
+                "sentence": binaries(data, cuts[bounds]).take(chosen),
+                "word": pa.array(spelled, pa.string()),
+            }
+        )
 
     def _best_spellings(self, words: pa.Array) -> tuple[list[str], np.ndarray]:
         strings, owners = spellings(words)

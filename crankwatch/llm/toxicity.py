@@ -4,9 +4,10 @@ A sentence is as toxic as its worst word, and a text as its worst sentence, so a
 diluted by a long text. The kernel compares words by gapped subsequences, so a known insult is also
 recognised with a new ending or with characters inserted.
 
-The machine is trained on labelled sentences. Labels may also be given for whole documents. Every
-sentence of a clean one is then clean, and the toxic sentences of a toxic one are found as in
-multiple-instance learning (Andrews et al., 2002): they are those that the last model ranks highest.
+The machine is trained on labelled sentences, each stood for by its worst word, as in
+multiple-instance learning (Andrews et al., 2002). Where a whole document is labelled, the few
+sentences that the last model ranks highest take its label: in a toxic document they hold the
+insults, and in a clean one the words most easily mistaken for them.
 """
 
 from collections.abc import Callable, Iterator
@@ -31,10 +32,9 @@ THRESHOLD = 0.5
 
 _SENTENCES_PER_TEXT = 5
 _PASSES = 3
-_COST = 10.0
-# A sentence of a toxic text is taken as toxic if it outranks the worst of this share of clean texts.
-_CLEAN_SHARE = 0.99
-_STEEPNESS = 3.0
+_COST = 2.0
+_DISGUISED_SHARE = 0.3
+_STEEPNESS = 1.5
 _SUBSTRINGS = SubsequenceKernel(length=5, max_gaps=0)
 
 Scorer = Callable[[list[str]], np.ndarray]
@@ -81,14 +81,13 @@ def train_toxicity(
     labelled = texts.join(F.broadcast(chosen), "doc_id").repartition(parallelism(spark), "text")
     model = ToxicityModel(kernel, [], [], -1.0)
     with staged(spark, labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))) as sample:
-        make_scorer, clean_words = _first_scorer(sample), None
+        make_scorer, passes = _first_scorer(sample), []
         for _ in range(_PASSES):
-            sentences = _highest_sentences(sample, make_scorer)
-            if sentences.toxic.nunique() < 2:
+            passes.append(_worst_words(sample, make_scorer))
+            counts = pd.concat(passes).groupby("word").max()
+            if not counts.any().all():
                 break
-            found = sentences.word[~sentences.toxic].value_counts()
-            clean_words = found if clean_words is None else found.add(clean_words, fill_value=0)
-            model = _fit(kernel, landmarks, _toxic_words(sentences), clean_words)
+            model = _fit(kernel, landmarks, counts)
             make_scorer = model.scorer
     return model
 
@@ -104,9 +103,7 @@ def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
         ranker = SentenceRanker(model.scorer())
 
         def score(texts: pa.Array) -> pa.Array:
-            worst, scores = ranker.highest(texts, 1), np.zeros(len(texts))
-            scores[worst["row"]] = (1 + np.tanh(_STEEPNESS / 2 * worst["score"].to_numpy())) / 2
-            return pa.array(scores)
+            return pa.array((1 + np.tanh(_STEEPNESS * ranker.top_scores(texts))) / 2)
 
         return (by_slices(score, texts) for texts in batches)
 
@@ -146,7 +143,12 @@ def _first_scorer(sample: DataFrame) -> Callable[[], Scorer]:
     return make_scorer
 
 
-def _highest_sentences(sample: DataFrame, make_scorer: Callable[[], Scorer]) -> pd.DataFrame:
+def _worst_words(sample: DataFrame, make_scorer: Callable[[], Scorer]) -> pd.DataFrame:
+    """Each ``word`` that stands for a text's highest sentences, with their weight in each class.
+
+    The lower a sentence ranks in a toxic text, the less its label is trusted.
+    """
+
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranker = SentenceRanker(make_scorer())
         for batch in batches:
@@ -155,25 +157,35 @@ def _highest_sentences(sample: DataFrame, make_scorer: Callable[[], Scorer]) ->
                 labelled = found.append_column("toxic", batch["toxic"][part].take(found["row"]))
                 yield from labelled.drop_columns("row").to_batches()
 
-    schema = "place long, score double, word string, toxic boolean"
-    return sample.mapInArrow(rank, schema).toArrow().to_pandas()
-
+    # A sentence that near copies share counts once, or its harmless words would look like insults.
+    sentences = (
+        sample.mapInArrow(rank, "place long, sentence binary, word string, toxic boolean")
+        .groupBy(F.xxhash64("sentence"), "word", "toxic")
+        .agg(F.min("place").alias("place"))
+    )
+    weights = sentences.groupBy("word").agg(
+        F.expr("sum(int(toxic) / place) AS toxic"), F.expr("count_if(NOT toxic) AS clean")
+    )
+    # Rounding hides the order in which Spark happened to add the fractions.
+    return weights.toArrow().to_pandas().round(6)
 
-def _toxic_words(sentences: pd.DataFrame) -> pd.Series:
-    """How many toxic sentences each word stands for."""
-    is_worst = sentences.place == 0
-    bar = sentences.score[is_worst & ~sentences.toxic].quantile(_CLEAN_SHARE)
-    return sentences.word[sentences.toxic & (is_worst | (sentences.score > bar))].value_counts()
 
+def _fit(kernel: SubsequenceKernel, count: int, words: pd.DataFrame) -> ToxicityModel:
+    """Fit `_worst_words`. Those that lean most clearly to either class are the landmarks.
 
-def _fit(kernel: SubsequenceKernel, count: int, toxic: pd.Series, clean: pd.Series) -> ToxicityModel:
-    """Fit words by their counts of sentences. The most frequent of each class are the landmarks."""
-    toxic, clean = (
-        words.sort_index().sort_values(ascending=False, kind="stable") for words in (toxic, clean)
-    )
-    landmarks = list(dict.fromkeys([*toxic.index[: count // 2], *clean.index]))[:count]
-    signs = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
-    costs = _COST * np.sqrt(np.r_[toxic, clean])
-    words = [*toxic.index, *clean.index]
-    coefficients, bias = fit_nystrom_svm(kernel, landmarks, words, signs, costs)
+    Each toxic landmark is also shown with a character inserted at each place, which makes the
+    machine rely on the subsequences that survive such a disguise.
+    """
+    lean = (words.toxic - words.clean).sort_values(kind="stable")
+    insults = lean[lean > 0][::-1][: count // 2]
+    landmarks = list(dict.fromkeys([*insults.index, *lean.index]))[:count]
+    disguised = {
+        f"{word[:at]}_{word[at:]}": _DISGUISED_SHARE * max(times - 1, 0) / len(word)
+        for word, times in insults.items()
+        for at in range(1, len(word))
+    }
+    weights = pd.Series([*words.toxic, *-words.clean, *disguised.values()])
+    weights = weights.set_axis([*words.index, *words.index, *disguised]).loc[lambda each: each != 0]
+    signs, costs = np.sign(weights.to_numpy()), _COST * weights.abs().to_numpy()
+    coefficients, bias = fit_nystrom_svm(kernel, landmarks, list(weights.index), signs, costs)
     return ToxicityModel(kernel, landmarks, coefficients.tolist(), bias)
