@@ -7,6 +7,8 @@ that shelf, and gets one parcel of ids back. A word is thus asked for once per b
 frequent it is, and the texts are shuffled once, compressed.
 """
 
+import base64
+import json
 import math
 import zlib
 from collections.abc import Iterator
@@ -38,7 +40,6 @@ BLOCK_BYTES = 16 * 2**20
 MAX_WORD_CHARACTERS = 256
 
 _ROW_OVERHEAD_BYTES = 64
-_IDS_AT_ONCE = 2**20
 # UTF-8 never uses this byte.
 _BETWEEN_WORDS = b"\xff"
 
@@ -102,22 +103,12 @@ def decode_pieces(ids: Column | str, model: PieceModel) -> Column:
     Control ids give nothing, a null or unlisted id counts as the unknown one, and bytes that are
     not UTF-8 become the replacement character.
     """
-    surfaces, unknown_id = pa.array(model.surfaces), model.unknown_id
-    added = " " if model.leading_space else ""
-
-    @F.arrow_udf("string")
-    def decode_lists(lists: pa.Array) -> pa.Array:
-        texts = []
-        lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-        for part in slices(offsets_of(lengths), _IDS_AT_ONCE):
-            flat = lists[part].flatten().fill_null(unknown_id).to_numpy()
-            listed = np.where((flat >= 0) & (flat < len(surfaces)), flat, unknown_id)
-            data, offsets = flat_bytes(surfaces.take(listed))
-            for one in binaries(data, offsets[offsets_of(lengths[part])]):
-                texts.append(one.as_py().decode(errors="replace").removeprefix(added))
-        return pa.array(texts, pa.string())
-
-    return decode_lists(ids)
+    spelled = json.dumps([base64.b64encode(surface).decode() for surface in model.surfaces])
+    surfaces = F.from_json(F.lit(spelled), "array<binary>").cast("array<string>")
+    unknown = F.lit(model.surfaces[model.unknown_id].decode())
+    pieces = F.transform(ids, lambda piece_id: F.coalesce(F.get(surfaces, piece_id), unknown))
+    text = text_or_empty(F.make_valid_utf8(F.array_join(pieces, "")))
+    return F.regexp_replace(text, r"\A ", "") if model.leading_space else text
 
 
 def _grouped_anew(rows: DataFrame, key: str) -> GroupedData:
