@@ -16,6 +16,12 @@ _STRICT = {
     "columnNameOfCorruptRecord": "_error",
 }
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+")'
+_INEXACT_NUMBER = r"-?[0-9]++[.eE][-+0-9eE]++|-0"
+_MAY_HOLD_INEXACT_NUMBER = rf"[:,\[]\s*+(?:{_INEXACT_NUMBER})"
+_UP_TO_INEXACT_NUMBER = (
+    rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^-"0-9]++|(?!{_INEXACT_NUMBER})[-0-9]++)*+)'
+    rf"(?<number>{_INEXACT_NUMBER})"
+)
 
 
 def decode_json(
@@ -25,7 +31,8 @@ def decode_json(
 
     ``is_object`` tells whether the text is, as a whole, one valid JSON object; if it is not, all
     fields are null. Names match exactly and the last of a repeated name counts. A missing or
-    mistyped field is null, except that a text field takes any value as its JSON text.
+    mistyped field is null, except that a text field takes any value as its JSON text, in which
+    numbers keep their spelling.
 
     A clean payload is parsed once. Spark reports bad syntax and a mistyped field alike, so the
     few payloads with an error are parsed again with all fields as text, where only syntax can fail.
@@ -35,51 +42,83 @@ def decode_json(
     text = F.col(source).cast("string")
     typed, retry = F.col("_typed"), F.col("_retry")
 
-    parsed = rows.withColumn("_typed", once(_parse_sealed(text, fields)))
+    parsed = rows.withColumn("_seal", F.concat(F.lit("<"), F.xxhash64(text), F.lit(">")))
+    parsed = parsed.withColumn("_typed", once(_parse_sealed(text, fields)))
+    if fields:
+        parsed = parsed.withColumn("_spelt", once(_with_numbers_as_spelt(text, fields)))
     if fields == as_text:
-        is_object = _is_whole_object(typed, text)
+        is_object = _is_whole_object(typed)
     else:
         failed = typed["_error"].isNotNull()
         parsed = parsed.withColumn("_retry", once(F.when(failed, _parse_sealed(text, as_text))))
-        is_object = _is_whole_object(typed, text) | _is_whole_object(retry, text)
+        is_object = _is_whole_object(typed) | _is_whole_object(retry)
 
     values = {
         field.name: F.when(F.col("is_object"), _field_value(field, typed, retry))
         for field in fields
     }
-    return parsed.withColumn("is_object", is_object).withColumns(values).drop("_typed", "_retry")
+    decoded = parsed.withColumn("is_object", is_object).withColumns(values)
+    return decoded.drop("_seal", "_typed", "_spelt", "_retry")
 
 
 def _parse_sealed(text: Column, fields: Sequence[T.StructField]) -> Column:
-    """Parse the text as the first item of a list whose second item is a seal.
+    """Parse the text as the middle item of a list whose other two are seals.
 
-    Spark stops reading after the first value and would accept ``{} junk``. The seal is only
-    reached if nothing follows the object, and as the text's own hash it cannot be forged.
+    Spark stops reading after the first value and would accept ``{} junk``. Both seals end up in
+    one list of three only if the text is one whole value; as its own hash they cannot be forged.
     """
     item = T.StructType([*fields, T.StructField("_seal", T.StringType())])
     envelope = T.StructType().add("items", T.ArrayType(item)).add("_error", T.StringType())
-    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), _seal(text), F.lit('"}]}'))
+    seal = F.concat(F.lit('{"_seal":"'), F.col("_seal"), F.lit('"}'))
+    sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
     return F.from_json(sealed, envelope, _STRICT)
 
 
-def _seal(text: Column) -> Column:
-    return F.xxhash64(text).cast("string")
+def _is_whole_object(envelope: Column) -> Column:
+    items = envelope["items"]
+    first, last = (F.get(items, index)["_seal"].eqNullSafe(F.col("_seal")) for index in (0, 2))
+    is_alone = first & last & (F.size(items) == 3)
+    return envelope["_error"].isNull() & _object_in(envelope).isNotNull() & is_alone
 
 
-def _is_whole_object(envelope: Column, text: Column) -> Column:
-    items = envelope["items"]
-    sealed = F.get(items, 1)["_seal"].eqNullSafe(_seal(text))
-    return envelope["_error"].isNull() & F.get(items, 0).isNotNull() & sealed
+def _object_in(envelope: Column) -> Column:
+    return F.get(envelope["items"], 1)
+
+
+def _with_numbers_as_spelt(text: Column, fields: Sequence[T.StructField]) -> Column:
+    """Parse again if the text may hold a number that Spark would respell, such as ``47.50``.
+
+    Each is hidden in a string between two seals, which are then taken out of the parsed values.
+    """
+    seal = F.col("_seal")
+    hiding = F.concat(F.lit('$1"'), seal, F.lit("${number}"), seal, F.lit('"'))
+    hidden = F.regexp_replace(text, F.lit(_UP_TO_INEXACT_NUMBER), hiding)
+
+    def unsealed(value: Column, kind: T.DataType) -> Column:
+        if isinstance(kind, T.StringType):
+            for mark in (F.concat(F.lit('"'), seal), F.concat(seal, F.lit('"')), seal):
+                value = F.replace(value, mark)
+        elif isinstance(kind, T.ArrayType):
+            return F.transform(value, lambda item: unsealed(item, kind.elementType))
+        elif isinstance(kind, T.MapType):
+            return F.transform_values(value, lambda _, item: unsealed(item, kind.valueType))
+        elif isinstance(kind, T.StructType):
+            parts = [unsealed(value[each.name], each.dataType).alias(each.name) for each in kind]
+            return F.when(value.isNotNull(), F.struct(*parts))
+        return value
+
+    items = unsealed(_parse_sealed(hidden, fields)["items"], T.ArrayType(T.StructType(fields)))
+    return F.when(text.rlike(_MAY_HOLD_INEXACT_NUMBER), F.get(items, 1))
 
 
 def _field_value(field: T.StructField, typed: Column, retry: Column) -> Column:
-    value = F.get(typed["items"], 0)[field.name]
+    value = F.coalesce(F.col("_spelt")[field.name], _object_in(typed)[field.name])
     if isinstance(field.dataType, T.StringType):
         return value
     if field.dataType == ENTRIES:
         value = without_repeated_keys(value)
     # Spark falls back on an earlier value of a repeated name if the last one is mistyped.
-    last_text = F.concat(F.lit("["), F.get(retry["items"], 0)[field.name], F.lit("]"))
+    last_text = F.concat(F.lit("["), _object_in(retry)[field.name], F.lit("]"))
     last_fits = F.get(F.from_json(last_text, T.ArrayType(field.dataType)), 0).isNotNull()
     return F.when(retry.isNull() | last_fits, value)
 

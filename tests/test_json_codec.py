@@ -28,7 +28,13 @@ NOT_OBJECTS = [
     '{"msgid": "a"}{"msgid": "b"}',
     '{"msgid": "a"},{"msgid": "b"}',
     '{"msgid": "a"},{"_seal": "0"}]}',
+    '{"msgid":"x"}],"items":[{"msgid":"y"}',
+    '{}],"items":[{},{"msgid":"y"}',
+    '],"items":[{"msgid":"y"}',
+    '{"msgid":"x"},{}],"other":[1',
     '{"msgid": "a",}',
+    '{"msgid": 1.}',
+    '{1.5: 2, "msgid": 1.5}',
     "{'msgid': 'a'}",
     '{"msgid": "a", "time": NaN}',
     '{"msgid": "a", "time": 01}',
@@ -67,6 +73,14 @@ def test_fields_are_taken_by_exact_name_and_type(spark):
     assert found == [(True, *fields) for fields in expected.values()]
 
 
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    spellings = ["47.50", "12345678.5", "1e400", "-0", "-1.0E+2", '[1.10,{"a\\"":"2.50, 1.0"},7]']
+    texts = [f'{{"msgid": {one}, "time": -12, "data": [{{"v":{one}}}]}}' for one in spellings]
+    found = decoded(spark, texts, TELEMETRY, "msgid", "time", F.col("data")[0]["v"])
+    assert found == [(one, -12, one) for one in spellings]
+    assert decoded(spark, ['{"time": -0}', '{"time": 1.0}'], TELEMETRY, "time") == [(0,), (None,)]
+
+
 def damaged_payloads(count: int) -> list[str]:
     pick = random.Random(1).choice
     intact = '{"rpi": "d", "time": 15, "x": [1, {"y": "z"}], "data": [{"id": "a", "v": "1"}, {}], '
