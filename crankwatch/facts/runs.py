@@ -49,16 +49,22 @@ def reported_times(messages: DataFrame) -> DataFrame:
     """
 
     def times(metric: str) -> Column:
-        found = F.filter("data", lambda entry: entry["id"] == metric)
-        return F.transform(found, lambda entry: integer(entry["v"]))
+        of_metric = F.filter("data", lambda entry: entry["id"] == metric)
+        return F.transform(of_metric, lambda entry: integer(entry["v"]))
 
-    both = F.struct(times(RUN_BEGIN).alias("begins"), times(RUN_END).alias("ends"))
+    found = F.struct(
+        times(RUN_BEGIN).alias("begins"),
+        times(RUN_END).alias("ends"),
+        F.array_position(entry_ids("data"), RUN_END).alias("_first_end"),
+    )
+    # Lambdas would take the scan out of generated code, so they see only messages with an end.
     return (
-        messages.where(F.array_contains(entry_ids("data"), RUN_END))
-        .withColumn("_times", once(both))
+        messages.select("*", F.posexplode("data").alias("_place", "_entry"))
+        .where(F.col("_entry")["id"] == RUN_END)
+        .withColumn("_times", once(found))
         .select("*", "_times.*")
-        .where("size(begins) > 0")
-        .drop("data", "_times")
+        .where("size(begins) > 0 AND _place + 1 = _first_end")
+        .drop("data", "_place", "_entry", "_times", "_first_end")
     )
 
 

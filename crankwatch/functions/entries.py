@@ -1,24 +1,12 @@
-"""Access to a message's ``data``: a list of ``{id, v}`` maps, one for each measurement.
-
-A lambda anywhere in a projection takes it out of whole-stage code generation, and Spark then
-copies every message's nested data out of the Parquet batch. The lookups here avoid lambdas,
-which makes a scan of the telemetry two to three times faster.
-"""
+"""Access to a message's ``data``: a list of ``{id, v}`` maps, one for each measurement."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_USUAL_ENTRIES = 8
-
 
 def entry_ids(data: str) -> Column:
-    """The id at each position of the list, possibly followed by nulls.
-
-    Lists of the usual length are read position by position, and longer ones by a conversion.
-    """
-    by_position = ", ".join(f"get({data}, {index})['id']" for index in range(_USUAL_ENTRIES))
-    converted = f"CAST(to_variant_object({data}) AS ARRAY<STRUCT<id: STRING>>).id"
-    return F.expr(f"IF(size({data}) <= {_USUAL_ENTRIES}, array({by_position}), {converted})")
+    """The id at each position of the list."""
+    return F.transform(data, lambda entry: entry["id"])
 
 
 def first_text(data: str, ids: str, metric: str) -> Column:
