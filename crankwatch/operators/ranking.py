@@ -1,5 +1,6 @@
 """Exact ranks, row numbers and percentiles that never sort a large input in one task."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,11 +26,16 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column], count: int, name: str) -> DataFrame:
-    """The first ``count`` rows of an order, numbered from 1."""
-    # One heap per core and not per input split keeps the final merge small on a large input.
-    per_core = rows.coalesce(parallelism(rows.sparkSession))
-    number = F.row_number().over(Window.orderBy(*order))
-    return per_core.orderBy(*order).limit(count).withColumn(name, number)
+    """The first ``count`` rows of an order, numbered from 1.
+
+    Each input split keeps its own first rows, and these are merged in two levels, so that no task
+    gets those of all splits.
+    """
+    place_in_split = F.monotonically_increasing_id() % 2**33
+    placed = rows.sortWithinPartitions(*order).withColumn(name, place_in_split)
+    mergers = math.isqrt(parallelism(rows.sparkSession))
+    merged = placed.where(F.col(name) < count).repartition(mergers).orderBy(*order).limit(count)
+    return merged.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
 def first_per_group(
