@@ -125,13 +125,21 @@ def device_clock_offsets(
 ) -> DataFrame:
     """Estimate how far each device's clock is ahead of the store's, day by day, to have it reset.
 
-    Transit only ever makes a clock look slow, and single messages carry wild times, so the estimate
-    is the upper quartile of device time less storage time.
+    A message's lead is its device time less its storage time. Single messages carry wild times, so
+    ``offset_ms`` is the upper quartile of the leads. Late delivery also makes a clock look slow, so
+    one is "behind" only if even its greatest lead says so; if the two disagree it is "unknown".
     """
     messages = read_table(spark, data_dir, "messenger").dropna(subset=["rpi", "time"])
     day, lead = utc_day("stored_ms").alias("day"), F.try_subtract("time", "stored_ms").alias("lead")
     leads = materialize(messages.groupBy("rpi", day, lead).count())
-    offset = F.col("offset_ms")
-    verdict = F.when(offset > tolerance_ms, "ahead").when(offset < -tolerance_ms, "behind")
+    evidence = leads.groupBy("rpi", "day").agg(
+        F.max("lead").alias("greatest_lead_ms"), F.sum("count").alias("messages")
+    )
+    verdict = (
+        F.when(F.col("offset_ms") > tolerance_ms, "ahead")
+        .when(F.col("offset_ms") >= -tolerance_ms, "ok")
+        .when(F.col("greatest_lead_ms") < -tolerance_ms, "behind")
+        .otherwise("unknown")
+    )
     offsets = exact_percentiles(leads, ["rpi", "day"], "lead", {"offset_ms": 75})
-    return offsets.withColumn("verdict", verdict.otherwise("ok"))
+    return offsets.join(evidence, ["rpi", "day"]).withColumn("verdict", verdict)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crankwatch.facts.fleet import with_model
+from crankwatch.facts.fleet import UNKNOWN, with_device, with_model
 from crankwatch.facts.readings import with_metrics
 from crankwatch.facts.sessions import (
     MAX_PAUSE_MS,
@@ -58,9 +58,10 @@ def start_reliability(spark: SparkSession, data_dir: str, deadline_s: float = 30
 def load_duration_curve(
     spark: SparkSession, data_dir: str, max_pause_ms: int = MAX_PAUSE_MS
 ) -> DataFrame:
-    """Hours that each model runs at or above every whole level of power, to check its sizing.
+    """Hours that each model and rating runs at or above every level of power, to check sizing.
 
-    A power reading holds until the session's next one, unless that is more than a pause away.
+    Levels are whole numbers, and an unknown model or rating is -1. A power reading holds until
+    the session's next one, unless that is more than a pause away.
     """
     messages = read_table(spark, data_dir, "messenger")
     level = F.col("value") - F.pmod("value", F.lit(1.0))
@@ -70,15 +71,17 @@ def load_duration_curve(
         .groupBy("sessionid", level.alias("power"))
         .agg(F.sum("step_ms").alias("ms"))
     )
-    models = with_model(session_devices(messages), read_table(spark, data_dir, "gensets"))
-    per_model = lookup(per_session, models, "sessionid").groupBy("model", "power")
-    levels = materialize(per_model.agg(F.sum("ms").alias("ms")))
-    curve = OrderedGroups.sized_on(levels, ["model"], ["power"]).annotate(
+    gensets, kind = read_table(spark, data_dir, "gensets"), ["model", "rating"]
+    registered = with_device(session_devices(messages), gensets, "model", "size")
+    kinds = registered.withColumn("rating", F.col("size").cast("int")).fillna(UNKNOWN, kind)
+    per_kind = lookup(per_session, kinds, "sessionid").groupBy(*kind, "power")
+    levels = materialize(per_kind.agg(F.sum("ms").alias("ms")))
+    curve = OrderedGroups.sized_on(levels, kind, ["power"]).annotate(
         levels, below=earlier_sum("ms"), above=later_sum("ms")
     )
     reached_ms = F.col("ms") + F.zeroifnull("above")
     return curve.select(
-        "model",
+        *kind,
         "power",
         hours(F.col("ms")).alias("hours"),
         hours(reached_ms).alias("hours_at_or_above"),
