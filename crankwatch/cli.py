@@ -13,7 +13,7 @@ from crankwatch.periods import Period
 from crankwatch.plans.exports import export_analytic_tables
 from crankwatch.registry import Job, all_jobs
 from crankwatch.session import build_session
-from crankwatch.sources.workspace import Workspace
+from crankwatch.sources.inputs import LiveInputs
 from crankwatch.streaming.service import ServiceConfig, run_service
 
 
@@ -26,9 +26,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     options = {name: getattr(arguments, name) for name in _options_of(arguments.job)}
-    if "workspace" in options:
-        options["workspace"] = Workspace(spark, arguments.workspace)
-    result = arguments.job(spark, arguments.data, **options)
+    config = ServiceConfig.load(arguments.config)
+    workspace = config.workspace(spark, arguments.workspace)
+    accepted = inspect.signature(arguments.job).parameters
+    shared = {"workspace": workspace, "config": config}
+    options |= {name: value for name, value in shared.items() if name in accepted}
+    result = arguments.job(spark, LiveInputs(arguments.data, workspace), **options)
     if arguments.output:
         result.write.format(arguments.format).save(arguments.output)
     else:
@@ -37,13 +40,12 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _serve(spark: SparkSession, arguments: argparse.Namespace) -> None:
     config = ServiceConfig.load(arguments.config)
-    workspace = Workspace(spark, arguments.workspace, config.broker, config.database)
+    workspace = config.workspace(spark, arguments.workspace)
     run_service(arguments.data, workspace, config, arguments.batch_runs, arguments.clock_ms)
 
 
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    config = ServiceConfig.load(arguments.config)
-    workspace = Workspace(spark, arguments.workspace, config.broker, config.database)
+    workspace = ServiceConfig.load(arguments.config).workspace(spark, arguments.workspace)
     export_analytic_tables(workspace, arguments.until_ms)
 
 
@@ -68,9 +70,10 @@ def _parser() -> argparse.ArgumentParser:
     export.set_defaults(action=_export)
     export.add_argument("--until-ms", type=int, required=True, help="export rows up to this time")
 
-    for command in (serve, export):
-        command.add_argument("--workspace", required=True, help="folder of outputs and checkpoints")
-        command.add_argument("--config", help="TOML file of topic names, intervals and broker")
+    for command in (serve, export, *jobs.choices.values()):
+        required = command in (serve, export)
+        command.add_argument("--workspace", required=required, help="folder of outputs and state")
+        command.add_argument("--config", help="TOML file of topic names, intervals and stores")
     return parser
 
 
@@ -91,8 +94,11 @@ def _add_job(parser: argparse.ArgumentParser, job: Job) -> None:
 
 
 def _options_of(job: Job) -> dict[str, inspect.Parameter]:
-    parameters = inspect.signature(job).parameters
-    return {name: each for name, each in parameters.items() if each.default is not each.empty}
+    return {
+        name: parameter
+        for name, parameter in inspect.signature(job).parameters.items()
+        if parameter.default is not parameter.empty and name not in ("workspace", "config")
+    }
 
 
 def _integers(text: str) -> tuple[int, ...]:
@@ -105,7 +111,6 @@ def _period(text: str) -> Period:
 
 _CONVERTERS = {
     Period: _period,
-    Workspace: str,
     date: date.fromisoformat,
     tuple[int, ...]: _integers,
 }

@@ -16,6 +16,9 @@ DOCUMENT_TOPIC = "mongodb"
 
 DEVICE_TOPICS = (TELEMETRY_TOPIC, STATUS_TOPIC)
 
+# The header by which a republished record names the delivery that it came from.
+SEQ_HEADER = "seq BIGINT"
+
 ROUTED = "routed"
 NO_KEY = "no_key"
 BAD_JSON = "bad_json"

@@ -15,11 +15,15 @@ from crankwatch.facts.sessions import STARTED_SPEED, start_up_seconds
 from crankwatch.functions.numbers import is_finite
 from crankwatch.learning.statistics import pair_statistics
 from crankwatch.metrics import FEATURES, RUN_BEGIN, SPEED, WATER_TEMPERATURE
+from crankwatch.plans.ingest import TELEMETRY_FEED, with_origin
 from crankwatch.registry import job
 from crankwatch.schemas import WIDE_COLUMNS
 from crankwatch.sources.inputs import read_table
+from crankwatch.sources.scratch import staged
 from crankwatch.sources.workspace import Workspace
 
+FEATURE_VECTORS = "feature_vectors"
+
 
 def widened(wide_rows: DataFrame) -> DataFrame:
     """The wide electrical table with doubles in place of its stored floats."""
@@ -31,10 +35,10 @@ def complete_features(wide_rows: DataFrame) -> DataFrame:
     return widened(wide_rows).where(reduce(operator.and_, map(is_finite, FEATURES)))
 
 
-def electrical_wide(messages: DataFrame) -> DataFrame:
-    """One row per electrical message, with a column for each electrical metric."""
+def electrical_wide(messages: DataFrame, *extra: str) -> DataFrame:
+    """One row per electrical message, with a column for each of its metrics and any ``extra``."""
     pivoted = with_metrics(messages.where("type = 'electrical'"), WIDE_COLUMNS)
-    return pivoted.selectExpr("msgid AS id", *WIDE_COLUMNS)
+    return pivoted.selectExpr("msgid AS id", *WIDE_COLUMNS, *extra)
 
 
 def assemble_features(
@@ -61,14 +65,29 @@ def session_features(messages: DataFrame, speed_threshold: float = STARTED_SPEED
     )
 
 
+def _fill_wide_table(messages: DataFrame, data_dir: str, workspace: Workspace) -> DataFrame:
+    """Upsert the wide rows of messages, each of which names its ``source``, and read the table."""
+    stored = widened(read_table(workspace.spark, str(data_dir), "ml_readings"))
+    table = workspace.table("ml_readings", seed=stored.withColumn("source", F.lit("ml_readings")))
+    with staged(workspace.spark, electrical_wide(messages, "source")) as rows:
+        return table.upsert(rows).read()
+
+
+def _deliver_vectors(wide_rows: DataFrame, invalid: str, workspace: Workspace) -> DataFrame:
+    vectors = assemble_features(wide_rows, invalid).drop(*FEATURES)
+    stored = workspace.snapshot(FEATURE_VECTORS).replace(vectors).read()
+    listed = stored.withColumn("features", vector_to_array(F.col("features")))
+    elements = {f"x{index}": F.col("features")[index] for index in range(len(FEATURES))}
+    return listed.withColumns(elements).drop("features")
+
+
 @job
 def electrical_wide_table(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
     """Merge the electrical messages, one column per metric, into the table that models read."""
-    stored = widened(read_table(spark, data_dir, "ml_readings"))
-    table = (workspace or Workspace(spark)).table("ml_readings", seed=stored)
-    return table.upsert(electrical_wide(read_table(spark, data_dir, "messenger"))).read()
+    messages = read_table(spark, data_dir, "messenger").withColumn("source", F.lit("messenger"))
+    return _fill_wide_table(messages, data_dir, workspace or Workspace(spark)).drop("source")
 
 
 @job
@@ -84,11 +103,42 @@ def session_features_table(
 
 
 @job
-def feature_vector_assembly(spark: SparkSession, data_dir: str, invalid: str = "skip") -> DataFrame:
-    """Turn each stored wide electrical row into a feature vector, and list its elements."""
-    vectors = assemble_features(read_table(spark, data_dir, "ml_readings"), invalid)
-    elements = vectors.select("id", vector_to_array(F.col("features")).alias("x"))
-    return elements.selectExpr("id", *(f"x[{index}] AS x{index}" for index in range(len(FEATURES))))
+def feature_vector_assembly(
+    spark: SparkSession, data_dir: str, invalid: str = "error", workspace: Workspace | None = None
+) -> DataFrame:
+    """Store each wide electrical row as a feature vector to train on, and list the elements.
+
+    A row with a null or NaN fails the job, unless ``invalid`` is "skip" or "keep".
+    """
+    wide_rows = read_table(spark, data_dir, "ml_readings")
+    return _deliver_vectors(wide_rows, invalid, workspace or Workspace(spark))
+
+
+def valid_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`feature_vector_assembly` for a table that is known to have gaps, which are skipped."""
+    return feature_vector_assembly(spark, data_dir, invalid="skip")
+
+
+@job
+def wire_to_feature_vectors(
+    spark: SparkSession, data_dir: str, invalid: str = "error", workspace: Workspace | None = None
+) -> DataFrame:
+    """The whole prediction path: load raw telemetry, fill the wide table and store its vectors.
+
+    ``source`` names the input that supplied a vector. A wide row with a null or NaN fails the job,
+    unless ``invalid`` is "skip" or "keep".
+    """
+    workspace = workspace or Workspace(spark)
+    telemetry = TELEMETRY_FEED.table(workspace, data_dir)
+    TELEMETRY_FEED.load(read_table(spark, data_dir, "broker_records"), telemetry, workspace)
+    source = F.when(F.col("from_topic"), "broker_records").otherwise("messenger")
+    messages = with_origin(telemetry.read()).withColumn("source", source)
+    return _deliver_vectors(_fill_wide_table(messages, data_dir, workspace), invalid, workspace)
+
+
+def wire_to_valid_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`wire_to_feature_vectors` for devices that are known to send gaps, which are skipped."""
+    return wire_to_feature_vectors(spark, data_dir, invalid="skip")
 
 
 @job

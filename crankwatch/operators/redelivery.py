@@ -7,13 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def first_arrivals(
-    stream: DataFrame, key: Sequence[str], within_watermark: bool = False
-) -> DataFrame:
-    """Pass on one row for each key.
+def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Pass on one of the stream's rows, which should be narrow, for each key.
 
-    Keys are remembered for ever, unless one of them is the stream's watermark column or
-    ``within_watermark`` is set.
+    Keys are remembered for ever, unless one of them is the stream's watermark column.
 
     Spark's streaming deduplication has no map-side step, so a flood of one message would land in a
     single task. Repeats are therefore first dropped within each Arrow batch, before the shuffle.
@@ -26,7 +23,4 @@ def first_arrivals(
             firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].to_numpy())
 
-    thinned = stream.mapInArrow(thin, stream.schema)
-    if within_watermark:
-        return thinned.dropDuplicatesWithinWatermark(key)
-    return thinned.dropDuplicates(key)
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(key)

@@ -31,6 +31,10 @@ class Period:
     def length_ms(self) -> int:
         return self.stop_ms - self.start_ms
 
+    def require_whole_days(self) -> None:
+        if self.start_ms % DAY_MS or self.stop_ms % DAY_MS:
+            raise ValueError(f"{self} does not start and stop at midnight UTC")
+
     def contains(self, column: str) -> Column:
         return F.col(column).between(self.start_ms, self.stop_ms - 1)
 

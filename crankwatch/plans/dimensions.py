@@ -76,7 +76,8 @@ def city_dimension_load(
         lines = materialize(read_lines(spark, map_file))
     else:
         lines = read_table(spark, data_dir, "map_lines")
-    return (workspace or Workspace(spark)).table("city").upsert(cities(lines)).read()
+    table = (workspace or Workspace(spark)).table("city", part=F.lit(0))
+    return table.upsert(cities(lines)).read()
 
 
 @job
@@ -90,5 +91,5 @@ def calendar_dimension(
     """Fill the date table with calendar attributes and holidays for the days after an anchor."""
     holidays = read_table(spark, data_dir, "holidays")
     rows = calendar_attributes(date_spine(spark, anchor, days), holidays)
-    table = (workspace or Workspace(spark)).table("date", ["date_id"])
+    table = (workspace or Workspace(spark)).table("date", ["date_id"], part=F.lit(0))
     return table.upsert(rows).read().orderBy("date_id")

@@ -10,7 +10,7 @@ from crankwatch.facts.runs import (
     runs,
     time_pairs,
 )
-from crankwatch.functions.times import hours, wait_for_next
+from crankwatch.functions.times import hours, utc_day, wait_for_next
 from crankwatch.metrics import RUN_BEGIN, RUN_END
 from crankwatch.operators.json_codec import encode_keyed_json
 from crankwatch.operators.ranking import first_rows
@@ -45,8 +45,11 @@ def store_durations(
     reported: DataFrame, workspace: Workspace, run_ms: int | None = None, label: str = ""
 ) -> None:
     """Upsert the `table_rows`, noting the scheduled run that saw them, if any."""
-    rows = table_rows(reported).withColumn("last_run_ms", F.lit(run_ms).cast("long"))
-    workspace.table(DURATIONS).upsert(rows, label)
+    workspace.table(DURATIONS).upsert(_stored_rows(reported, run_ms), label)
+
+
+def _stored_rows(reported: DataFrame, run_ms: int | None = None) -> DataFrame:
+    return table_rows(reported).withColumn("last_run_ms", F.lit(run_ms).cast("long"))
 
 
 def deliver_durations(
@@ -56,11 +59,12 @@ def deliver_durations(
     label: str = "",
     topic: str = DURATIONS,
 ) -> None:
-    """Publish and store durations, without a shuffle.
+    """Publish and store durations, each with the time of the run that found it.
 
     ``reported`` should be materialized, so that topic and table come from the same messages.
     """
-    records = encode_keyed_json(topic_rows(reported), "id")
+    stamped = topic_rows(reported).withColumn("run_ms", F.lit(run_ms).cast("long"))
+    records = encode_keyed_json(stamped, "id", headers=["run_ms"])
     run_together(
         workspace.spark,
         lambda: workspace.topic(topic).append(records, label),
@@ -122,12 +126,13 @@ def run_durations_backfill(
 ) -> DataFrame:
     """Recompute the durations of all history, or of some days, and report each day's totals.
 
-    Durations that are unknown or negative are counted apart and add no hours.
+    This corrects the table that the scheduled and streaming jobs fill. Durations that are unknown
+    or negative are counted apart and add no hours.
     """
-    messages = read_table(spark, data_dir, "messenger", during=days).where("time IS NOT NULL")
-    table = (workspace or Workspace(spark)).daily_table(DURATIONS)
-    stored = table.replace(table_rows(reported_times(messages)), days, gather=True).read()
-    return stored.groupBy("day").agg(
+    rows = _stored_rows(reported_times(read_table(spark, data_dir, "messenger", during=days)))
+    table = (workspace or Workspace(spark)).table(DURATIONS).replace_days(rows, days)
+    timed = table.read().where("time IS NOT NULL")
+    return timed.groupBy(utc_day("time").alias("day")).agg(
         F.count("*").alias("runs"),
         F.count_if(F.isnull("duration")).alias("unknown_runs"),
         F.count_if(F.col("duration") < 0).alias("negative_runs"),

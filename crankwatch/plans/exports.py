@@ -9,7 +9,7 @@ from crankwatch.facts.readings import entries
 from crankwatch.functions.numbers import finite_number
 from crankwatch.operators.json_codec import collections_to_json, decode_records, encode_keyed_json
 from crankwatch.periods import DEFAULT_PERIOD, Period
-from crankwatch.plans.faults import FAULT_TABLE, fault_rows
+from crankwatch.plans.faults import FAULT_TABLE, load_new_faults
 from crankwatch.plans.rollups import (
     CITY_ROLLUP,
     FLEET_ROLLUP,
@@ -21,7 +21,7 @@ from crankwatch.plans.rollups import (
 )
 from crankwatch.registry import job
 from crankwatch.sources.fanout import run_together
-from crankwatch.sources.inputs import read_table, read_tables
+from crankwatch.sources.inputs import read_table
 from crankwatch.sources.scratch import materialize
 from crankwatch.sources.workspace import Workspace
 
@@ -52,6 +52,11 @@ class IncrementalExport:
     def cursor(self) -> int | None:
         return self._latest("done")
 
+    def ahead(self) -> Period | None:
+        """The times still to export, by which a table's earlier days can be left unopened."""
+        cursor = self.cursor()
+        return None if cursor is None else Period.after(cursor)
+
     def poll(self, rows: DataFrame, until_ms: int) -> None:
         if (begun_ms := self._latest("begun")) != self.cursor():
             self._publish(rows, begun_ms)
@@ -75,7 +80,8 @@ def export_analytic_tables(workspace: Workspace, until_ms: int) -> None:
     for name in ANALYTIC_TABLES:
         table = workspace.table(name)
         if table.exists():
-            IncrementalExport(workspace, name).poll(table.read(), until_ms)
+            export = IncrementalExport(workspace, name)
+            export.poll(table.read(during=export.ahead()).drop("stored_ms"), until_ms)
 
 
 @job
@@ -90,13 +96,13 @@ def analytics_incremental_export(
     Each poll sees the faults of the messages that had been stored by then.
     """
     workspace = workspace or Workspace(spark)
-    inputs = read_tables(spark, data_dir, "messenger", "fault_rules", "gensets")
-    rows = fault_rows(*inputs, "stored_ms")
-    table = workspace.table(FAULT_TABLE).upsert(rows).read()
+    load_new_faults(data_dir, workspace)
+    export = IncrementalExport(workspace, FAULT_TABLE)
+    ahead = workspace.table(FAULT_TABLE).read(during=export.ahead())
     for poll_ms in polls_ms:
-        entered = table.where(F.col("stored_ms") <= poll_ms).drop("stored_ms")
-        IncrementalExport(workspace, FAULT_TABLE).poll(entered, poll_ms)
-    exported = decode_records(workspace.topic(FAULT_TABLE).read(), table.drop("stored_ms").schema)
+        export.poll(ahead.where(F.col("stored_ms") <= poll_ms).drop("stored_ms"), poll_ms)
+    published = workspace.topic(FAULT_TABLE, headers="poll_ms BIGINT").read()
+    exported = decode_records(published, "id STRING, false_detail STRING, time BIGINT")
     return exported.select("id", "poll_ms", "false_detail", "time")
 
 
@@ -109,24 +115,23 @@ def period_close_export(
 ) -> DataFrame:
     """Close a period: fill all four analytic tables, export them and list what their topics hold.
 
-    The three rollups share one computation of the users' totals. The export follows the last write,
-    so its cursors never pass a period that is only partly stored.
+    The three rollups share one computation of the users' totals. The fault table takes every newly
+    stored message, late and untimed ones too. The export follows the last write, so its cursors
+    never pass a period that is only partly stored.
     """
     workspace = workspace or Workspace(spark)
-    rules, gensets = read_tables(spark, data_dir, "fault_rules", "gensets")
     profiles = read_table(spark, data_dir, "user_profiles")
     totals = materialize(read_user_totals(spark, data_dir, period))
-    # The cursor will stand on the period's end, so faults of that very instant must be in by then.
-    messages = read_table(spark, data_dir, "messenger", Period(period.start_ms, period.stop_ms + 1))
     tables = {
         USER_ROLLUP: by_user(totals, period),
         CITY_ROLLUP: by_city(totals, profiles, period),
         FLEET_ROLLUP: for_fleet(totals, period),
-        FAULT_TABLE: fault_rows(messages, rules, gensets),
     }
-    run_together(spark, *(partial(workspace.table(name).upsert, tables[name]) for name in tables))
+    writes = [partial(workspace.table(name).upsert, rows) for name, rows in tables.items()]
+    load_new_faults(data_dir, workspace)
+    run_together(spark, *writes)
     export_analytic_tables(workspace, period.stop_ms)
-    exported = decode_records(workspace.read_topics(*tables), "id STRING, time BIGINT")
+    exported = decode_records(workspace.read_topics(*ANALYTIC_TABLES), "id STRING, time BIGINT")
     return exported.select("topic", "id", "time")
 
 

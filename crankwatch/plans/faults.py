@@ -11,27 +11,49 @@ from crankwatch.functions.times import utc_day
 from crankwatch.operators.ordered import OrderedGroups, earlier_sum, following, previous
 from crankwatch.periods import DEFAULT_PERIOD, MINUTE_MS, Period
 from crankwatch.registry import job
-from crankwatch.sources.inputs import read_table, read_tables
+from crankwatch.sources.inputs import maintained_table, read_table, read_tables, stream_table
 from crankwatch.sources.scratch import materialize
 from crankwatch.sources.workspace import Workspace
+from crankwatch.streaming.runner import start_stream
 
 FAULT_TABLE = "detectfalse"
 
 
-def fault_rows(messages: DataFrame, rules: DataFrame, gensets: DataFrame, *extra: str) -> DataFrame:
-    """The rows of the fault table, with any ``extra`` columns of their message."""
-    # Faults are rare, and would otherwise be written as one tiny file for each input split.
-    found = with_device(faults(messages, rules), gensets, "user_id").hint("rebalance")
-    return found.selectExpr(
+def fault_rows(messages: DataFrame, rules: DataFrame, gensets: DataFrame) -> DataFrame:
+    """The rows of the fault table. ``stored_ms`` tells when each became known."""
+    return with_device(faults(messages, rules), gensets, "user_id").selectExpr(
         "concat(msgid, '-', metric) AS id",
         "user_id",
         "rpi AS generator_id",
         "concat(metric, ':', side) AS false_detail",
         "time",
-        *extra,
+        "stored_ms",
     )
 
 
+def load_new_faults(data_dir: str, workspace: Workspace) -> None:
+    """Add the faults of the messages stored since the last load, whatever their own time.
+
+    New messages are those in files that have landed since, or, if the workspace maintains the
+    telemetry table, in its partitions written since. Nothing else is read or written.
+    """
+    spark, table = workspace.spark, workspace.table(FAULT_TABLE)
+    rules, gensets = read_tables(spark, data_dir, "fault_rules", "gensets")
+
+    def load(messages: DataFrame, label: str = "") -> None:
+        table.upsert(fault_rows(messages, rules, gensets), label)
+
+    if telemetry := maintained_table(data_dir, "messenger"):
+        progress = workspace.checkpoint("faults-of-table")
+        loaded = max(map(int, progress.find("*")), default=0)
+        latest, messages = telemetry.written_after(loaded)
+        if latest > loaded:
+            load(messages)
+            progress.mark(str(latest))
+    else:
+        start_stream(stream_table(spark, data_dir, "messenger"), load, workspace, "faults-of-files")
+
+
 def faults_leading_up_to(moments: DataFrame, found: DataFrame, window_ms: int) -> DataFrame:
     """Sum up a device's faults in the window that ends at each distinct ``(rpi, at_ms)``.
 
@@ -98,7 +120,7 @@ def fault_detection_table(
     """Fill the fault table with every reading outside its allowed range, with device and owner."""
     inputs = read_tables(spark, data_dir, "messenger", "fault_rules", "gensets")
     rows = fault_rows(*inputs)
-    return (workspace or Workspace(spark)).table(FAULT_TABLE).upsert(rows).read()
+    return (workspace or Workspace(spark)).table(FAULT_TABLE).upsert(rows).read().drop("stored_ms")
 
 
 @job

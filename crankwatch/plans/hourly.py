@@ -1,7 +1,7 @@
 """Hourly figures per device and metric, maintained load by load.
 
 The table keeps figures that can be merged. A late message thus corrects its own hour without any
-earlier message being read again, and a load writes only the hours that it touches.
+earlier message being read again, and a load opens only the days that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +12,11 @@ from crankwatch.functions.times import floor_to
 from crankwatch.metrics import RUN_TIMES
 from crankwatch.periods import DAY_MS, DEFAULT_PERIOD, HOUR_MS
 from crankwatch.registry import job
-from crankwatch.sources.inputs import read_table
+from crankwatch.sources.inputs import stream_table
+from crankwatch.sources.keyed_table import KeyedTable, part_by_day
 from crankwatch.sources.scratch import staged
-from crankwatch.sources.tables import KeyedTable
 from crankwatch.sources.workspace import Workspace
+from crankwatch.streaming.runner import start_stream
 
 _KEY = ("rpi", "metric", "hour_ms")
 # Each stored figure, and how two of its values merge.
@@ -28,21 +29,15 @@ _FIGURES = {
 }
 
 
-def load_hourly(messages: DataFrame, workspace: Workspace, until_ms: int) -> None:
-    """Add the messages stored since the last load and before ``until_ms``.
-
-    A load's bound is committed together with its rows, so repeating a load changes nothing.
-    """
+def load_hourly(messages: DataFrame, workspace: Workspace, label: str) -> None:
+    """Add messages that no other load holds. Repeating a load under its label changes nothing."""
     table = _table(workspace)
-    new = messages.where(F.col("stored_ms") < until_ms)
-    loaded_ms = max((int(label) for label in table.labels()), default=None)
-    if loaded_ms is None:
-        table.upsert(_figures_of(new), str(until_ms))
-    elif loaded_ms < until_ms:
-        new = new.where(F.col("stored_ms") >= loaded_ms)
-        with staged(workspace.spark, _figures_of(new)) as added:
-            touched = table.read(only=added.select(*_KEY))
-            table.upsert(_merged(added.unionByName(touched)), str(until_ms))
+    if not table.exists():
+        table.upsert(_figures_of(messages), label)
+        return
+    with staged(workspace.spark, _figures_of(messages)) as added:
+        touched = table.read(only=added.select(*_KEY))
+        table.upsert(_merged(added.unionByName(touched)), label)
 
 
 def read_hourly(workspace: Workspace) -> DataFrame:
@@ -52,7 +47,7 @@ def read_hourly(workspace: Workspace) -> DataFrame:
 
 
 def _table(workspace: Workspace) -> KeyedTable:
-    return workspace.state("metric_hourly", _KEY)
+    return workspace.state("metric_hourly", _KEY, part_by_day("hour_ms"))
 
 
 def _figures_of(messages: DataFrame) -> DataFrame:
@@ -80,13 +75,15 @@ def metric_hourly_rollup(
 ) -> DataFrame:
     """Maintain hourly figures per device and metric, correcting past hours for late messages.
 
-    One load takes the messages stored before ``first_load_until_ms``, and another all that are
-    newer than the table.
+    Files are tracked by name, so each counts once whenever it lands. Each batch of them makes two
+    loads: the messages stored before ``first_load_until_ms``, and then the rest.
     """
     workspace = workspace or Workspace(spark)
-    messages = read_table(spark, data_dir, "messenger")
-    load_hourly(messages, workspace, first_load_until_ms)
-    newest_ms = messages.agg(F.max("stored_ms")).first()[0]
-    if newest_ms is not None:
-        load_hourly(messages, workspace, newest_ms + 1)
+    is_early = F.col("stored_ms") < first_load_until_ms
+
+    def load(batch: DataFrame, label: str) -> None:
+        load_hourly(batch.where(is_early), workspace, f"{label}-early")
+        load_hourly(batch.where(~is_early), workspace, f"{label}-rest")
+
+    start_stream(stream_table(spark, data_dir, "messenger"), load, workspace, "metric-hourly")
     return read_hourly(workspace)

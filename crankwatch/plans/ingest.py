@@ -27,8 +27,8 @@ from crankwatch.plans.durations import deliver_durations, table_rows
 from crankwatch.registry import job
 from crankwatch.sources.fanout import cached, run_together
 from crankwatch.sources.inputs import read_table
+from crankwatch.sources.keyed_table import KeyedTable
 from crankwatch.sources.scratch import materialize
-from crankwatch.sources.tables import KeyedTable
 from crankwatch.sources.workspace import Workspace
 
 
@@ -46,7 +46,7 @@ class Feed:
 
     def table(self, workspace: Workspace, data_dir: str) -> KeyedTable:
         """The table that starts from the stored input; fed rows have their ``source_seq``."""
-        stored = read_table(workspace.spark, data_dir, self.table_name)
+        stored = read_table(workspace.spark, str(data_dir), self.table_name)
         seed = stored.withColumn("source_seq", F.lit(None).cast("long"))
         return workspace.table(self.table_name, ["msgid"], seed, version="source_seq")
 
@@ -80,6 +80,13 @@ GENSET_FEED = Feed(GENSET_TOPIC, "gensets", schemas.GENSET)
 FEEDS = (TELEMETRY_FEED, USER_FEED, GENSET_FEED)
 
 
+def with_origin(fed: DataFrame) -> DataFrame:
+    """Add ``from_topic`` to a feed's table; it is null if a database keeps no ``source_seq``."""
+    is_known = "source_seq" in fed.columns
+    origin = F.isnotnull("source_seq") if is_known else F.lit(None).cast("boolean")
+    return fed.withColumn("from_topic", origin)
+
+
 def checked_device_records(records: DataFrame) -> DataFrame:
     """The records of the device topics, each with its key and outcome."""
     return validated(of_topic(records, *DEVICE_TOPICS))
@@ -139,16 +146,12 @@ def broker_route_messages(
 def messenger_upsert(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Merge raw telemetry into the stored table and report what each key did to it.
-
-    The first merge in a workspace writes the whole merged table; later ones write only their rows.
-    """
+    """Merge raw telemetry into the stored table and report what each key did to it."""
     table = TELEMETRY_FEED.table(workspace or Workspace(spark), data_dir)
     checked = TELEMETRY_FEED.check(read_table(spark, data_dir, "broker_records"))
     winners = materialize(TELEMETRY_FEED.winners(checked))
-    actions = upsert_actions(winners, table.read())
-    merge = table.upsert if table.has_full_copy() else table.compact
-    merge(winners.drop("deliveries"))
+    actions = materialize(upsert_actions(winners, table.read()))
+    table.upsert(winners.drop("deliveries"))
     return actions
 
 
@@ -160,7 +163,7 @@ def user_profile_upsert(
     workspace = workspace or Workspace(spark)
     table = USER_FEED.table(workspace, data_dir)
     USER_FEED.load(read_table(spark, data_dir, "broker_records"), table, workspace)
-    return table.compact().read().drop("source_seq")
+    return table.read().drop("source_seq")
 
 
 @job
@@ -174,8 +177,7 @@ def wire_to_run_durations(
     workspace = workspace or Workspace(spark)
     table = TELEMETRY_FEED.table(workspace, data_dir)
     TELEMETRY_FEED.load(read_table(spark, data_dir, "broker_records"), table, workspace)
-    messages = table.read().withColumn("from_topic", F.isnotnull("source_seq"))
-    reported = materialize(reported_times(messages))
+    reported = materialize(reported_times(with_origin(table.read())))
     deliver_durations(reported, workspace)
     durations = table_rows(reported, "from_topic")
     return durations.select("id", "duration", "sessionid", "rpi", "time", "from_topic")

@@ -49,7 +49,7 @@ def approx_active_devices(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
     """Daily and trailing seven-day counts of active devices, from stored daily sketches."""
-    table = (workspace or Workspace(spark)).table("daily_activity", ["day"])
+    table = (workspace or Workspace(spark)).table("daily_activity", ["day"], part=F.year("day"))
     summaries = table.upsert(daily_summaries(read_table(spark, data_dir, "messenger"))).read()
     in_weeks = summaries.withColumn("day", F.explode(F.sequence("day", F.date_add("day", 6))))
     weekly = activity_over(in_weeks, "day").selectExpr("day", "devices AS devices_7d")

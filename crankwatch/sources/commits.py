@@ -1,27 +1,30 @@
 """Output folders that grow by whole, numbered writes.
 
-Nothing is overwritten or removed. Each write goes to a new ``commit_no=N`` folder and counts once
-its marker file exists, so a reader never sees half a write and a failed write harms nothing.
-A folder expects one writer at a time.
+Nothing is overwritten. Each write goes to a new ``commit_no=N`` folder and counts once its marker
+file exists, so a reader never sees half a write and a failed write harms nothing. A folder expects
+one writer at a time.
 """
 
-import itertools
 import json
 import re
-from collections.abc import Callable, Iterator, Sequence
+import threading
+import time
+from collections import deque
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from crankwatch.sources.files import Folder
+from crankwatch.sources.files import Folder, OwnFolder
 
 COMMIT_NO = "commit_no"
 
 _SCHEMA_FILE = "_schema.json"
 _MARKER = re.compile(rf"{COMMIT_NO}=(\d+)/_DONE_(.*)\.(full|part)")
 _LABEL = re.compile(r"[\w.-]*")
+# How long a reader may take over rows that have since been replaced.
+_RETENTION_S = 6 * 3600
 
 
 @dataclass(frozen=True, order=True)
@@ -39,10 +42,23 @@ class CommitFolder:
     def __init__(self, folder: Folder, schema: T.StructType | str | None = None) -> None:
         self.folder = folder
         self.schema = schema
+        self._finished: list[Commit] | None = None
+        self._next_number = 1
+        self._listing = threading.Lock()
+        self._own_numbers: set[int] = set()
+        self._retired: deque[tuple[float, OwnFolder]] = deque()
 
     def history(self) -> list[Commit]:
-        markers = map(_MARKER.fullmatch, self.folder.find(f"{COMMIT_NO}=*/_DONE_*"))
-        return sorted(Commit(int(found[1]), found[3] == "full", found[2]) for found in markers)
+        """All commits. The folder is listed once; after that only newer numbers are looked up."""
+        with self._listing:
+            if self._finished is None:
+                self._finished = self._marked("*")
+            number = self._finished[-1].number + 1 if self._finished else 1
+            while self.folder_of(number).exists():
+                self._finished = self._finished + self._marked(number)
+                number += 1
+            self._next_number = number
+            return self._finished
 
     def current(self, before: str = "") -> list[Commit]:
         """The commits that are not superseded, now or just before the one labelled ``before``."""
@@ -55,54 +71,60 @@ class CommitFolder:
             commits.append(commit)
         return commits
 
-    def commit(self, fill: Callable[[Folder], None], label: str = "", full: bool = False) -> None:
-        """Add a commit, unless one with the same non-empty label exists: a retry does nothing."""
+    def commit(self, fill: Callable[[int], None], label: str = "", full: bool = False) -> None:
+        """Fill the folder of a new number, unless the label is taken: a retry does nothing."""
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        if label and label in self._labels:
+        if any(label and commit.label == label for commit in self.history()):
             return
-        target = self._folder_of(next(self._free_numbers))
-        fill(target)
-        target.mark(f"_DONE_{label}.{'full' if full else 'part'}")
-        self._labels.add(label)
+        number = self._next_number
+        fill(number)
+        self.folder_of(number).mark(f"_DONE_{label}.{'full' if full else 'part'}")
+        self._own_numbers.add(number)
+
+    def retire(self, number: int, name: str) -> None:
+        """Note that part of a commit is replaced. If this object wrote it, it is removed later."""
+        if number in self._own_numbers:
+            path = (self.folder_of(number) / name).path
+            self._retired.append((time.monotonic(), OwnFolder(self.folder.spark, path)))
+        while self._retired and self._retired[0][0] + _RETENTION_S <= time.monotonic():
+            self._retired.popleft()[1].discard()
 
     def latest(self) -> Folder:
         commits = self.history()
         if not commits:
             raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
-        return self._folder_of(commits[-1].number)
+        return self.folder_of(commits[-1].number)
+
+    def folder_of(self, number: int) -> Folder:
+        return self.folder / f"{COMMIT_NO}={number}"
+
+    def fill(self, number: int, rows: DataFrame, split_by: Sequence[str] = ()) -> None:
+        self.folder_of(number).write_rows(rows, split_by)
+        self.note_schema(number, rows.schema)
+
+    def note_schema(self, number: int, schema: T.StructType) -> None:
+        """A commit without rows may have no other file to take the schema from."""
+        self.folder_of(number).write_text(_SCHEMA_FILE, schema.json())
+        self.schema = schema
 
     def write(
         self, rows: DataFrame, label: str = "", full: bool = False, split_by: Sequence[str] = ()
     ) -> None:
-        def fill(target: Folder) -> None:
-            target.write_rows(rows, split_by)
-            # An empty write that is split by a column leaves no file to take the schema from.
-            target.write_text(_SCHEMA_FILE, rows.schema.json())
-
-        self.schema = rows.schema
-        self.commit(fill, label, full)
+        self.commit(lambda number: self.fill(number, rows, split_by), label, full)
 
     def read(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows of some commits, in the latest schema, with the `COMMIT_NO` of each row."""
-        spark = self.folder.spark
+        return self.read_folders([self.folder_of(commit.number) for commit in commits])
+
+    def read_folders(self, folders: Sequence[Folder]) -> DataFrame:
         if self.schema is None:
             self.schema = T.StructType.fromJson(json.loads(self.latest().read_text(_SCHEMA_FILE)))
-        paths = [self._folder_of(commit.number).path for commit in commits]
-        if not paths:
-            return spark.read.schema(self.schema).parquet()
-        return spark.read.schema(self.schema).option("basePath", self.folder.path).parquet(*paths)
-
-    @cached_property
-    def _labels(self) -> set[str]:
-        """Listed once by the writer, so that a write does not slow down as the folder grows."""
-        return {commit.label for commit in self.history()}
-
-    @cached_property
-    def _free_numbers(self) -> Iterator[int]:
-        taken = [int(name.partition("=")[2]) for name in self.folder.find(f"{COMMIT_NO}=*")]
-        candidates = itertools.count(max(taken, default=0) + 1)
-        return (number for number in candidates if not self.folder.find(f"{COMMIT_NO}={number}"))
-
-    def _folder_of(self, number: int) -> Folder:
-        return self.folder / f"{COMMIT_NO}={number}"
+        reader = self.folder.spark.read.schema(self.schema)
+        if folders:
+            reader = reader.option("basePath", self.folder.path)
+        return reader.parquet(*(folder.path for folder in folders))
+
+    def _marked(self, number: int | str) -> list[Commit]:
+        markers = map(_MARKER.fullmatch, self.folder.find(f"{COMMIT_NO}={number}/_DONE_*"))
+        return sorted(Commit(int(found[1]), found[3] == "full", found[2]) for found in markers)

@@ -2,35 +2,68 @@
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
+
+from crankwatch.periods import Period
+from crankwatch.session import parallelism
+from crankwatch.sources.files import Folder
+
+_KAFKA = "kafka"
+_RECORD_COLUMNS = """key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT,
+    timestamp TIMESTAMP, headers ARRAY<STRUCT<key: STRING, value: BINARY>>"""
+_MOST_PARTITIONS = 10_000
+_BATCH_RECORDS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
 class Broker:
-    """A Kafka cluster. ``options`` go to the connector unchanged."""
+    """A Kafka cluster, or any format with its columns. ``options`` go to the connector."""
 
-    servers: str
+    servers: str = ""
     options: dict[str, str] = field(default_factory=dict)
-    format: str = "kafka"
+    format: str = _KAFKA
 
     def settings(self, **extra: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **extra, **self.options}
 
-    def subscribe(self, spark: SparkSession, *topics: str) -> DataFrame:
-        """A stream shaped like the table ``broker_records``. Expired offsets do not stop it."""
-        settings = self.settings(subscribe=",".join(topics), failOnDataLoss="false")
-        return (
-            spark.readStream.format(self.format)
-            .load(**settings)
-            .select(
-                F.col("offset").alias("seq"),
-                "topic",
-                F.col("value").cast("string").alias("payload"),
-                F.unix_millis("timestamp").alias("received_ms"),
-            )
+    def load(
+        self, reader: DataFrameReader | DataStreamReader, topics: tuple[str, ...], **extra: str
+    ) -> DataFrame:
+        """The raw records of some topics, or of all."""
+        chosen = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": ".*"}
+        if self.format != _KAFKA:
+            reader = reader.schema(_RECORD_COLUMNS)
+        records = reader.format(self.format).load(**self.settings(**chosen, **extra))
+        return records.where(F.col("topic").isin(*topics)) if topics else records
+
+    def log(self, spark: SparkSession, *topics: str) -> DataFrame:
+        """A stream of records, in bounded batches, each identified by topic, partition and offset.
+
+        Offsets that have expired do not stop it.
+        """
+        most = str(parallelism(spark) * _BATCH_RECORDS_PER_TASK)
+        defaults = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": most}
+        return self.load(spark.readStream, topics, failOnDataLoss="false", **defaults).select(
+            "topic",
+            F.col("partition").alias("partition_no"),
+            F.col("offset").alias("offset_no"),
+            F.unix_millis("timestamp").alias("received_ms"),
+            F.col("value").cast("string").alias("payload"),
         )
 
+    def subscribe(self, spark: SparkSession, *topics: str) -> DataFrame:
+        """The `log` in the shape of the table ``broker_records``.
+
+        ``seq`` is unique within a topic, and rises with the offset within a partition. That orders
+        the writes of a key, because a broker keeps each key in one partition.
+        """
+        seq = F.col("offset_no") * _MOST_PARTITIONS + F.col("partition_no")
+        return self.log(spark, *topics).select(seq.alias("seq"), "topic", "payload", "received_ms")
+
 
 @dataclass(frozen=True)
 class BrokerTopic:
@@ -39,6 +72,7 @@ class BrokerTopic:
     spark: SparkSession
     broker: Broker
     name: str
+    headers: str = ""
 
     def append(self, records: DataFrame, label: str = "") -> None:
         headers = [
@@ -46,33 +80,45 @@ class BrokerTopic:
             for name in records.columns
             if name not in ("key", "value")
         ]
-        listed = F.array(*headers).cast("array<struct<key:string,value:binary>>")
-        writer = records.select("key", "value", listed.alias("headers")).write.mode("append")
-        writer.format(self.broker.format).save(**self.broker.settings(topic=self.name))
+        sent = records.select(
+            *(F.col(name).cast("binary") for name in ("key", "value")),
+            F.lit(self.name).alias("topic"),
+            F.array(*headers).cast("array<struct<key:string,value:binary>>").alias("headers"),
+        )
+        sent.write.mode("append").format(self.broker.format).save(**self.broker.settings())
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.format(self.broker.format)
-        records = reader.load(**self.broker.settings(subscribe=self.name))
-        return records.selectExpr("CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value")
+        """Every record's ``key`` and ``value``, and the ``headers`` as typed columns."""
+        records = self.broker.load(self.spark.read, (self.name,), includeHeaders="true")
+        found = F.map_from_entries("headers").cast("map<string,string>")
+        fields = T.StructType.fromDDL(self.headers) if self.headers else []
+        headers = [found[each.name].try_cast(each.dataType).alias(each.name) for each in fields]
+        return records.select(*(F.col(name).cast("string") for name in ("key", "value")), *headers)
 
 
 @dataclass(frozen=True)
 class Database:
-    """A store, such as Cassandra, in which appending a row replaces the row of the same key.
-
-    In the values of ``options``, ``{table}`` stands for the name of the table.
-    """
+    """A store that Spark reaches by a format. In ``options``, ``{table}`` stands for a name."""
 
     format: str
     options: dict[str, str] = field(default_factory=dict)
 
-    def settings(self, table: str) -> dict[str, str]:
+    def load(self, reader: DataFrameReader, table: str) -> DataFrame:
+        return reader.format(self.format).load(**self._settings(table))
+
+    def append(self, rows: DataFrame, table: str) -> None:
+        rows.write.format(self.format).mode("append").save(**self._settings(table))
+
+    def _settings(self, table: str) -> dict[str, str]:
         return {name: value.replace("{table}", table) for name, value in self.options.items()}
 
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """An existing table of a database. Its primary key makes a retried write harmless."""
+    """An existing table of a store, such as Cassandra, where a row replaces that of its key.
+
+    It stands in for a `KeyedTable`. The primary key makes a retried write harmless.
+    """
 
     spark: SparkSession
     database: Database
@@ -81,13 +127,55 @@ class DatabaseTable:
     def exists(self) -> bool:
         return True
 
+    def read(self, during: Period | None = None) -> DataFrame:
+        rows = self.database.load(self.spark.read, self.name)
+        return rows.where(during.contains("time")) if during else rows
+
+    def written_after(self, number: int) -> tuple[int, DataFrame]:
+        """The store does not tell what has changed, so every row may have."""
+        return number + 1, self.read()
+
     def upsert(self, rows: DataFrame, label: str = "") -> "DatabaseTable":
         """Write those columns of the rows that the table has."""
         shared = [name for name in self.read().columns if name in rows.columns]
-        writer = rows.select(*shared).write.format(self.database.format).mode("append")
-        writer.save(**self.database.settings(self.name))
+        self.database.append(rows.select(*shared), self.name)
         return self
 
+    def replace_days(self, rows: DataFrame, days: Period | None = None) -> "DatabaseTable":
+        """A connector cannot delete, so a row of these days that is not given again stays."""
+        return self.upsert(rows.where(days.contains("time") if days else F.isnotnull("time")))
+
+
+@dataclass(frozen=True)
+class DatabaseCollection:
+    """Distinct rows that are only appended, in a store without keys, such as MongoDB.
+
+    ``progress`` notes each labelled append. One that was cut short adds only its missing rows when
+    it is repeated, so every row is stored exactly once.
+    """
+
+    database: Database
+    name: str
+    schema: str
+    progress: Folder
+
+    def append(self, rows: DataFrame, label: str = "") -> None:
+        stages = self.progress.find(f"{label}.*") if label else []
+        if f"{label}.done" in stages:
+            return
+        if stages:
+            rows = rows.subtract(self.read())
+        elif label:
+            self.progress.mark(f"{label}.begun")
+        self.database.append(rows, self.name)
+        if label:
+            self.progress.mark(f"{label}.done")
+
     def read(self) -> DataFrame:
-        reader = self.spark.read.format(self.database.format)
-        return reader.load(**self.database.settings(self.name))
+        spark = self.progress.spark
+        try:
+            return self.database.load(spark.read.schema(self.schema), self.name)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return spark.createDataFrame([], self.schema)

@@ -16,10 +16,19 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def exists(self) -> bool:
+        system, path = self._locate()
+        return system.exists(path)
+
     def is_file(self) -> bool:
         system, path = self._locate()
         return system.getFileStatus(path).isFile()
 
+    def size(self) -> int:
+        """The bytes of all files below this path."""
+        system, path = self._locate()
+        return system.getContentSummary(path).getLength()
+
     def find(self, pattern: str) -> list[str]:
         """The relative paths that match a glob pattern."""
         system, path = (self / pattern)._locate()
@@ -47,6 +56,22 @@ class Folder:
         with closing(system.open(path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def move_to(self, target: "Folder") -> None:
+        """Give this folder another name, which must be new, on the same file system."""
+        system, path = self._locate()
+        _, new_path = target._locate()
+        if not (system.mkdirs(new_path.getParent()) and system.rename(path, new_path)):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
     def _locate(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class OwnFolder(Folder):
+    """A folder that this run has made itself, which is the only kind that it may remove."""
+
+    def discard(self) -> None:
+        system, path = self._locate()
+        system.delete(path, True)
+        system.cancelDeleteOnExit(path)

@@ -4,24 +4,59 @@ A large table should be split into ``day=YYYY-MM-DD`` folders by the UTC day of
 that covers a period then opens only the files of those days.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crankwatch.periods import Period
 from crankwatch.schemas import INPUT_TABLES
 from crankwatch.session import parallelism
+from crankwatch.sources.external import DatabaseTable
 from crankwatch.sources.files import Folder
+from crankwatch.sources.keyed_table import KeyedTable
+from crankwatch.sources.workspace import Workspace
 
-_BATCH_BYTES_PER_TASK = 256 * 2**20
+# The input tables of which jobs keep an up-to-date copy in the workspace.
+_MAINTAINED = ("messenger", "user_profiles", "gensets", "ml_readings")
+BATCH_BYTES_PER_TASK = 256 * 2**20
 # By default the file source skips a file that is dated a week before the newest one it has seen.
-_NO_FILE_IS_TOO_OLD = "36500d"
+NO_FILE_IS_TOO_OLD = "36500d"
+
+
+@dataclass(frozen=True)
+class LiveInputs:
+    """A data folder as a workspace has carried it on. Any job takes one in place of the folder.
+
+    A table that the workspace maintains is read from there, and raw records come from its broker.
+    A job that is given a workspace reads its inputs this way by itself.
+    """
+
+    data_dir: str
+    workspace: Workspace
+
+    def __str__(self) -> str:
+        return self.data_dir
+
+
+def maintained_table(data_dir: str | LiveInputs, name: str) -> KeyedTable | DatabaseTable | None:
+    """The workspace's own copy of an input table, if there is one."""
+    if isinstance(data_dir, LiveInputs) and name in _MAINTAINED:
+        if (table := data_dir.workspace.table(name)).exists():
+            return table
+    return None
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, during: Period | None = None
+    spark: SparkSession, data_dir: str | LiveInputs, name: str, during: Period | None = None
 ) -> DataFrame:
-    """Read a table with its declared schema: all rows, or those timed ``during`` a period."""
+    """Read a table with its declared columns: all rows, or those timed ``during`` a period."""
     schema = INPUT_TABLES[name]
+    if table := maintained_table(data_dir, name):
+        rows = table.read(during=during)
+        missing = [field for field in schema if field.name not in rows.columns]
+        nulls = {field.name: F.lit(None).cast(field.dataType) for field in missing}
+        return rows.withColumns(nulls).select(*schema.names)
     rows = spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
     if during:
         rows = rows.where(during.contains("time"))
@@ -30,37 +65,43 @@ def read_table(
     return rows.select(*schema.names)
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def read_tables(spark: SparkSession, data_dir: str | LiveInputs, *names: str) -> list[DataFrame]:
     """Several whole tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, backlog_at_once: bool = False
-) -> DataFrame:
-    """Read a table as a stream of the files that land in it, oldest first.
-
-    A backlog is worked off in batches of bounded size. A job with a watermark asks for
-    ``backlog_at_once``, because files that were written together need not be in time order.
-    """
+def stream_table(spark: SparkSession, data_dir: str | LiveInputs, name: str) -> DataFrame:
+    """The files that land in a table of the data folder, oldest first, in bounded batches."""
     path = f"{data_dir}/{name}.parquet"
     if Folder(spark, path).is_file():
         # The file source takes folders and patterns only, so name the file by a pattern.
         path = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxFileAge", _NO_FILE_IS_TOO_OLD)
-    if not backlog_at_once:
-        reader = reader.option("maxBytesPerTrigger", parallelism(spark) * _BATCH_BYTES_PER_TASK)
-    return reader.parquet(path).select(*INPUT_TABLES[name].names)
+    return (
+        spark.readStream.schema(INPUT_TABLES[name])
+        .option("maxFileAge", NO_FILE_IS_TOO_OLD)
+        .option("maxBytesPerTrigger", parallelism(spark) * BATCH_BYTES_PER_TASK)
+        .parquet(path)
+        .select(*INPUT_TABLES[name].names)
+    )
+
+
+def stream_records(spark: SparkSession, data_dir: str | LiveInputs, *topics: str) -> DataFrame:
+    """The raw records of some topics: from the workspace's broker, or else from landed files."""
+    if isinstance(data_dir, LiveInputs) and data_dir.workspace.broker:
+        return data_dir.workspace.broker.subscribe(spark, *topics)
+    return stream_table(spark, data_dir, "broker_records").where(F.col("topic").isin(*topics))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each ``line`` of a text file or folder, with a ``line_no`` that sorts in reading order.
 
-    The order is by file name and then by position, however Spark splits the files.
+    Only a line feed ends a line. The order is by file name and then by position, however Spark
+    splits the files.
     """
     line_no = F.struct(
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("row"),
     )
-    return spark.read.text(path).select(line_no.alias("line_no"), F.col("value").alias("line"))
+    lines = spark.read.text(path, lineSep="\n")
+    return lines.select(line_no.alias("line_no"), F.col("value").alias("line"))

@@ -19,7 +19,8 @@ class ModelStore:
 
     def save(self, model: Any) -> "ModelStore":
         text = json.dumps(dataclasses.asdict(model), indent=2)
-        self.commits.commit(lambda folder: folder.write_text(_FILE, text), full=True)
+        commits = self.commits
+        commits.commit(lambda number: commits.folder_of(number).write_text(_FILE, text), full=True)
         return self
 
     def load(self, kind: type[Model]) -> Model:

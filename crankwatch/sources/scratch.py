@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crankwatch.sources.files import Folder
+from crankwatch.sources.files import Folder, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -28,7 +28,7 @@ def _local_stand_in(spark: SparkSession) -> Folder:
     return ScratchFolder(Folder(spark, f"file://{tempfile.gettempdir()}"))
 
 
-class ScratchFolder(Folder):
+class ScratchFolder(OwnFolder):
     """A new folder of a unique name that lasts until the application ends."""
 
     def __init__(self, parent: Folder) -> None:
@@ -43,12 +43,6 @@ class ScratchFolder(Folder):
         rows.write.parquet(path, compression=compression)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def discard(self) -> None:
-        """Remove the folder now."""
-        system, path = self._locate()
-        system.delete(path, True)
-        system.cancelDeleteOnExit(path)
-
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them as a stored table without lineage.

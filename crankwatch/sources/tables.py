@@ -1,19 +1,15 @@
-"""Output tables on plain Parquet: appended to, replaced whole or by day, or merged by key."""
+"""Output tables on plain Parquet: appended to, or replaced whole or by day."""
 
 import uuid
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crankwatch.functions.times import utc_day
-from crankwatch.operators.keyed import latest_by_key, upsert
-from crankwatch.periods import DAY_MS, Period
+from crankwatch.periods import Period
 from crankwatch.sources.commits import COMMIT_NO, CommitFolder
 
-_SEEDED = "_SEEDED"
-
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -42,109 +38,20 @@ class SnapshotTable:
         return self.commits.read(self.commits.current()).drop(COMMIT_NO)
 
 
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per key, where a write replaces the whole row of its key.
-
-    An upsert stores only the rows it is given, so its cost does not grow with the table; readers
-    lay these changes over the last full copy.
-
-    ``seed`` is existing data that the table starts from without copying it, and that any write
-    beats. With ``version``, the written row with the greatest version wins instead of the last.
-    With ``max_changes``, an upsert that would exceed that many changes compacts the table.
-    """
-
-    commits: CommitFolder
-    key: Sequence[str]
-    seed: DataFrame | None = None
-    version: str | None = None
-    max_changes: int | None = None
-
-    def exists(self, before: str = "") -> bool:
-        return self.seed is not None or bool(self.commits.current(before))
-
-    def labels(self) -> list[str]:
-        """The labels of all finished writes that had one."""
-        return [commit.label for commit in self.commits.history() if commit.label]
-
-    def has_full_copy(self) -> bool:
-        """Whether the table has been compacted, and so no longer needs its seed."""
-        return any(commit.is_full for commit in self.commits.current())
-
-    def upsert(self, rows: DataFrame, label: str = "") -> "KeyedTable":
-        """Merge rows that have unique, non-null keys."""
-        if self.max_changes and len(self.commits.current()) > self.max_changes:
-            return self.compact(rows, label)
-        if self.seed is not None and not self._was_seeded():
-            self.commits.folder.mark(_SEEDED)
-        self.commits.write(rows, label)
-        return self
-
-    def compact(self, rows: DataFrame | None = None, label: str = "") -> "KeyedTable":
-        """Write a new full copy, with ``rows`` merged in, so that readers have nothing to merge."""
-        merged = self.read()
-        if rows is not None:
-            only_seed = not self.commits.current()
-            merged = upsert(merged, rows, self.key, None if only_seed else self.version)
-        self.commits.write(merged, label, full=True)
-        return self
-
-    def read(self, before: str = "", only: DataFrame | None = None) -> DataFrame:
-        """The rows now, or just before the write labelled ``before``.
-
-        ``only`` holds wanted values of columns that never change for a key. Other rows are dropped
-        before any merging.
-        """
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            if only is None:
-                return rows
-            return rows.join(only.distinct(), only.columns, "left_semi").select(*rows.columns)
-
-        changes = self.commits.current(before)
-        has_full_copy = any(commit.is_full for commit in changes)
-        on_seed = self.seed is not None and not has_full_copy
-        if on_seed:
-            base = self.seed
-        elif not has_full_copy and self._was_seeded():
-            raise ValueError(f"{self.commits.folder.path} holds only changes; give it its seed")
-        else:
-            base, changes = self.commits.read(changes[:1]).drop(COMMIT_NO), changes[1:]
-        if not changes:
-            return wanted(base)
-        updates = wanted(self.commits.read(changes))
-        if len(changes) > 1:
-            order = [self.version, COMMIT_NO] if self.version else [COMMIT_NO]
-            updates = latest_by_key(updates, self.key, order)
-        version = None if on_seed else self.version
-        return upsert(wanted(base), updates.drop(COMMIT_NO), self.key, version)
-
-    def _was_seeded(self) -> bool:
-        return bool(self.commits.folder.find(_SEEDED))
-
-
 @dataclass(frozen=True)
 class DailyTable:
     """A table split by the UTC ``day`` of its ``time``, in which a range of days can be redone."""
 
     commits: CommitFolder
 
-    def replace(
-        self, rows: DataFrame, days: Period | None = None, gather: bool = False
-    ) -> "DailyTable":
-        """Replace the given whole days, even if ``rows`` leaves them empty, or else everything.
-
-        ``gather`` shuffles thinly spread rows into files of a good size; a large day is split.
-        """
+    def replace(self, rows: DataFrame, days: Period | None = None) -> "DailyTable":
+        """Replace the given whole days, even if ``rows`` leaves them empty, or else everything."""
         label = ""
         if days:
-            if days.start_ms % DAY_MS or days.stop_ms % DAY_MS:
-                raise ValueError(f"{days} does not start and stop at midnight UTC")
+            days.require_whole_days()
             rows = rows.where(days.contains("time"))
             label = f"{days.start_ms}_{days.stop_ms}_{uuid.uuid4().hex}"
         rows = rows.withColumn("day", utc_day("time"))
-        if gather:
-            rows = rows.hint("rebalance", "day")
         self.commits.write(rows, label, full=days is None, split_by=["day"])
         return self
 

@@ -4,24 +4,33 @@ import uuid
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crankwatch.sources.commits import CommitFolder
-from crankwatch.sources.external import Broker, BrokerTopic, Database, DatabaseTable
+from crankwatch.sources.external import (
+    Broker,
+    BrokerTopic,
+    Database,
+    DatabaseCollection,
+    DatabaseTable,
+)
 from crankwatch.sources.files import Folder
+from crankwatch.sources.keyed_table import KeyedTable
 from crankwatch.sources.models import ModelStore
 from crankwatch.sources.scratch import shared_folder
-from crankwatch.sources.tables import AppendTable, DailyTable, KeyedTable, SnapshotTable
+from crankwatch.sources.tables import AppendTable, DailyTable, SnapshotTable
 
-_STATE_CHANGES_PER_COPY = 32
+# The keyed tables that are read by period, and so are split by the day of their ``time``.
+_TIMED_TABLES = ("messenger", "analyticoperation", "detectfalse")
 
 
 class Workspace:
     """A shared folder of outputs. A job that is given the same workspace again carries on in it.
 
     Without ``root``, it is a new folder under the session's ``spark.checkpoint.dir``. With a
-    ``broker`` or a ``database``, topics or keyed tables are kept there instead of in the folder.
+    ``broker``, ``database`` or ``document_store``, topics, keyed tables or documents are kept there
+    instead of in the folder.
     """
 
     def __init__(
@@ -30,6 +39,7 @@ class Workspace:
         root: str | None = None,
         broker: Broker | None = None,
         database: Database | None = None,
+        document_store: Database | None = None,
     ) -> None:
         self.spark = spark
         self.root = (
@@ -37,6 +47,7 @@ class Workspace:
         )
         self.broker = broker
         self.database = database
+        self.document_store = document_store
         self._opened: dict[str, CommitFolder] = {}
 
     def table(
@@ -45,14 +56,16 @@ class Workspace:
         key: Sequence[str] = ("id",),
         seed: DataFrame | None = None,
         version: str | None = None,
+        part: Column | None = None,
     ) -> KeyedTable | DatabaseTable:
         if self.database:
             return DatabaseTable(self.spark, self.database, name)
-        return KeyedTable(self._commits(f"tables/{name}"), key, seed, version)
+        commits = self._commits(f"tables/{name}")
+        return KeyedTable(commits, key, seed, version, part, by_day=name in _TIMED_TABLES)
 
-    def state(self, name: str, key: Sequence[str]) -> KeyedTable:
-        """A table that a job reads back before every write, and that therefore compacts itself."""
-        return KeyedTable(self._commits(f"state/{name}"), key, max_changes=_STATE_CHANGES_PER_COPY)
+    def state(self, name: str, key: Sequence[str], part: Column | None = None) -> KeyedTable:
+        """A table that a job reads back before every write. It always stays in the folder."""
+        return KeyedTable(self._commits(f"state/{name}"), key, part=part)
 
     def daily_table(self, name: str) -> DailyTable:
         return DailyTable(self._commits(f"daily/{name}"))
@@ -60,17 +73,29 @@ class Workspace:
     def snapshot(self, name: str) -> SnapshotTable:
         return SnapshotTable(self._commits(f"snapshots/{name}"))
 
-    def topic(self, name: str) -> AppendTable | BrokerTopic:
-        """Records of a ``key``, a ``value`` and any further columns, which travel as headers."""
+    def topic(self, name: str, headers: str = "") -> AppendTable | BrokerTopic:
+        """Records of a ``key``, a ``value`` and any further columns, which travel as headers.
+
+        A broker does not keep their types, so ``headers`` declares those that are to be read back.
+        """
         if self.broker:
-            return BrokerTopic(self.spark, self.broker, name)
+            return BrokerTopic(self.spark, self.broker, name, headers)
         return AppendTable(self._commits(f"topics/{name}"))
 
-    def read_topics(self, *names: str) -> DataFrame:
+    def read_topics(self, *names: str, headers: str = "") -> DataFrame:
         """The records of several topics, each with the name of its ``topic``."""
-        topics = [self.topic(name).read().withColumn("topic", F.lit(name)) for name in names]
+        topics = [
+            self.topic(name, headers).read().withColumn("topic", F.lit(name)) for name in names
+        ]
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), topics)
 
+    def documents(self, name: str, schema: str) -> AppendTable | DatabaseCollection:
+        """A collection for other systems, which the document store holds if there is one."""
+        if self.document_store:
+            progress = self.checkpoint(f"documents-{name}")
+            return DatabaseCollection(self.document_store, name, schema, progress)
+        return self.collection(name, schema)
+
     def collection(self, name: str, schema: str | None = None) -> AppendTable:
         """Rows that are only ever appended. With ``schema`` it can be read while still empty."""
         return AppendTable(self._commits(f"collections/{name}", schema))

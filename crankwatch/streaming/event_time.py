@@ -20,15 +20,17 @@ def epoch_ms(column: str) -> Column:
     return F.unix_millis(column) - _AHEAD_MS
 
 
-def punctual(stream: DataFrame, device_time: str, arrival_time: str, max_skew_ms: int) -> DataFrame:
-    """Keep the rows that arrived within ``max_skew_ms`` of their own time; watermark it as ``at``.
+def punctual(rows: DataFrame, device_time: str, arrival_time: str, max_skew_ms: int) -> DataFrame:
+    """The rows that arrived within ``max_skew_ms`` of their own time, either way."""
+    arrival = F.col(arrival_time)
+    return rows.where(F.col(device_time).between(arrival - max_skew_ms, arrival + max_skew_ms))
+
 
-    Filtering first stops one clock that is a month ahead from making all other rows late. In order
-    of arrival, a kept row is at most twice the skew behind any before it, so none is dropped.
+def watermarked(stream: DataFrame, device_time: str, max_skew_ms: int) -> DataFrame:
+    """Watermark `punctual` rows by their own time, as ``at``.
+
+    Among all rows, one clock that is a month ahead would make the others late. In order of arrival,
+    a punctual row is at most twice the skew behind any before it, so none is dropped.
     """
-    arrival = F.col(arrival_time)
-    return (
-        stream.where(F.col(device_time).between(arrival - max_skew_ms, arrival + max_skew_ms))
-        .withColumn("at", event_time(device_time))
-        .withWatermark("at", f"{2 * max_skew_ms + 1} milliseconds")
-    )
+    timed = stream.withColumn("at", event_time(device_time))
+    return timed.withWatermark("at", f"{2 * max_skew_ms + 1} milliseconds")

@@ -1,5 +1,7 @@
 """Detecting unstable links, by bursts of disconnects on one device."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,8 @@ from crankwatch.periods import LOOKBACK_MS, MINUTE_MS
 from crankwatch.registry import job
 from crankwatch.sources.inputs import stream_table
 from crankwatch.sources.workspace import Workspace
-from crankwatch.streaming.event_time import epoch_ms, punctual
+from crankwatch.streaming.backlog import drain_in_order
+from crankwatch.streaming.event_time import epoch_ms, punctual, watermarked
 from crankwatch.streaming.runner import start_stream
 
 BURSTS = "flapping_bursts"
@@ -28,7 +31,7 @@ def start_flapping_detection(
     """Append each burst of disconnects once no late disconnect can extend it any more."""
     timely = punctual(offline_reports(deliveries), "at_ms", "received_ms", max_skew_ms)
     windows = (
-        first_arrivals(timely.select("rpi", "at"), ["rpi", "at"])
+        first_arrivals(watermarked(timely, "at_ms", max_skew_ms).select("rpi", "at"), ["rpi", "at"])
         .groupBy("rpi", F.session_window("at", f"{_MAX_GAP_MS} milliseconds"))
         .count()
     )
@@ -38,8 +41,11 @@ def start_flapping_detection(
 
 def read_bursts(workspace: Workspace) -> DataFrame:
     """The finished bursts of a stopped stream, and those still open in its checkpoint."""
-    state = workspace.spark.read.format("statestore").load(workspace.checkpoint(BURSTS).path)
-    return workspace.collection(BURSTS).read().unionByName(_bursts(state.select("value.*")))
+    finished, checkpoint = workspace.collection(BURSTS).read(), workspace.checkpoint(BURSTS)
+    if not checkpoint.find("commits/*"):
+        return finished
+    state = workspace.spark.read.format("statestore").load(checkpoint.path)
+    return finished.unionByName(_bursts(state.select("value.*")))
 
 
 def _bursts(windows: DataFrame) -> DataFrame:
@@ -57,6 +63,8 @@ def stream_flapping_bursts(
 ) -> DataFrame:
     """Detect unstable links: three or more disconnects of a device, at most five minutes apart."""
     workspace = workspace or Workspace(spark)
-    deliveries = stream_table(spark, data_dir, "status_messages", backlog_at_once=True)
-    start_flapping_detection(deliveries, workspace).awaitTermination()
+    reports = offline_reports(stream_table(spark, data_dir, "status_messages"))
+    timely = punctual(reports, "at_ms", "received_ms", LOOKBACK_MS)
+    start = partial(start_flapping_detection, workspace=workspace)
+    drain_in_order(timely, start, workspace, BURSTS, "received_ms", "at_ms", LOOKBACK_MS)
     return read_bursts(workspace)

@@ -1,16 +1,18 @@
 """Routing device messages as they arrive, and keeping the stored tables up to date."""
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from crankwatch.facts.records import DEVICE_TOPICS, of_topic
-from crankwatch.plans.ingest import FEEDS, checked_device_records, route_messages
+from crankwatch.facts.records import DEVICE_TOPICS, SEQ_HEADER, of_topic
+from crankwatch.plans.ingest import FEEDS, Feed, checked_device_records, route_messages
 from crankwatch.registry import job
 from crankwatch.sources.fanout import cached, run_together
-from crankwatch.sources.inputs import stream_table
+from crankwatch.sources.inputs import stream_records, stream_table
 from crankwatch.sources.workspace import Workspace
 from crankwatch.streaming.runner import start_stream
 
@@ -28,18 +30,23 @@ def start_routing(
 
 
 def start_ingest(
-    records: DataFrame, data_dir: str, workspace: Workspace, every: str | None = None
+    records: DataFrame,
+    data_dir: str,
+    workspace: Workspace,
+    every: str | None = None,
+    feeds: Sequence[Feed] = FEEDS,
 ) -> StreamingQuery:
     """Load each feed into its table, which starts from the stored one in ``data_dir``."""
-    tables = [(feed, feed.table(workspace, data_dir)) for feed in FEEDS]
+    tables = [(feed, feed.table(workspace, data_dir)) for feed in feeds]
 
     def load(batch: DataFrame, label: str) -> None:
         with cached(batch):
             loads = [partial(feed.load, batch, table, workspace, label) for feed, table in tables]
             run_together(batch.sparkSession, *loads)
 
-    fed = of_topic(records, *(feed.topic for feed in FEEDS))
-    return start_stream(fed, load, workspace, "ingest", every)
+    topics = [feed.topic for feed in feeds]
+    name = "-".join(["ingest", *topics])
+    return start_stream(of_topic(records, *topics), load, workspace, name, every)
 
 
 @job
@@ -49,8 +56,9 @@ def broker_route_stream(
     """Route device messages as they arrive, each once across restarts, and list the topics."""
     workspace = workspace or Workspace(spark)
     records = stream_table(spark, data_dir, "broker_records")
-    start_routing(records, workspace, strict=strict).awaitTermination()
-    return workspace.read_topics(*DEVICE_TOPICS).select("topic", "seq", "key", "value")
+    start_routing(records, workspace, strict=strict)
+    published = workspace.read_topics(*DEVICE_TOPICS, headers=SEQ_HEADER)
+    return published.select("topic", "seq", "key", "value")
 
 
 @job
@@ -62,12 +70,12 @@ def topic_ingest_to_tables(
     The last write of a key wins. ``source_seq`` is that write, or null for an untouched row.
     """
     workspace = workspace or Workspace(spark)
-    records = stream_table(spark, data_dir, "broker_records")
-    start_ingest(records, data_dir, workspace).awaitTermination()
-    listings = [
-        feed.table(workspace, data_dir)
-        .read()
-        .select(F.lit(feed.table_name).alias("table_name"), "msgid", "time", "source_seq")
-        for feed in FEEDS
-    ]
-    return reduce(DataFrame.unionByName, listings)
+    records = stream_records(spark, data_dir, *(feed.topic for feed in FEEDS))
+    start_ingest(records, data_dir, workspace)
+    # A database may keep no ``source_seq``, so the tables are fitted to the listing's columns.
+    columns = T.StructType.fromDDL(
+        "table_name STRING, msgid STRING, time BIGINT, source_seq BIGINT"
+    )
+    tables = {feed.table_name: feed.table(workspace, data_dir).read() for feed in FEEDS}
+    listings = [rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items()]
+    return reduce(DataFrame.unionByName, (listing.to(columns) for listing in listings))

@@ -12,17 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crankwatch.facts.statuses import OFFLINE, ONLINE, status_reports
 from crankwatch.operators.lookup import lookup
-from crankwatch.operators.redelivery import first_arrivals
 from crankwatch.registry import job
 from crankwatch.sources.fanout import run_together
 from crankwatch.sources.inputs import stream_table
+from crankwatch.sources.keyed_table import KeyedTable, part_by_day
 from crankwatch.sources.scratch import staged
-from crankwatch.sources.tables import KeyedTable
 from crankwatch.sources.workspace import Workspace
 from crankwatch.streaming.runner import start_stream
 
 _EVENT = ("rpi", "at_ms", "status")
-_HISTORY = "status_events"
 
 
 def presence(events: DataFrame) -> DataFrame:
@@ -52,7 +50,7 @@ def start_presence(
     deliveries: DataFrame, workspace: Workspace, every: str | None = None
 ) -> StreamingQuery:
     """Keep the presence table up to date from status deliveries in any order."""
-    events = first_arrivals(status_reports(deliveries).select(*_EVENT), _EVENT)
+    events = status_reports(deliveries).select(*_EVENT)
     return start_stream(events, partial(_update, workspace), workspace, "presence", every)
 
 
@@ -65,16 +63,22 @@ def _table(workspace: Workspace) -> KeyedTable:
     return workspace.state("presence", ["rpi"])
 
 
+def _history(workspace: Workspace) -> KeyedTable:
+    return workspace.state("status_events", _EVENT, part_by_day("at_ms"))
+
+
 def _update(workspace: Workspace, batch: DataFrame, label: str) -> None:
-    table = _table(workspace)
-    with staged(workspace.spark, batch) as new:
+    table, history = _table(workspace), _history(workspace)
+    if history.exists(before=label):
+        batch = batch.join(history.read(before=label, only=batch), [*_EVENT], "left_anti")
+    with staged(workspace.spark, batch.distinct()) as new:
         known = new.withColumn("events", F.lit(1))
         if table.exists(before=label):
             known = known.unionByName(_past_events(workspace, new, label))
         run_together(
             workspace.spark,
             partial(table.upsert, presence(known), label),
-            partial(workspace.collection(_HISTORY).append, new, label),
+            partial(history.upsert, new, label),
         )
 
 
@@ -95,7 +99,7 @@ def _past_events(workspace: Workspace, new: DataFrame, label: str) -> DataFrame:
     )
     if interrupted.isEmpty():
         return past
-    recalled = workspace.collection(_HISTORY).read().join(interrupted, "rpi", "left_semi")
+    recalled = _history(workspace).read(before=label).join(interrupted, "rpi", "left_semi")
     return past.unionByName(recalled.withColumn("events", F.lit(0)))
 
 
@@ -105,5 +109,5 @@ def stream_device_presence(
 ) -> DataFrame:
     """Keep a live table of which devices are online and since when, whatever the arrival order."""
     workspace = workspace or Workspace(spark)
-    start_presence(stream_table(spark, data_dir, "status_messages"), workspace).awaitTermination()
+    start_presence(stream_table(spark, data_dir, "status_messages"), workspace)
     return read_presence(workspace)

@@ -1,12 +1,14 @@
 """Live views of sensor readings: alerts, charts and anomaly scores."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crankwatch.facts.fleet import UNKNOWN, batch_with_owner, with_device
 from crankwatch.facts.readings import faults, having_metrics, readings
-from crankwatch.facts.records import TELEMETRY_TOPIC, of_topic, telemetry_deliveries
+from crankwatch.facts.records import SEQ_HEADER, TELEMETRY_TOPIC, of_topic, telemetry_deliveries
 from crankwatch.learning.anomaly import NormalBehaviour
 from crankwatch.learning.features import complete_features
 from crankwatch.metrics import FEATURES, RUN_TIMES
@@ -14,10 +16,12 @@ from crankwatch.operators.json_codec import decode_records, encode_keyed_json
 from crankwatch.operators.redelivery import first_arrivals
 from crankwatch.periods import LOOKBACK_MS
 from crankwatch.registry import job
-from crankwatch.sources.inputs import read_table, read_tables, stream_table
+from crankwatch.sources.inputs import read_table, read_tables, stream_records, stream_table
+from crankwatch.sources.keyed_table import part_by_day
 from crankwatch.sources.scratch import staged
 from crankwatch.sources.workspace import Workspace
-from crankwatch.streaming.event_time import epoch_ms, punctual
+from crankwatch.streaming.backlog import drain_in_order
+from crankwatch.streaming.event_time import epoch_ms, punctual, watermarked
 from crankwatch.streaming.relays import normalize_telemetry
 from crankwatch.streaming.runner import start_stream
 
@@ -64,8 +68,9 @@ def start_metric_windows(
     max_skew_ms: int = LOOKBACK_MS,
 ) -> StreamingQuery:
     """Upsert sliding-window figures as they change, so that open windows are in the table too."""
-    timely = punctual(messages, "time", "stored_ms", max_skew_ms).select("at", "rpi", "data")
-    placed = with_device(timely, gensets, "city").fillna(UNKNOWN, ["city"])
+    timely = punctual(messages, "time", "stored_ms", max_skew_ms)
+    marked = watermarked(timely, "time", max_skew_ms).select("at", "rpi", "data")
+    placed = with_device(marked, gensets, "city").fillna(UNKNOWN, ["city"])
     windows = (
         readings(placed, without=RUN_TIMES)
         .groupBy(F.window("at", length, slide), "city", "metric")
@@ -78,8 +83,8 @@ def start_metric_windows(
         .select(epoch_ms("window.start").alias("window_ms"), "*")
         .drop("window")
     )
-    table = workspace.table(_WINDOWS, _WINDOWS_KEY)
-    return start_stream(windows, table.upsert, workspace, "metric-windows", every, "update")
+    table = workspace.table(_WINDOWS, _WINDOWS_KEY, part=part_by_day("window_ms"))
+    return start_stream(windows, table.upsert, workspace, _WINDOWS, every, "update")
 
 
 def start_anomaly_scoring(
@@ -100,9 +105,9 @@ def stream_fault_alerts(
 ) -> DataFrame:
     """Alert owners to out-of-range readings straight from the raw topic, once per fault."""
     workspace = workspace or Workspace(spark)
-    records = stream_table(spark, data_dir, "broker_records")
+    records = stream_records(spark, data_dir, TELEMETRY_TOPIC)
     rules, gensets = read_tables(spark, data_dir, "fault_rules", "gensets")
-    start_fault_alerts(records, rules, gensets, workspace).awaitTermination()
+    start_fault_alerts(records, rules, gensets, workspace)
     return decode_records(workspace.topic(FAULT_ALERTS_TOPIC).read(), _ALERT_SCHEMA)
 
 
@@ -112,9 +117,11 @@ def stream_metric_windows(
 ) -> DataFrame:
     """Live charts per city: count, mean and extremes of each metric over sliding half hours."""
     workspace = workspace or Workspace(spark)
-    messages = stream_table(spark, data_dir, "messenger", backlog_at_once=True)
+    messages = stream_table(spark, data_dir, "messenger").select("rpi", "time", "data", "stored_ms")
+    timely = punctual(messages, "time", "stored_ms", LOOKBACK_MS)
     gensets = read_table(spark, data_dir, "gensets")
-    start_metric_windows(messages, gensets, workspace).awaitTermination()
+    start = partial(start_metric_windows, gensets=gensets, workspace=workspace)
+    drain_in_order(timely, start, workspace, _WINDOWS, "stored_ms", "time", LOOKBACK_MS)
     return workspace.table(_WINDOWS, _WINDOWS_KEY).read()
 
 
@@ -126,6 +133,6 @@ def stream_anomaly_scores(
     workspace = workspace or Workspace(spark)
     history = complete_features(read_table(spark, data_dir, "ml_readings"))
     workspace.model(ANOMALY_MODEL).save(NormalBehaviour.fit(history, FEATURES))
-    records = stream_table(spark, data_dir, "broker_records")
-    start_anomaly_scoring(records, workspace).awaitTermination()
-    return decode_records(workspace.topic(ANOMALY_SCORES_TOPIC).read(), _SCORE_SCHEMA)
+    records = stream_records(spark, data_dir, TELEMETRY_TOPIC)
+    start_anomaly_scoring(records, workspace)
+    return decode_records(workspace.topic(ANOMALY_SCORES_TOPIC, SEQ_HEADER).read(), _SCORE_SCHEMA)

@@ -9,6 +9,7 @@ from crankwatch.facts.records import (
     DEVICE_TOPICS,
     DOCUMENT_TOPIC,
     ROUTED,
+    SEQ_HEADER,
     STATUS_TOPIC,
     TELEMETRY_TOPIC,
     accepted,
@@ -18,12 +19,11 @@ from crankwatch.facts.records import (
 )
 from crankwatch.functions.times import processing_time_ms
 from crankwatch.operators.json_codec import decode_json, decode_records, encode_keyed_json
-from crankwatch.operators.redelivery import first_arrivals
 from crankwatch.periods import DAY_MS, DEFAULT_CLOCK_MS
 from crankwatch.registry import job
 from crankwatch.schemas import STATUS, TELEMETRY
 from crankwatch.sources.fanout import cached
-from crankwatch.sources.inputs import read_table, stream_table
+from crankwatch.sources.inputs import read_table, stream_records
 from crankwatch.sources.scratch import ScratchFolder, shared_folder
 from crankwatch.sources.workspace import Workspace
 from crankwatch.streaming.runner import BatchHandler, start_stream
@@ -32,7 +32,11 @@ STAMPED_STATUS_TOPIC = "statusAnalytic"
 CLEAN_TELEMETRY_TOPIC = "messengerClean"
 UNIQUE_MESSAGES_TOPIC = "uniqueMessages"
 DOCUMENTS = "documents"
+LOG_ARCHIVE = "log_archive"
 
+_MESSAGE_KEY = ["msgid", "topic"]
+_DOCUMENT_SCHEMA = "seq BIGINT, document STRING"
+_ARCHIVE_SCHEMA = "topic STRING, partition_no INT, offset_no LONG, received_ms LONG, payload STRING"
 _STAMPED_SCHEMA = "status STRING, rpi STRING, msgid STRING, type STRING, time BIGINT"
 
 
@@ -77,22 +81,30 @@ def start_deduplication(
 ) -> StreamingQuery:
     """Publish each device message once, and quarantine records without a key.
 
-    Keys are kept for ever, on disk. A ``horizon`` such as ``"1 day"`` bounds that state: keys are
-    then forgotten that long after their arrival, and records must be read in order of arrival.
+    A batch's repeats are reduced before the shuffle, so a flood of one message loads no single
+    task. The rest are checked against the keys seen so far, of which only the partitions that the
+    batch touches are opened. With a ``horizon`` such as ``"1 day"``, a key that comes again that
+    long after it was passed on is a new message.
     """
-    checked = validated(of_topic(records, *DEVICE_TOPICS))
+    seen = workspace.state("seen_messages", _MESSAGE_KEY)
+    is_repeat = F.isnotnull("passed_ms")
     if horizon:
-        arrived = checked.withColumn("arrived", F.timestamp_millis("received_ms"))
-        checked = arrived.withWatermark("arrived", horizon)
-    # Records without a key are no copies of each other.
-    checked = checked.withColumn("keyless_seq", F.when(F.isnull("msgid"), F.col("seq")))
-    unique = first_arrivals(checked, ["topic", "msgid", "keyless_seq"], bool(horizon))
+        expiry = f"timestamp_millis(passed_ms) + INTERVAL {horizon}"
+        is_repeat &= F.expr(f"timestamp_millis(received_ms) <= {expiry}")
 
     def publish(batch: DataFrame, label: str) -> None:
-        records = batch.selectExpr("msgid AS key", "payload AS value", "topic AS origin", "seq")
-        workspace.topic(UNIQUE_MESSAGES_TOPIC).append(records, label)
+        first = F.min_by(F.struct("seq", "payload", "received_ms"), "seq").alias("first")
+        reduced = batch.groupBy(*_MESSAGE_KEY).agg(first).select(*_MESSAGE_KEY, "first.*")
+        with cached(reduced) as new:
+            if seen.exists(before=label):
+                known = seen.read(before=label, only=new.select(*_MESSAGE_KEY))
+                new = new.join(known, _MESSAGE_KEY, "left").where(~is_repeat)
+            unique = new.selectExpr("msgid AS key", "payload AS value", "topic AS origin", "seq")
+            workspace.topic(UNIQUE_MESSAGES_TOPIC).append(unique, label)
+            seen.upsert(new.selectExpr(*_MESSAGE_KEY, "received_ms AS passed_ms"), label)
 
-    return _start_with_quarantine(unique, publish, workspace, "deduplication", every)
+    checked = validated(of_topic(records, *DEVICE_TOPICS))
+    return _start_with_quarantine(checked, publish, workspace, "deduplication", every)
 
 
 def start_document_copy(
@@ -104,11 +116,20 @@ def start_document_copy(
 
     def store(batch: DataFrame, label: str) -> None:
         documents = batch.selectExpr("seq", "payload AS document")
-        workspace.collection(DOCUMENTS).append(documents, label)
+        workspace.documents(DOCUMENTS, _DOCUMENT_SCHEMA).append(documents, label)
 
     return _start_with_quarantine(checked, store, workspace, "document-copy", every)
 
 
+def start_log_archive(workspace: Workspace, every: str | None = None) -> StreamingQuery:
+    """Append every record of every topic and partition of the broker to the archive, unchanged."""
+    if not workspace.broker:
+        raise ValueError("the archive needs a configured broker to read")
+    archive = workspace.documents(LOG_ARCHIVE, _ARCHIVE_SCHEMA)
+    log = workspace.broker.log(workspace.spark)
+    return start_stream(log, archive.append, workspace, "log-archive", every)
+
+
 def _start_with_quarantine(
     checked: DataFrame, handle: BatchHandler, workspace: Workspace, name: str, every: str | None
 ) -> StreamingQuery:
@@ -126,9 +147,8 @@ def status_stamp_stream(
 ) -> DataFrame:
     """Decode each device status message, add the processing time and republish it under its id."""
     workspace = workspace or Workspace(spark)
-    records = stream_table(spark, data_dir, "broker_records")
-    start_status_stamping(records, workspace).awaitTermination()
-    return decode_records(workspace.topic(STAMPED_STATUS_TOPIC).read(), _STAMPED_SCHEMA)
+    start_status_stamping(stream_records(spark, data_dir, STATUS_TOPIC), workspace)
+    return decode_records(workspace.topic(STAMPED_STATUS_TOPIC, SEQ_HEADER).read(), _STAMPED_SCHEMA)
 
 
 @job
@@ -149,7 +169,7 @@ def status_stream_restart(
 
     def run(clock_ms: int) -> None:
         landed = spark.readStream.schema(records.schema).parquet(f"{inbox.path}/*/*")
-        start_status_stamping(landed, workspace, clock_ms=clock_ms).awaitTermination()
+        start_status_stamping(landed, workspace, clock_ms=clock_ms)
 
     expiring = ScratchFolder(inbox)
     expiring.store(records.where(F.col("received_ms") < stop_ms))
@@ -175,9 +195,8 @@ def telemetry_clean_stream(
 ) -> DataFrame:
     """Conform raw telemetry messages to the telemetry schema and republish them as keyed JSON."""
     workspace = workspace or Workspace(spark)
-    records = stream_table(spark, data_dir, "broker_records")
-    start_telemetry_cleaning(records, workspace).awaitTermination()
-    published = workspace.topic(CLEAN_TELEMETRY_TOPIC).read()
+    start_telemetry_cleaning(stream_records(spark, data_dir, TELEMETRY_TOPIC), workspace)
+    published = workspace.topic(CLEAN_TELEMETRY_TOPIC, SEQ_HEADER).read()
     return published.selectExpr("seq", "key AS msg_key", "value AS msg_value")
 
 
@@ -190,9 +209,8 @@ def redelivery_dedupe_stream(
 ) -> DataFrame:
     """Pass each device message on once, although the broker delivers it at least once."""
     workspace = workspace or Workspace(spark)
-    records = stream_table(spark, data_dir, "broker_records", backlog_at_once=bool(horizon))
-    start_deduplication(records, workspace, horizon=horizon).awaitTermination()
-    published = workspace.topic(UNIQUE_MESSAGES_TOPIC).read()
+    start_deduplication(stream_records(spark, data_dir, *DEVICE_TOPICS), workspace, horizon=horizon)
+    published = workspace.topic(UNIQUE_MESSAGES_TOPIC, f"origin STRING, {SEQ_HEADER}").read()
     return published.selectExpr("origin AS topic", "key AS msgid", "seq", "value AS payload")
 
 
@@ -202,6 +220,19 @@ def document_sink_copy(
 ) -> DataFrame:
     """Copy the topic of free-form JSON documents, character for character, into a collection."""
     workspace = workspace or Workspace(spark)
-    records = stream_table(spark, data_dir, "broker_records")
-    start_document_copy(records, workspace).awaitTermination()
-    return workspace.collection(DOCUMENTS).read()
+    start_document_copy(stream_records(spark, data_dir, DOCUMENT_TOPIC), workspace)
+    return workspace.documents(DOCUMENTS, _DOCUMENT_SCHEMA).read()
+
+
+@job
+def partitioned_log_archive(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """Archive the configured broker's raw records, each exactly once, to outlast their expiry.
+
+    A record is known by its topic, partition and offset, so redeliveries and unreadable payloads
+    keep their own rows. Every partition resumes where it was stopped.
+    """
+    workspace = workspace or Workspace(spark)
+    start_log_archive(workspace)
+    return workspace.documents(LOG_ARCHIVE, _ARCHIVE_SCHEMA).read()

@@ -39,7 +39,8 @@ def start_stream(
     """Call ``handle(batch, label)`` for each micro-batch.
 
     With ``every`` (such as ``"10 seconds"``) the stream runs until it is stopped. Without it, the
-    stream works off the input that exists and then stops by itself.
+    call returns once the input that exists is worked off. If there has never been any, one empty
+    batch is handled, so that the stream's outputs can be read.
 
     A stream that ``acts_on_watermark`` gets an extra batch, without input, whenever its watermark
     moves. Any other stream can leave its old state for the next real batch to evict.
@@ -66,4 +67,9 @@ def start_stream(
     chosen[_EMPTY_BATCHES_SETTING] = str(acts_on_watermark).lower()
     # A stream copies the session's settings as it starts, so the session can have its own back.
     with session_settings(spark, chosen):
-        return writer.option("checkpointLocation", checkpoint.path).start()
+        query = writer.option("checkpointLocation", checkpoint.path).start()
+    if not every:
+        query.awaitTermination()
+        if not replayable and not checkpoint.find("offsets/*"):
+            handle(spark.read.schema(stream.schema).parquet(), f"{name}-empty")
+    return query

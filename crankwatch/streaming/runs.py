@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crankwatch.facts.fleet import batch_with_owner
-from crankwatch.facts.records import telemetry_deliveries
+from crankwatch.facts.records import TELEMETRY_TOPIC, telemetry_deliveries
 from crankwatch.facts.runs import IS_SOUND_RUN, reported_times, with_run_times
 from crankwatch.functions.numbers import wide
 from crankwatch.functions.times import utc_day
+from crankwatch.operators.keyed import latest_by_key
 from crankwatch.plans.durations import DURATIONS, store_durations
 from crankwatch.registry import job
-from crankwatch.sources.inputs import read_table, stream_table
+from crankwatch.sources.inputs import read_table, stream_records, stream_table
+from crankwatch.sources.keyed_table import KeyedTable
 from crankwatch.sources.scratch import staged
-from crankwatch.sources.tables import KeyedTable
 from crankwatch.sources.workspace import Workspace
 from crankwatch.streaming.runner import start_stream
 
@@ -36,20 +37,16 @@ def start_run_durations(
 def start_user_run_totals(
     records: DataFrame, gensets: DataFrame, workspace: Workspace, every: str | None = None
 ) -> StreamingQuery:
-    """Keep daily run totals per owner. The stream's state holds each message's latest version."""
+    """Keep daily run totals per owner. Of a message's versions, that with the greatest seq counts.
+
+    Only runs are kept with their figures. Any message might yet turn out to withdraw one, so a slim
+    table notes each id's greatest seq; a batch opens only the partitions of its own ids.
+    """
     length_ms = F.expr(f"IF({IS_SOUND_RUN}, end_ms - begin_ms, NULL)").alias("length_ms")
-    versions = (
-        with_run_times(telemetry_deliveries(records))
-        .groupBy("msgid")
-        .agg(
-            F.max_by(F.struct("rpi", "time", length_ms), "seq").alias("latest"),
-            F.bool_or(F.expr(IS_SOUND_RUN)).alias("was_ever_a_run"),
-        )
-        .where("was_ever_a_run")
-        .select("msgid", "latest.*")
-    )
+    timed = with_run_times(telemetry_deliveries(records))
+    versions = timed.select("msgid", "seq", "rpi", "time", length_ms)
     revise = partial(_revise_totals, workspace, gensets)
-    return start_stream(versions, revise, workspace, "user-run-totals", every, "update")
+    return start_stream(versions, revise, workspace, "user-run-totals", every)
 
 
 def read_user_run_totals(workspace: Workspace) -> DataFrame:
@@ -59,7 +56,27 @@ def read_user_run_totals(workspace: Workspace) -> DataFrame:
 
 
 def _totals(workspace: Workspace) -> KeyedTable:
-    return workspace.state("user_run_totals", _USER_DAY)
+    return workspace.state("user_run_totals", _USER_DAY, F.unix_date("day"))
+
+
+def _credits(workspace: Workspace) -> KeyedTable:
+    return workspace.state("run_credits", ["msgid"])
+
+
+def _changed_runs(workspace: Workspace, latest: DataFrame, label: str) -> DataFrame:
+    """The messages that beat all their earlier versions, and that are or were runs."""
+    seqs = workspace.state("message_seqs", ["msgid"])
+    ids, is_run = latest.select("msgid"), F.isnotnull("length_ms")
+    if not seqs.exists(before=label):
+        seqs.upsert(latest.select("msgid", "seq"), label)
+        return latest.where(is_run)
+    known = seqs.read(before=label, only=ids).withColumnRenamed("seq", "known_seq")
+    newer = latest.join(known, "msgid", "left").where("known_seq IS NULL OR known_seq < seq")
+    seqs.upsert(newer.select("msgid", "seq"), label)
+    credited = _credits(workspace).read(before=label, only=ids).selectExpr(
+        "msgid", "true AS was_run"
+    )
+    return newer.join(credited, "msgid", "left").where(is_run | F.col("was_run"))
 
 
 def _revise_totals(workspace: Workspace, gensets: DataFrame, batch: DataFrame, label: str) -> None:
@@ -68,8 +85,11 @@ def _revise_totals(workspace: Workspace, gensets: DataFrame, batch: DataFrame, l
     Only the totals that this touches are written. They are derived from the credits as stored, so
     the two agree even if a genset changes hands before a batch is replayed.
     """
-    totals, credited = _totals(workspace), workspace.state("run_credits", ["msgid"])
-    with staged(workspace.spark, batch) as changed:
+    totals, credited = _totals(workspace), _credits(workspace)
+    with (
+        staged(workspace.spark, latest_by_key(batch, ["msgid"], ["seq"])) as latest,
+        staged(workspace.spark, _changed_runs(workspace, latest, label)) as changed,
+    ):
         ids = changed.select("msgid")
         owned = batch_with_owner(changed, gensets).select(
             "msgid", "user_id", utc_day("time").alias("day"), wide("length_ms").alias("ms")
@@ -97,7 +117,7 @@ def stream_run_durations(
 ) -> DataFrame:
     """Store each run's duration as its closing message arrives, so that no lookback can miss it."""
     workspace = workspace or Workspace(spark)
-    start_run_durations(stream_table(spark, data_dir, "messenger"), workspace).awaitTermination()
+    start_run_durations(stream_table(spark, data_dir, "messenger"), workspace)
     return workspace.table(DURATIONS).read().select("id", "duration", "sessionid", "rpi", "time")
 
 
@@ -107,7 +127,7 @@ def stream_user_run_totals(
 ) -> DataFrame:
     """Keep live daily run totals per owner, revised when a closing message is corrected."""
     workspace = workspace or Workspace(spark)
-    records = stream_table(spark, data_dir, "broker_records")
+    records = stream_records(spark, data_dir, TELEMETRY_TOPIC)
     gensets = read_table(spark, data_dir, "gensets")
-    start_user_run_totals(records, gensets, workspace).awaitTermination()
+    start_user_run_totals(records, gensets, workspace)
     return read_user_run_totals(workspace)

@@ -1,48 +1,64 @@
-"""The monitoring service: the status stream and the scheduled durations job, side by side."""
+"""The monitoring service: its streams and the scheduled durations job, side by side."""
 
 import itertools
 import time
 import tomllib
+from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from crankwatch.facts.records import STATUS_TOPIC
+from crankwatch.facts.records import STATUS_TOPIC, TELEMETRY_TOPIC
 from crankwatch.facts.runs import reported_times
-from crankwatch.periods import BATCH_INTERVAL_MS, DEFAULT_CLOCK_MS, LOOKBACK_MS, SECOND_MS, Period
+from crankwatch.operators.json_codec import decode_records
+from crankwatch.operators.keyed import latest_by_key
+from crankwatch.periods import BATCH_INTERVAL_MS, DAY_MS, DEFAULT_CLOCK_MS, LOOKBACK_MS, SECOND_MS
 from crankwatch.plans.durations import DURATIONS, deliver_durations, recent
+from crankwatch.plans.ingest import FEEDS, TELEMETRY_FEED
 from crankwatch.registry import job
 from crankwatch.sources.external import Broker, Database
-from crankwatch.sources.inputs import read_table, stream_table
+from crankwatch.sources.inputs import LiveInputs, read_table, stream_records
 from crankwatch.sources.scratch import staged
 from crankwatch.sources.workspace import Workspace
+from crankwatch.streaming.backlog import Backlog
+from crankwatch.streaming.ingest import start_ingest
 from crankwatch.streaming.relays import STAMPED_STATUS_TOPIC, start_status_stamping
 
+_STORES = {"broker": Broker, "database": Database, "document_store": Database}
+
 
 @dataclass(frozen=True)
 class ServiceConfig:
-    """The service's settings. Without a broker or database, the workspace's folder stands in."""
+    """The service's settings. For any store that is not given, the workspace's folder stands in."""
 
     status_topic: str = STATUS_TOPIC
     stamped_status_topic: str = STAMPED_STATUS_TOPIC
     durations_topic: str = DURATIONS
     batch_interval_ms: int = BATCH_INTERVAL_MS
     lookback_ms: int = LOOKBACK_MS
-    stream_interval: str = "0 seconds"
+    stream_interval: str = "10 seconds"
+    ingest: bool = False
+    ingest_interval: str = "5 minutes"
     broker: Broker | None = None
     database: Database | None = None
+    document_store: Database | None = None
 
     @classmethod
     def load(cls, path: str | None) -> "ServiceConfig":
         """The defaults, overridden by a TOML file of field names. An unknown key is an error."""
         values = tomllib.loads(Path(path).read_text(encoding="utf-8")) if path else {}
-        for name, kind in (("broker", Broker), ("database", Database)):
+        for name, kind in _STORES.items():
             if name in values:
                 values[name] = kind(**values[name])
         return cls(**values)
 
+    def workspace(self, spark: SparkSession, root: str | None = None) -> Workspace:
+        return Workspace(spark, root, self.broker, self.database, self.document_store)
+
 
 def run_service(
     data_dir: str,
@@ -51,60 +67,116 @@ def run_service(
     batch_runs: int | None = None,
     clock_ms: int | None = None,
 ) -> None:
-    """Run until the stream is stopped or fails, or until ``batch_runs`` are made and it is drained.
+    """Run until a stream is stopped or fails, or until ``batch_runs`` are made and all are drained.
 
     The first batch run begins at once. ``clock_ms`` stands in for the wall clock at start-up. Each
     run looks back from its scheduled time, so a slow run delays the next but leaves no hole.
     """
-    spark = workspace.spark
-    stream = start_status_stamping(
-        _live_records(data_dir, workspace, config.status_topic),
+    inputs, started = LiveInputs(str(data_dir), workspace), time.monotonic()
+    first_run_ms = int(time.time() * SECOND_MS) if clock_ms is None else clock_ms
+    with ExitStack() as running:
+        streams = []
+        for stream in _start_streams(inputs, config, clock_ms, hurried=batch_runs is not None):
+            running.callback(stream.stop)
+            streams.append(stream)
+        for offset_ms in itertools.islice(itertools.count(0, config.batch_interval_ms), batch_runs):
+            if _any_ends_by(streams, started + offset_ms / SECOND_MS):
+                return
+            _make_run(inputs, config, first_run_ms + offset_ms)
+        for stream in streams:
+            stream.processAllAvailable()
+
+
+def _start_streams(
+    inputs: LiveInputs, config: ServiceConfig, clock_ms: int | None, hurried: bool
+) -> Iterator[StreamingQuery]:
+    """A service that is to drain its input and stop is ``hurried``: it waits for no trigger."""
+    workspace, at_once = inputs.workspace, "0 seconds" if hurried else None
+    yield start_status_stamping(
+        stream_records(workspace.spark, inputs, config.status_topic),
         workspace,
-        config.stream_interval,
+        at_once or config.stream_interval,
         clock_ms,
         config.status_topic,
         config.stamped_status_topic,
     )
-    started = time.monotonic()
-    first_run_ms = int(time.time() * SECOND_MS) if clock_ms is None else clock_ms
-    try:
-        for offset_ms in itertools.islice(itertools.count(0, config.batch_interval_ms), batch_runs):
-            wait = started + offset_ms / SECOND_MS - time.monotonic()
-            if stream.awaitTermination(max(wait, 0.001)):
-                return
-            as_of_ms = first_run_ms + offset_ms
-            messages = _stored_messages(data_dir, workspace, recent(as_of_ms, config.lookback_ms))
-            with staged(spark, reported_times(messages)) as rows:
-                deliver_durations(rows, workspace, as_of_ms, topic=config.durations_topic)
-        stream.processAllAvailable()
-    finally:
-        stream.stop()
+    if config.ingest:
+        records = stream_records(workspace.spark, inputs, *(feed.topic for feed in FEEDS))
+        yield start_ingest(records, inputs.data_dir, workspace, at_once or config.ingest_interval)
 
 
-def _live_records(data_dir: str, workspace: Workspace, topic: str) -> DataFrame:
-    if workspace.broker:
-        return workspace.broker.subscribe(workspace.spark, topic)
-    return stream_table(workspace.spark, data_dir, "broker_records")
+def _any_ends_by(streams: list[StreamingQuery], deadline: float) -> bool:
+    """Wait for a time of the monotonic clock. A stream's failure is raised."""
+    while True:
+        left = deadline - time.monotonic()
+        if any(stream.awaitTermination(min(max(left, 0.001), 1)) for stream in streams):
+            return True
+        if left <= 0:
+            return False
 
 
-def _stored_messages(data_dir: str, workspace: Workspace, during: Period) -> DataFrame:
-    if workspace.database:
-        return workspace.table("messenger").read().where(during.contains("time"))
-    return read_table(workspace.spark, data_dir, "messenger", during)
+def _make_run(inputs: LiveInputs, config: ServiceConfig, run_ms: int, label: str = "") -> None:
+    workspace = inputs.workspace
+    messages = read_table(workspace.spark, inputs, "messenger", recent(run_ms, config.lookback_ms))
+    with staged(workspace.spark, reported_times(messages)) as rows:
+        deliver_durations(rows, workspace, run_ms, label, config.durations_topic)
 
 
 @job
 def monitor_service_run(
     spark: SparkSession,
     data_dir: str,
-    config_file: str | None = None,
+    config: ServiceConfig = ServiceConfig(),
     clock_ms: int = DEFAULT_CLOCK_MS,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Run the service for one batch run, drain its stream, and count what it published."""
-    config = ServiceConfig.load(config_file)
-    workspace = workspace or Workspace(spark, None, config.broker, config.database)
+    """Run the service for one batch run, drain its streams, and count what it published."""
+    workspace = workspace or config.workspace(spark)
     run_service(data_dir, workspace, config, batch_runs=1, clock_ms=clock_ms)
     published = workspace.read_topics(config.stamped_status_topic, config.durations_topic)
     keys = published.selectExpr("topic", "coalesce(key, '') AS msg_key")
     return keys.groupBy("topic", "msg_key").agg(F.count("*").alias("records"))
+
+
+@job
+def ingest_with_scheduled_durations(
+    spark: SparkSession,
+    data_dir: str,
+    config: ServiceConfig = ServiceConfig(),
+    clock_ms: int = DEFAULT_CLOCK_MS + 2 * DAY_MS,
+    due_runs: int = 4,
+    workspace: Workspace | None = None,
+) -> DataFrame:
+    """Catch up on the telemetry topic, making each due durations run as its time is reached.
+
+    A run reads the telemetry table once exactly the records received by its time are in it. Later
+    records wait for a later call, and finished runs are skipped, so the job can stop anywhere.
+    Returns the greatest duration that each run published for each message.
+    """
+    workspace = workspace or config.workspace(spark)
+    inputs, interval_ms = LiveInputs(str(data_dir), workspace), config.batch_interval_ms
+    next_run = F.expr(f"received_ms + pmod({clock_ms} - received_ms, {interval_ms})")
+    records = stream_records(spark, inputs, TELEMETRY_TOPIC)
+    backlog = Backlog(records, next_run, workspace, "scheduled-ingest")
+    backlog.gather()
+    finished = workspace.checkpoint("scheduled-runs")
+    for run_ms in range(clock_ms - (due_runs - 1) * interval_ms, clock_ms + 1, interval_ms):
+        if (finished / str(run_ms)).exists():
+            continue
+        for until_ms, numbers in backlog.waiting().items():
+            if until_ms <= run_ms:
+                backlog.release(until_ms, numbers)
+        start_ingest(backlog.stream(), inputs.data_dir, workspace, feeds=[TELEMETRY_FEED])
+        _make_run(inputs, config, run_ms, label=f"ingested-{run_ms}")
+        finished.mark(str(run_ms))
+    published = workspace.topic(config.durations_topic, headers="run_ms BIGINT").read()
+    fields = "id STRING, duration DOUBLE, sessionid STRING, rpi STRING, time BIGINT"
+    return latest_by_key(decode_records(published, fields), ["run_ms", "id"], ["duration"])
+
+
+def ingest_with_twice_daily_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`ingest_with_scheduled_durations` every twelve hours, with the usual overlap between runs."""
+    interval_ms = DAY_MS // 2
+    lookback_ms = interval_ms + LOOKBACK_MS - BATCH_INTERVAL_MS
+    config = ServiceConfig(batch_interval_ms=interval_ms, lookback_ms=lookback_ms)
+    return ingest_with_scheduled_durations(spark, data_dir, config)

@@ -2,12 +2,13 @@
 
 Either side may arrive any time after the other, so both wait in tables and not behind a watermark.
 A run is listed at once, and matched again whenever a disconnect near its end turns up. Waiting rows
-are found by device and ``span``, a stretch of time as long as the grace period.
+are found by device and ``span``, a stretch of time as long as the grace period, and a batch opens
+only the days of its own spans.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,12 +16,12 @@ from crankwatch.facts.runs import runs
 from crankwatch.facts.statuses import offline_reports
 from crankwatch.functions.numbers import floor_div
 from crankwatch.operators.asof import asof_join
-from crankwatch.periods import SECOND_MS
+from crankwatch.periods import DAY_MS, SECOND_MS
 from crankwatch.registry import job
 from crankwatch.sources.fanout import run_together
 from crankwatch.sources.inputs import stream_table
+from crankwatch.sources.keyed_table import KeyedTable
 from crankwatch.sources.scratch import staged
-from crankwatch.sources.tables import KeyedTable
 from crankwatch.sources.workspace import Workspace
 from crankwatch.streaming.runner import start_stream
 
@@ -47,12 +48,16 @@ def read_shutdowns(workspace: Workspace) -> DataFrame:
 
 
 def _table(workspace: Workspace) -> KeyedTable:
-    return workspace.state("shutdowns", ["id"])
+    return workspace.state("shutdowns", ["id"], _day_of_span())
+
+
+def _day_of_span() -> Column:
+    return floor_div(F.col("span"), DAY_MS // _GRACE_MS)
 
 
 def _match(workspace: Workspace, batch: DataFrame, label: str) -> None:
     shutdowns = _table(workspace)
-    stored_drops = workspace.state("disconnects", ["rpi", "offline_ms"])
+    stored_drops = workspace.state("disconnects", ["rpi", "offline_ms"], _day_of_span())
     with staged(workspace.spark, batch.distinct()) as new:
         ends = new.where("id IS NOT NULL").withColumnRenamed("at_ms", "end_ms")
         drops = new_drops = new.where("id IS NULL").selectExpr("rpi", "at_ms AS offline_ms", "span")
@@ -91,5 +96,5 @@ def stream_close_offline_match(
     workspace = workspace or Workspace(spark)
     messages = stream_table(spark, data_dir, "messenger")
     statuses = stream_table(spark, data_dir, "status_messages")
-    start_shutdown_matching(messages, statuses, workspace).awaitTermination()
+    start_shutdown_matching(messages, statuses, workspace)
     return read_shutdowns(workspace)

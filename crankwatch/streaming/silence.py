@@ -18,22 +18,27 @@ from crankwatch.sources.inputs import stream_table
 from crankwatch.sources.scratch import staged
 from crankwatch.sources.tables import AppendTable
 from crankwatch.sources.workspace import Workspace
+from crankwatch.streaming.backlog import drain_in_order
 from crankwatch.streaming.event_time import event_time
 from crankwatch.streaming.runner import start_stream
 
 _COUNTS = ("messages", "closings")
 
 
+def signs_of_life(messages: DataFrame) -> DataFrame:
+    """What the alerts need to know of each message."""
+    return with_run_times(messages).select("sessionid", "stored_ms", "end_ms")
+
+
 def start_silence_alerts(
-    messages: DataFrame,
+    signs: DataFrame,
     workspace: Workspace,
     every: str | None = None,
     silence_ms: int = 10 * MINUTE_MS,
 ) -> StreamingQuery:
-    """``messages`` must come in order of storage, because ``stored_ms`` is the stream's clock."""
+    """The `signs_of_life` must come in order of storage, as ``stored_ms`` is the stream's clock."""
     spells = (
-        with_run_times(messages)
-        .withColumn("stored", event_time("stored_ms"))
+        signs.withColumn("stored", event_time("stored_ms"))
         .withWatermark("stored", "1 millisecond")
         .groupBy("sessionid", F.session_window("stored", f"{silence_ms} milliseconds"))
         .agg(
@@ -84,6 +89,7 @@ def stream_silent_sessions(
 ) -> DataFrame:
     """Raise an alert whenever a session that has not closed stops delivering for ten minutes."""
     workspace = workspace or Workspace(spark)
-    messages = stream_table(spark, data_dir, "messenger", backlog_at_once=True)
-    start_silence_alerts(messages, workspace).awaitTermination()
+    signs = signs_of_life(stream_table(spark, data_dir, "messenger"))
+    start = partial(start_silence_alerts, workspace=workspace)
+    drain_in_order(signs, start, workspace, "silence", arrival="stored_ms", event="stored_ms")
     return silence_alerts(workspace).read()

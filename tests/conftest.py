@@ -4,9 +4,10 @@ from pathlib import Path
 import pytest
 
 from crankwatch.operators.slicing import MIN_SLICE_ROWS_SETTING
+from crankwatch.registry import all_jobs
 from crankwatch.session import build_session, session_settings
 from crankwatch.sources.workspace import Workspace
-from tests.support import Inputs
+from tests.support import Inputs, assert_same_rows, rows_of
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +30,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_tables() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -37,6 +40,16 @@ def inputs(tmp_path) -> Inputs:
     return Inputs(tmp_path / "inputs")
 
 
+@pytest.fixture
+def expect(spark, inputs):
+    """Checks that a job returns exactly the given rows for the test's inputs."""
+
+    def expect(name: str, *rows: tuple, **settings: object) -> None:
+        assert_same_rows(rows_of(all_jobs()[name](spark, inputs.path, **settings)), list(rows))
+
+    return expect
+
+
 @pytest.fixture
 def reopen(spark, tmp_path):
     """Opens one and the same workspace anew, as a restarted process would."""

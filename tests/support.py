@@ -15,14 +15,25 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from crankwatch.learning.features import valid_feature_vectors, wire_to_valid_feature_vectors
 from crankwatch.periods import DEFAULT_PERIOD
+from crankwatch.registry import all_jobs
 from crankwatch.schemas import INPUT_TABLES
 from crankwatch.sources.workspace import Workspace
-from crankwatch.sql_specs import sql_spec
+from crankwatch.sql_specs import specified_names, sql_spec
+from crankwatch.streaming.service import ingest_with_twice_daily_durations
 
 START = DEFAULT_PERIOD.start_ms
 STOP = DEFAULT_PERIOD.stop_ms
 
+# Every job, with the settings that its SQL specification assumes.
+SPECIFIED_JOBS = {
+    **{name: job for name, job in all_jobs().items() if name in specified_names()},
+    "feature_vector_assembly": valid_feature_vectors,
+    "wire_to_feature_vectors": wire_to_valid_feature_vectors,
+    "ingest_with_scheduled_durations": ingest_with_twice_daily_durations,
+}
+
 
 class Inputs:
     """A folder of input tables, all empty at first, in which rows land file by file."""
@@ -111,6 +122,14 @@ def assert_matches_spec(result: DataFrame, name: str, data_dir: str) -> None:
     assert_same_rows(rows_of(result), expected)
 
 
+def spoil(workspace: Workspace, pattern: str) -> None:
+    """Overwrite some Parquet files with made-up junk, which fails any job that opens them."""
+    files = list(Path(workspace.root.path).glob(f"{pattern}/**/*.parquet"))
+    assert files
+    for file in files:
+        file.write_text("no Parquet")
+
+
 def forget_last_batch(workspace: Workspace) -> None:
     """Leave each checkpoint as a crash just after the last batch's writes would: it is replayed."""
     for commits in Path(workspace.root.path).glob("checkpoints/*/commits"):

@@ -2,12 +2,11 @@
 
 import pytest
 
-from crankwatch.registry import all_jobs
-from crankwatch.sql_specs import specified_names
+from crankwatch.periods import DAY_MS
+from crankwatch.session import session_settings
+from crankwatch.streaming.backlog import BATCH_BYTES_SETTING, RANGE_MS_SETTING
 from tests.awkward_fleet import AwkwardFleet
-from tests.support import Inputs, assert_matches_spec, forget_last_batch
-
-JOBS = all_jobs()
+from tests.support import SPECIFIED_JOBS, Inputs, assert_matches_spec, forget_last_batch
 
 # Each stream, and the tables that reach it a part at a time.
 STREAMED_TABLES = {
@@ -24,7 +23,12 @@ STREAMED_TABLES = {
     "stream_flapping_bursts": ("status_messages",),
     "stream_close_offline_match": ("messenger", "status_messages"),
 }
-NEEDS_ARRIVAL_ORDER = {"stream_metric_windows", "stream_silent_sessions", "stream_flapping_bursts"}
+# The streams with a watermark, and the names of their checkpoints.
+NEEDS_ARRIVAL_ORDER = {
+    "stream_metric_windows": "metric_windows",
+    "stream_silent_sessions": "silence",
+    "stream_flapping_bursts": "flapping_bursts",
+}
 
 
 @pytest.fixture(scope="module")
@@ -32,9 +36,9 @@ def fleet_dir(tmp_path_factory) -> str:
     return AwkwardFleet(seed=1).write(Inputs(tmp_path_factory.mktemp("fleet"))).path
 
 
-@pytest.mark.parametrize("name", sorted((JOBS.keys() & specified_names()) - STREAMED_TABLES.keys()))
+@pytest.mark.parametrize("name", sorted(SPECIFIED_JOBS.keys() - STREAMED_TABLES.keys()))
 def test_job_matches_its_sql(spark, as_if_huge, fleet_dir, name):
-    assert_matches_spec(JOBS[name](spark, fleet_dir), name, fleet_dir)
+    assert_matches_spec(SPECIFIED_JOBS[name](spark, fleet_dir), name, fleet_dir)
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
@@ -49,7 +53,20 @@ def test_stream_survives_stops_and_a_replayed_batch(spark, as_if_huge, inputs, r
         for table in STREAMED_TABLES[name]:
             rows = fleet.tables[table]
             inputs.add(table, *rows[part * len(rows) // parts : (part + 1) * len(rows) // parts])
-        result = JOBS[name](spark, inputs.path, workspace=reopen())
+        result = SPECIFIED_JOBS[name](spark, inputs.path, workspace=reopen())
         if part == 1:
             forget_last_batch(reopen())
     assert_matches_spec(result, name, inputs.path)
+
+
+@pytest.mark.parametrize("name", NEEDS_ARRIVAL_ORDER)
+def test_an_unordered_backlog_is_worked_off_in_several_batches(spark, inputs, reopen, name):
+    fleet, (table,) = AwkwardFleet(seed=3), STREAMED_TABLES[name]
+    fleet.write(inputs, without=[table])
+    fleet.random.shuffle(rows := fleet.tables[table])
+    for part in range(3):
+        inputs.add(table, *rows[part::3])
+    with session_settings(spark, {BATCH_BYTES_SETTING: "1", RANGE_MS_SETTING: str(5 * DAY_MS)}):
+        result = SPECIFIED_JOBS[name](spark, inputs.path, workspace=reopen())
+    assert_matches_spec(result, name, inputs.path)
+    assert len(reopen().checkpoint(NEEDS_ARRIVAL_ORDER[name]).find("sources/0/*")) > 1

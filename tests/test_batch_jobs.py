@@ -41,7 +41,7 @@ def test_durations_of_odd_messages_reach_topic_and_table(spark, inputs, reopen):
 
     result = durations.run_durations_batch(spark, inputs.path, workspace=reopen())
     assert rows_of(result, "id", "duration") == published
-    records = rows_of(reopen().topic("analyticoperation").read())
+    records = rows_of(reopen().topic("analyticoperation").read(), "key", "value")
     assert in_order((key, json.loads(value).get("duration")) for key, value in records) == published
     table = reopen().table("analyticoperation").read()
     assert rows_of(table, "id", "duration") == in_order(stored.items())
@@ -164,6 +164,52 @@ def test_each_analytic_table_is_exported_by_its_own_cursor(spark, inputs, reopen
     assert rows_of(reopen().topic("analyticuser").read(), "key") == [(f"u-{first.stop_ms}",)]
 
 
+def test_late_and_untimed_faults_reach_the_table_but_not_the_topic(spark, inputs, reopen):
+    inputs.add("fault_rules", {"metric": "x", "hi": 5.0}).add("messenger", message("a", ("x", 9)))
+    exports.period_close_export(spark, inputs.path, Period(START, START + DAY_MS), reopen())
+    inputs.add("messenger", message("late", ("x", 9)), message("untimed", ("x", 9), time=None))
+    topics = exports.period_close_export(spark, inputs.path, Period(START + DAY_MS, STOP), reopen())
+    stored = rows_of(reopen().table("detectfalse").read(), "id")
+    assert stored == [("a-x",), ("late-x",), ("untimed-x",)]
+    assert rows_of(topics.where("topic = 'detectfalse'"), "id") == [("a-x",)]
+
+
+@pytest.mark.parametrize("maintained", [False, True])
+def test_an_export_without_new_input_writes_nothing(spark, inputs, reopen, tmp_path, maintained):
+    inputs.add("fault_rules", {"metric": "x", "lo": 5.0}).add("messenger", message("a", ("x", 1)))
+    if maintained:
+        ingest.messenger_upsert(spark, inputs.path, reopen())
+    exports.analytics_incremental_export(spark, inputs.path, (START,), reopen())
+    files = set(tmp_path.glob("workspace/**/*.parquet"))
+    exports.analytics_incremental_export(spark, inputs.path, (START,), reopen())
+    assert set(tmp_path.glob("workspace/**/*.parquet")) == files
+
+    new = message("b", ("x", 2), time=STOP)
+    if maintained:
+        inputs.add("broker_records", record(1, "messenger", new))
+        ingest.messenger_upsert(spark, inputs.path, reopen())
+    else:
+        inputs.add("messenger", new)
+    exported = exports.analytics_incremental_export(spark, inputs.path, (STOP,), reopen())
+    assert rows_of(exported) == [("a-x", START, "x:low", START), ("b-x", STOP, "x:low", STOP)]
+
+
+def test_text_that_only_ends_in_an_object_changes_no_table(spark, inputs, reopen):
+    # Made up for the test, to break out of a list that a payload might be pasted into.
+    forged = ['{"msgid":"x"}],"items":[{"msgid":"u"}', '],"items":[{"msgid":"u"}']
+    topics = ["user", "user", "status", "status"]
+    inputs.add("broker_records", *map(record, range(4), topics, forged * 2))
+    inputs.add("user_profiles", {"msgid": "u", "name": "kept"})
+    profiles = ingest.user_profile_upsert(spark, inputs.path, reopen())
+    assert rows_of(profiles, "msgid", "name") == [("u", "kept")]
+    assert rows_of(reopen().quarantine("user_profiles").read(), "outcome") == [("bad_json",)] * 2
+    assert rows_of(
+        ingest.broker_route_messages(spark, inputs.path), "outcome"
+    ) == [("bad_json",)] * 2
+    with pytest.raises(ingest.BadPayloadError):
+        ingest.broker_route_messages(spark, inputs.path, strict=True)
+
+
 def test_uuids_are_unique_and_are_kept(spark, inputs, reopen):
     inputs.add("messenger", *(message(f"m{number}", rpi=None) for number in range(200)))
     assigned = exports.message_uuid_assignment(spark, inputs.path, reopen())
@@ -185,6 +231,11 @@ def test_a_late_message_corrects_its_hour_once(spark, inputs, reopen):
     inputs.add("messenger", message("later still", ("x", 8), time=START + 3, stored_ms=STOP + 1))
     table = hourly.metric_hourly_rollup(spark, inputs.path, workspace=reopen())
     assert rows_of(table) == [("d", "x", START, 3, 1.0, 8.0, 4.0, 8.0)]
+    inputs.add(
+        "messenger", message("as late", ("x", 2), stored_ms=STOP + 1), message("old", ("x", 1))
+    )
+    table = hourly.metric_hourly_rollup(spark, inputs.path, workspace=reopen())
+    assert rows_of(table) == [("d", "x", START, 5, 1.0, 8.0, 3.0, 8.0)]
 
 
 def test_fresh_hours_can_be_rebuilt_alone(spark, inputs, reopen):
@@ -208,6 +259,12 @@ def test_city_ids_follow_line_order_however_files_are_split(spark, inputs, reope
         assert rows_of(table, "id", "name") == [(number, f"city {number}") for number in range(60)]
 
 
+def test_a_carriage_return_inside_a_map_line_is_white_space(spark, inputs, tmp_path):
+    (tmp_path / "map").write_bytes(b'{"properties":\r{"name":"a"}}\r\n{"properties":{"name":"b"}}')
+    table = dimensions.city_dimension_load(spark, inputs.path, f"{tmp_path}/map")
+    assert rows_of(table, "id", "name") == [(0, "a"), (1, "b")]
+
+
 def test_the_calendar_crosses_a_year(spark, inputs):
     table = dimensions.calendar_dimension(spark, inputs.path, date(2020, 12, 30), days=2)
     assert rows_of(table) == [

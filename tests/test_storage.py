@@ -1,4 +1,3 @@
-import dataclasses
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,12 +6,10 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from crankwatch.periods import DAY_MS, Period
-from crankwatch.session import session_settings
-from crankwatch.sources.external import Broker
+from crankwatch.sources import commits
 from crankwatch.sources.scratch import materialize, shared_folder, staged
 from crankwatch.sources.workspace import Workspace
-from crankwatch.streaming.relays import STAMPED_STATUS_TOPIC, start_status_stamping
-from tests.support import in_order, plan_of, rows_of
+from tests.support import START, in_order, plan_of, rows_of, spoil
 
 
 @pytest.fixture
@@ -25,19 +22,18 @@ def test_the_last_write_of_a_key_replaces_its_whole_row(frame, reopen):
     reopen().table("t", seed=seed).upsert(frame(("a", 2), ("d", 2))).upsert(frame(("a", None)))
     table = reopen().table("t", seed=seed)
     assert rows_of(table.read()) == [("a", None), ("b", 1), ("c", 1), ("d", 2)]
-    table.compact(frame(("b", 3))).upsert(frame(("c", 4)))
+    table.upsert(frame(("b", 3))).upsert(frame(("c", 4)))
     assert rows_of(reopen().table("t").read()) == [("a", None), ("b", 3), ("c", 4), ("d", 2)]
 
 
-def test_changes_alone_are_never_taken_for_the_whole_table(frame, reopen):
+def test_a_written_table_is_whole_without_its_seed(frame, reopen):
     reopen().table("t", seed=frame(("a", 1))).upsert(frame(("b", 2)))
-    with pytest.raises(ValueError, match="seed"):
-        reopen().table("t").compact()
+    assert rows_of(reopen().table("t").read()) == [("a", 1), ("b", 2)]
 
 
 def test_with_a_version_an_older_row_never_wins(frame, reopen):
     table = reopen().table("t", seed=frame(("a", None), ("b", None)), version="time")
-    table.upsert(frame(("a", 5))).upsert(frame(("a", 4), ("b", 4))).compact()
+    table.upsert(frame(("a", 5))).upsert(frame(("a", 4), ("b", 4)))
     assert rows_of(table.upsert(frame(("a", 3), ("b", 6))).read()) == [("a", 5), ("b", 6)]
 
 
@@ -48,14 +44,15 @@ def test_a_retried_write_is_skipped_and_can_see_what_preceded_it(frame, reopen):
     assert not table.exists(before="one")
 
 
-def test_a_table_that_compacts_itself_still_skips_a_retry(frame, reopen):
-    table = dataclasses.replace(reopen().table("t"), max_changes=1)
-    for number, key in enumerate("aba"):
-        table.upsert(frame((key, number)), f"batch-{number}")
-    table.upsert(frame(("a", 9)), "batch-2")
-    assert len(table.commits.current()) == 1
-    assert rows_of(table.read()) == [("a", 2), ("b", 1)]
-    assert rows_of(table.read(before="batch-2")) == [("a", 0), ("b", 1)]
+def test_a_writer_removes_only_the_replaced_partitions_that_it_wrote(frame, reopen, monkeypatch):
+    monkeypatch.setattr(commits, "_RETENTION_S", 0)
+    reopen().table("t").upsert(frame(("a", 0)))
+    table = reopen().table("t")
+    for number in (1, 2, 3, 2):
+        table.upsert(frame(("a", number)), f"batch-{number}")
+    assert rows_of(table.read()) == [("a", 3)]
+    holders = {path.partition("/")[0] for path in table.commits.folder.find("*/key_part=*")}
+    assert holders == {"commit_no=1", "commit_no=4"}
 
 
 def test_a_failed_write_is_invisible_and_can_be_repeated(frame, reopen):
@@ -68,9 +65,32 @@ def test_a_failed_write_is_invisible_and_can_be_repeated(frame, reopen):
     assert rows_of(reopen().topic("t").read()) == [("a", 1), ("b", 2)]
 
 
-def test_small_changes_do_not_shuffle_a_large_table(spark, reopen):
-    table = reopen().table("t", seed=spark.range(10**12)).upsert(spark.range(3))
-    assert "hashpartitioning" not in plan_of(table.read())
+def test_a_read_after_many_upserts_is_a_plain_scan(frame, reopen, as_if_huge):
+    table = reopen().table("t", seed=frame(("seeded", 0)))
+    for day in range(5):
+        table.upsert(frame((f"d-{START + day * DAY_MS}-x", day), ("again", day)))
+    plan = plan_of(table.upsert(frame()).read())
+    assert table.read().count() == 7 and "Exchange" not in plan and "Join" not in plan
+
+
+def test_small_changes_never_open_the_other_partitions(frame, reopen):
+    old, new = f"d-{START}-x", f"d-{START + DAY_MS}-x"
+    table = reopen().table("messenger").upsert(frame((old, START), (new, START + DAY_MS)))
+    spoil(reopen(), f"tables/messenger/*/key_part={START // DAY_MS}")
+    table.upsert(frame((new, START + DAY_MS + 1)))
+    expected = [(new, START + DAY_MS + 1)]
+    assert rows_of(table.read(only=frame((new, 0)).select("id"))) == expected
+    assert rows_of(table.read(during=Period.after(START + DAY_MS))) == expected
+
+
+def test_a_correction_moves_a_key_to_another_day_or_to_none(frame, reopen):
+    table, key = reopen().table("analyticoperation"), f"d-{START}-x"
+    for time in (START, START + 3 * DAY_MS, None, -5):
+        assert rows_of(table.upsert(frame((key, time))).read()) == [(key, time)]
+        assert table.read(during=Period(START, START + 1)).count() == (time == START)
+    table.upsert(frame(("untimed", None), ("stale", 5), ("other day", DAY_MS)))
+    table.replace_days(frame((key, 7), ("outside", -1)), Period(0, DAY_MS))
+    assert rows_of(table.read()) == [(key, 7), ("other day", DAY_MS), ("untimed", None)]
 
 
 def test_replacing_days_leaves_other_days_and_untimed_rows(frame, reopen):
@@ -100,21 +120,3 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="local-cluster[2,1,512]", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
-
-
-def test_records_are_mapped_to_and_from_the_columns_of_a_broker(spark, tmp_path):
-    """Parquet folders with a broker's columns stand in for the broker."""
-    source, sink = (
-        Broker("unused", {"path": str(tmp_path / name)}, "parquet") for name in ("in", "out")
-    )
-    spark.sql(
-        """SELECT 7L AS offset, 'status' AS topic, binary('{"msgid": "m"}') AS value,
-        timestamp_millis(5) AS timestamp"""
-    ).write.parquet(str(tmp_path / "in"))
-    workspace = Workspace(spark, broker=sink)
-    with session_settings(spark, {"spark.sql.streaming.schemaInference": "true"}):
-        records = source.subscribe(spark, "status")
-        start_status_stamping(records, workspace, clock_ms=1999).awaitTermination()
-    published = workspace.topic(STAMPED_STATUS_TOPIC).read()
-    assert rows_of(published) == [("m", '{"msgid":"m","time":1000}')]
-    assert spark.read.parquet(str(tmp_path / "out")).first().headers == [("seq", b"7")]

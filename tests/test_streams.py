@@ -7,10 +7,21 @@ import pytest
 
 from crankwatch.cli import main
 from crankwatch.periods import DAY_MS, HOUR_MS, MINUTE_MS
+from crankwatch.registry import all_jobs
 from crankwatch.schemas import TELEMETRY
-from crankwatch.streaming import flapping, presence, relays, runs, silence
-from crankwatch.streaming.service import monitor_service_run
-from tests.support import START, STOP, closing, forget_last_batch, message, record, rows_of, status
+from crankwatch.streaming import flapping, presence, readings, relays, runs, silence
+from crankwatch.streaming.service import ServiceConfig, monitor_service_run
+from tests.support import (
+    START,
+    STOP,
+    closing,
+    forget_last_batch,
+    message,
+    record,
+    rows_of,
+    spoil,
+    status,
+)
 
 
 def test_every_status_record_is_stamped_with_the_wall_clock(spark, inputs, reopen):
@@ -82,6 +93,54 @@ def test_a_correction_withdraws_a_run_from_its_former_owner(spark, inputs, reope
         assert rows_of(totals, "user_id", "active_ms") == expected
 
 
+def test_a_withdrawal_counts_even_if_it_arrives_first_and_only_runs_are_kept(spark, inputs, reopen):
+    inputs.add("gensets", {"msgid": "d", "userid": "u"})
+    for seq, arrived in ((5, message("m")), (6, closing("run", 1, 3)), (4, closing("m", 1, 11))):
+        inputs.add("broker_records", record(seq, "messenger", arrived))
+        totals = runs.stream_user_run_totals(spark, inputs.path, reopen())
+    assert rows_of(totals, "runs", "active_ms") == [(1, 2)]
+    assert rows_of(reopen().state("run_credits", ["msgid"]).read(), "msgid") == [("run",)]
+    assert not reopen().checkpoint("user-run-totals").find("state/*")
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_user_run_totals",
+        "stream_close_offline_match",
+        "stream_device_presence",
+        "redelivery_dedupe_stream",
+        "metric_hourly_rollup",
+    ],
+)
+def test_a_batch_never_opens_the_state_of_other_days(spark, inputs, reopen, name):
+    inputs.add("gensets", {"msgid": "d", "userid": "u"})
+    for seq, at_ms in enumerate([START + HOUR_MS, STOP + HOUR_MS]):
+        entries = [("g01opetb", 1), ("g01opete", at_ms), ("x", 1)]
+        closed = message(f"d-{at_ms}-operation", *entries, time=at_ms)
+        inputs.add("messenger", closed).add("broker_records", record(seq, "messenger", closed))
+        inputs.add("status_messages", status("d", at_ms, "offline"))
+        all_jobs()[name](spark, inputs.path, workspace=reopen())
+        assert reopen().root.find(f"state/*/*/key_part={at_ms // DAY_MS}")
+        spoil(reopen(), f"state/*/*/key_part={START // DAY_MS}")
+
+
+def test_rows_that_land_behind_the_watermark_are_quarantined(spark, inputs, reopen):
+    inputs.add("messenger", message("now", ("x", 1), time=STOP))
+    readings.stream_metric_windows(spark, inputs.path, reopen())
+    inputs.add("messenger", message("old", ("x", 1)), message("recent", ("x", 1), time=STOP - 1))
+    windows = readings.stream_metric_windows(spark, inputs.path, reopen())
+    assert sum(count for (count,) in rows_of(windows, "readings")) == 2 * 3
+    assert rows_of(reopen().quarantine("metric_windows").read(), "time") == [(START,)]
+
+
+@pytest.mark.parametrize("name", ["status_stamp_stream", "stream_flapping_bursts"])
+def test_a_stream_without_any_file_returns_no_rows(spark, tmp_path, name):
+    for table in ("broker_records", "status_messages"):
+        (tmp_path / f"{table}.parquet").mkdir()
+    assert all_jobs()[name](spark, str(tmp_path)).collect() == []
+
+
 def test_the_service_runs_both_jobs_from_one_configuration(spark, inputs, reopen, tmp_path):
     config = tmp_path / "service.toml"
     config.write_text('status_topic = "in"\nstamped_status_topic = "out"\nbatch_interval_ms = 50\n')
@@ -102,7 +161,7 @@ def test_the_service_reads_and_writes_a_configured_database(spark, inputs, tmp_p
     messages.write.orc(f"{tmp_path}/db/messenger")
     target = f"{tmp_path}/db/analyticoperation"
     spark.createDataFrame([], "id string, duration double").write.orc(target)
-    monitor_service_run(spark, inputs.path, str(config))
+    monitor_service_run(spark, inputs.path, ServiceConfig.load(str(config)))
     assert rows_of(spark.read.option("mergeSchema", True).orc(target)) == [("m", 1.0)]
 
 
