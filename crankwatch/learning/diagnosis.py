@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crankwatch import metrics
@@ -11,6 +11,7 @@ from crankwatch.facts.readings import with_metrics
 from crankwatch.facts.sessions import STARTED_SPEED, start_up_seconds
 from crankwatch.learning.linear import LinearModel, fit_log_odds
 from crankwatch.operators.keyed import latest_by_key
+from crankwatch.operators.ordered import OrderedGroups, earlier_sum
 from crankwatch.periods import DAY_MS, DEFAULT_PERIOD
 from crankwatch.registry import job
 from crankwatch.sources.inputs import read_table
@@ -22,7 +23,6 @@ RISK_QUALITY = "session_risk_quality"
 
 # Start-up is sampled densely for about this long; a later time says little more, or is a bad clock.
 _LONGEST_START_UP_S = 45
-_RISK_DECIMALS = 4
 
 
 @dataclass(frozen=True)
@@ -70,14 +70,19 @@ def symptoms(messages: DataFrame) -> DataFrame:
 
 
 def assess(scored: DataFrame) -> Quality:
-    """Compare ``risk`` with ``label``. Risks are ranked at four decimals: 10,001 levels at most."""
-    levels = scored.groupBy(F.round("risk", _RISK_DECIMALS).alias("level")).agg(
-        F.count_if("label").alias("faulty"),
-        F.count_if(~F.col("label")).alias("sound"),
-        F.expr("sum(pow(risk - int(label), 2)) AS squared_error"),
+    """Compare ``risk`` with ``label``. The area is exact; equal risks count as half right."""
+    levels = materialize(
+        scored.groupBy("risk").agg(
+            F.count_if("label").alias("faulty"),
+            F.count_if(~F.col("label")).alias("sound"),
+            F.expr("sum(pow(risk - int(label), 2)) AS squared_error"),
+        )
+    )
+    ranked = OrderedGroups.sized_on(levels, [], ["risk"]).annotate(
+        levels, below=earlier_sum("sound")
     )
-    outranked = F.sum("sound").over(Window.orderBy("level")) - F.col("sound") / 2
-    summary = levels.withColumn("outranked", outranked).selectExpr(
+    outranked = F.zeroifnull("below") + F.col("sound") / 2
+    summary = ranked.withColumn("outranked", outranked).selectExpr(
         "coalesce(sum(faulty + sound), 0)",
         "coalesce(sum(faulty), 0)",
         "try_divide(try_divide(sum(faulty * outranked), sum(faulty)), sum(sound))",

@@ -2,11 +2,11 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import AFTSurvivalRegression, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +14,8 @@ from crankwatch.learning.statistics import Scaling, fit_scaling, number, weighte
 
 # Far enough out to change no real reading, and near enough to keep every prediction finite.
 _NO_CLIPPING = 1e100
+# A few lifetimes can be fitted exactly, which would leave them no spread at all.
+_LEAST_SPREAD = 0.1
 
 
 @dataclass(frozen=True)
@@ -32,6 +34,14 @@ class LinearModel:
         return _prepared(rows, self.scaling, self.clip).withColumn(name, output).drop(*inputs)
 
 
+@dataclass(frozen=True)
+class LifetimeModel:
+    """Lifetimes of a Weibull distribution, the logarithm of whose scale is linear in the inputs."""
+
+    log_scale: LinearModel
+    shape: float
+
+
 def fit_least_squares(rows: DataFrame, inputs: Sequence[str], target: str) -> LinearModel:
     """The least-squares fit with intercept. If no input varies, it is the mean target, or 0."""
     scaling = fit_scaling(rows, inputs)
@@ -60,6 +70,26 @@ def fit_log_odds(
     return LinearModel(scaling, clip, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
 
+def fit_lifetimes(
+    rows: DataFrame, inputs: Sequence[str], length: str, ended: str, clip: float = 3.0
+) -> LifetimeModel | None:
+    """Weibull regression of positive lengths, some of which have not ended; None if none has.
+
+    A few far too long lengths drag such a fit upwards. So its level and shape are set afterwards,
+    to those that give the median and the lowest tenth of the ended lengths.
+    """
+    if rows.where(ended).isEmpty():
+        return None
+    scaling = fit_scaling(rows, inputs)
+    vectors = _vectors(rows, scaling, clip).withColumn(ended, F.col(ended).cast("double"))
+    fitted = AFTSurvivalRegression(labelCol=length, censorCol=ended, tol=1e-5).fit(vectors)
+    effects = LinearModel(scaling, clip, fitted.coefficients.toArray().tolist(), 0.0)
+    rests = effects.apply(rows.where(ended), "effect").selectExpr(f"ln({length}) - effect AS rest")
+    tenth, median = rests.approxQuantile("rest", [0.1, 0.5], 1e-3)
+    shape = math.log(math.log(0.5) / math.log(0.9)) / max(median - tenth, _LEAST_SPREAD)
+    return LifetimeModel(replace(effects, intercept=median - math.log(math.log(2)) / shape), shape)
+
+
 def _prepared(rows: DataFrame, scaling: Scaling, clip: float) -> DataFrame:
     bounded = f"greatest(least(coalesce({{}}, 0D), {number(clip)}), {number(-clip)})"
     return scaling.apply(rows).withColumns(

@@ -16,6 +16,8 @@ from crankwatch.sources.workspace import Workspace
 Centres = list[list[float]]
 
 _ATTEMPTS = 5
+_STEPS = 100
+_MAX_UNSETTLED_SHARE = 0.01
 # K-means stops once no centre moves further than this many standard deviations.
 _TOLERANCE = 2e-3
 
@@ -39,21 +41,34 @@ def find_modes(scaled: DataFrame, count: int) -> Column:
     """The expression that gives each scaled row its mode.
 
     From an unlucky start, k-means spends its clusters on outliers and fits worse than plain bands
-    of equally many rows by power. It is then started again.
+    of equally many rows by power. It is then started again, and in the end from those very bands,
+    on which it can only improve. A clustering that does not settle is an error.
     """
-    cuts = scaled.approxQuantile(POWER, [band / count for band in range(1, count)], 0.001)
+    cuts = scaled.approxQuantile(POWER, [band / count for band in range(1, count)], 1e-4)
     if not cuts:
         return F.lit(0)
-    _, cost_of_bands = _means(scaled, sum((F.col(POWER) > cut).cast("int") for cut in cuts), count)
+    bands = sum((F.col(POWER) > cut).cast("int") for cut in cuts)
+    centres, cost_of_bands = _means(scaled, bands, count)
     vectors = assemble_features(scaled).select("features")
-    fits = []
     for seed in range(_ATTEMPTS):
         # The block solver fails if there are fewer distinct rows than clusters.
-        model = KMeans(k=count, seed=seed, maxIter=100, tol=_TOLERANCE, solver="row").fit(vectors)
-        fits.append((model.summary.trainingCost, [list(each) for each in model.clusterCenters()]))
+        model = KMeans(
+            k=count, seed=seed, maxIter=_STEPS, tol=_TOLERANCE, solver="row"
+        ).fit(vectors)
         if model.summary.trainingCost <= 0.99 * cost_of_bands:
+            centres = [list(each) for each in model.clusterCenters()]
             break
-    return _nearest(min(fits)[1])
+    return _settled(scaled, _nearest(centres), count)
+
+
+def _settled(scaled: DataFrame, mode: Column, count: int) -> Column:
+    """Make k-means steps until hardly any row is nearer to another mode's mean than to its own."""
+    for _ in range(_STEPS):
+        nearer = _nearest(_means(scaled, mode, count)[0])
+        if scaled.agg(F.avg((mode != nearer).cast("int"))).first()[0] <= _MAX_UNSETTLED_SHARE:
+            return mode
+        mode = nearer
+    raise RuntimeError(f"the operating modes did not settle within {_STEPS} steps")
 
 
 def _means(scaled: DataFrame, mode: Column, count: int) -> tuple[Centres, float]:

@@ -1,56 +1,68 @@
 """Estimating the hours that a genset has left before an overhaul.
 
-No overhauls are on record, so a technician's verdict of "faulty" stands for a worn engine. The
-model is a Weibull wear-out curve: by ``h`` hours run, a genset has built up the hazard
-
-    fleet rate * stress * condition * h ** shape
-
-- ``h`` is its observed hours, plus its age before the period at its (smoothed) duty;
-- ``stress`` is its share of out-of-range readings relative to the fleet's;
-- ``condition`` is its share of faulty verdicts relative to the fleet's;
-- the fleet rate is the one that best explains the faulty verdicts found.
-
-Condition is deliberately not weighed against age: that would take one clean inspection of a very
-old engine as proof that it hardly wears, and promise it a longer life than a new one.
-
-Every figure of a single genset is drawn towards the fleet's, the more so the less is known of it.
+The hours between overhauls follow a Weibull curve, whose scale is learned from the workshop's book
+as a function of a genset's model, rating, age, use, faults, inspections, and the number and
+length of its earlier lives. Lives that are still under way count for as long as they have lasted.
 """
 
+import logging
 import math
+from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crankwatch.facts.fleet import devices
+from crankwatch.facts.engine_lives import engine_lives, meter_log
+from crankwatch.facts.fleet import UNKNOWN, devices
 from crankwatch.facts.readings import checked_readings
 from crankwatch.facts.runs import runs
 from crankwatch.facts.sessions import session_devices
+from crankwatch.functions.numbers import wide
 from crankwatch.functions.times import hours
 from crankwatch.learning.diagnosis import latest_verdicts
-from crankwatch.periods import DAY_MS, DEFAULT_PERIOD, Period
+from crankwatch.learning.linear import fit_lifetimes
+from crankwatch.operators.intervals import open_totals
+from crankwatch.operators.lookup import lookup
+from crankwatch.periods import DAY_MS, DEFAULT_CLOCK_MS
 from crankwatch.registry import job
-from crankwatch.sources.inputs import read_table, read_tables
+from crankwatch.sources.inputs import read_tables
 from crankwatch.sources.scratch import materialize
+from crankwatch.sources.workspace import Workspace
+
+LIFE_MODEL = "engine_life"
+LIFE_QUALITY = "engine_life_quality"
 
 # How much evidence the fleet's average is worth, when weighed against a genset's own.
-_PRIOR_DAYS = 14
 _PRIOR_READINGS = 500
 _PRIOR_INSPECTIONS = 5
+_PRIOR_LIVES = 1
+_END_OF_TIME_MS = 2**63 - 1
+
+
+@dataclass(frozen=True)
+class LifeQuality:
+    """How estimates fared against the next overhauls, beside the best constant guess in hindsight.
+
+    The errors are mean absolute ones, in hours. The shares should be about 0.5 and 0.9.
+    """
+
+    gensets: int
+    error: float | None
+    error_of_constant: float | None
+    share_outliving_estimate: float | None
+    share_outliving_safe_hours: float | None
 
 
 def service_records(
-    messages: DataFrame,
-    gensets: DataFrame,
-    rules: DataFrame,
-    inspections: DataFrame,
-    period: Period,
+    messages: DataFrame, gensets: DataFrame, rules: DataFrame, inspections: DataFrame, as_of_ms: int
 ) -> DataFrame:
-    """Each genset's age at a period's end, and the use, faults and verdicts of its messages."""
-    ran_ms = F.sum(period.clamp("end_ms") - period.clamp("begin_ms"))
-    # Controllers that share an id overlap, but one engine cannot run longer than the period.
-    observed = hours(F.least(ran_ms, F.lit(period.length_ms))).alias("observed_hours")
-    use = runs(messages).groupBy("rpi").agg(observed)
+    """Each genset's age, and the use, faults and verdicts of all its messages.
+
+    Runs that overlap, as a resent one does, count once.
+    """
+    edges = open_totals(runs(messages), ["rpi"], running=F.lit(1))
+    stops = (F.col("running") == 0).cast("int") - (F.col("running_before") == 0).cast("int")
+    use = edges.groupBy("rpi").agg(hours(F.sum(stops * wide("at_ms"))).alias("observed_hours"))
     checked = (
         checked_readings(messages, rules)
         .groupBy("rpi")
@@ -62,92 +74,115 @@ def service_records(
         .groupBy("rpi")
         .agg(F.count("*").alias("inspections"), F.count_if("faulty").alias("faulty_inspections"))
     )
-    age_ms = F.greatest(period.stop_ms - F.col("installed_ms").cast("double"), F.lit(0))
-    age_days = F.when(F.isnotnull("installed_ms"), age_ms / DAY_MS)
-    records = devices(gensets).select("rpi", age_days.alias("age_days"))
+    age_days = ((as_of_ms - F.col("installed_ms").cast("double")) / DAY_MS).alias("age_days")
+    records = devices(gensets).select("rpi", "model", "size", age_days).fillna(UNKNOWN, ["model"])
     for figures in (use, checked, verdicts):
         records = records.join(figures, "rpi", "left").fillna(0, figures.columns[1:])
     return records
 
 
-def remaining_life(records: DataFrame, period_days: float, shape: float = 2.0) -> DataFrame:
-    """Add the estimates to `service_records`, which should be materialized.
+def remaining_life(records: DataFrame, lives: DataFrame, workspace: Workspace) -> DataFrame:
+    """Add the estimates to `service_records`, from `engine_lives`; both should be materialized.
 
     ``remaining_hours`` is the median, and ``safe_hours`` what nine in ten such gensets reach. They
-    are null if no inspection of a genset that has run is on record.
+    are null if no overhaul at all is on record. A genset whose meter is unknown counts as new.
     """
-    exposed = _with_exposure(records, period_days)
-    worn = F.col("lifetime_hours") ** shape
-    inspected_wear = F.col("inspections") * F.col("stress") * worn
-    rate = F.lit(_fleet_rate(exposed.withColumn("wear", inspected_wear))).cast("double")
+    described, signs = _with_signs(records, lives)
+    model = fit_lifetimes(described.where("hours > 0"), signs, "hours", "ended")
+    used = F.zeroifnull("hours_since_overhaul")
+    current = described.where("NOT ended").withColumnRenamed("hours", "hours_since_overhaul")
+    if model:
+        workspace.model(LIFE_MODEL).save(model)
+        current = model.log_scale.apply(current, "log_scale")
 
     def hours_until(survival: float) -> Column:
-        budget = -math.log(survival) / (rate * F.col("stress") * F.col("condition"))
-        return (worn + budget) ** (1 / shape) - F.col("lifetime_hours")
-
-    return exposed.withColumns(
-        {
-            "remaining_hours": hours_until(0.5),
-            "safe_hours": hours_until(0.9),
-            "remaining_days": F.try_divide(hours_until(0.5), "hours_per_day"),
-        }
+        if not model:
+            return F.lit(None).cast("double")
+        scale = F.exp("log_scale")
+        wear = (used / scale) ** model.shape
+        return scale * (wear - math.log(survival)) ** (1 / model.shape) - used
+
+    return current.select(
+        *records.columns,
+        "hours_since_overhaul",
+        hours_until(0.5).alias("remaining_hours"),
+        hours_until(0.9).alias("safe_hours"),
+        F.try_divide(hours_until(0.5), "pace").alias("remaining_days"),
     )
 
 
-def _with_exposure(records: DataFrame, period_days: float) -> DataFrame:
-    """Add each genset's ``hours_per_day``, ``lifetime_hours``, ``stress`` and ``condition``."""
-    watched_days = F.least("age_days", F.lit(period_days))
-    fleet_age, fleet_duty, fault_share, faulty_share = records.agg(
-        F.coalesce(F.avg("age_days"), F.lit(period_days)),
-        F.coalesce(F.try_divide(F.sum("observed_hours"), F.sum(watched_days)), F.lit(0)),
-        F.expr("coalesce((sum(faults) + 1) / (sum(readings) + 1), 1)"),
-        F.expr("coalesce((sum(faulty_inspections) + 1) / (sum(inspections) + 1), 1)"),
-    ).first()
-
-    def relative(bad: str, seen: str, fleet_share: float, prior: int) -> Column:
-        return (F.col(bad) / fleet_share + prior) / (F.col(seen) + prior)
-
-    duty = (F.col("observed_hours") + _PRIOR_DAYS * fleet_duty) / (watched_days + _PRIOR_DAYS)
-    unwatched_days = F.greatest(F.coalesce("age_days", F.lit(fleet_age)) - period_days, F.lit(0))
-    condition = relative("faulty_inspections", "inspections", faulty_share, _PRIOR_INSPECTIONS)
-    return records.withColumns(
-        {
-            "hours_per_day": duty,
-            "lifetime_hours": F.col("observed_hours") + duty * unwatched_days,
-            "stress": relative("faults", "readings", fault_share, _PRIOR_READINGS),
-            "condition": condition,
-        }
+def assess_estimates(estimates: DataFrame, whole_log: DataFrame, as_of_ms: int) -> LifeQuality:
+    """Compare the estimates of a time with the hours then run until the next overhaul."""
+    is_later = F.col("at_ms") >= as_of_ms
+    begun = F.zeroifnull(F.max_by("meter", F.when(~is_later, F.col("at_ms"))))
+    life = F.min_by("meter", F.when(is_later, F.col("at_ms"))) - begun
+    outcomes = whole_log.where("is_overhaul").groupBy("rpi").agg(life.alias("life"))
+    judged = estimates.join(outcomes, "rpi").selectExpr(
+        "*", "life - hours_since_overhaul AS actual"
+    )
+    judged = materialize(judged.where("actual >= 0"))
+    constant = judged.agg(F.percentile_approx("actual", 0.5)).first()[0] or 0.0
+    summary = judged.selectExpr(
+        "count(*)",
+        "avg(abs(actual - remaining_hours))",
+        f"avg(abs(actual - {constant}D))",
+        "avg(int(actual > remaining_hours))",
+        "avg(int(actual > safe_hours))",
     )
+    return LifeQuality(*summary.first())
 
 
-def _fleet_rate(inspected: DataFrame) -> float | None:
-    """The rate of faulty verdicts per unit of ``wear``, by a negative binomial fit.
+def _with_signs(records: DataFrame, lives: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Every life with what foretells its length, and the names of those columns.
 
-    Unlike a plain ratio of totals, it is not decided by the one device with the most wear. It is
-    solved on a histogram of the wear's logarithm, which has a few hundred bins.
+    Each figure of a single genset is drawn towards the fleet's, the more so the less is known.
     """
-    bins = (
-        inspected.where("wear > 0")
-        .groupBy(F.round(F.log("wear"), 1))
-        .agg(F.avg("wear"), F.count("*"), F.sum("faulty_inspections"))
-        .collect()
-    )
-    if not bins:
-        return None
-    _, wear, gensets, faulty = np.array(bins).T
-    rates = np.geomspace(0.01 / (wear * gensets).sum(), (faulty.sum() + 2) / wear.min(), 4_000)
-    expected = rates[:, None] * wear
-    surplus = ((faulty - gensets * expected) / (1 + expected)).sum(axis=1)
-    # Half a verdict keeps the rate above zero for a fleet that has passed every inspection.
-    return float(np.interp(0.5, -surplus, rates))
+    fault_share, faulty_share = records.agg(
+        F.expr("coalesce((sum(faults) + 1) / (sum(readings) + 1), 1)"),
+        F.expr("coalesce((sum(faulty_inspections) + 1) / (sum(inspections) + 1), 1)"),
+    ).first()
+
+    def relative(bad: str, seen: str, fleet_share: float, prior: int) -> Column:
+        return F.log((F.col(bad) / fleet_share + prior) / (F.col(seen) + prior))
+
+    rows = records.join(lives, "rpi", "left").fillna({"ended": False})
+    log_life = F.when(F.col("ended"), F.log("hours"))
+    rows = lookup(rows, rows.groupBy("model").agg(F.avg(log_life).alias("usual")), "model")
+    signs = {
+        "by_model": F.col("usual"),
+        "by_own_lives": F.expr(f"(earlier_logs - earlier * usual) / (earlier + {_PRIOR_LIVES})"),
+        "by_rating": F.log("size"),
+        "by_age": F.log("age_days"),
+        "by_overhauls": F.log1p("earlier"),
+        "by_use": F.log1p("observed_hours"),
+        "by_faults": relative("faults", "readings", fault_share, _PRIOR_READINGS),
+        "by_verdicts": relative(
+            "faulty_inspections", "inspections", faulty_share, _PRIOR_INSPECTIONS
+        ),
+    }
+    return materialize(rows.withColumns(signs)), list(signs)
 
 
 @job
 def remaining_life_estimate(
-    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, shape: float = 2.0
+    spark: SparkSession,
+    data_dir: str,
+    as_of_ms: int = DEFAULT_CLOCK_MS,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Estimate each genset's hours to an overhaul from its age, use, faults and inspections."""
-    messages = read_table(spark, data_dir, "messenger", during=period)
-    inputs = read_tables(spark, data_dir, "gensets", "fault_rules", "run_inspections")
-    records = service_records(messages, *inputs, period)
-    return remaining_life(materialize(records), period.length_ms / DAY_MS, shape)
+    """Estimate each genset's hours to an overhaul from its age, use, faults and inspections.
+
+    Overhauls from ``as_of_ms`` on are held out; the quality on them is stored beside the model.
+    """
+    workspace = workspace or Workspace(spark)
+    telemetry = read_tables(
+        spark, data_dir, "messenger", "gensets", "fault_rules", "run_inspections"
+    )
+    book = read_tables(spark, data_dir, "overhauls", "meter_readings", "gensets")
+    records = materialize(service_records(*telemetry, as_of_ms))
+    lives = materialize(engine_lives(meter_log(*book, as_of_ms), as_of_ms))
+    estimates = remaining_life(records, lives, workspace)
+    quality = assess_estimates(estimates, meter_log(*book, _END_OF_TIME_MS), as_of_ms)
+    workspace.model(LIFE_QUALITY).save(quality)
+    logging.getLogger(__name__).info("on the held-out overhauls: %s", quality)
+    return estimates

@@ -90,6 +90,10 @@ INPUT_TABLES = {
     "run_inspections": _schema(
         inspection_id=_LONG, sessionid=_TEXT, inspected_ms=_LONG, faulty=_FLAG
     ),
+    "overhauls": _schema(
+        overhaul_id=_LONG, rpi=_TEXT, overhauled_ms=_LONG, meter_hours=_DOUBLE, reason=_TEXT
+    ),
+    "meter_readings": _schema(reading_id=_LONG, rpi=_TEXT, read_ms=_LONG, meter_hours=_DOUBLE),
     "map_lines": _schema(line_no=_LONG, line=_TEXT),
     "fault_rules": _schema(metric=_TEXT, lo=_DOUBLE, hi=_DOUBLE),
     "holidays": _schema(holiday_date=T.DateType(), name=_TEXT),

@@ -7,12 +7,11 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from crankwatch.learning.diagnosis import RISK_QUALITY, Quality
+from crankwatch.learning.diagnosis import RISK_QUALITY, Quality, assess
 from crankwatch.learning.features import assemble_features, complete_features
 from crankwatch.learning.modes import OperatingModes
 from crankwatch.learning.projection import PrincipalAxes
 from crankwatch.learning.warmup import fit_warmup
-from crankwatch.learning.wear import remaining_life
 from crankwatch.metrics import FEATURES
 from crankwatch.periods import DAY_MS, HOUR_MS
 from crankwatch.registry import all_jobs
@@ -25,7 +24,6 @@ from tests.support import (
     Inputs,
     assert_same_rows,
     clip_directly,
-    closing,
     message,
     query,
     record,
@@ -289,42 +287,21 @@ def test_proposed_limits_hold_exactly_the_kept_readings(spark, data_dir):
     assert_same_rows(rows_of(JOBS["normal_limits_by_clipping"](spark, data_dir)), expected)
 
 
-def test_age_use_faults_and_verdicts_each_shorten_the_remaining_life(spark, inputs):
-    names = ["usual", "older", "busier", "out of range", "found faulty"]
-    for number, name in enumerate(names):
-        where = {"rpi": name, "sessionid": name}
-        end_ms = START + (90 if name == "busier" else 30) * HOUR_MS
-        reading = ("x", 9 if name == "out of range" else 1)
-        inputs.add("messenger", closing(f"end of {name}", START, end_ms, **where))
-        inputs.add("messenger", message(name, reading, **where))
-        age_days = 2000 if name == "older" else 700
-        inputs.add("gensets", {"msgid": name, "insatll": STOP - age_days * DAY_MS})
-        verdict = {"sessionid": name, "inspected_ms": START, "faulty": name == "found faulty"}
-        inputs.add("run_inspections", {"inspection_id": number, **verdict})
-    inputs.add("gensets", {"msgid": "nothing known"}).add("fault_rules", {"metric": "x", "hi": 5.0})
-    lives = {row.rpi: row for row in JOBS["remaining_life_estimate"](spark, inputs.path).collect()}
-    assert all(lives[name].remaining_hours < lives["usual"].remaining_hours for name in names[1:])
-    assert all(0 < life.safe_hours < life.remaining_hours < math.inf for life in lives.values())
-    assert len(lives) == 6
-
-
-def test_remaining_life_is_calibrated_on_held_out_gensets(spark):
-    """Half of a simulated fleet is inspected. The lives of the other half are to be foretold."""
-    generator, size, rate = np.random.default_rng(2), 4000, 1e-7
-    inspected_hours, held_out_hours = generator.uniform(200, 2000, (2, size))
-    faulty = generator.poisson(3 * rate * inspected_hours**2)
-    lives = np.sqrt(held_out_hours**2 + generator.exponential(size=size) / rate) - held_out_hours
-    rows = [(float(run), 3, int(found), None) for run, found in zip(inspected_hours, faulty)]
-    rows += [(float(run), 0, 0, float(life)) for run, life in zip(held_out_hours, lives)]
-    many_engines_under_one_id = (1e6, 300, 0, None)
-    schema = "observed_hours double, inspections long, faulty_inspections long, true_hours double"
-    records = spark.createDataFrame([*rows, many_engines_under_one_id], schema).selectExpr(
-        "*", "100D AS age_days", "0 AS readings", "0 AS faults"
-    )
-    outlived = remaining_life(records, period_days=100).selectExpr(
-        "avg(int(true_hours > remaining_hours))", "avg(int(true_hours > safe_hours))"
-    )
-    assert tuple(outlived.first()) == pytest.approx((0.5, 0.9), abs=0.03)
+def test_the_area_under_the_curve_tells_apart_risks_that_are_nearly_equal(spark, as_if_huge):
+    rows = [(0.5 + step * 1e-9, step >= 5) for step in range(10)] + [(0.5 + 9e-9, False)]
+    quality = assess(spark.createDataFrame(rows, "risk double, label boolean"))
+    assert quality.area_under_roc == pytest.approx(25.5 / 30)
+
+
+def test_modes_fall_back_on_power_bands_and_fail_if_unsettled(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("crankwatch.learning.modes._ATTEMPTS", 0)
+    scaled = standardised(matrix(select(sample_dir, COMPLETE)))
+    bands = np.array_split(scaled[scaled[:, -1].argsort(kind="stable")], 4)
+    found = matrix(rows_of(JOBS["operating_modes"](spark, sample_dir)))
+    assert (found[:, 1] ** 2).sum() <= sum(len(band) * band.var(axis=0).sum() for band in bands)
+    monkeypatch.setattr("crankwatch.learning.modes._STEPS", 1)
+    with pytest.raises(RuntimeError, match="settle"):
+        JOBS["operating_modes"](spark, sample_dir)
 
 
 @pytest.mark.parametrize("levels", [[1.0], [1.0, 2.0, 9.0], [1.0] * 50 + [2.0]])
