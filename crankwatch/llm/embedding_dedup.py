@@ -99,9 +99,9 @@ class CosineSearch:
     def _links(self, visitors: pa.Table, residents: pa.Table) -> np.ndarray:
         """Recompute the pairs in doubt. Of two nodes that visit each other, the lesser counts."""
         linked = self._in_doubt(visitors, residents)
-        hosts, host_nodes = _units(residents["vector"].combine_chunks()), residents["node"].to_numpy()
+        guests, hosts = (_units(side["vector"].combine_chunks()) for side in (visitors, residents))
+        host_nodes = residents["node"].to_numpy()
         cells, offsets = flat_values(residents["cells"].combine_chunks())
-        guests = _units(visitors["vector"].combine_chunks())
         nodes, homes = (visitors[name].to_numpy() for name in ("node", "home"))
         for pairs, vector, node, home in zip(linked, guests, nodes, homes):
             pairs &= (node < host_nodes) | ~np.logical_or.reduceat(cells == home, offsets[:-1])

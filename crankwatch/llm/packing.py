@@ -65,7 +65,9 @@ def pack_pieces(
     result does not depend on partitioning, and repeated rows are each given a place.
     """
     keys = {name: F.col(name) for name in ("length", "doc_id", "piece")}
-    stored = materialize(boxed(pieces, **keys).withColumn("row_no", F.monotonically_increasing_id()))
+    stored = materialize(
+        boxed(pieces, **keys).withColumn("row_no", F.monotonically_increasing_id())
+    )
     groups = max(1, math.ceil(stored.count() / group_pieces))
 
     def pack(key: tuple, table: pa.Table) -> pa.Table:
@@ -87,7 +89,7 @@ def pack_pieces(
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per packed sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """Each packed sequence's ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         placed.groupBy("sequence_id")

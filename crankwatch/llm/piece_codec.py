@@ -26,7 +26,6 @@ from crankwatch.llm.columns import text_or_empty, unboxed
 from crankwatch.llm.piece_lattice import segment_words
 from crankwatch.llm.piece_model import PieceModel
 from crankwatch.llm.ragged import (
-    binaries,
     cut_words,
     flat_bytes,
     flat_values,
@@ -171,10 +170,12 @@ def _vocabulary(
     """
     decompress = zstandard.ZstdDecompressor().decompress
     texts = pa.array((decompress(one.as_py()) for one in block["text"]), pa.binary())
-    begins_word = partial(_begins_word, is_break)
-    runs, offsets = zip(*(cut_words(texts[part], begins_word) for part in slices(flat_bytes(texts)[1])))
+    begins_word, parts = partial(_begins_word, is_break), slices(flat_bytes(texts)[1])
+    runs, offsets = zip(*(cut_words(texts[part], begins_word) for part in parts))
     coded = pa.concat_arrays(runs).dictionary_encode()
-    hashes = np.fromiter(map(zlib.crc32, coded.dictionary.to_numpy(zero_copy_only=False)), np.uint32)
+    hashes = np.fromiter(
+        map(zlib.crc32, coded.dictionary.to_numpy(zero_copy_only=False)), np.uint32
+    )
     words = pa.table({"shelf": (hashes % shelves).astype(np.int32), "word": coded.dictionary})
     order = pc.sort_indices(words, [("shelf", "ascending"), ("word", "ascending")]).to_numpy()
     numbers = np.argsort(order).astype(np.int32)[coded.indices.to_numpy()]

@@ -23,13 +23,17 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     start, end = F.col("start"), F.col("end")
     substrings = (
         words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("start", F.explode(F.sequence(F.greatest(end - model.longest, F.lit(0)), end - 1)))
+        .withColumn(
+            "start", F.explode(F.sequence(F.greatest(end - model.longest, F.lit(0)), end - 1))
+        )
         .withColumn("piece", F.substring("word", start + 1, end - start))
     )
     edges = substrings.join(F.broadcast(pieces), "piece", "left").where(
         F.col("id").isNotNull() | (end - start == 1)
     )
-    edge = F.struct(end, start, "id", F.coalesce("score", F.lit(model.unknown_score)).alias("score"))
+    edge = F.struct(
+        end, start, "id", F.coalesce("score", F.lit(model.unknown_score)).alias("score")
+    )
     others = [name for name in words.columns if name != "word"]
     lattices = edges.groupBy("word", *others).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
     return lattices.select(*words.columns, _viterbi(F.col("edges"), model).alias("ids"))

@@ -112,7 +112,11 @@ CORE_RECOGNIZERS = (
         doubting=_TRADE_WORDS,
     ),
     Recognizer(
-        "phone", r"\+[0-9][ ().0-9-]+[0-9]", _has_digits(10, 15), score=0.75, supporting=_PHONE_WORDS
+        "phone",
+        r"\+[0-9][ ().0-9-]+[0-9]",
+        _has_digits(10, 15),
+        score=0.75,
+        supporting=_PHONE_WORDS,
     ),
 )
 
@@ -192,7 +196,7 @@ def redact_pii(
 
 
 def _spans(text: Column, recognizer: Recognizer, rank: int) -> Column:
-    """Spark tells what matched but not where, so places come from the lengths of the gaps between."""
+    """Spark tells what matched but not where, so places come from the lengths of the gaps."""
 
     def locate(matches: Column, gaps: Column) -> Column:
         def span(i: Column, ends: Column) -> Column:

@@ -73,7 +73,9 @@ def with_current_length(documents: DataFrame) -> DataFrame:
 def boilerplate_free_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that its ``source`` repeats, and how many it lost."""
     documents = read_corpus_table(spark, data_dir)
-    return with_current_length(drop_boilerplate_lines(documents, "source", count_as="lines_dropped"))
+    return with_current_length(
+        drop_boilerplate_lines(documents, "source", count_as="lines_dropped")
+    )
 
 
 def sentence_piece_ids(
@@ -86,12 +88,15 @@ def sentence_piece_ids(
     )
     round_trip = F.unhex(F.md5(decode_pieces("ids", model))) == F.col("digest")
     return encode_pieces(documents, model).select(
-        "doc_id", "ids", F.size("ids").cast("long").alias("n_pieces"), round_trip.alias("round_trip")
+        "doc_id",
+        "ids",
+        F.size("ids").cast("long").alias("n_pieces"),
+        round_trip.alias("round_trip"),
     )
 
 
 def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, and a checksum of its ids."""
+    """Where each piece of a document lies in the training sequences, and a checksum of its ids."""
     pieces = cut_into_pieces(documents, _tokenizer(documents.sparkSession, tokenizer_dir))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 

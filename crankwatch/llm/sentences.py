@@ -66,11 +66,13 @@ class SentenceRanker:
         return scores
 
     def highest(self, texts: pa.Array, count: int) -> pa.Table:
-        """Each text's ``row`` with its highest ``sentence``s, their ``place`` and worst ``word``."""
+        """Each text's ``row``, its highest ``sentence``s, their ``place`` and worst ``word``."""
         words, offsets = cut_into_words(texts)
         scores = self.word_scores(words).to_numpy()
         data, cuts = flat_bytes(words)
-        opens = np.append((data[cuts[:-1]] == ord("\n")) | _ENDS_SENTENCE[data[cuts[:-1] - 1]], True)
+        opens = np.append(
+            (data[cuts[:-1]] == ord("\n")) | _ENDS_SENTENCE[data[cuts[:-1] - 1]], True
+        )
         opens[offsets] = True
         bounds = np.flatnonzero(opens)
         worst = _greatest_of_runs(scores, bounds)

@@ -128,7 +128,9 @@ def drop_near_duplicates(
     """
     identity = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
     rows = boxed(documents, identity=identity)
-    printed = rows.select("identity", "row.doc_id", simhash("row.text", shingle_words).alias("node"))
+    printed = rows.select(
+        "identity", "row.doc_id", simhash("row.text", shingle_words).alias("node")
+    )
     grouped = _with_components(materialize(printed), max_distance, TILE_SIDE)
     counted = grouped.groupBy("root", "identity").agg(F.count("*").alias("repeats"))
     firsts = counted.groupBy("root").agg(F.min(F.struct("identity", "repeats")).alias("first"))

@@ -42,7 +42,9 @@ def write_token_files(documents: DataFrame, tokenizer: DocumentTokenizer, path:
         return (_coded(*run) for run in tokenizer.encode(batches))
 
     def count_ids(batch: pa.RecordBatch) -> np.ndarray:
-        return sum(np.bincount(ids, minlength=tokenizer.id_count) for _, ids, _ in _decoded([batch]))
+        return sum(
+            np.bincount(ids, minlength=tokenizer.id_count) for _, ids, _ in _decoded([batch])
+        )
 
     scratch = ScratchFolder(shared_folder(spark))
     texts = documents.select(F.col("doc_id").cast("long"), "text")
@@ -108,5 +110,5 @@ def _decoded(
     for batch in batches:
         counts = batch["n_tokens"].to_numpy()
         for part in slices(offsets_of(counts), _IDS_AT_ONCE):
-            rows = batch[part]
-            yield rows, decode(rows["control"], rows["data"], counts[part]), offsets_of(counts[part])
+            rows, lengths = batch[part], counts[part]
+            yield rows, decode(rows["control"], rows["data"], lengths), offsets_of(lengths)
