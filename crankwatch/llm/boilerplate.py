@@ -29,47 +29,50 @@ def drop_boilerplate_lines(
     line becomes empty. Null hosts are one host, and repeated rows count as separate pages.
 
     Only hashes are counted, and they are summed before the shuffle, so neither a large host nor a
-    frequent line loads one task. Texts move once at most, by page.
+    frequent line loads one task. A host can have no more boilerplate lines than its average page
+    has lines, divided by ``max_share``, so they travel to its pages as one row. Texts are not
+    shuffled while those rows fit the broadcast threshold; beyond it, a large host's join is split.
     """
-    host = F.col(host) if isinstance(host, str) else host
-    page = F.struct("doc_id", F.xxhash64(host, "text").alias("content"))
-    rows = boxed(pages, page=page, host=F.xxhash64(host))
-
-    numbered = rows.select("page", "host", F.posexplode(_line_hashes()).alias("line_no", "hash"))
-    lines = numbered.where("hash IS NOT NULL").withColumn("line", F.struct("host", "hash"))
-    dropped = (
-        lookup(lines, _boilerplate(rows, max_share, min_pages), "line")
-        .where("share IS NOT NULL")
-        .groupBy("page")
-        .agg(F.collect_set("line_no").alias("line_nos"))
-    )
+    rows = boxed(pages, host=F.xxhash64(host))
 
-    def without_dropped(all_lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "line_nos")
-        return F.array_join(F.transform(kept, lambda line_no: all_lines[line_no]), "\n")
+    def is_kept(line: Column) -> Column:
+        return ~F.ifnull(_holds(F.col("boilerplate"), _hash_of(line)), F.lit(False))
 
-    is_clean = F.col("line_nos").isNull()
-    text = F.when(is_clean, F.col("row.text")).otherwise(let(_lines(), without_dropped))
-    lost = F.when(is_clean, 0).otherwise(F.size("line_nos")).cast("long")
-    marked = lookup(rows, materialize(dropped), "page")
-    return unboxed(marked, text=text, **({count_as: lost} if count_as else {}))
+    marked = lookup(rows, _boilerplate(rows, max_share, min_pages), "host")
+    split = marked.withColumn("lines", _lines()).withColumn("kept", F.filter("lines", is_kept))
+    lost = F.zeroifnull(F.array_size("lines") - F.array_size("kept")).cast("long")
+    return unboxed(split, text=F.array_join("kept", "\n"), **({count_as: lost} if count_as else {}))
 
 
 def _lines() -> Column:
     return F.split("row.text", "\n")
 
 
-def _line_hashes() -> Column:
-    trimmed = F.transform(_lines(), lambda line: F.btrim(line, F.lit(" \t\r")))
-    return F.transform(trimmed, lambda line: F.when(line != "", F.xxhash64(line)))
+def _hash_of(line: Column) -> Column:
+    return let(F.btrim(line, F.lit(" \t\r")), lambda bare: F.when(bare != "", F.xxhash64(bare)))
 
 
 def _boilerplate(rows: DataFrame, max_share: float, min_pages: int) -> DataFrame:
-    """Each boilerplate ``line``, as host and hash, with its ``share`` of the host's pages."""
-    distinct_lines = F.explode(F.array_distinct(F.array_compact(_line_hashes())))
-    counts = rows.select("host", distinct_lines.alias("hash")).groupBy("host", "hash").count()
+    """Each ``host`` that has any, with the hashes of its ``boilerplate`` lines."""
+    hashes = F.explode(F.array_distinct(F.array_compact(F.transform(_lines(), _hash_of))))
+    counts = rows.select("host", hashes.alias("hash")).groupBy("host", "hash").count()
     totals = materialize(rows.groupBy("host").agg(F.count("*").alias("pages")))
-    shares = lookup(counts.where(F.col("count") >= min_pages), totals, "host").select(
-        F.struct("host", "hash").alias("line"), (F.col("count") / F.col("pages")).alias("share")
+    return materialize(
+        lookup(counts.where(F.col("count") >= min_pages), totals, "host")
+        .where(F.col("count") / F.col("pages") > max_share)
+        .groupBy("host")
+        .agg(_as_hash_set(F.collect_list("hash")).alias("boilerplate"))
+    )
+
+
+def _as_hash_set(hashes: Column) -> Column:
+    """Spark searches an array item by item, so n hashes are spread over the root of n lists."""
+    count = F.ceil(F.sqrt(F.size(hashes)))
+    return F.transform(
+        F.sequence(F.lit(0), count - 1),
+        lambda number: F.filter(hashes, lambda one: F.pmod(one, count) == number),
     )
-    return materialize(shares.where(F.col("share") > max_share))
+
+
+def _holds(hash_set: Column, wanted: Column) -> Column:
+    return let(wanted, lambda one: F.array_contains(hash_set[F.pmod(one, F.size(hash_set))], one))
