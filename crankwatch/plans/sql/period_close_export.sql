@@ -3,4 +3,4 @@ SELECT 'analyticuser' AS topic, id, time FROM user_rollup_ranked
 UNION ALL SELECT 'analyticcity', id, time FROM city_rollup
 UNION ALL SELECT 'analyticadmin', id, time FROM fleet_rollup
 UNION ALL SELECT 'detectfalse', id, time FROM fault_detection_table
-WHERE time BETWEEN 1587340800000 AND 1588550400000
+WHERE time <= 1588550400000
