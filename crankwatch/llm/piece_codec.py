@@ -46,11 +46,10 @@ _BETWEEN_WORDS = b"\xff"
 def encode_pieces(
     documents: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Replace ``text`` by the ``ids`` of its best-scoring segmentation, keeping other columns.
+    """Replace ``text`` by the ``ids`` that SentencePiece gives it, keeping the other columns.
 
-    For a unigram model this is what SentencePiece computes. A BPE model's scores are used in the
-    same way, so its ids decode to the same text but can differ from those of greedy merging. Texts
-    are not normalised, which makes the encoding lossless if the model has byte fallback.
+    Texts are not normalised and a literal "▁" is not taken for a space, which makes the encoding
+    lossless if the model has byte fallback.
 
     A word ends wherever no piece could span, which never changes the best segmentation. A longer
     run than MAX_WORD_CHARACTERS without such a place is segmented in parts of that length. A null

@@ -7,51 +7,81 @@ from pyspark.sql import functions as F
 from crankwatch.llm.columns import let
 from crankwatch.llm.piece_model import PieceModel
 
+_PIECES = pa.schema(
+    {"piece": "string", "id": "int32", "score": "double", "joins": pa.list_(pa.float32())}
+)
+
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add to each distinct row the ``ids`` of the pieces of its ``word`` that score most in sum.
+    """Add to each distinct row the ``ids`` of the best path through the pieces of its ``word``.
 
     Every substring up to the length of the longest piece is joined to the piece table, which is
     as small as the model and so is broadcast. The matches are the edges of the word's lattice, and
     Viterbi's algorithm is a fold over them. Of equal scores, the longer last piece wins. A
     character without a piece becomes its bytes, or the unknown id. Words must not be empty.
+
+    With a unigram model a path scores the sum of its pieces. With a BPE model it loses a point for
+    each two neighbours that merging would not leave side by side. Exactly one path has no such
+    pair, and it is the one that merging gives.
     """
-    texts, ids, scores = zip(*model.pieces)
-    pieces = words.sparkSession.createDataFrame(
-        pa.table({"piece": texts, "id": pa.array(ids, pa.int32()), "score": scores})
-    )
+    pieces = words.sparkSession.createDataFrame(pa.table(list(zip(*model.pieces)), schema=_PIECES))
+    inner_joins = F.slice("joins", 2, F.length("piece") - 1)
+    pieces = pieces.withColumn("formed", F.array_min(inner_joins))
     start, end = F.col("start"), F.col("end")
+    earliest = F.greatest(end - model.longest, F.lit(0))
     substrings = (
         words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn(
-            "start", F.explode(F.sequence(F.greatest(end - model.longest, F.lit(0)), end - 1))
-        )
+        .withColumn("start", F.explode(F.sequence(earliest, end - 1)))
         .withColumn("piece", F.substring("word", start + 1, end - start))
     )
     edges = substrings.join(F.broadcast(pieces), "piece", "left").where(
         F.col("id").isNotNull() | (end - start == 1)
     )
-    edge = F.struct(
-        end, start, "id", F.coalesce("score", F.lit(model.unknown_score)).alias("score")
-    )
+    score = F.coalesce("score", F.lit(model.unknown_score)).alias("score")
+    in_order = F.sort_array(F.collect_list(F.struct(end, start, "id", score, "joins", "formed")))
     others = [name for name in words.columns if name != "word"]
-    lattices = edges.groupBy("word", *others).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    return lattices.select(*words.columns, _viterbi(F.col("edges"), model).alias("ids"))
+    lattices = edges.groupBy("word", *others).agg(in_order.alias("edges"))
+    ids = let(F.col("edges"), lambda lattice: _viterbi(lattice, model))
+    return lattices.select(*words.columns, ids.alias("ids"))
 
 
 def _viterbi(edges: Column, model: PieceModel) -> Column:
     """Fold edges, sorted by end and start, into the best path to each position of the word."""
 
+    def path(score: Column, ids: Column, last: Column) -> Column:
+        return F.array(F.struct(score.alias("score"), ids.alias("ids"), last.alias("last")))
+
     def relax(paths: Column, edge: Column) -> Column:
-        before, rival = paths[edge["start"]], F.get(paths, edge["end"])
-        score = before["score"] + edge["score"]
-        ids = F.concat(before["ids"], _ids_of(edge, model))
-        path = F.struct(score.alias("score"), ids.alias("ids"))
-        improved = F.concat(F.slice(paths, 1, edge["end"]), F.array(path))
-        return F.when(rival["score"] >= score, paths).otherwise(improved)
-
-    origin = F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids"))
-    return F.aggregate(edges, F.array(origin), relax, lambda paths: F.element_at(paths, -1)["ids"])
+        before, rival = paths[edge["start"]], F.get(paths, edge["end"])["score"]
+
+        def challenge(score: Column) -> Column:
+            extended = path(score, F.concat(before["ids"], _ids_of(edge, model)), edge)
+            improved = F.concat(F.slice(paths, 1, edge["end"]), extended)
+            return F.when(rival >= score, paths).otherwise(improved)
+
+        at_best = before["score"] + edge["score"]
+        penalty = F.when(_merge_across(edges, before["last"], edge), 1).otherwise(0)
+        return F.when(rival >= at_best, paths).otherwise(let(at_best - penalty, challenge))
+
+    origin = path(F.lit(0.0), F.array().cast("array<int>"), F.get(edges, -1))
+    return F.aggregate(edges, origin, relax, lambda paths: F.element_at(paths, -1)["ids"])
+
+
+def _merge_across(edges: Column, left: Column, right: Column) -> Column:
+    """Whether some piece would form across two neighbours before they close either of its ends.
+
+    Of merges with equal scores, the left one is made first.
+    """
+
+    def forms_first(edge: Column) -> Column:
+        return (
+            (edge["start"] < right["start"])
+            & (edge["end"] > right["start"])
+            & (edge["formed"] > F.get(left["joins"], edge["start"] - left["start"]))
+            & (edge["formed"] >= F.get(right["joins"], edge["end"] - right["start"]))
+        )
+
+    return left["joins"].isNotNull() & F.exists(edges, forms_first)
 
 
 def _ids_of(edge: Column, model: PieceModel) -> Column:

@@ -1,7 +1,9 @@
 """The pieces of a SentencePiece model file."""
 
+import math
 from dataclasses import dataclass
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 from sentencepiece import SentencePieceProcessor
@@ -12,15 +14,28 @@ _UNKNOWN_PENALTY = 10.0
 _UNKNOWN_SURFACE = " ⁇ "
 
 
+class Piece(NamedTuple):
+    """A piece that can match, with plain spaces in its text.
+
+    A unigram model chooses pieces by their ``score``. A BPE model merges neighbours, highest score
+    first, and its pieces instead have ``joins``: for each place from before the first character to
+    after the last, the score that merging has come down to when it closes that place.
+    """
+
+    text: str
+    id: int
+    score: float
+    joins: list[float] | None = None
+
+
 @dataclass(frozen=True)
 class PieceModel:
-    """``pieces`` holds the text, id and score of those that can match, with plain spaces.
+    """A model's pieces, and as ``surfaces`` the bytes that each id decodes to.
 
-    ``surfaces`` gives the bytes that each id decodes to. ``byte_ids`` gives the id of each byte,
-    and is empty if the model has no byte fallback.
+    ``byte_ids`` gives the id of each byte, and is empty if the model has no byte fallback.
     """
 
-    pieces: list[tuple[str, int, float]]
+    pieces: list[Piece]
     surfaces: list[bytes]
     byte_ids: list[int]
     unknown_id: int
@@ -41,24 +56,49 @@ class PieceModel:
                 surfaces.append(b"")
             else:
                 surfaces.append(text.encode())
-                pieces.append((text, piece_id, model.get_score(piece_id)))
-        leading_space = model.normalize("a").startswith(_SPACE_MARK)
-        in_byte_order = [byte_ids[byte] for byte in sorted(byte_ids)]
-        return cls(pieces, surfaces, in_byte_order, model.unk_id(), leading_space)
+                pieces.append(Piece(text, piece_id, model.get_score(piece_id)))
+        return cls(
+            pieces if _is_unigram(model) else _with_joins(pieces),
+            surfaces,
+            [byte_ids[byte] for byte in sorted(byte_ids)],
+            model.unk_id(),
+            leading_space=model.normalize("a").startswith(_SPACE_MARK),
+        )
 
     @property
     def longest(self) -> int:
-        return max(len(text) for text, _, _ in self.pieces)
+        return max(len(piece.text) for piece in self.pieces)
 
     @property
     def unknown_score(self) -> float:
-        return min(score for _, _, score in self.pieces) - _UNKNOWN_PENALTY
+        return min(piece.score for piece in self.pieces) - _UNKNOWN_PENALTY
 
     def word_breaks(self) -> np.ndarray:
         """For each two bytes, whether the second begins a character that no piece joins to them."""
         is_break = np.ones((256, 256), bool)
         is_break[:, 0x80:0xC0] = False
-        for text, _, _ in self.pieces:
-            encoded = list(text.encode())
+        for piece in self.pieces:
+            encoded = list(piece.text.encode())
             is_break[encoded[:-1], encoded[1:]] = False
         return is_break
+
+
+def _is_unigram(model: SentencePieceProcessor) -> bool:
+    """The library does not tell a model's kind, but only a unigram one can rank segmentations."""
+    try:
+        return bool(model.nbest_encode("a", nbest_size=2))
+    except RuntimeError:
+        return False
+
+
+def _with_joins(pieces: list[Piece]) -> list[Piece]:
+    """Merge each piece from its characters. One that does not come out whole is never produced."""
+    scores, whole = {piece.text: piece.score for piece in pieces}, []
+    for text, piece_id, _, _ in pieces:
+        places, joins, reached = list(range(len(text) + 1)), [-math.inf] * (len(text) + 1), math.inf
+        while pairs := [scores.get(text[a:b], -math.inf) for a, b in zip(places, places[2:])]:
+            reached = min(reached, max(pairs))
+            joins[places.pop(pairs.index(max(pairs)) + 1)] = reached
+        if reached > -math.inf:
+            whole.append(Piece(text, piece_id, 0.0, joins))
+    return whole

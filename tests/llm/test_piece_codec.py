@@ -1,13 +1,15 @@
 import dataclasses
 import math
+import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from crankwatch.llm.piece_codec import decode_pieces, encode_pieces
 from crankwatch.llm.piece_lattice import segment_words
-from crankwatch.llm.piece_model import PieceModel
+from crankwatch.llm.piece_model import Piece, PieceModel
 from crankwatch.llm.queries import SENTENCE_PIECE_MODEL, sentence_piece_ids
 from crankwatch.llm.tokenizer import tokenizer_file
 from tests.llm.support import (
@@ -29,9 +31,16 @@ def model():
     return PieceModel.from_file(tokenizer_file(SENTENCE_PIECE_MODEL))
 
 
+@pytest.fixture(scope="module")
+def unigram_file(tmp_path_factory):
+    file = tmp_path_factory.mktemp("pieces") / "unigram.model"
+    file.write_bytes(tokenizer_file(SENTENCE_PIECE_MODEL).read_bytes() + AS_UNIGRAM)
+    return file
+
+
 def best_score(text: str, model: PieceModel) -> float:
     """The greatest score of any segmentation of a whole text, which is not cut into words."""
-    scores = {piece: score for piece, _, score in model.pieces}
+    scores = {piece.text: piece.score for piece in model.pieces}
     unknown, best = model.unknown_score, [0]
     for end in range(1, len(text) + 1):
         options = [best[start] + scores.get(text[start:end], -math.inf) for start in range(end)]
@@ -42,6 +51,7 @@ def best_score(text: str, model: PieceModel) -> float:
 def test_viterbi_beats_the_greedy_choice_and_settles_ties(spark):
     pieces = [("a", 1, -3.0), ("b", 2, -3.0), ("c", 3, -3.0), ("ab", 4, -2.0), ("bc", 5, -1.0)]
     pieces.append(("aa", 6, -6.0))
+    pieces = [Piece(*fields) for fields in pieces]
     small = PieceModel(pieces, surfaces=[], byte_ids=[], unknown_id=0, leading_space=False)
     words = spark.createDataFrame([("abc",), ("aaa",), ("aéb",)], "word string")
     assert rows_of(segment_words(words, small)) == [
@@ -53,15 +63,27 @@ def test_viterbi_beats_the_greedy_choice_and_settles_ties(spark):
     assert rows_of(segment_words(words, with_bytes))[2] == ("aéb", [1, 1195, 1169, 2])
 
 
-def test_ids_equal_those_of_the_library_s_own_viterbi(spark, model):
-    proto = tokenizer_file(SENTENCE_PIECE_MODEL).read_bytes() + AS_UNIGRAM
-    library = SentencePieceProcessor(model_proto=proto)
+def test_a_merging_model_gives_the_library_s_ids(spark, model, sample_tables):
+    library = SentencePieceProcessor(str(tokenizer_file(SENTENCE_PIECE_MODEL)))
+    generator, pieces = random.Random(1), [piece.text for piece in model.pieces]
+    alphabets = [pieces, pieces[:800], " a", "-=*. ", "ablest \n😀é"]
+    texts = ["".join(generator.choices(one, k=12)) for one in alphabets for _ in range(1_500)]
+    texts += [run * length + end for run in " -a" for length in range(70) for end in ("", "the")]
+    texts += pq.read_table(sample_tables / "sf0.001/documents.parquet")["text"].to_pylist()
+    encoded = encode_pieces(documents_of(spark, list(enumerate(texts))), model, block_bytes=200_000)
+    found = zip(texts, rows_of(encoded, "doc_id", "ids"), library.encode(texts), strict=True)
+    assert [text for text, (_, ids), expected in found if ids != expected] == []
+
+
+def test_a_unigram_model_gives_the_library_s_ids(spark, unigram_file):
+    model, library = PieceModel.from_file(unigram_file), SentencePieceProcessor(str(unigram_file))
     texts = [prose(40, seed).replace("\n", " ") for seed in range(20)]
     encoded = encode_pieces(documents_of(spark, list(enumerate(texts))), model, block_bytes=1_000)
     assert rows_of(encoded, "doc_id", "ids") == list(enumerate(library.encode(texts)))
 
 
-def test_odd_texts_get_the_best_score_and_decode_exactly(spark, model):
+def test_odd_texts_get_the_best_score_and_decode_exactly(spark, unigram_file):
+    model = PieceModel.from_file(unigram_file)
     texts = [*ODD_TEXTS, prose(20_000, seed=1), "é" * 999, " " * 700]
     rows = [*enumerate(texts), (None, "no id"), (4, "a"), (4, "a")]
     documents = with_clashing_columns(documents_of(spark, rows)).withColumn("given", F.col("text"))
@@ -69,7 +91,7 @@ def test_odd_texts_get_the_best_score_and_decode_exactly(spark, model):
     result = encoded.withColumn("decoded", decode_pieces("ids", model)).cache()
     assert rows_of(result, "doc_id", "decoded") == rows_of(documents.fillna(""), "doc_id", "text")
     assert_clashing_columns_kept(result)
-    scores = {piece_id: score for _, piece_id, score in model.pieces}
+    scores = {piece.id: piece.score for piece in model.pieces}
     for byte, piece_id in enumerate(model.byte_ids):
         scores[piece_id] = 0 if byte >> 6 == 0b10 else model.unknown_score
     for text, ids in result.where(
@@ -87,7 +109,8 @@ def test_decoding_of_control_unknown_and_broken_ids(spark, model):
     assert [row[0] for row in decoded.collect()] == ["", "", "⁇  ⁇ ", "\ufffd"]
 
 
-def test_the_sample_corpus_and_an_empty_one_make_the_round_trip(spark, sample_tables, tmp_path):
-    result = sentence_piece_ids(spark, str(sample_tables / "sf0.001"))
-    assert rows_of(result.groupBy("round_trip").count()) == [(True, 200)]
+def test_sample_odd_and_empty_corpora_make_the_round_trip(spark, sample_tables, tmp_path):
+    texts = pq.read_table(sample_tables / "sf0.001/documents.parquet")["text"].to_pylist()
+    result = sentence_piece_ids(spark, write_corpus(tmp_path, enumerate(texts + ODD_TEXTS)))
+    assert rows_of(result.groupBy("round_trip").count()) == [(True, 200 + len(ODD_TEXTS))]
     assert sentence_piece_ids(spark, write_corpus(tmp_path)).collect() == []
