@@ -54,14 +54,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, documents_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents and return the packing plan.
 
     Each stage is written to the cluster's shared folder and read back, so a lost executor repeats
-    part of one stage only. A stage's output is removed once the next is complete.
+    part of one stage only. A stage's output is removed once the next is complete. The cleaned
+    documents, which the plan refers to, are also written to the new folder ``documents_dir``.
     """
     docs, spent = read_corpus_table(spark, sf_dir), None
     for _, stage in STAGES:
+        if documents_dir and stage is pack_sequences:
+            docs.write.parquet(documents_dir)
         folder = ScratchFolder(shared_folder(spark))
         docs = folder.store(stage(spark, docs, sf_dir))
         if spent:

@@ -148,19 +148,29 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_file_index(
-    spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    files_dir: str | None = None,
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
-    """Write the corpus as token files, and list each document as it is read back from them."""
-    output = output or _scratch_path(spark)
-    write_token_files(read_corpus_table(spark, data_dir), _tokenizer(spark, tokenizer_dir), output)
-    return read_token_files(spark, output).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    """Write the corpus as token files, and list each document as it is read back from them.
+
+    The files are kept in the new folder ``files_dir``, or else until the application ends.
+    """
+    path = files_dir or _scratch_path(spark)
+    write_token_files(read_corpus_table(spark, data_dir), _tokenizer(spark, tokenizer_dir), path)
+    return read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
-def shard_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the corpus as shuffled shards, and list where each document is and would grow to."""
+def shard_index(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
+    """Write the corpus as shuffled shards, and list each document's place in them.
+
+    ``grown_shard`` is its shard if there were one more. The shards are kept in the new folder
+    ``files_dir``, or else until the application ends.
+    """
     documents = read_corpus_table(spark, data_dir)
     text = text_or_empty().cast("binary")
-    return write_shuffled_shards(documents, output or _scratch_path(spark), SHARDS).select(
+    return write_shuffled_shards(documents, files_dir or _scratch_path(spark), SHARDS).select(
         "doc_id",
         (F.length(text).cast("long") + 1).alias("size"),
         F.crc32(text).alias("text_crc32"),

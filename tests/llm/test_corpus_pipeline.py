@@ -44,7 +44,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     ids, texts, _ = zip(*expected[-1])
     lengths = in_order(zip(ids, map(len, library_ids(texts))))
     assert rows_of(plan.groupBy("doc_id").sum("length")) == lengths
-    assert rows_of(corpus_pipeline.run(spark, folder)) == rows_of(plan)
+    assert rows_of(corpus_pipeline.run(spark, folder, f"{folder}/cleaned")) == rows_of(plan)
+    assert rows_of(spark.read.parquet(f"{folder}/cleaned")) == rows_of(docs)
 
 
 def test_no_documents_give_an_empty_plan(spark, tmp_path):
