@@ -59,7 +59,7 @@ class KeyedTable:
         self.key = key
         self.seed = seed
         self.version = version
-        self.part = (part_by_id(key[0]) if part is None else part).cast("long")
+        self.part = part_by_id(key[0]) if part is None else F.zeroifnull(part.cast("long"))
         self.by_day = by_day
 
     def exists(self, before: str = "") -> bool:

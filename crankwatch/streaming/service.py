@@ -150,7 +150,9 @@ def ingest_with_scheduled_durations(
     """Catch up on the telemetry topic, making each due durations run as its time is reached.
 
     A run reads the telemetry table once exactly the records received by its time are in it. Later
-    records wait for a later call, and finished runs are skipped, so the job can stop anywhere.
+    records wait for a later call. A new workspace makes ``due_runs``, and any other every run since
+    its last finished one, so the job can stop anywhere and for any time.
+
     Returns the greatest duration that each run published for each message.
     """
     workspace = workspace or config.workspace(spark)
@@ -160,9 +162,8 @@ def ingest_with_scheduled_durations(
     backlog = Backlog(records, next_run, workspace, "scheduled-ingest")
     backlog.gather()
     finished = workspace.checkpoint("scheduled-runs")
-    for run_ms in range(clock_ms - (due_runs - 1) * interval_ms, clock_ms + 1, interval_ms):
-        if (finished / str(run_ms)).exists():
-            continue
+    last_run_ms = max(map(int, finished.find("*")), default=clock_ms - due_runs * interval_ms)
+    for run_ms in reversed(range(clock_ms, last_run_ms, -interval_ms)):
         for until_ms, numbers in backlog.waiting().items():
             if until_ms <= run_ms:
                 backlog.release(until_ms, numbers)

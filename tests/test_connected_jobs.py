@@ -107,7 +107,9 @@ def test_each_scheduled_run_sees_the_table_of_its_time(spark, inputs, reopen, mo
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(AppendTable, "append", refuse_runs)
         run_until(third)
-    assert run_until(third) == [(first, 1.0), (second, 2.0), (third, 3.0)]
+    fourth = third + 30 * MINUTE_MS
+    expected = [(first, 1.0), (second, 2.0), (third, 3.0), (fourth, 3.0)]
+    assert run_until(third + HOUR_MS) == expected
 
 
 def test_the_service_can_run_the_ingest_too(spark, inputs, reopen):
