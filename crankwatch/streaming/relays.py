@@ -23,7 +23,7 @@ from crankwatch.periods import DAY_MS, DEFAULT_CLOCK_MS
 from crankwatch.registry import job
 from crankwatch.schemas import STATUS, TELEMETRY
 from crankwatch.sources.fanout import cached
-from crankwatch.sources.inputs import read_table, stream_records
+from crankwatch.sources.inputs import read_table, stream_records, stream_table
 from crankwatch.sources.scratch import ScratchFolder, shared_folder
 from crankwatch.sources.workspace import Workspace
 from crankwatch.streaming.runner import BatchHandler, start_stream
@@ -121,12 +121,11 @@ def start_document_copy(
     return _start_with_quarantine(checked, store, workspace, "document-copy", every)
 
 
-def start_log_archive(workspace: Workspace, every: str | None = None) -> StreamingQuery:
-    """Append every record of every topic and partition of the broker to the archive, unchanged."""
-    if not workspace.broker:
-        raise ValueError("the archive needs a configured broker to read")
+def start_log_archive(
+    log: DataFrame, workspace: Workspace, every: str | None = None
+) -> StreamingQuery:
+    """Append every record of a `Broker.log` to the archive, unchanged."""
     archive = workspace.documents(LOG_ARCHIVE, _ARCHIVE_SCHEMA)
-    log = workspace.broker.log(workspace.spark)
     return start_stream(log, archive.append, workspace, "log-archive", every)
 
 
@@ -231,8 +230,15 @@ def partitioned_log_archive(
     """Archive the configured broker's raw records, each exactly once, to outlast their expiry.
 
     A record is known by its topic, partition and offset, so redeliveries and unreadable payloads
-    keep their own rows. Every partition resumes where it was stopped.
+    keep their own rows. Every partition resumes where it was stopped. Without a broker, the landed
+    records stand in as one partition, with ``seq`` as the offset.
     """
     workspace = workspace or Workspace(spark)
-    start_log_archive(workspace)
+    if workspace.broker:
+        log = workspace.broker.log(spark)
+    else:
+        log = stream_table(spark, data_dir, "broker_records").selectExpr(
+            "topic", "0 AS partition_no", "seq AS offset_no", "received_ms", "payload"
+        )
+    start_log_archive(log, workspace)
     return workspace.documents(LOG_ARCHIVE, _ARCHIVE_SCHEMA).read()

@@ -20,10 +20,12 @@ def test_payload_quality_and_fields(inputs, expect):
     )
 
 
-def test_routing_and_cleaning_streams(inputs, expect):
+def test_archiving_routing_and_cleaning_streams(inputs, expect):
     sent = '{"data": [{"id": "x", "v": 47.50}], "extra": 1, "time": "soon", "msgid": "m"}'
     inputs.add("broker_records", record(1, "messenger", sent), record(2, "messenger", "{"))
     inputs.add("broker_records", record(3, "Messenger", sent))
+    logged = [("messenger", 1, sent), ("messenger", 2, "{"), ("Messenger", 3, sent)]
+    expect("partitioned_log_archive", *((topic, 0, seq, STOP, text) for topic, seq, text in logged))
     expect("broker_route_stream", ("messenger", 1, "m", sent))
     cleaned = '{"msgid":"m","data":[{"id":"x","v":"47.50"}]}'
     expect("telemetry_clean_stream", (1, "m", cleaned), (2, None, "{}"))
