@@ -16,6 +16,7 @@ from crankwatch.llm.columns import let, running, text_or_empty
 MIN_SCORE = 0.5
 
 _CONTEXT_CHARACTERS = 40
+_BLOCK_CHARACTERS = 256
 _SUPPORT = 0.35
 _DOUBT = 0.2
 _SPANS = "array<struct<start:int, rank:int, end:int, kind:string, score:double>>"
@@ -233,18 +234,23 @@ def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
 
 
 def _redacted(text: Column, spans: Column) -> Column:
-    def rebuild(characters: Column, covered: Column) -> Column:
+    """A substring is found by counting from the start, so the text is first cut into blocks."""
+
+    def rebuild(blocks: Column, covered: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, end - start), "")
+            first, last = ((place / _BLOCK_CHARACTERS).cast("int") for place in (start, end))
+            around = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+            return F.substring(around, start % _BLOCK_CHARACTERS + 1, end - start)
 
         def up_to_tag(span: Column, i: Column) -> Column:
             tag = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
             is_apart = span["start"] >= covered[i]
             return F.when(is_apart, F.concat(between(covered[i], span["start"]), tag))
 
-        rest = between(F.element_at(covered, -1), F.size(characters))
+        rest = between(F.element_at(covered, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, up_to_tag), ""), rest)
 
     # How far the spans before each one reach.
     reaches = running(spans["end"], lambda furthest, end: F.greatest(furthest, end))
-    return let(F.split(text, ""), lambda chars: let(reaches, lambda ends: rebuild(chars, ends)))
+    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARACTERS}}}"), 0)
+    return let(cut, lambda blocks: let(reaches, lambda covered: rebuild(blocks, covered)))

@@ -9,7 +9,7 @@ WITH lines AS (
     )
 ),
 totals AS (SELECT source, count(*) AS pages FROM documents GROUP BY source),
-judged AS (
+marked AS (
     SELECT
         lines.*,
         count(DISTINCT doc_id) OVER (PARTITION BY lines.source, bare) AS holders,
@@ -21,7 +21,7 @@ rebuilt AS (
         doc_id,
         coalesce(string_agg(line, e'\n' ORDER BY line_no) FILTER (NOT dropped), '') AS kept,
         count(*) FILTER (dropped) AS lost
-    FROM judged
+    FROM marked
     GROUP BY doc_id
 )
 SELECT

@@ -57,6 +57,7 @@ def test_redaction_merges_overlaps_and_leaves_clean_texts_alone(spark):
         "x4111111111111111y@10.0.0.1 end": "[EMAIL] end",
         "10.0.0.1+12025550143": "[IP][PHONE]",
         "a@b.cc " * 5_000: "[EMAIL] " * 5_000,
+        "😀\r\na@b.cc" * 256: "😀\r\n[EMAIL]" * 256,
     }
     texts = [*changed, *ODD_TEXTS]
     rows = [*enumerate(texts), (0, texts[0])]

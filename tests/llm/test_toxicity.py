@@ -124,9 +124,9 @@ def test_held_out_labels_are_never_used(spark, tmp_path):
 
 def test_held_out_accuracy_when_only_documents_are_labelled(spark, sample_tables):
     folder = str(sample_tables / "sf0.1")
-    judged = toxicity_scores(spark, folder).join(
+    labelled = toxicity_scores(spark, folder).join(
         read_corpus_table(spark, folder, "labels"), "doc_id"
     )
-    flagged = dict(judged.where("held_out").groupBy("toxic").agg(F.avg("predicted")).collect())
+    flagged = dict(labelled.where("held_out").groupBy("toxic").agg(F.avg("predicted")).collect())
     # About 6% of the sample's documents that are labelled toxic hold no insult at all.
     assert flagged[1] >= 0.92 and flagged[0] <= 0.02
