@@ -117,12 +117,12 @@ def assess_estimates(estimates: DataFrame, whole_log: DataFrame, as_of_ms: int)
     begun = F.zeroifnull(F.max_by("meter", F.when(~is_later, F.col("at_ms"))))
     life = F.min_by("meter", F.when(is_later, F.col("at_ms"))) - begun
     outcomes = whole_log.where("is_overhaul").groupBy("rpi").agg(life.alias("life"))
-    judged = estimates.join(outcomes, "rpi").selectExpr(
+    compared = estimates.join(outcomes, "rpi").selectExpr(
         "*", "life - hours_since_overhaul AS actual"
     )
-    judged = materialize(judged.where("actual >= 0"))
-    constant = judged.agg(F.percentile_approx("actual", 0.5)).first()[0] or 0.0
-    summary = judged.selectExpr(
+    compared = materialize(compared.where("actual >= 0"))
+    constant = compared.agg(F.percentile_approx("actual", 0.5)).first()[0] or 0.0
+    summary = compared.selectExpr(
         "count(*)",
         "avg(abs(actual - remaining_hours))",
         f"avg(abs(actual - {constant}D))",

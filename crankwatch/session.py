@@ -10,6 +10,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A table of a few dozen partitions is listed sooner than a job to list it can be started.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
 
