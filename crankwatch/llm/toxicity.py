@@ -42,7 +42,7 @@ Scorer = Callable[[list[str]], np.ndarray]
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A word's margin is the bias plus its kernel with each landmark times that one's coefficient."""
+    """A word's margin is the bias plus the weighted sum of its kernels with the landmarks."""
 
     kernel: SubsequenceKernel
     landmarks: list[str]
@@ -78,9 +78,10 @@ def train_toxicity(
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_texts)
     )
-    labelled = texts.join(F.broadcast(chosen), "doc_id").repartition(parallelism(spark), "text")
+    labelled = texts.join(F.broadcast(chosen), "doc_id")
+    distinct = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
     model = ToxicityModel(kernel, [], [], -1.0)
-    with staged(spark, labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))) as sample:
+    with staged(spark, distinct.repartition(parallelism(spark))) as sample:
         make_scorer, passes = _first_scorer(sample), []
         for _ in range(_PASSES):
             passes.append(_worst_words(sample, make_scorer))
@@ -132,6 +133,7 @@ def _first_scorer(sample: DataFrame) -> Callable[[], Scorer]:
     slots = np.flatnonzero(counts[1])
     clean, toxic = counts[:, slots] + 0.5
     prior = np.log((counts[1].sum() + 1) / (counts[0].sum() + 1))
+    # A cautious lower bound of how much likelier each substring is in a toxic text, as a logarithm.
     evidence = np.log(toxic / clean) - prior - 4 / np.sqrt(toxic)
     slots, evidence = slots[evidence > 0], evidence[evidence > 0]
 
