@@ -35,7 +35,7 @@ from crankwatch.llm.ragged import (
     slices,
 )
 
-BLOCK_BYTES = 16 * 2**20
+BLOCK_BYTES = 8 * 2**20
 MAX_WORD_CHARACTERS = 256
 
 _ROW_OVERHEAD_BYTES = 64
