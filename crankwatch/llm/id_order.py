@@ -1,10 +1,12 @@
 """Work along the order of ``doc_id``, with one task for each range of ids."""
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crankwatch.operators.slicing import Slices, plan_slices
 
@@ -34,14 +36,12 @@ class IdRanges:
         return numbered.repartitionById(self.count, "range_no")
 
 
-def around_the_ring(
-    documents: DataFrame, steps: Callable[[DataFrame, Callable[[str], Column]], DataFrame]
-) -> DataFrame:
-    """Apply steps that look at the next document by ``doc_id``; after the last comes the first.
+def as_ring(documents: DataFrame) -> DataFrame:
+    """Each ``doc_id`` and ``text`` with the ``next_text`` by id; after the last comes the first.
 
-    ``steps`` gets ``doc_id`` and ``text``, and a function that gives any column of the next row.
-    It may only add columns. The first document of each range is lent to the range before it, so
-    any number of look-aheads costs one shuffle. Null ids come first, and equal ids go by text.
+    Each partition is one range in order, followed by a copy of the next range's first document,
+    which ``is_lent``. While those stay, `with_next` can look ahead again without a shuffle. Null
+    ids come first, and equal ids go by text.
     """
     documents = documents.select("doc_id", "text")
     ranges = IdRanges.of(documents)
@@ -55,6 +55,21 @@ def around_the_ring(
     homes = F.posexplode(F.array_compact(F.array("range_no", "borrower")))
     marked = numbered.join(F.broadcast(loans), F.expr("doc_id <=> first_id"), "left")
     rows = ranges.dealt(marked.select("doc_id", "text", homes.alias("is_lent", "range_no")))
-    order = Window.partitionBy("range_no").orderBy("is_lent", "doc_id", "text")
-    done = steps(rows, lambda name: F.lead(name).over(order))
-    return done.where("is_lent = 0").drop("is_lent", "range_no")
+    order = ["is_lent", "doc_id", "text"]
+    next_text = F.lead("text").over(Window.partitionBy("range_no").orderBy(*order))
+    ring = rows.withColumn("next_text", next_text).sortWithinPartitions("range_no", *order)
+    return ring.select("doc_id", "text", "next_text", F.col("is_lent").cast("boolean"))
+
+
+def with_next(ring: DataFrame, column: str, name: str) -> DataFrame:
+    """Add a column's value in the next row to rows derived from `as_ring`, and drop the lent."""
+
+    def shift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            rows = pa.concat_batches([*waiting, batch])
+            waiting = [rows[-1:]]
+            yield rows[:-1].append_column(name, rows[column][1:])
+
+    schema = T.StructType([*ring.schema]).add(name, ring.schema[column].dataType)
+    return ring.mapInArrow(shift, schema).where("NOT is_lent").drop("is_lent")

@@ -5,15 +5,13 @@ The folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars), ``
 is bulky, its query reports checksums of it, so that two runs can be compared.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crankwatch.llm.boilerplate import drop_boilerplate_lines
 from crankwatch.llm.columns import text_or_empty
 from crankwatch.llm.embedding_dedup import embedding_groups
-from crankwatch.llm.id_order import around_the_ring
+from crankwatch.llm.id_order import as_ring, with_next
 from crankwatch.llm.packing import cut_into_pieces, pack_pieces
 from crankwatch.llm.phrase_fingerprint import fingerprint_hex, likeness, phrase_fingerprint
 from crankwatch.llm.piece_codec import decode_pieces, encode_pieces
@@ -41,23 +39,21 @@ def phrase_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     ``near_next`` is that to the next document by id, which is usually unrelated. ``near_edited``
     is that to its own text with the second half replaced by the start of the next one.
     """
-
-    def compare(rows: DataFrame, of_next: Callable[[str], Column]) -> DataFrame:
-        half = F.shiftright(F.length("text"), 1)
-        edited = F.concat(F.left("text", F.length("text") - half), F.left(of_next("text"), half))
-        return (
-            rows.withColumn("edited", edited)
-            .withColumn("own", phrase_fingerprint("text"))
-            .withColumn("of_edited", phrase_fingerprint("edited"))
-            .withColumn("edited", F.sha2("edited", 256))
-            .withColumn("of_next", of_next("own"))
-        )
-
     documents = read_corpus_table(spark, data_dir).withColumn("text", text_or_empty())
-    return around_the_ring(documents, compare).select(
+    half = F.shiftright(F.length("text"), 1)
+    edited = F.concat(F.left("text", F.length("text") - half), F.left("next_text", half))
+    printed = as_ring(documents).select(
         "doc_id",
+        "is_lent",
         F.length("text").cast("long").alias("n_chars"),
-        F.col("edited").alias("edited_sha256"),
+        F.sha2(edited, 256).alias("edited_sha256"),
+        phrase_fingerprint("text").alias("own"),
+        phrase_fingerprint(edited).alias("of_edited"),
+    )
+    return with_next(printed, "own", "of_next").select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
         fingerprint_hex("own").alias("fingerprint"),
         fingerprint_hex("of_edited").alias("edited_fingerprint"),
         likeness("own", "of_edited").alias("near_edited"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from crankwatch.llm.phrase_fingerprint import likeness, phrase_fingerprint, phrases
 from crankwatch.llm.queries import phrase_fingerprints
+from crankwatch.session import session_settings
 from tests.llm.support import (
     ODD_TEXTS,
     assert_clashing_columns_kept,
@@ -13,6 +14,7 @@ from tests.llm.support import (
     with_clashing_columns,
     write_corpus,
 )
+from tests.support import plan_of
 
 
 def jaccard(left: str, right: str) -> float:
@@ -42,7 +44,13 @@ def test_other_columns_are_untouched(spark):
     assert_clashing_columns_kept(documents.withColumn("print", phrase_fingerprint("text")))
 
 
-@pytest.mark.usefixtures("as_if_huge")
+@pytest.fixture
+def tiny_batches(spark):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        yield
+
+
+@pytest.mark.usefixtures("as_if_huge", "tiny_batches")
 def test_every_document_is_compared_with_the_next_across_ranges(spark, tmp_path):
     texts = [*ODD_TEXTS, *(prose(12, seed % 9) for seed in range(30))]
     rows = [(7 * number - 20, text) for number, text in enumerate(texts)]
@@ -65,3 +73,4 @@ def test_every_document_is_compared_with_the_next_across_ranges(spark, tmp_path)
 def test_no_single_and_repeated_documents(spark, tmp_path, rows):
     result = phrase_fingerprints(spark, write_corpus(tmp_path, rows))
     assert result.select(F.col("near_next")).collect() == [(1.0,)] * len(rows)
+    assert plan_of(result).count(") Exchange") <= 1
