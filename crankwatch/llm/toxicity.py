@@ -67,6 +67,7 @@ def train_toxicity(
     cluster: a pass collects only one word for each of a few sentences per text. Null labels, null
     texts and labels without a document are ignored; of repeated labels, toxic wins; copies of a
     text count once. Unless there are words of both classes, the model finds nothing toxic.
+    With only a few dozen labels, a long clean text may hold a word that is mistaken for an insult.
     """
     spark = documents.sparkSession
     texts = documents.where(F.col("text").isNotNull()).select("doc_id", "text")

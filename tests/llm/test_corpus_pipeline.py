@@ -23,7 +23,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     odd = [(70, None, None), (71, prose(30_000, 71), "long"), (None, "without an id", "odd")]
     copies = [(80, plain[0][1].upper(), "mirror"), (81, "", "odd"), plain[1]]
     private, redacted = (90, "write to a@example.com", "mail"), (90, "write to [EMAIL]", "mail")
-    labels = [(row[0], int(row in toxic)) for row in plain + toxic[:10]]
+    labels = [(row[0], int(row in toxic)) for row in [*plain, odd[1], *toxic[:10]]]
     folder = write_corpus(tmp_path, [*plain, *toxic, *footed, *odd, *copies, private], labels)
     expected = [
         [*plain, *footed, *odd, *copies, private],

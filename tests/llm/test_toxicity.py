@@ -90,6 +90,14 @@ def test_one_insult_at_the_end_of_a_very_long_clean_text_is_caught(spark, model)
     assert clean < 0.5 <= toxic
 
 
+@pytest.mark.xfail(reason="a few dozen labels cannot tell every rare harmless word from an insult")
+def test_a_very_long_clean_text_is_kept_after_very_few_labels(spark):
+    rows = [(n, prose(60, n) + " numbskull" * (n >= 40), int(n >= 40)) for n in range(50)]
+    few = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    trained = train_toxicity(few, few.where("crc32(string(doc_id)) % 5 != 0"))
+    assert scores_of(spark, trained, [prose(30_000, 71)])[0] < 0.5
+
+
 def test_a_score_depends_on_its_own_text_alone(spark, model):
     texts = ["n u m b", " s k u l l", "s", " c", *ODD_TEXTS]
     together = scores_of(spark, model, texts)
