@@ -20,10 +20,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         (number, f"item {prose(9, number)}".replace("\n", " "), "shop") for number in range(60, 66)
     ]
     footed = [(number, f"{text}\nAll prices in pebbles.", site) for number, text, site in shop]
-    odd = [(70, None, None), (71, prose(30_000, 71), "long"), (None, "without an id", "odd")]
+    long = " ".join(plain[2][1].split()[::-1] * 500)
+    odd = [(70, None, None), (71, long, "long"), (None, "without an id", "odd")]
     copies = [(80, plain[0][1].upper(), "mirror"), (81, "", "odd"), plain[1]]
     private, redacted = (90, "write to a@example.com", "mail"), (90, "write to [EMAIL]", "mail")
-    labels = [(row[0], int(row in toxic)) for row in [*plain, odd[1], *toxic[:10]]]
+    labels = [(row[0], int(row in toxic)) for row in plain + toxic[:10]]
     folder = write_corpus(tmp_path, [*plain, *toxic, *footed, *odd, *copies, private], labels)
     expected = [
         [*plain, *footed, *odd, *copies, private],
