@@ -46,7 +46,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     lengths = in_order(zip(ids, map(len, library_ids(texts))))
     assert rows_of(plan.groupBy("doc_id").sum("length")) == lengths
     assert rows_of(corpus_pipeline.run(spark, folder, f"{folder}/cleaned")) == rows_of(plan)
-    assert rows_of(spark.read.parquet(f"{folder}/cleaned")) == rows_of(docs)
+    columns = read_corpus_table(spark, folder).columns
+    assert rows_of(spark.read.parquet(f"{folder}/cleaned")) == rows_of(docs, *columns)
 
 
 def test_no_documents_give_an_empty_plan(spark, tmp_path):
