@@ -67,7 +67,6 @@ def train_toxicity(
     cluster: a pass collects only one word for each of a few sentences per text. Null labels, null
     texts and labels without a document are ignored; of repeated labels, toxic wins; copies of a
     text count once. Unless there are words of both classes, the model finds nothing toxic.
-    With only a few dozen labels, a long clean text may hold a word that is mistaken for an insult.
     """
     spark = documents.sparkSession
     texts = documents.where(F.col("text").isNotNull()).select("doc_id", "text")
@@ -147,10 +146,7 @@ def _first_scorer(sample: DataFrame) -> Callable[[], Scorer]:
 
 
 def _worst_words(sample: DataFrame, make_scorer: Callable[[], Scorer]) -> pd.DataFrame:
-    """Each ``word`` that stands for a text's highest sentences, with their weight in each class.
-
-    The lower a sentence ranks in a toxic text, the less its label is trusted.
-    """
+    """Each ``word`` that stands for a text's highest sentences, with their weight in each class."""
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranker = SentenceRanker(make_scorer())
@@ -166,11 +162,26 @@ def _worst_words(sample: DataFrame, make_scorer: Callable[[], Scorer]) -> pd.Dat
         .groupBy(F.xxhash64("sentence"), "word", "toxic")
         .agg(F.min("place").alias("place"))
     )
-    weights = sentences.groupBy("word").agg(
-        F.expr("sum(int(toxic) / place) AS toxic"), F.expr("count_if(NOT toxic) AS clean")
+    counts = sentences.groupBy("word", "place").agg(
+        F.expr("count_if(toxic) AS toxic"), F.expr("count_if(NOT toxic) AS clean")
     )
-    # Rounding hides the order in which Spark happened to add the fractions.
-    return weights.toArrow().to_pandas().round(6)
+    counts = counts.toArrow().to_pandas().sort_values("place")
+    weighted = counts.assign(toxic=counts.toxic * _trust(counts))
+    weights = weighted.groupby("word")[["toxic", "clean"]].sum()
+    return weights[weights.any(axis=1)].reset_index()
+
+
+def _trust(counts: pd.DataFrame) -> pd.Series:
+    """How far a toxic text's label carries over to its sentence at each row's ``place``.
+
+    The highest sentence is enough to explain the label. A lower place counts for less, and only as
+    far as its words also head toxic texts. Where such texts hold one insult each, the harmless
+    words that happen to rank next are thus not learned as insults.
+    """
+    heads = counts.word[(counts.place == 1) & (counts.toxic > 0)]
+    confirmed = (counts.toxic * counts.word.isin(heads)).groupby(counts.place).transform("sum")
+    share = confirmed / counts.toxic.groupby(counts.place).transform("sum").clip(lower=1)
+    return np.minimum(2 * share, 1 / counts.place)
 
 
 def _fit(kernel: SubsequenceKernel, count: int, words: pd.DataFrame) -> ToxicityModel:

@@ -90,12 +90,25 @@ def test_one_insult_at_the_end_of_a_very_long_clean_text_is_caught(spark, model)
     assert clean < 0.5 <= toxic
 
 
-@pytest.mark.xfail(reason="a few dozen labels cannot tell every rare harmless word from an insult")
 def test_a_very_long_clean_text_is_kept_after_very_few_labels(spark):
     rows = [(n, prose(60, n) + " numbskull" * (n >= 40), int(n >= 40)) for n in range(50)]
     few = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     trained = train_toxicity(few, few.where("crc32(string(doc_id)) % 5 != 0"))
-    assert scores_of(spark, trained, [prose(30_000, 71)])[0] < 0.5
+    long = prose(30_000, 71)
+    clean, toxic = scores_of(spark, trained, [long, f"{long} numbskull"])
+    assert clean < 0.5 <= toxic
+
+
+def test_an_insult_that_only_ever_follows_commoner_ones_is_learned(spark):
+    def insults(n: int) -> str:
+        second = "lickspittle" if n % 6 == 0 else INSULTS[(n + 1) % 3]
+        return f". {prose(3, 500 + n)} {INSULTS[n % 3]} {n}. {second} {n}."
+
+    rows = [(n, prose(40, n) + insults(n) * (n < 36), int(n < 36)) for n in range(150)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    trained = train_toxicity(labelled, labelled)
+    clean, toxic = scores_of(spark, trained, [prose(5_000, 900), "a lickspittle"])
+    assert clean < 0.5 <= toxic
 
 
 def test_a_score_depends_on_its_own_text_alone(spark, model):
