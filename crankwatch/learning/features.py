@@ -66,11 +66,19 @@ def session_features(messages: DataFrame, speed_threshold: float = STARTED_SPEED
 
 
 def _fill_wide_table(messages: DataFrame, data_dir: str, workspace: Workspace) -> DataFrame:
-    """Upsert the wide rows of messages, each of which names its ``source``, and read the table."""
+    """Upsert the wide rows of messages, each of which names its ``source``, and read the table.
+
+    A message that a correction has given another type loses its wide row, and the row of the data
+    folder that it had replaced, if any, comes back.
+    """
     stored = widened(read_table(workspace.spark, str(data_dir), "ml_readings"))
-    table = workspace.table("ml_readings", seed=stored.withColumn("source", F.lit("ml_readings")))
+    seed = stored.withColumn("source", F.lit("ml_readings"))
+    table = workspace.table("ml_readings", seed=seed)
     with staged(workspace.spark, electrical_wide(messages, "source")) as rows:
-        return table.upsert(rows).read()
+        if not workspace.table("ml_readings").exists():
+            return table.upsert(rows).read()
+        others = messages.where("NOT type <=> 'electrical'").selectExpr("msgid AS id")
+        return table.replace(rows.unionByName(seed.join(others, "id", "left_semi")), others).read()
 
 
 def _deliver_vectors(wide_rows: DataFrame, invalid: str, workspace: Workspace) -> DataFrame:

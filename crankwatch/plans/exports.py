@@ -9,7 +9,7 @@ from crankwatch.facts.readings import entries
 from crankwatch.functions.numbers import finite_number
 from crankwatch.operators.json_codec import collections_to_json, decode_records, encode_keyed_json
 from crankwatch.periods import DEFAULT_PERIOD, Period
-from crankwatch.plans.faults import FAULT_TABLE, load_new_faults
+from crankwatch.plans.faults import FAULT_ORIGIN, FAULT_TABLE, load_new_faults
 from crankwatch.plans.rollups import (
     CITY_ROLLUP,
     FLEET_ROLLUP,
@@ -81,7 +81,7 @@ def export_analytic_tables(workspace: Workspace, until_ms: int) -> None:
         table = workspace.table(name)
         if table.exists():
             export = IncrementalExport(workspace, name)
-            export.poll(table.read(during=export.ahead()).drop("stored_ms"), until_ms)
+            export.poll(table.read(during=export.ahead()).drop(*FAULT_ORIGIN), until_ms)
 
 
 @job
@@ -100,7 +100,7 @@ def analytics_incremental_export(
     export = IncrementalExport(workspace, FAULT_TABLE)
     ahead = workspace.table(FAULT_TABLE).read(during=export.ahead())
     for poll_ms in polls_ms:
-        export.poll(ahead.where(F.col("stored_ms") <= poll_ms).drop("stored_ms"), poll_ms)
+        export.poll(ahead.where(F.col("stored_ms") <= poll_ms).drop(*FAULT_ORIGIN), poll_ms)
     published = workspace.topic(FAULT_TABLE, headers="poll_ms BIGINT").read()
     exported = decode_records(published, "id STRING, false_detail STRING, time BIGINT")
     return exported.select("id", "poll_ms", "false_detail", "time")

@@ -11,23 +11,32 @@ from crankwatch.functions.times import utc_day
 from crankwatch.operators.ordered import OrderedGroups, earlier_sum, following, previous
 from crankwatch.periods import DEFAULT_PERIOD, MINUTE_MS, Period
 from crankwatch.registry import job
+from crankwatch.sources.external import DatabaseTable
 from crankwatch.sources.inputs import maintained_table, read_table, read_tables, stream_table
+from crankwatch.sources.keyed_table import KeyedTable, part_by_id
 from crankwatch.sources.scratch import materialize
 from crankwatch.sources.workspace import Workspace
 from crankwatch.streaming.runner import start_stream
 
 FAULT_TABLE = "detectfalse"
+# The message of each fault and when it became known. These columns are stored but not published.
+FAULT_ORIGIN = ("msgid", "stored_ms")
+
+
+def fault_table(workspace: Workspace) -> KeyedTable | DatabaseTable:
+    """The fault table, partitioned like the messages that its rows come from."""
+    return workspace.table(FAULT_TABLE, part=part_by_id("msgid"))
 
 
 def fault_rows(messages: DataFrame, rules: DataFrame, gensets: DataFrame) -> DataFrame:
-    """The rows of the fault table. ``stored_ms`` tells when each became known."""
+    """The rows of the fault table, each with its `FAULT_ORIGIN`."""
     return with_device(faults(messages, rules), gensets, "user_id").selectExpr(
         "concat(msgid, '-', metric) AS id",
         "user_id",
         "rpi AS generator_id",
         "concat(metric, ':', side) AS false_detail",
         "time",
-        "stored_ms",
+        *FAULT_ORIGIN,
     )
 
 
@@ -35,9 +44,10 @@ def load_new_faults(data_dir: str, workspace: Workspace) -> None:
     """Add the faults of the messages stored since the last load, whatever their own time.
 
     New messages are those in files that have landed since, or, if the workspace maintains the
-    telemetry table, in its partitions written since. Nothing else is read or written.
+    telemetry table, in its partitions written since. Nothing else is read or written. A message
+    that has been corrected in that table loses the faults that it no longer has.
     """
-    spark, table = workspace.spark, workspace.table(FAULT_TABLE)
+    spark, table = workspace.spark, fault_table(workspace)
     rules, gensets = read_tables(spark, data_dir, "fault_rules", "gensets")
 
     def load(messages: DataFrame, label: str = "") -> None:
@@ -48,7 +58,7 @@ def load_new_faults(data_dir: str, workspace: Workspace) -> None:
         loaded = max(map(int, progress.find("*")), default=0)
         latest, messages = telemetry.written_after(loaded)
         if latest > loaded:
-            load(messages)
+            table.replace(fault_rows(messages, rules, gensets), messages.select("msgid"))
             progress.mark(str(latest))
     else:
         start_stream(stream_table(spark, data_dir, "messenger"), load, workspace, "faults-of-files")
@@ -117,10 +127,14 @@ def _window_changes(found: DataFrame, window_ms: int) -> DataFrame:
 def fault_detection_table(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Fill the fault table with every reading outside its allowed range, with device and owner."""
-    inputs = read_tables(spark, data_dir, "messenger", "fault_rules", "gensets")
-    rows = fault_rows(*inputs)
-    return (workspace or Workspace(spark)).table(FAULT_TABLE).upsert(rows).read().drop("stored_ms")
+    """Fill the fault table with every reading outside its allowed range, with device and owner.
+
+    A later run withdraws the faults that a corrected message or a changed rule has cleared.
+    """
+    messages, rules, gensets = read_tables(spark, data_dir, "messenger", "fault_rules", "gensets")
+    table = fault_table(workspace or Workspace(spark))
+    table.replace(fault_rows(messages, rules, gensets), messages.select("msgid"))
+    return table.read().drop(*FAULT_ORIGIN)
 
 
 @job

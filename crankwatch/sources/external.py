@@ -141,6 +141,10 @@ class DatabaseTable:
         self.database.append(rows.select(*shared), self.name)
         return self
 
+    def replace(self, rows: DataFrame, scope: DataFrame) -> "DatabaseTable":
+        """A connector cannot delete, so a row of the scope that is not given again stays."""
+        return self.upsert(rows)
+
     def replace_days(self, rows: DataFrame, days: Period | None = None) -> "DatabaseTable":
         """A connector cannot delete, so a row of these days that is not given again stays."""
         return self.upsert(rows.where(days.contains("time") if days else F.isnotnull("time")))

@@ -96,6 +96,23 @@ class KeyedTable:
         self.commits.commit(lambda number: self._fill(number, first, {}), label, full=True)
         return self
 
+    def replace(self, rows: DataFrame, scope: DataFrame) -> "KeyedTable":
+        """Merge rows as `upsert` does, and withdraw the other written rows that match ``scope``.
+
+        ``scope`` holds values of columns that decide the partition, such as the ids of the
+        messages from which the rows have been derived anew.
+        """
+        if not self.commits.current():
+            return self.upsert(rows)
+
+        def outside(stored: DataFrame) -> DataFrame:
+            return stored.join(scope, scope.columns, "left_anti").select(*stored.columns)
+
+        with cached(rows):
+            held = self._scan(self._parts(), self._parts_of(scope))
+            matched = self._parts_of(held.join(scope, scope.columns, "left_semi"))
+            return self._merge(rows, "", outside, matched)
+
     def replace_days(self, rows: DataFrame, days: Period | None = None) -> "KeyedTable":
         """Make ``rows`` all that is timed on these whole days, or on any; untimed rows stay."""
         if days:

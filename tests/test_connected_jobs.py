@@ -1,17 +1,19 @@
 """Jobs that share a workspace read what the others have written."""
 
+import json
+
 import pytest
 
 from crankwatch.cli import main
 from crankwatch.learning import features
 from crankwatch.metrics import FEATURES
 from crankwatch.periods import HOUR_MS, MINUTE_MS
-from crankwatch.plans import durations
-from crankwatch.plans.ingest import wire_to_run_durations
+from crankwatch.plans import durations, exports, faults
+from crankwatch.plans.ingest import messenger_upsert, wire_to_run_durations
 from crankwatch.sources.tables import AppendTable
 from crankwatch.streaming import service
 from crankwatch.streaming.ingest import topic_ingest_to_tables
-from tests.support import START, STOP, closing, message, record, rows_of
+from tests.support import START, STOP, Inputs, closing, message, record, rows_of
 
 
 def electrical(msgid: str, first: float | None, **fields: object) -> dict:
@@ -87,6 +89,37 @@ def test_a_correction_on_the_wire_changes_or_removes_a_vector(spark, inputs, reo
         assert rows_of(vectors, "id", "source", "x0") == expected
 
 
+def test_a_later_correction_of_the_type_withdraws_a_vector(spark, inputs, reopen):
+    inputs.add("ml_readings", {"id": "a", **dict.fromkeys(FEATURES, 0.5)})
+    inputs.add("messenger", *(electrical(name, 1) for name in "abc"))
+    assert features.wire_to_feature_vectors(spark, inputs.path, workspace=reopen()).count() == 3
+    sent = [electrical("a", 1, type="environmental"), electrical("b", 1, type=None)]
+    inputs.add("broker_records", *(record(seq, "messenger", one) for seq, one in enumerate(sent)))
+    vectors = features.wire_to_feature_vectors(spark, inputs.path, workspace=reopen())
+    expected = [("a", "ml_readings", 0.5), ("c", "messenger", 1.0)]
+    assert rows_of(vectors, "id", "source", "x0") == expected
+
+
+def test_a_correction_or_a_changed_rule_withdraws_a_fault(spark, inputs, reopen, tmp_path):
+    dated = f"d-{START}-electrical"
+    inputs.add("fault_rules", {"metric": "x", "hi": 5.0}, {"metric": "y", "hi": 5.0})
+    inputs.add("messenger", *(message(name, ("x", 9), ("y", 9)) for name in (dated, "m")))
+    messenger_upsert(spark, inputs.path, reopen())
+    exports.analytics_incremental_export(spark, inputs.path, (START,), reopen())
+    sent = [message(dated, ("x", 1)), message("m", ("x", 1), ("y", 9))]
+    inputs.add("broker_records", *(record(seq, "messenger", one) for seq, one in enumerate(sent)))
+    messenger_upsert(spark, inputs.path, reopen())
+    exports.analytics_incremental_export(spark, inputs.path, (STOP,), reopen())
+    assert rows_of(faults.fault_table(reopen()).read(), "id") == [("m-y",)]
+    published = rows_of(reopen().topic(faults.FAULT_TABLE).read(), "value")
+    fields = [list(json.loads(value)) for (value,) in published]
+    assert fields == [["id", "generator_id", "false_detail", "time"]] * 4
+
+    changed = Inputs(tmp_path / "changed").add("fault_rules", {"metric": "x", "lo": 5.0})
+    table = faults.fault_detection_table(spark, changed.path, reopen())
+    assert rows_of(table) == [(f"{name}-x", None, "d", "x:low", START) for name in (dated, "m")]
+
+
 def test_each_scheduled_run_sees_the_table_of_its_time(spark, inputs, reopen, monkeypatch):
     first, second, third = (STOP + step * 30 * MINUTE_MS for step in range(3))
     for seq, received_ms in enumerate([first, first + 1, third], 1):

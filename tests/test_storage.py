@@ -37,6 +37,19 @@ def test_with_a_version_an_older_row_never_wins(frame, reopen):
     assert rows_of(table.upsert(frame(("a", 3), ("b", 6))).read()) == [("a", 5), ("b", 6)]
 
 
+def test_a_replacement_withdraws_only_its_scope_and_opens_no_other_day(frame, reopen):
+    old, gone, changed, kept, alone = (
+        f"{name}-{START + day * DAY_MS}-r" for name, day in zip("abcde", (0, 1, 1, 1, 2))
+    )
+    table = reopen().table("t").upsert(frame((old, 1)))
+    table.upsert(frame(*((name, 1) for name in (gone, changed, kept, alone))))
+    spoil(reopen(), "tables/t/commit_no=1")
+    scope = frame(*((name, 1) for name in (gone, gone, changed, alone, None))).select("id")
+    table.replace(frame((changed, 2)), scope)
+    later_days = frame(*((name, 1) for name in (gone, changed, kept, alone))).select("id")
+    assert rows_of(reopen().table("t").read(only=later_days)) == [(changed, 2), (kept, 1)]
+
+
 def test_a_retried_write_is_skipped_and_can_see_what_preceded_it(frame, reopen):
     table = reopen().table("t").upsert(frame(("a", 1)), "one").upsert(frame(("a", 2)), "two")
     assert rows_of(table.upsert(frame(("a", 9)), "one").read()) == [("a", 2)]
