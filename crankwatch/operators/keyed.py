@@ -1,10 +1,17 @@
 """Primary-key semantics for DataFrames."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAY_MATCH = "_may_match"
+
+_FILTER_BLOCKS = 2**19
+_BLOCK_WORDS = 4
+
 
 def latest_by_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: Column
@@ -23,6 +30,30 @@ def latest_by_key(
     return winners.select(*rows.columns, *aggregates)
 
 
+def with_key_match(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add `MAY_MATCH`, which is false only for rows that match none of ``keys``.
+
+    The rows are not shuffled. However many the keys are, they are broadcast as a Bloom filter of at
+    most 2^27 bits, which lets about 5% of the other rows through at 20 million keys.
+    """
+    # Equal numbers of different types have different hashes.
+    alike = [F.col(name).try_cast(rows.schema[name].dataType) for name in keys.columns]
+    digest = F.xxhash64(*alike)
+    block = F.pmod(digest, F.lit(_FILTER_BLOCKS))
+    places = {
+        f"_word{word}": F.shiftright(digest, 32 + 6 * word).bitwiseAND(63).cast("int")
+        for word in range(_BLOCK_WORDS)
+    }
+    words = [
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)).alias(name)
+        for name, place in places.items()
+    ]
+    blocks = keys.groupBy(block.alias("_block")).agg(*words)
+    is_set = reduce(operator.and_, (F.bit_get(name, place) == 1 for name, place in places.items()))
+    looked_up = rows.join(F.broadcast(blocks), block == F.col("_block"), "left")
+    return looked_up.select(*rows.columns, F.coalesce(is_set, F.lit(False)).alias(MAY_MATCH))
+
+
 def upsert(
     target: DataFrame, updates: DataFrame, key: Sequence[str], version: str | None = None
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """A Spark session for the jobs. No result depends on these settings, so any session will do."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -14,6 +16,9 @@ _SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
+_default_users: Counter[tuple[SparkSession, str]] = Counter()
+_counting = threading.Lock()
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the cluster's size are left to ``spark-submit``."""
@@ -42,3 +47,25 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def session_default(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting a value for the length of a block, unless the session has chosen one.
+
+    Blocks of several threads may overlap; the value holds until the last of them ends.
+    """
+    with _counting:
+        is_chosen = (spark, key) not in _default_users and spark.conf.get(key, None) is not None
+        if not is_chosen:
+            spark.conf.set(key, value)
+            _default_users[spark, key] += 1
+    try:
+        yield
+    finally:
+        if not is_chosen:
+            with _counting:
+                _default_users[spark, key] -= 1
+                if not _default_users[spark, key]:
+                    del _default_users[spark, key]
+                    spark.conf.unset(key)

@@ -1,10 +1,18 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
 from collections.abc import Sequence
-from contextlib import closing
+from contextlib import AbstractContextManager, closing
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crankwatch.session import session_default
+
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
+_OPEN_FILES_PER_TASK = 100
+
 
 class Folder:
     """A path on HDFS, an object store or a local disk."""
@@ -43,7 +51,9 @@ class Folder:
 
     def write_rows(self, rows: DataFrame, split_by: Sequence[str] = ()) -> None:
         """Create this folder, which must be new, as a Parquet table."""
-        rows.write.partitionBy(*split_by).parquet(self.path)
+        # The split tables are the bulky ones, where the denser codec is worth its time.
+        codec = "zstd" if split_by else None
+        rows.write.partitionBy(*split_by).parquet(self.path, compression=codec)
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small text file, which must be new."""
@@ -75,3 +85,18 @@ class OwnFolder(Folder):
         system, path = self._locate()
         system.delete(path, True)
         system.cancelDeleteOnExit(path)
+
+
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which a task writes a split table as its rows come, to one open file per folder.
+
+    Otherwise Spark holds and sorts all rows of a task first. It still does so for the rest of a
+    task that meets more folders than `OPEN_FILES_SETTING` allows.
+    """
+    return session_default(spark, OPEN_FILES_SETTING, str(_OPEN_FILES_PER_TASK))
+
+
+def reads_more_than(rows: DataFrame, size: int) -> bool:
+    """Whether the files behind the rows hold more than so many bytes."""
+    sizes = (Folder(rows.sparkSession, unquote(file)).size() for file in rows.inputFiles())
+    return any(total > size for total in accumulate(sizes))

@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 
 from crankwatch.functions.numbers import floor_div
 from crankwatch.functions.times import utc_day
-from crankwatch.operators.keyed import upsert
+from crankwatch.operators.keyed import MAY_MATCH, upsert, with_key_match
 from crankwatch.periods import DAY_MS, Period
+from crankwatch.session import session_default
 from crankwatch.sources.commits import COMMIT_NO, CommitFolder
 from crankwatch.sources.fanout import cached
+from crankwatch.sources.files import reads_more_than, unsorted_writes
 
+GATHER_BYTES_SETTING = "spark.crankwatch.gatherBytes"
+
+_GATHER_BYTES = 16 * 2**20
 _PART = "key_part"
 _DAY = "time_day"
 _PARTS_FILE = "_parts.json"
@@ -42,6 +47,9 @@ class KeyedTable:
     Reading is thus a plain scan however many writes there have been. With ``by_day``, partitions
     are split further by the day of ``time``, which may change, so that a period can be read alone.
 
+    Stored rows of up to `GATHER_BYTES_SETTING` bytes are shuffled into a file per partition. Of
+    more, those that a write leaves alone are copied from file to file, without a shuffle or sort.
+
     ``seed`` is what the table holds until its first write, which copies it. With ``version``, the
     row with the greatest version wins instead of the last, and a null version loses to any.
     """
@@ -92,7 +100,12 @@ class KeyedTable:
         if self.commits.current():
             with cached(rows):
                 return self._merge(rows, label, lambda stored: stored)
-        first = rows if self.seed is None else upsert(self.seed, rows, self.key)
+        if self.seed is None:
+            first = self._gathered(rows)
+        else:
+            # Rows that are timed on another day than their key would leave many tiny files.
+            is_stray = ~self.part.eqNullSafe(part_by_day("time")) if self.by_day else False
+            first = self._upserted(self.seed, rows, gather=is_stray)
         self.commits.commit(lambda number: self._fill(number, first, {}), label, full=True)
         return self
 
@@ -136,7 +149,7 @@ class KeyedTable:
 
         def fill(number: int) -> None:
             touched.update(self._parts_of(rows), also)
-            merged = upsert(keep(self._scan(parts, touched)), rows, self.key, self.version)
+            merged = self._upserted(keep(self._scan(parts, touched)), rows, self.version)
             untouched = {part: parts[part] for part in parts.keys() - touched}
             self._fill(number, merged if touched else None, untouched)
 
@@ -145,12 +158,38 @@ class KeyedTable:
             self.commits.retire(parts[part], f"{_PART}={part}")
         return self
 
+    def _upserted(
+        self,
+        stored: DataFrame,
+        rows: DataFrame,
+        version: str | None = None,
+        gather: Column | bool = False,
+    ) -> DataFrame:
+        """The merged rows with their folders. Stored rows that meet ``gather`` are shuffled too."""
+        limit = int(stored.sparkSession.conf.get(GATHER_BYTES_SETTING, str(_GATHER_BYTES)))
+        if not reads_more_than(stored, limit):
+            return self._gathered(upsert(stored, rows, self.key, version))
+        marked, moves = with_key_match(stored, rows.select(*self.key)), F.col(MAY_MATCH) | gather
+        merged = upsert(marked.where(moves).drop(MAY_MATCH), rows, self.key, version)
+        copied = marked.where(~moves).drop(MAY_MATCH).withColumns(self._split())
+        return copied.unionByName(self._gathered(merged))
+
+    def _split(self) -> dict[str, Column]:
+        return {_PART: self.part} | ({_DAY: utc_day("time")} if self.by_day else {})
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(self._split()).hint("rebalance", *self._split())
+
     def _fill(self, number: int, rows: DataFrame | None, others: Parts) -> None:
         if rows is None:
             self.commits.note_schema(number, self.commits.schema)
         else:
-            split = {_PART: self.part} | ({_DAY: utc_day("time")} if self.by_day else {})
-            self.commits.fill(number, rows.withColumns(split).hint("rebalance", *split), [*split])
+            # At Spark's usual weight, tiny files would crowd the large ones into very few tasks.
+            with (
+                session_default(rows.sparkSession, "spark.sql.files.openCostInBytes", "128k"),
+                unsorted_writes(rows.sparkSession),
+            ):
+                self.commits.fill(number, rows, [*self._split()])
         folder = self.commits.folder_of(number)
         written = {int(name.partition("=")[2]): number for name in folder.find(f"{_PART}=*")}
         folder.write_text(_PARTS_FILE, json.dumps(sorted((others | written).items())))
