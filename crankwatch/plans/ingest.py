@@ -22,7 +22,7 @@ from crankwatch.facts.records import (
 )
 from crankwatch.facts.runs import reported_times
 from crankwatch.functions.entries import comparable_entries
-from crankwatch.operators.keyed import latest_by_key
+from crankwatch.operators.keyed import MAY_MATCH, latest_by_key, with_key_match
 from crankwatch.plans.durations import deliver_durations, table_rows
 from crankwatch.registry import job
 from crankwatch.sources.fanout import cached, run_together
@@ -118,7 +118,7 @@ def upsert_actions(winners: DataFrame, stored: DataFrame) -> DataFrame:
     """Tell whether each winning message was inserted, updated or left its stored row unchanged."""
     content = F.struct("sessionid", "rpi", "time", "type", comparable_entries(F.col("data")))
     # Narrowing the stored table first keeps its bulk out of the outer join's shuffle.
-    touched = stored.join(winners.select("msgid"), "msgid", "left_semi")
+    touched = with_key_match(stored, winners.select("msgid")).where(MAY_MATCH)
     before = touched.select("msgid", content.alias("before"))
     action = F.when(F.isnull("before"), "inserted").when(F.col("before") == content, "unchanged")
     return winners.join(before, "msgid", "left").select(

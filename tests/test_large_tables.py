@@ -91,3 +91,7 @@ def test_overlapping_writes_leave_the_session_its_own_settings(spark):
 
 def test_scheduled_ingest_does_not_shuffle_the_stored_telemetry(expect_no_bulk_shuffle):
     expect_no_bulk_shuffle("ingest_with_scheduled_durations")
+
+
+def test_reporting_upsert_actions_does_not_shuffle_the_stored_telemetry(expect_no_bulk_shuffle):
+    expect_no_bulk_shuffle("messenger_upsert")
