@@ -15,8 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crankwatch.functions.times import wait_for_next
 from crankwatch.periods import DAY_MS
-from crankwatch.session import parallelism
+from crankwatch.session import parallelism, session_default, session_settings
 from crankwatch.sources.fanout import cached
+from crankwatch.sources.files import unsorted_writes
 from crankwatch.sources.inputs import BATCH_BYTES_PER_TASK, NO_FILE_IS_TOO_OLD
 from crankwatch.sources.workspace import Workspace
 from crankwatch.streaming.runner import start_stream
@@ -25,6 +26,8 @@ RANGE_MS_SETTING = "spark.crankwatch.backlogRangeMs"
 BATCH_BYTES_SETTING = "spark.crankwatch.backlogBatchBytes"
 
 _UNTIL = "until_ms"
+# Narrow rows pack so tightly that a range would be one row group, which tasks cannot share.
+_ROWS_PER_FILE = 250_000
 
 
 class Backlog:
@@ -43,7 +46,12 @@ class Backlog:
 
         def file(batch: DataFrame, label: str) -> None:
             filed = batch.withColumn(_UNTIL, self.until).hint("rebalance", _UNTIL)
-            self.filed.write(filed, label, split_by=[_UNTIL])
+            spark = batch.sparkSession
+            with (
+                unsorted_writes(spark),
+                session_default(spark, "spark.sql.files.maxRecordsPerFile", str(_ROWS_PER_FILE)),
+            ):
+                self.filed.write(filed, label, split_by=[_UNTIL])
 
         def sort_out(batch: DataFrame, label: str) -> None:
             with cached(batch):
@@ -112,9 +120,12 @@ def drain_in_order(
     reached_ms = backlog.latest(arrival)
     backlog.gather(None if reached_ms is None else F.col(event) < reached_ms - max_skew_ms)
     unread_bytes = 0
-    for until_ms, numbers in backlog.waiting().items():
-        if unread_bytes >= batch_bytes:
-            start(backlog.stream())
-            unread_bytes = 0
-        unread_bytes += backlog.release(until_ms, numbers)
-    start(backlog.stream())
+    # A session window sorts all that a task reads, so each file counts as a whole task's input.
+    task_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": task_bytes}):
+        for until_ms, numbers in backlog.waiting().items():
+            if unread_bytes >= batch_bytes:
+                start(backlog.stream())
+                unread_bytes = 0
+            unread_bytes += backlog.release(until_ms, numbers)
+        start(backlog.stream())

@@ -95,3 +95,16 @@ def test_scheduled_ingest_does_not_shuffle_the_stored_telemetry(expect_no_bulk_s
 
 def test_reporting_upsert_actions_does_not_shuffle_the_stored_telemetry(expect_no_bulk_shuffle):
     expect_no_bulk_shuffle("messenger_upsert")
+
+
+def test_a_busy_day_reaches_the_silence_alerts_in_bounded_parts(spark, reopen, tmp_path):
+    messages = spark.range(300_000).selectExpr(
+        "string(id) AS msgid", "'s' AS sessionid", f"{START + 1} + if(id = 0, 1e6, id) AS stored_ms"
+    )
+    messages = messages.withColumn("stored_ms", messages.stored_ms.cast("long"))
+    messages.write.parquet(str(tmp_path / "messenger.parquet"))
+    alerts = SPECIFIED_JOBS["stream_silent_sessions"](spark, str(tmp_path), reopen())
+    assert rows_of(alerts) == [("s", START + 300_000, START + 900_000, 299_999)]
+    filed = spark.read.parquet(f"{reopen().root.path}/collections/silence-backlog/released/*")
+    sizes = [row["count"] for row in filed.groupBy("_metadata.file_path").count().collect()]
+    assert sum(sizes) == 300_000 and max(sizes) <= 250_000
