@@ -108,3 +108,7 @@ def test_a_busy_day_reaches_the_silence_alerts_in_bounded_parts(spark, reopen, t
     filed = spark.read.parquet(f"{reopen().root.path}/collections/silence-backlog/released/*")
     sizes = [row["count"] for row in filed.groupBy("_metadata.file_path").count().collect()]
     assert sum(sizes) == 300_000 and max(sizes) <= 250_000
+
+
+def test_the_prediction_path_does_not_shuffle_the_stored_telemetry(expect_no_bulk_shuffle):
+    expect_no_bulk_shuffle("wire_to_feature_vectors")
