@@ -112,3 +112,7 @@ def test_a_busy_day_reaches_the_silence_alerts_in_bounded_parts(spark, reopen, t
 
 def test_the_prediction_path_does_not_shuffle_the_stored_telemetry(expect_no_bulk_shuffle):
     expect_no_bulk_shuffle("wire_to_feature_vectors")
+
+
+def test_topic_ingest_does_not_shuffle_the_stored_telemetry(expect_no_bulk_shuffle):
+    expect_no_bulk_shuffle("topic_ingest_to_tables")
