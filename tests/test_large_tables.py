@@ -116,3 +116,7 @@ def test_the_prediction_path_does_not_shuffle_the_stored_telemetry(expect_no_bul
 
 def test_topic_ingest_does_not_shuffle_the_stored_telemetry(expect_no_bulk_shuffle):
     expect_no_bulk_shuffle("topic_ingest_to_tables")
+
+
+def test_the_batch_path_does_not_shuffle_the_stored_telemetry(expect_no_bulk_shuffle):
+    expect_no_bulk_shuffle("wire_to_run_durations")
