@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from crankwatch.functions.times import utc_day
 from crankwatch.periods import Period
 from crankwatch.sources.commits import COMMIT_NO, CommitFolder
+from crankwatch.sources.files import unsorted_writes
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,8 @@ class DailyTable:
             rows = rows.where(days.contains("time"))
             label = f"{days.start_ms}_{days.stop_ms}_{uuid.uuid4().hex}"
         rows = rows.withColumn("day", utc_day("time"))
-        self.commits.write(rows, label, full=days is None, split_by=["day"])
+        with unsorted_writes(rows.sparkSession):
+            self.commits.write(rows, label, full=days is None, split_by=["day"])
         return self
 
     def read(self) -> DataFrame:

@@ -120,3 +120,18 @@ def test_topic_ingest_does_not_shuffle_the_stored_telemetry(expect_no_bulk_shuff
 
 def test_the_batch_path_does_not_shuffle_the_stored_telemetry(expect_no_bulk_shuffle):
     expect_no_bulk_shuffle("wire_to_run_durations")
+
+
+def test_readings_are_written_with_a_file_open_for_each_day(spark, inputs, monkeypatch):
+    write_rows, allowed = files.Folder.write_rows, []
+
+    def noting_open_files(folder, rows, split_by=()):
+        allowed.append(int(spark.conf.get(files.OPEN_FILES_SETTING)))
+        write_rows(folder, rows, split_by)
+
+    monkeypatch.setattr(files.Folder, "write_rows", noting_open_files)
+    times = [START + day % 30 * DAY_MS for day in range(60)] + [None]
+    inputs.add("messenger", *(message(str(n), ("a", n), time=at) for n, at in enumerate(times)))
+    readings = SPECIFIED_JOBS["readings_long_table"](spark, inputs.path)
+    assert_matches_spec(readings, "readings_long_table", inputs.path)
+    assert allowed and min(allowed) > len(set(times))
