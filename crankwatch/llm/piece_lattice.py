@@ -41,30 +41,68 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct(end, start, "id", score, "joins", "formed")))
     others = [name for name in words.columns if name != "word"]
     lattices = edges.groupBy("word", *others).agg(in_order.alias("edges"))
-    ids = let(F.col("edges"), lambda lattice: _viterbi(lattice, model))
-    return lattices.select(*words.columns, ids.alias("ids"))
 
+    def best_ids(lattice: Column) -> Column:
+        paths = let(_ended_by(lattice), lambda ended: _viterbi(lattice, ended))
+        return let(paths, lambda best: _traced_ids(lattice, best, model))
 
-def _viterbi(edges: Column, model: PieceModel) -> Column:
-    """Fold edges, sorted by end and start, into the best path to each position of the word."""
+    return lattices.select(*words.columns, let(F.col("edges"), best_ids).alias("ids"))
 
-    def path(score: Column, ids: Column, last: Column) -> Column:
-        return F.array(F.struct(score.alias("score"), ids.alias("ids"), last.alias("last")))
 
-    def relax(paths: Column, edge: Column) -> Column:
-        before, rival = paths[edge["start"]], F.get(paths, edge["end"])["score"]
+def _ended_by(edges: Column) -> Column:
+    """For each position of the word, how many of its sorted edges end there or before.
 
-        def challenge(score: Column) -> Column:
-            extended = path(score, F.concat(before["ids"], _ids_of(edge, model)), edge)
-            improved = F.concat(F.slice(paths, 1, edge["end"]), extended)
-            return F.when(rival >= score, paths).otherwise(improved)
+    Every character has an edge of its own, which is the last of those with its end.
+    """
+
+    def count(edge: Column, place: Column) -> Column:
+        return F.when(edge["end"] - edge["start"] == 1, place + 1)
+
+    return F.array_prepend(F.array_compact(F.transform(edges, count)), 0)
+
+
+def _ending_within(edges: Column, ended: Column, edge: Column) -> Column:
+    """The edges that end inside an edge or with it, but for that of its last character."""
+    earlier = ended[edge["start"]]
+    return F.slice(edges, earlier + 1, ended[edge["end"]] - earlier - 1)
+
+
+def _viterbi(edges: Column, ended: Column) -> Column:
+    """Fold edges, sorted by end and start, into the best path to each position of the word.
+
+    A fold copies its state, so a path is only its ``score`` and the place of its ``last`` edge.
+    """
+
+    def path(score: Column, last: Column) -> Column:
+        return F.struct(score.cast("double").alias("score"), last.alias("last"))
+
+    def advance(paths: Column, end: Column) -> Column:
+        def relax(best: Column, place: Column) -> Column:
+            edge = edges[place]
+            before = paths[edge["start"]]
+            score = before["score"] + edge["score"]
+            nearby = _ending_within(edges, ended, edge)
+            is_penalised = _merge_across(nearby, F.get(edges, before["last"]), edge)
+            lowered = F.when(best["score"] >= score - 1, best).otherwise(path(score - 1, place))
+            unless_best = F.when(best["score"] >= score, best).when(is_penalised, lowered)
+            return unless_best.otherwise(path(score, place))
+
+        places = F.sequence(ended[end - 1], ended[end] - 1)
+        return F.concat(paths, F.array(F.aggregate(places, path(F.lit(None), F.lit(-1)), relax)))
+
+    origin = F.array(path(F.lit(0.0), F.lit(-1)))
+    return F.aggregate(F.sequence(F.lit(1), F.size(ended) - 1), origin, advance)
+
+
+def _traced_ids(edges: Column, paths: Column, model: PieceModel) -> Column:
+    """The ids along the best path to the end of the word, which is followed back to its start."""
 
-        at_best = before["score"] + edge["score"]
-        penalty = F.when(_merge_across(edges, before["last"], edge), 1).otherwise(0)
-        return F.when(rival >= at_best, paths).otherwise(let(at_best - penalty, challenge))
+    def step_back(places: Column, _: Column) -> Column:
+        last = paths[edges[places[0]]["start"]]["last"]
+        return F.when(last < 0, places).otherwise(F.concat(F.array(last), places))
 
-    origin = path(F.lit(0.0), F.array().cast("array<int>"), F.get(edges, -1))
-    return F.aggregate(edges, origin, relax, lambda paths: F.element_at(paths, -1)["ids"])
+    places = F.aggregate(paths, F.array(F.element_at(paths, -1)["last"]), step_back)
+    return F.flatten(F.transform(places, lambda place: _ids_of(edges[place], model)))
 
 
 def _merge_across(edges: Column, left: Column, right: Column) -> Column:

@@ -1,6 +1,7 @@
 import dataclasses
 import math
 import random
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -114,3 +115,12 @@ def test_sample_odd_and_empty_corpora_make_the_round_trip(spark, sample_tables,
     result = sentence_piece_ids(spark, write_corpus(tmp_path, enumerate(texts + ODD_TEXTS)))
     assert rows_of(result.groupBy("round_trip").count()) == [(True, 200 + len(ODD_TEXTS))]
     assert sentence_piece_ids(spark, write_corpus(tmp_path)).collect() == []
+
+
+def test_the_fold_does_not_copy_whole_paths_at_every_edge(spark, model):
+    word = " " + "".join(random.Random(1).choices("etaoinshr", k=5_000))
+    library = SentencePieceProcessor(model_file=str(tokenizer_file(SENTENCE_PIECE_MODEL)))
+    segmented = segment_words(spark.createDataFrame([(word,)], "word string"), model)
+    began = time.monotonic()
+    assert segmented.first().ids == library.encode(word.strip())
+    assert time.monotonic() - began < 45
