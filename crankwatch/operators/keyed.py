@@ -54,6 +54,17 @@ def with_key_match(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return looked_up.select(*rows.columns, F.coalesce(is_set, F.lit(False)).alias(MAY_MATCH))
 
 
+def split_by_key_match(
+    rows: DataFrame, keys: DataFrame, also: Column | bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may match one of ``keys`` or that meet ``also``, and all the others.
+
+    Each part reads the rows anew, and neither shuffles them. ``also`` must never be null.
+    """
+    marked, is_chosen = with_key_match(rows, keys), F.col(MAY_MATCH) | also
+    return marked.where(is_chosen).drop(MAY_MATCH), marked.where(~is_chosen).drop(MAY_MATCH)
+
+
 def upsert(
     target: DataFrame, updates: DataFrame, key: Sequence[str], version: str | None = None
 ) -> DataFrame:

@@ -22,13 +22,13 @@ from crankwatch.facts.records import (
 )
 from crankwatch.facts.runs import reported_times
 from crankwatch.functions.entries import comparable_entries
-from crankwatch.operators.keyed import MAY_MATCH, latest_by_key, with_key_match
+from crankwatch.operators.keyed import MAY_MATCH, latest_by_key, split_by_key_match, with_key_match
 from crankwatch.plans.durations import deliver_durations, table_rows
 from crankwatch.registry import job
-from crankwatch.sources.fanout import cached, run_together
+from crankwatch.sources.fanout import run_together
 from crankwatch.sources.inputs import read_table
-from crankwatch.sources.keyed_table import KeyedTable
-from crankwatch.sources.scratch import materialize
+from crankwatch.sources.keyed_table import KeyedTable, is_bulky
+from crankwatch.sources.scratch import materialize, staged
 from crankwatch.sources.workspace import Workspace
 
 
@@ -56,17 +56,30 @@ class Feed:
         return checked.withColumn("payload", F.when(F.col("outcome") != ROUTED, F.col("payload")))
 
     def winners(self, checked: DataFrame) -> DataFrame:
-        """The winning record of each key as a table row, with the key's count of ``deliveries``."""
+        """The winning record of each key as a table row, with the key's count of ``deliveries``.
+
+        Choosing among whole messages sorts them, so of a large batch only those with a repeated
+        key are compared. ``checked`` should be staged, because it is then read more than once.
+        """
         stored_as = {"received_ms": "stored_ms", "seq": "source_seq"}
         rows = accepted(checked).withColumnsRenamed(stored_as)
         rows = rows.select(*schemas.INPUT_TABLES[self.table_name].names, "source_seq")
-        return latest_by_key(rows, ["msgid"], ["source_seq"], deliveries=F.count("*"))
+
+        def latest(rivals: DataFrame) -> DataFrame:
+            return latest_by_key(rivals, ["msgid"], ["source_seq"], deliveries=F.count("*"))
+
+        if not is_bulky(rows):
+            return latest(rows)
+        repeated = rows.groupBy("msgid").count().where("count > 1").select("msgid")
+        rivals, single = split_by_key_match(rows, repeated)
+        return latest(rivals).unionByName(single.withColumn("deliveries", F.lit(1)))
 
     def load(
         self, records: DataFrame, table: KeyedTable, workspace: Workspace, label: str = ""
     ) -> None:
         """Upsert the accepted records and quarantine the rest, parsing each payload once."""
-        with cached(self.check(records)) as checked:
+        # Cached, the nested entries would stay uncompressed and crowd out the tasks' own memory.
+        with staged(workspace.spark, self.check(records)) as checked:
             run_together(
                 records.sparkSession,
                 partial(table.upsert, self.winners(checked).drop("deliveries"), label),
@@ -148,8 +161,9 @@ def messenger_upsert(
 ) -> DataFrame:
     """Merge raw telemetry into the stored table and report what each key did to it."""
     table = TELEMETRY_FEED.table(workspace or Workspace(spark), data_dir)
-    checked = TELEMETRY_FEED.check(read_table(spark, data_dir, "broker_records"))
-    winners = materialize(TELEMETRY_FEED.winners(checked))
+    records = read_table(spark, data_dir, "broker_records")
+    with staged(spark, TELEMETRY_FEED.check(records)) as checked:
+        winners = materialize(TELEMETRY_FEED.winners(checked))
     actions = materialize(upsert_actions(winners, table.read()))
     table.upsert(winners.drop("deliveries"))
     return actions

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crankwatch.functions.numbers import floor_div
 from crankwatch.functions.times import utc_day
-from crankwatch.operators.keyed import MAY_MATCH, upsert, with_key_match
+from crankwatch.operators.keyed import split_by_key_match, upsert
 from crankwatch.periods import DAY_MS, Period
 from crankwatch.session import session_default
 from crankwatch.sources.commits import COMMIT_NO, CommitFolder
@@ -39,6 +39,12 @@ def part_by_id(name: str) -> Column:
     return F.coalesce(F.call_function("div", named_ms.try_cast("long"), F.lit(DAY_MS)), bucket)
 
 
+def is_bulky(rows: DataFrame) -> bool:
+    """Whether the files behind the rows are large enough for a shuffle to be worth avoiding."""
+    limit = int(rows.sparkSession.conf.get(GATHER_BYTES_SETTING, str(_GATHER_BYTES)))
+    return reads_more_than(rows, limit)
+
+
 class KeyedTable:
     """A table in which a write replaces the whole row of its key.
 
@@ -48,7 +54,8 @@ class KeyedTable:
     are split further by the day of ``time``, which may change, so that a period can be read alone.
 
     Stored rows of up to `GATHER_BYTES_SETTING` bytes are shuffled into a file per partition. Of
-    more, those that a write leaves alone are copied from file to file, without a shuffle or sort.
+    more, those that a write leaves alone are copied from file to file, without a shuffle or sort,
+    and so are the rows that it adds under new keys.
 
     ``seed`` is what the table holds until its first write, which copies it. With ``version``, the
     row with the greatest version wins instead of the last, and a null version loses to any.
@@ -103,9 +110,7 @@ class KeyedTable:
         if self.seed is None:
             first = self._gathered(rows)
         else:
-            # Rows that are timed on another day than their key would leave many tiny files.
-            is_stray = ~self.part.eqNullSafe(part_by_day("time")) if self.by_day else False
-            first = self._upserted(self.seed, rows, gather=is_stray)
+            first = self._upserted(self.seed, rows, gather=self._is_stray())
         self.commits.commit(lambda number: self._fill(number, first, {}), label, full=True)
         return self
 
@@ -166,13 +171,16 @@ class KeyedTable:
         gather: Column | bool = False,
     ) -> DataFrame:
         """The merged rows with their folders. Stored rows that meet ``gather`` are shuffled too."""
-        limit = int(stored.sparkSession.conf.get(GATHER_BYTES_SETTING, str(_GATHER_BYTES)))
-        if not reads_more_than(stored, limit):
+        if not is_bulky(stored):
             return self._gathered(upsert(stored, rows, self.key, version))
-        marked, moves = with_key_match(stored, rows.select(*self.key)), F.col(MAY_MATCH) | gather
-        merged = upsert(marked.where(moves).drop(MAY_MATCH), rows, self.key, version)
-        copied = marked.where(~moves).drop(MAY_MATCH).withColumns(self._split())
-        return copied.unionByName(self._gathered(merged))
+        touched, untouched = split_by_key_match(stored, rows.select(*self.key), gather)
+        updates, added = split_by_key_match(rows, touched.select(*self.key), self._is_stray())
+        copied = untouched.unionByName(added).withColumns(self._split())
+        return copied.unionByName(self._gathered(upsert(touched, updates, self.key, version)))
+
+    def _is_stray(self) -> Column | bool:
+        """Rows timed on another day than their key leave many tiny files unless gathered."""
+        return ~self.part.eqNullSafe(part_by_day("time")) if self.by_day else False
 
     def _split(self) -> dict[str, Column]:
         return {_PART: self.part} | ({_DAY: utc_day("time")} if self.by_day else {})

@@ -7,8 +7,10 @@ from pathlib import Path
 
 import pytest
 
+from crankwatch.metrics import FEATURES, RUN_BEGIN, RUN_END
 from crankwatch.operators import keyed
 from crankwatch.periods import DAY_MS
+from crankwatch.registry import all_jobs
 from crankwatch.session import session_settings
 from crankwatch.sources import files
 from crankwatch.sources.keyed_table import GATHER_BYTES_SETTING
@@ -63,6 +65,34 @@ def expect_no_bulk_shuffle(spark, inputs, as_if_huge):
     return expect
 
 
+@pytest.fixture
+def expect_backlog_to_stay_put(spark, inputs, reopen, as_if_huge):
+    """Lands bulky new messages, a few of them twice, and checks a job's rows and its shuffles."""
+    chance, count = random.Random(2), _MESSAGES // 4
+    corrected = f"d-{START}-e"
+    inputs.add("messenger", message(corrected), closing(f"d-{START + 1}-e", 1, 2))
+
+    def expect(name: str, first_ms: int = STOP) -> None:
+        times = range(first_ms, first_ms + count)
+        ids = [*(f"d-{time}-e" for time in times[:-3]), corrected, f"d-{STOP}-e", "malformed"]
+        records = []
+        for key, at in zip(ids, times):
+            # A made-up sensor text that cannot be compressed.
+            dump = ("dump", base64.b64encode(chance.randbytes(_TEXT_BYTES)).decode())
+            values = [(RUN_BEGIN, START), (RUN_END, at), *((each, at - STOP) for each in FEATURES)]
+            records.append(record(at, "messenger", message(key, dump, *values, time=at), at))
+        inputs.add("broker_records", *records)
+        with (
+            session_settings(spark, {GATHER_BYTES_SETTING: "0"}),
+            shuffling_less_than(spark, count * _TEXT_BYTES // 10),
+        ):
+            result = all_jobs()[name](spark, inputs.path, workspace=reopen())
+        assert result.count() >= count - 1
+        assert_matches_spec(result, name, inputs.path)
+
+    return expect
+
+
 @pytest.mark.parametrize("filter_blocks", [1, 2**19])
 def test_a_large_table_merges_exactly_however_full_its_key_filter_is(
     spark, reopen, tmp_path, monkeypatch, filter_blocks
@@ -114,6 +144,23 @@ def test_the_prediction_path_does_not_shuffle_the_stored_telemetry(expect_no_bul
     expect_no_bulk_shuffle("wire_to_feature_vectors")
 
 
+def test_the_prediction_path_does_not_shuffle_new_messages(expect_backlog_to_stay_put):
+    expect_backlog_to_stay_put("wire_to_feature_vectors")
+
+
+@pytest.mark.parametrize("filter_blocks", [1, 2**19])
+def test_a_large_batch_counts_deliveries_exactly_however_full_its_key_filter_is(
+    spark, inputs, monkeypatch, filter_blocks
+):
+    monkeypatch.setattr(keyed, "_FILTER_BLOCKS", filter_blocks)
+    payloads = [*(closing(str(n % 600), 1, n) for n in range(900)), {}, None]
+    inputs.add("messenger", closing("0", 1, 600), closing("599", 1, 2))
+    inputs.add("broker_records", *(record(n, "messenger", each) for n, each in enumerate(payloads)))
+    with session_settings(spark, {GATHER_BYTES_SETTING: "0"}):
+        actions = SPECIFIED_JOBS["messenger_upsert"](spark, inputs.path)
+    assert_matches_spec(actions, "messenger_upsert", inputs.path)
+
+
 def test_topic_ingest_does_not_shuffle_the_stored_telemetry(expect_no_bulk_shuffle):
     expect_no_bulk_shuffle("topic_ingest_to_tables")
 
