@@ -65,6 +65,16 @@ def split_by_key_match(
     return marked.where(is_chosen).drop(MAY_MATCH), marked.where(~is_chosen).drop(MAY_MATCH)
 
 
+def possibly_shared(keys: DataFrame, others: DataFrame) -> DataFrame:
+    """All of ``keys`` that are among ``others``, and a few that are not, without a shuffled join.
+
+    Each side is filtered by the other, so that what slips through a crowded filter meets a second.
+    """
+    candidates, _ = split_by_key_match(others, keys)
+    shared, _ = split_by_key_match(keys, candidates)
+    return shared
+
+
 def upsert(
     target: DataFrame, updates: DataFrame, key: Sequence[str], version: str | None = None
 ) -> DataFrame:

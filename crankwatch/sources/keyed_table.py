@@ -1,19 +1,21 @@
 """Tables with one row per key, on partitioned Parquet that is merged as it is written."""
 
 import json
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crankwatch.functions.numbers import floor_div
 from crankwatch.functions.times import utc_day
-from crankwatch.operators.keyed import split_by_key_match, upsert
+from crankwatch.operators.keyed import possibly_shared, split_by_key_match, upsert
 from crankwatch.periods import DAY_MS, Period
 from crankwatch.session import session_default
 from crankwatch.sources.commits import COMMIT_NO, CommitFolder
 from crankwatch.sources.fanout import cached
 from crankwatch.sources.files import reads_more_than, unsorted_writes
+from crankwatch.sources.scratch import staged
 
 GATHER_BYTES_SETTING = "spark.crankwatch.gatherBytes"
 
@@ -53,9 +55,9 @@ class KeyedTable:
     Reading is thus a plain scan however many writes there have been. With ``by_day``, partitions
     are split further by the day of ``time``, which may change, so that a period can be read alone.
 
-    Stored rows of up to `GATHER_BYTES_SETTING` bytes are shuffled into a file per partition. Of
-    more, those that a write leaves alone are copied from file to file, without a shuffle or sort,
-    and so are the rows that it adds under new keys.
+    Stored and new rows of up to `GATHER_BYTES_SETTING` bytes each are shuffled into a file per
+    partition. If either are more, the rows that a write leaves alone are copied from file to file,
+    without a shuffle or sort, and so are the rows that it adds under new keys.
 
     ``seed`` is what the table holds until its first write, which copies it. With ``version``, the
     row with the greatest version wins instead of the last, and a null version loses to any.
@@ -107,11 +109,15 @@ class KeyedTable:
         if self.commits.current():
             with cached(rows):
                 return self._merge(rows, label, lambda stored: stored)
-        if self.seed is None:
-            first = self._gathered(rows)
-        else:
-            first = self._upserted(self.seed, rows, gather=self._is_stray())
-        self.commits.commit(lambda number: self._fill(number, first, {}), label, full=True)
+
+        def fill(number: int) -> None:
+            if self.seed is None:
+                self._fill(number, self._gathered(rows), {})
+            else:
+                with self._upserted(self.seed, rows, gather=self._is_stray()) as first:
+                    self._fill(number, first, {})
+
+        self.commits.commit(fill, label, full=True)
         return self
 
     def replace(self, rows: DataFrame, scope: DataFrame) -> "KeyedTable":
@@ -154,29 +160,34 @@ class KeyedTable:
 
         def fill(number: int) -> None:
             touched.update(self._parts_of(rows), also)
-            merged = self._upserted(keep(self._scan(parts, touched)), rows, self.version)
             untouched = {part: parts[part] for part in parts.keys() - touched}
-            self._fill(number, merged if touched else None, untouched)
+            with self._upserted(keep(self._scan(parts, touched)), rows, self.version) as merged:
+                self._fill(number, merged if touched else None, untouched)
 
         self.commits.commit(fill, label, full=True)
         for part in parts.keys() & touched:
             self.commits.retire(parts[part], f"{_PART}={part}")
         return self
 
+    @contextmanager
     def _upserted(
         self,
         stored: DataFrame,
         rows: DataFrame,
         version: str | None = None,
         gather: Column | bool = False,
-    ) -> DataFrame:
+    ) -> Iterator[DataFrame]:
         """The merged rows with their folders. Stored rows that meet ``gather`` are shuffled too."""
-        if not is_bulky(stored):
-            return self._gathered(upsert(stored, rows, self.key, version))
-        touched, untouched = split_by_key_match(stored, rows.select(*self.key), gather)
-        updates, added = split_by_key_match(rows, touched.select(*self.key), self._is_stray())
-        copied = untouched.unionByName(added).withColumns(self._split())
-        return copied.unionByName(self._gathered(upsert(touched, updates, self.key, version)))
+        if not (is_bulky(stored) or is_bulky(rows)):
+            yield self._gathered(upsert(stored, rows, self.key, version))
+            return
+        # A filter of all written keys would let ever more stored rows through as batches grow.
+        keys = possibly_shared(rows.select(*self.key), stored.select(*self.key))
+        with staged(self.commits.folder.spark, keys) as shared:
+            touched, untouched = split_by_key_match(stored, shared, gather)
+            updates, added = split_by_key_match(rows, shared, self._is_stray())
+            copied = untouched.unionByName(added).withColumns(self._split())
+            yield copied.unionByName(self._gathered(upsert(touched, updates, self.key, version)))
 
     def _is_stray(self) -> Column | bool:
         """Rows timed on another day than their key leave many tiny files unless gathered."""

@@ -2,6 +2,8 @@
 
 import base64
 import random
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -32,15 +34,30 @@ _MESSAGES, _TEXT_BYTES = 2_000, 10_000
 def shuffling_less_than(spark, limit):
     disks = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
     before = {file for disk in disks for file in Path(disk).glob("*/shuffle_*.data")}
-    yield
-    after = {file for disk in disks for file in Path(disk).glob("*/shuffle_*.data")}
-    shuffled = 0
-    for file in after - before:
+    sizes, ended = {}, threading.Event()
+
+    def note_sizes() -> None:
+        after = {file for disk in disks for file in Path(disk).glob("*/shuffle_*.data")}
+        for file in after - before:
+            try:
+                sizes[file] = file.stat().st_size
+            except FileNotFoundError:
+                continue
+
+    # Spark may remove the files of a finished step long before the job ends.
+    def watch() -> None:
+        while not ended.wait(0.25):
+            note_sizes()
+        note_sizes()
+
+    with ThreadPoolExecutor(1) as pool:
+        watching = pool.submit(watch)
         try:
-            shuffled += file.stat().st_size
-        except FileNotFoundError:
-            continue
-    assert shuffled < limit
+            yield
+        finally:
+            ended.set()
+    watching.result()
+    assert sum(sizes.values()) < limit
 
 
 @pytest.fixture
@@ -108,6 +125,42 @@ def test_a_large_table_merges_exactly_however_full_its_key_filter_is(
     assert rows_of(table.read()) == list(enumerate([None] * 700 + [4] * 100 + [5] * 150))
 
 
+@pytest.fixture
+def stored_texts(spark, tmp_path):
+    """Stores a made-up text of some hashes, which cannot be compressed, under each of some ids."""
+
+    def store(start: int, stop: int, hashes: int):
+        text = f"array_join(transform(sequence(1, {hashes}), n -> sha2(id || '-' || n, 512)), '')"
+        path = str(tmp_path / f"texts-{start}")
+        spark.range(start, stop, 1, 2).selectExpr("id", f"{text} AS text").write.parquet(path)
+        return spark.read.parquet(path)
+
+    return store
+
+
+def text_lengths(table) -> dict[int, int]:
+    lengths = table.read().selectExpr("id", "length(text)").collect()
+    assert len(dict(lengths)) == len(lengths)
+    return dict(lengths)
+
+
+def test_a_large_batch_is_not_shuffled_into_a_small_table(spark, reopen, stored_texts):
+    table, batch = reopen().table("t", seed=stored_texts(0, 10, 1)), stored_texts(5, 2_000, 80)
+    with shuffling_less_than(spark, 2**20):
+        table.upsert(batch)
+    assert text_lengths(table) == dict(enumerate([128] * 5 + [10_240] * 1_995))
+
+
+def test_many_new_keys_do_not_draw_the_stored_rows_into_the_shuffle(
+    spark, reopen, stored_texts, monkeypatch
+):
+    monkeypatch.setattr(keyed, "_FILTER_BLOCKS", 256)
+    table = reopen().table("t", seed=stored_texts(0, 2_000, 80))
+    with shuffling_less_than(spark, 2**20):
+        table.upsert(stored_texts(1_995, 40_000, 1))
+    assert text_lengths(table) == dict(enumerate([10_240] * 1_995 + [128] * 38_005))
+
+
 def test_overlapping_writes_leave_the_session_its_own_settings(spark):
     first, second = files.unsorted_writes(spark), files.unsorted_writes(spark)
     first.__enter__()
