@@ -40,9 +40,9 @@ def start_ingest(
     tables = [(feed, feed.table(workspace, data_dir)) for feed in feeds]
 
     def load(batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            loads = [partial(feed.load, batch, table, workspace, label) for feed, table in tables]
-            run_together(batch.sparkSession, *loads)
+        # Each feed reads the batch just once. A cache would hold every raw payload uncompressed.
+        loads = [partial(feed.load, batch, table, workspace, label) for feed, table in tables]
+        run_together(batch.sparkSession, *loads)
 
     topics = [feed.topic for feed in feeds]
     name = "-".join(["ingest", *topics])

@@ -218,6 +218,20 @@ def test_topic_ingest_does_not_shuffle_the_stored_telemetry(expect_no_bulk_shuff
     expect_no_bulk_shuffle("topic_ingest_to_tables")
 
 
+def test_topic_ingest_neither_shuffles_nor_caches_new_messages(
+    spark, expect_backlog_to_stay_put, monkeypatch
+):
+    write_rows, before, held = files.Folder.write_rows, set(spark._jsc.getPersistentRDDs()), []
+
+    def noting_caches(folder, rows, split_by=()):
+        write_rows(folder, rows, split_by)
+        held.append(set(spark._jsc.getPersistentRDDs()) - before)
+
+    monkeypatch.setattr(files.Folder, "write_rows", noting_caches)
+    expect_backlog_to_stay_put("topic_ingest_to_tables")
+    assert held and not any(held)
+
+
 def test_the_batch_path_does_not_shuffle_the_stored_telemetry(expect_no_bulk_shuffle):
     expect_no_bulk_shuffle("wire_to_run_durations")
 
