@@ -236,6 +236,10 @@ def test_the_batch_path_does_not_shuffle_the_stored_telemetry(expect_no_bulk_shu
     expect_no_bulk_shuffle("wire_to_run_durations")
 
 
+def test_the_batch_path_does_not_shuffle_new_messages(expect_backlog_to_stay_put):
+    expect_backlog_to_stay_put("wire_to_run_durations")
+
+
 def test_readings_are_written_with_a_file_open_for_each_day(spark, inputs, monkeypatch):
     write_rows, allowed = files.Folder.write_rows, []
 
