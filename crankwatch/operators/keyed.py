Read the stored rows once in a large upsert

Symptom: ingest_with_scheduled_durations read 27.3 million rows to load four batches into a telemetry table of 1.9 million.
Evidence: Every upsert scanned the stored partitions three times: for their keys, for the rows to merge and for the rows to copy.
Fix: One scan now copies the unmatched rows to their partitions and sets the possible matches aside. The batch is split the same way, and only the rows set aside are read again and merged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2229 -> 1770 s, shuffle 0.71 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 19.84 -> 9.21 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 72 -> 74 MB; at 6 GB of input CPU 8218 -> 7757 s, shuffle 4.29 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 119.62 -> 55.66 GB, longest task 48 -> 60 s, peak JVM execution memory of a task 141 -> 137 MB; with hot keys, at 1 GB of input CPU 2305 -> 2067 s, shuffle 0.71 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 19.81 -> 9.20 GB, longest task 26 -> 31 s, peak JVM execution memory of a task 72 -> 75 MB.

@@ -1,7 +1,7 @@
 """Primary-key semantics for DataFrames."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -65,14 +65,21 @@ def split_by_key_match(
     return marked.where(is_chosen).drop(MAY_MATCH), marked.where(~is_chosen).drop(MAY_MATCH)
 
 
-def possibly_shared(keys: DataFrame, others: DataFrame) -> DataFrame:
-    """All of ``keys`` that are among ``others``, and a few that are not, without a shuffled join.
+def possibly_shared(
+    rows: DataFrame,
+    others: DataFrame,
+    key: Sequence[str],
+    set_aside: Callable[[DataFrame], DataFrame],
+) -> tuple[DataFrame, DataFrame]:
+    """Of each side, all rows whose key is on both and a few more, without a shuffled join.
 
     Each side is filtered by the other, so that what slips through a crowded filter meets a second.
+    ``set_aside`` is given each whole side once, `with_key_match`, and returns the rows that may
+    match. Apart from that, only the keys of ``rows`` are read.
     """
-    candidates, _ = split_by_key_match(others, keys)
-    shared, _ = split_by_key_match(keys, candidates)
-    return shared
+    candidates = set_aside(with_key_match(others, rows.select(*key)))
+    shared = set_aside(with_key_match(rows, candidates.select(*key)))
+    return shared, candidates
 
 
 def upsert(

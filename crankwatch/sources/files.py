@@ -55,6 +55,10 @@ class Folder:
         codec = "zstd" if split_by else None
         rows.write.partitionBy(*split_by).parquet(self.path, compression=codec)
 
+    def add_rows(self, rows: DataFrame, split_by: Sequence[str]) -> None:
+        """Add files to the split Parquet table in this folder."""
+        rows.write.partitionBy(*split_by).parquet(self.path, mode="append", compression="zstd")
+
     def write_text(self, name: str, text: str) -> None:
         """Create a small text file, which must be new."""
         system, path = (self / name)._locate()

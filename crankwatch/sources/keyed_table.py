@@ -1,27 +1,28 @@
 """Tables with one row per key, on partitioned Parquet that is merged as it is written."""
 
 import json
+import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crankwatch.functions.numbers import floor_div
 from crankwatch.functions.times import utc_day
-from crankwatch.operators.keyed import possibly_shared, split_by_key_match, upsert
+from crankwatch.operators.keyed import MAY_MATCH, possibly_shared, split_by_key_match, upsert
 from crankwatch.periods import DAY_MS, Period
 from crankwatch.session import session_default
 from crankwatch.sources.commits import COMMIT_NO, CommitFolder
 from crankwatch.sources.fanout import cached
-from crankwatch.sources.files import reads_more_than, unsorted_writes
-from crankwatch.sources.scratch import staged
+from crankwatch.sources.files import Folder, OwnFolder, reads_more_than, unsorted_writes
 
 GATHER_BYTES_SETTING = "spark.crankwatch.gatherBytes"
 
 _GATHER_BYTES = 16 * 2**20
 _PART = "key_part"
 _DAY = "time_day"
+_GATHER = "_gather"
 _PARTS_FILE = "_parts.json"
 _HASH_BUCKETS = 16
 
@@ -47,6 +48,13 @@ def is_bulky(rows: DataFrame) -> bool:
     return reads_more_than(rows, limit)
 
 
+@contextmanager
+def _write_settings(spark: SparkSession) -> Iterator[None]:
+    # At Spark's usual weight, tiny files would crowd the large ones into very few tasks.
+    with session_default(spark, "spark.sql.files.openCostInBytes", "128k"), unsorted_writes(spark):
+        yield
+
+
 class KeyedTable:
     """A table in which a write replaces the whole row of its key.
 
@@ -57,7 +65,8 @@ class KeyedTable:
 
     Stored and new rows of up to `GATHER_BYTES_SETTING` bytes each are shuffled into a file per
     partition. If either are more, the rows that a write leaves alone are copied from file to file,
-    without a shuffle or sort, and so are the rows that it adds under new keys.
+    without a shuffle or sort, and so are the rows that it adds under new keys. The pass that copies
+    them sets the others aside, and only those are read again to be merged.
 
     ``seed`` is what the table holds until its first write, which copies it. With ``version``, the
     row with the greatest version wins instead of the last, and a null version loses to any.
@@ -112,10 +121,10 @@ class KeyedTable:
 
         def fill(number: int) -> None:
             if self.seed is None:
-                self._fill(number, self._gathered(rows), {})
+                self._fill(number, self._gathered(rows))
             else:
-                with self._upserted(self.seed, rows, gather=self._is_stray()) as first:
-                    self._fill(number, first, {})
+                self._fill_upserted(number, self.seed, rows, gather=self._is_stray())
+            self._note_parts(number, {})
 
         self.commits.commit(fill, label, full=True)
         return self
@@ -160,34 +169,64 @@ class KeyedTable:
 
         def fill(number: int) -> None:
             touched.update(self._parts_of(rows), also)
-            untouched = {part: parts[part] for part in parts.keys() - touched}
-            with self._upserted(keep(self._scan(parts, touched)), rows, self.version) as merged:
-                self._fill(number, merged if touched else None, untouched)
+            if touched:
+                self._fill_upserted(number, keep(self._scan(parts, touched)), rows, self.version)
+            else:
+                self.commits.note_schema(number, self.commits.schema)
+            self._note_parts(number, {part: parts[part] for part in parts.keys() - touched})
 
         self.commits.commit(fill, label, full=True)
         for part in parts.keys() & touched:
             self.commits.retire(parts[part], f"{_PART}={part}")
         return self
 
-    @contextmanager
-    def _upserted(
+    def _fill_upserted(
         self,
+        number: int,
         stored: DataFrame,
         rows: DataFrame,
         version: str | None = None,
         gather: Column | bool = False,
-    ) -> Iterator[DataFrame]:
-        """The merged rows with their folders. Stored rows that meet ``gather`` are shuffled too."""
+    ) -> None:
+        """Write the merged rows. Stored rows that meet ``gather`` are shuffled too."""
         if not (is_bulky(stored) or is_bulky(rows)):
-            yield self._gathered(upsert(stored, rows, self.key, version))
+            self._fill(number, self._gathered(upsert(stored, rows, self.key, version)))
             return
-        # A filter of all written keys would let ever more stored rows through as batches grow.
-        keys = possibly_shared(rows.select(*self.key), stored.select(*self.key))
-        with staged(self.commits.folder.spark, keys) as shared:
-            touched, untouched = split_by_key_match(stored, shared, gather)
-            updates, added = split_by_key_match(rows, shared, self._is_stray())
-            copied = untouched.unionByName(added).withColumns(self._split())
-            yield copied.unionByName(self._gathered(upsert(touched, updates, self.key, version)))
+        # The sides are written one after the other, and their files must agree on the types.
+        folder, both = self.commits.folder_of(number), stored.unionByName(rows)
+        alike = [F.col(field.name).cast(field.dataType) for field in both.schema]
+        stored = stored.select(*alike).withColumn(_GATHER, F.lit(gather))
+        rows = rows.select(*alike).withColumn(_GATHER, F.lit(self._is_stray()))
+        # This comes first because it fails if another writer has begun the same commit.
+        self.commits.note_schema(number, both.withColumns(self._split()).schema)
+        with ExitStack() as until_merged:
+
+            def set_aside(marked: DataFrame) -> DataFrame:
+                return until_merged.enter_context(self._copy_unmatched(folder, marked))
+
+            updates, candidates = possibly_shared(rows, stored, self.key, set_aside)
+            # A filter of all written keys lets ever more stored rows through as batches grow.
+            touched, untouched = split_by_key_match(candidates, updates.select(*self.key), gather)
+            merged = self._gathered(upsert(touched, updates, self.key, version))
+            self._add(folder, untouched.withColumns(self._split()).unionByName(merged))
+
+    @contextmanager
+    def _copy_unmatched(self, folder: Folder, marked: DataFrame) -> Iterator[DataFrame]:
+        """Copy rows to their partitions, except those to merge or gather, which the block is given.
+
+        So that one scan serves both, those wait in a partition of their own until the block ends.
+        """
+        name, waits = f"aside-{uuid.uuid4().hex}", F.col(MAY_MATCH) | F.col(_GATHER)
+        places = {column: F.when(~waits, place) for column, place in self._split().items()}
+        places[_PART] = F.coalesce(places[_PART].cast("string"), F.lit(name))
+        aside = OwnFolder(folder.spark, (folder / f"{_PART}={name}").path)
+        reader = folder.spark.read.schema(marked.drop(MAY_MATCH, _GATHER).schema)
+        try:
+            self._add(folder, marked.withColumns(places).drop(MAY_MATCH, _GATHER))
+            paths = [aside.path] if aside.exists() else []
+            yield reader.parquet(*paths, recursiveFileLookup=True)
+        finally:
+            aside.discard()
 
     def _is_stray(self) -> Column | bool:
         """Rows timed on another day than their key leave many tiny files unless gathered."""
@@ -199,16 +238,15 @@ class KeyedTable:
     def _gathered(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(self._split()).hint("rebalance", *self._split())
 
-    def _fill(self, number: int, rows: DataFrame | None, others: Parts) -> None:
-        if rows is None:
-            self.commits.note_schema(number, self.commits.schema)
-        else:
-            # At Spark's usual weight, tiny files would crowd the large ones into very few tasks.
-            with (
-                session_default(rows.sparkSession, "spark.sql.files.openCostInBytes", "128k"),
-                unsorted_writes(rows.sparkSession),
-            ):
-                self.commits.fill(number, rows, [*self._split()])
+    def _fill(self, number: int, rows: DataFrame) -> None:
+        with _write_settings(rows.sparkSession):
+            self.commits.fill(number, rows, [*self._split()])
+
+    def _add(self, folder: Folder, rows: DataFrame) -> None:
+        with _write_settings(rows.sparkSession):
+            folder.add_rows(rows, [*self._split()])
+
+    def _note_parts(self, number: int, others: Parts) -> None:
         folder = self.commits.folder_of(number)
         written = {int(name.partition("=")[2]): number for name in folder.find(f"{_PART}=*")}
         folder.write_text(_PARTS_FILE, json.dumps(sorted((others | written).items())))
