Build an upsert's first key filter from its smaller side

Symptom: wire_to_feature_vectors read its 1.06 million new wide rows twice to merge them into a table of 0.2 million.
Evidence: The first key filter was always made of the batch. Here that cost an extra scan of the larger side, a 21 MB shuffle and a 38 MB broadcast.
Fix: The side with the smaller files now supplies the first filter, so the larger side is read once. What slips through is filtered again before the shuffle, whichever side it is.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1599 -> 1392 s, shuffle 0.54 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 5.44 -> 3.25 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 6366 -> 5621 s, shuffle 2.84 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 32.98 -> 20.26 GB, longest task 56 -> 63 s, peak JVM execution memory of a task 273 -> 271 MB; with hot keys, at 1 GB of input CPU 1615 -> 1412 s, shuffle 0.54 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 5.43 -> 3.25 GB, longest task 28 -> 32 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -1,6 +1,6 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, closing
 from itertools import accumulate
 from urllib.parse import unquote
@@ -100,7 +100,11 @@ def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
     return session_default(spark, OPEN_FILES_SETTING, str(_OPEN_FILES_PER_TASK))
 
 
+def file_sizes(rows: DataFrame) -> Iterator[int]:
+    """The bytes of each file behind the rows."""
+    return (Folder(rows.sparkSession, unquote(file)).size() for file in rows.inputFiles())
+
+
 def reads_more_than(rows: DataFrame, size: int) -> bool:
     """Whether the files behind the rows hold more than so many bytes."""
-    sizes = (Folder(rows.sparkSession, unquote(file)).size() for file in rows.inputFiles())
-    return any(total > size for total in accumulate(sizes))
+    return any(total > size for total in accumulate(file_sizes(rows)))

@@ -15,7 +15,7 @@ from crankwatch.periods import DAY_MS, Period
 from crankwatch.session import session_default
 from crankwatch.sources.commits import COMMIT_NO, CommitFolder
 from crankwatch.sources.fanout import cached
-from crankwatch.sources.files import Folder, OwnFolder, reads_more_than, unsorted_writes
+from crankwatch.sources.files import Folder, OwnFolder, file_sizes, reads_more_than, unsorted_writes
 
 GATHER_BYTES_SETTING = "spark.crankwatch.gatherBytes"
 
@@ -195,8 +195,9 @@ class KeyedTable:
         # The sides are written one after the other, and their files must agree on the types.
         folder, both = self.commits.folder_of(number), stored.unionByName(rows)
         alike = [F.col(field.name).cast(field.dataType) for field in both.schema]
+        is_stray = self._is_stray()
         stored = stored.select(*alike).withColumn(_GATHER, F.lit(gather))
-        rows = rows.select(*alike).withColumn(_GATHER, F.lit(self._is_stray()))
+        rows = rows.select(*alike).withColumn(_GATHER, F.lit(is_stray))
         # This comes first because it fails if another writer has begun the same commit.
         self.commits.note_schema(number, both.withColumns(self._split()).schema)
         with ExitStack() as until_merged:
@@ -204,11 +205,16 @@ class KeyedTable:
             def set_aside(marked: DataFrame) -> DataFrame:
                 return until_merged.enter_context(self._copy_unmatched(folder, marked))
 
-            updates, candidates = possibly_shared(rows, stored, self.key, set_aside)
-            # A filter of all written keys lets ever more stored rows through as batches grow.
-            touched, untouched = split_by_key_match(candidates, updates.select(*self.key), gather)
+            # The first filter costs a read of one side's keys, so it is made of the smaller side.
+            # It lets ever more rows through as that side grows, and those are filtered again.
+            if reads_more_than(stored, sum(file_sizes(rows))):
+                updates, candidates = possibly_shared(rows, stored, self.key, set_aside)
+                touched, rest = split_by_key_match(candidates, updates.select(*self.key), gather)
+            else:
+                touched, candidates = possibly_shared(stored, rows, self.key, set_aside)
+                updates, rest = split_by_key_match(candidates, touched.select(*self.key), is_stray)
             merged = self._gathered(upsert(touched, updates, self.key, version))
-            self._add(folder, untouched.withColumns(self._split()).unionByName(merged))
+            self._add(folder, rest.withColumns(self._split()).unionByName(merged))
 
     @contextmanager
     def _copy_unmatched(self, folder: Folder, marked: DataFrame) -> Iterator[DataFrame]:

@@ -6,11 +6,21 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from crankwatch.metrics import FEATURES
 from crankwatch.operators import keyed
 from crankwatch.periods import DAY_MS, Period
 from crankwatch.session import session_settings
 from crankwatch.sources.keyed_table import GATHER_BYTES_SETTING
-from tests.support import START, in_order, rows_of
+from crankwatch.sources.scratch import ScratchFolder
+from tests.support import (
+    SPECIFIED_JOBS,
+    START,
+    assert_matches_spec,
+    in_order,
+    message,
+    record,
+    rows_of,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -44,6 +54,21 @@ def counted(rows, reads):
     return rows.where(F.udf(count, "boolean").asNondeterministic()())
 
 
+@pytest.fixture
+def count_staged(reads, monkeypatch):
+    """Counts the reads of those intermediate results that have a certain column."""
+    store = ScratchFolder.store
+
+    def count_staged(column: str) -> None:
+        def counting(folder, rows):
+            stored = store(folder, rows)
+            return counted(stored, reads) if column in stored.columns else stored
+
+        monkeypatch.setattr(ScratchFolder, "store", counting)
+
+    return count_staged
+
+
 def test_each_upsert_reads_the_stored_rows_once(reopen, store, reads, monkeypatch):
     seed = counted(store((n, None) for n in range(2_000)), reads)
     table = reopen().table("t", seed=seed, version="v")
@@ -56,9 +81,21 @@ def test_each_upsert_reads_the_stored_rows_once(reopen, store, reads, monkeypatc
     assert rows_of(table.read()) == list(enumerate([None] * 1_800 + [1] * 100 + [2] * 200))
 
 
+def test_the_prediction_path_reads_many_new_wide_rows_once(spark, inputs, reads, count_staged):
+    ids, values = [f"d-{START + n}-e" for n in range(2_000)], dict.fromkeys(FEATURES, 1.0)
+    inputs.add("messenger", *(message(key, *values.items()) for key in ids))
+    inputs.add("ml_readings", *({"id": key, **values} for key in (ids[0], ids[1], "kept")))
+    inputs.add("broker_records", record(1, "messenger", message(ids[1])))
+    count_staged(FEATURES[0])
+    vectors = SPECIFIED_JOBS["wire_to_feature_vectors"](spark, inputs.path)
+    assert_matches_spec(vectors, "wire_to_feature_vectors", inputs.path)
+    assert reads.value == len(ids)
+
+
+@pytest.mark.parametrize("added", [200, 3_000])
 @pytest.mark.parametrize("filter_blocks", [1, 2**19])
 def test_a_large_upsert_keeps_null_keys_repeated_rows_and_odd_times(
-    reopen, store, monkeypatch, filter_blocks
+    reopen, store, monkeypatch, filter_blocks, added
 ):
     monkeypatch.setattr(keyed, "_FILTER_BLOCKS", filter_blocks)
     schema, later = "id string, time long", START + DAY_MS
@@ -66,7 +103,7 @@ def test_a_large_upsert_keeps_null_keys_repeated_rows_and_odd_times(
     kept = [(None, START), (None, None), ("", -1), (twice, START), (twice, START)]
     kept += [(f"d-{START + n}-e", START) for n in range(900)]
     batch = [(moved, later), (new, START), (new, START), (None, 5), ("untimed", None)]
-    batch += [(f"e-{START + n}-e", START) for n in range(200)]
+    batch += [(f"e-{START + n}-e", START) for n in range(added)]
     seed = store([*kept, (moved, START), (moved, None)], schema)
     reopen().table("messenger", seed=seed).upsert(store(batch, schema)).upsert(store([], schema))
     table = reopen().table("messenger")
