Choose among a feed's redeliveries once per load

Symptom: wire_to_run_durations scanned its decoded records seven times and searched them for repeated ids twice.
Evidence: The table's first write computed the winning messages once just to learn their keys, at three scans, and again to write them.
Fix: An upsert can be given the keys of its rows. A feed passes the ids of its accepted records, which are the winners' keys and take one plain scan.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 975 -> 769 s, shuffle 0.43 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 2.49 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 4000 -> 3441 s, shuffle 2.55 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 24.57 -> 15.79 GB, longest task 49 -> 55 s, peak JVM execution memory of a task 273 -> 271 MB; with hot keys, at 1 GB of input CPU 1035 -> 796 s, shuffle 0.43 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 2.48 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -67,18 +67,18 @@ def split_by_key_match(
 
 def possibly_shared(
     rows: DataFrame,
+    keys: DataFrame,
     others: DataFrame,
-    key: Sequence[str],
     set_aside: Callable[[DataFrame], DataFrame],
 ) -> tuple[DataFrame, DataFrame]:
     """Of each side, all rows whose key is on both and a few more, without a shuffled join.
 
     Each side is filtered by the other, so that what slips through a crowded filter meets a second.
-    ``set_aside`` is given each whole side once, `with_key_match`, and returns the rows that may
-    match. Apart from that, only the keys of ``rows`` are read.
+    ``keys`` holds every key of ``rows``. ``set_aside`` is given each side once, `with_key_match`,
+    and returns the rows that may match.
     """
-    candidates = set_aside(with_key_match(others, rows.select(*key)))
-    shared = set_aside(with_key_match(rows, candidates.select(*key)))
+    candidates = set_aside(with_key_match(others, keys))
+    shared = set_aside(with_key_match(rows, candidates.select(*keys.columns)))
     return shared, candidates
 
 

@@ -80,9 +80,10 @@ class Feed:
         """Upsert the accepted records and quarantine the rest, parsing each payload once."""
         # Cached, the nested entries would stay uncompressed and crowd out the tasks' own memory.
         with staged(workspace.spark, self.check(records)) as checked:
+            winners = self.winners(checked).drop("deliveries")
             run_together(
                 records.sparkSession,
-                partial(table.upsert, self.winners(checked).drop("deliveries"), label),
+                partial(table.upsert, winners, label, keys=accepted(checked).select("msgid")),
                 partial(workspace.quarantine(self.table_name).append, refused(checked), label),
             )
 

@@ -135,7 +135,9 @@ class DatabaseTable:
         """The store does not tell what has changed, so every row may have."""
         return number + 1, self.read()
 
-    def upsert(self, rows: DataFrame, label: str = "") -> "DatabaseTable":
+    def upsert(
+        self, rows: DataFrame, label: str = "", keys: DataFrame | None = None
+    ) -> "DatabaseTable":
         """Write those columns of the rows that the table has."""
         shared = [name for name in self.read().columns if name in rows.columns]
         self.database.append(rows.select(*shared), self.name)

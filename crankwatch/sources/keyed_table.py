@@ -113,8 +113,14 @@ class KeyedTable:
         latest, parts = self.commits.history()[-1].number, self._parts()
         return latest, self._scan(parts, [part for part in parts if parts[part] > number])
 
-    def upsert(self, rows: DataFrame, label: str = "") -> "KeyedTable":
-        """Merge rows that have unique, non-null keys. A retry under a label does nothing."""
+    def upsert(
+        self, rows: DataFrame, label: str = "", keys: DataFrame | None = None
+    ) -> "KeyedTable":
+        """Merge rows that have unique, non-null keys. A retry under a label does nothing.
+
+        A large first write needs the keys ahead of the rows, which it does not cache. To spare it
+        computing them twice, give it ``keys``: anything that holds each of their keys, or more.
+        """
         if self.commits.current():
             with cached(rows):
                 return self._merge(rows, label, lambda stored: stored)
@@ -123,7 +129,7 @@ class KeyedTable:
             if self.seed is None:
                 self._fill(number, self._gathered(rows))
             else:
-                self._fill_upserted(number, self.seed, rows, gather=self._is_stray())
+                self._fill_upserted(number, self.seed, rows, gather=self._is_stray(), keys=keys)
             self._note_parts(number, {})
 
         self.commits.commit(fill, label, full=True)
@@ -187,6 +193,7 @@ class KeyedTable:
         rows: DataFrame,
         version: str | None = None,
         gather: Column | bool = False,
+        keys: DataFrame | None = None,
     ) -> None:
         """Write the merged rows. Stored rows that meet ``gather`` are shuffled too."""
         if not (is_bulky(stored) or is_bulky(rows)):
@@ -208,10 +215,12 @@ class KeyedTable:
             # The first filter costs a read of one side's keys, so it is made of the smaller side.
             # It lets ever more rows through as that side grows, and those are filtered again.
             if reads_more_than(stored, sum(file_sizes(rows))):
-                updates, candidates = possibly_shared(rows, stored, self.key, set_aside)
+                new_keys = (rows if keys is None else keys).select(*self.key)
+                updates, candidates = possibly_shared(rows, new_keys, stored, set_aside)
                 touched, rest = split_by_key_match(candidates, updates.select(*self.key), gather)
             else:
-                touched, candidates = possibly_shared(stored, rows, self.key, set_aside)
+                stored_keys = stored.select(*self.key)
+                touched, candidates = possibly_shared(stored, stored_keys, rows, set_aside)
                 updates, rest = split_by_key_match(candidates, touched.select(*self.key), is_stray)
             merged = self._gathered(upsert(touched, updates, self.key, version))
             self._add(folder, rest.withColumns(self._split()).unionByName(merged))

@@ -16,6 +16,7 @@ from tests.support import (
     SPECIFIED_JOBS,
     START,
     assert_matches_spec,
+    closing,
     in_order,
     message,
     record,
@@ -92,6 +93,21 @@ def test_the_prediction_path_reads_many_new_wide_rows_once(spark, inputs, reads,
     assert reads.value == len(ids)
 
 
+def test_the_batch_path_chooses_among_redeliveries_once(spark, inputs, reopen, reads, count_staged):
+    ids = [f"d-{START + n}-e" for n in range(5_010)]
+    inputs.add("messenger", *(closing(key, 1, 2) for key in ids[:5_000]))
+    payloads = [closing(key, 1, 3 + n) for n, key in enumerate(ids[-20:] + ids[-15:-5])]
+    # Made-up payloads: one without a time, and three that must be refused.
+    payloads += [closing(ids[0], 1, 9, time=None), {"msgid": None}, "{", None]
+    inputs.add("broker_records", *(record(n, "messenger", each) for n, each in enumerate(payloads)))
+    count_staged("outcome")
+    durations = SPECIFIED_JOBS["wire_to_run_durations"](spark, inputs.path, reopen())
+    assert_matches_spec(durations, "wire_to_run_durations", inputs.path)
+    assert reopen().quarantine("messenger").read().count() == 3
+    # Once for the quarantine, once for the keys and three times for the winners.
+    assert reads.value <= 5 * len(payloads)
+
+
 @pytest.mark.parametrize("added", [200, 3_000])
 @pytest.mark.parametrize("filter_blocks", [1, 2**19])
 def test_a_large_upsert_keeps_null_keys_repeated_rows_and_odd_times(
