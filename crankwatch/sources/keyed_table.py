Accept an empty batch into a reopened table again

Symptom: Since upserts read the stored rows once, period_close_export failed when it upserted no rows into a table that it had just reopened.
Evidence: Such a write passes the table's schema on, but it skipped the step that loads the schema.
Fix: The scan of the touched partitions is planned first again, even if there are none. The notes on the upsert changes are brought up to date.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2229 -> 1770 s, shuffle 0.71 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 19.84 -> 9.21 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 72 -> 74 MB; at 6 GB of input CPU 8218 -> 7757 s, shuffle 4.29 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 119.62 -> 55.66 GB, longest task 48 -> 60 s, peak JVM execution memory of a task 141 -> 137 MB; with hot keys, at 1 GB of input CPU 2305 -> 2067 s, shuffle 0.71 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 19.81 -> 9.20 GB, longest task 26 -> 31 s, peak JVM execution memory of a task 72 -> 75 MB.

@@ -175,8 +175,10 @@ class KeyedTable:
 
         def fill(number: int) -> None:
             touched.update(self._parts_of(rows), also)
+            # The scan also loads the schema, which a write without rows passes on.
+            stored = keep(self._scan(parts, touched))
             if touched:
-                self._fill_upserted(number, keep(self._scan(parts, touched)), rows, self.version)
+                self._fill_upserted(number, stored, rows, self.version)
             else:
                 self.commits.note_schema(number, self.commits.schema)
             self._note_parts(number, {part: parts[part] for part in parts.keys() - touched})
